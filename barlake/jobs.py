@@ -10,8 +10,12 @@ others.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from barlake.operators import bars
+from barlake.operators import bars, contracts, dedup, gaps, health, integrity, lineage, normalize, symbols, views
+from barlake.plans import sink
+from barlake.session import work_dir
+from barlake.sources import listing, rest
 from barlake.sources.tables import read_table
 
 
@@ -49,3 +53,332 @@ def vwap_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bar_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of missing bars inside each stored bar series."""
     return bars.bar_gaps(_t(spark, tables_dir, "kline_store"))
+
+
+# ---- Bronze to Silver --------------------------------------------------------
+
+def ts_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Aggregate-trade times in epoch µs, unit decided per row."""
+    return normalize.ts_normalize(_t(spark, tables_dir, "agg_trade_lines"))
+
+
+def silver_klines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive bar lines as typed bar rows with the metadata tail."""
+    return normalize.silver_klines(_t(spark, tables_dir, "kline_lines"))
+
+
+def silver_union(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One stored bar per row key by source precedence."""
+    return dedup.silver_union(_t(spark, tables_dir, "kline_store"))
+
+
+def silver_trade_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Normalized archive and filled aggregate trades, one per trade key."""
+    trades = sink.agg_trades_incoming(_t(spark, tables_dir, "agg_trade_lines"), _t(spark, tables_dir, "rest_pages"))
+    return dedup.silver_trade_dedup(trades).select(
+        "ts_event", "price", "size", "side", "trade_id", "is_buyer_maker", "agg_trade_id", "rtype", "source",
+        "trade_type", "symbol", "ts_date")
+
+
+# ---- health and analytic views ------------------------------------------------
+
+def null_price_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULL-or-zero price cells per stored bar series."""
+    return health.null_price_counts(_t(spark, tables_dir, "kline_store"))
+
+
+def zero_volume_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bars with NULL or zero volume per stored bar series."""
+    return health.zero_volume_counts(_t(spark, tables_dir, "kline_store"))
+
+
+def duplicate_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bar times seen more than once per stored bar series."""
+    return health.duplicate_timestamps(_t(spark, tables_dir, "kline_store"))
+
+
+def price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bars whose close is beyond three sample stddevs of the series mean."""
+    return health.price_outliers(_t(spark, tables_dir, "kline_store"))
+
+
+def anomaly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One data-quality row per stored bar series."""
+    return health.anomaly_report(_t(spark, tables_dir, "kline_store"))
+
+
+def archive_health_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """File health per series of the local mirror."""
+    return health.archive_health_check(_t(spark, tables_dir, "local_files"))
+
+
+def health_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Series, healthy series, missing days and corrupted zips of the mirror."""
+    return health.mirror_health_summary(_t(spark, tables_dir, "local_files"))
+
+
+def latest_klines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newest stored bar per series."""
+    return views.latest_klines(_t(spark, tables_dir, "kline_store"))
+
+
+def stale_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Symbols whose newest stored bar is more than three days old."""
+    return views.stale_symbols(_t(spark, tables_dir, "kline_store"))
+
+
+def freshness_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours since the newest bar per symbol, market and source, over 24 h."""
+    return views.freshness_monitor(_t(spark, tables_dir, "kline_store"))
+
+
+def bronze_silver_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze line counts against stored bar counts per series and day."""
+    return views.bronze_silver_counts(_t(spark, tables_dir, "kline_lines"), _t(spark, tables_dir, "kline_store"))
+
+
+def lake_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ad hoc SQL over the bar table and views: average close per market and symbol."""
+    return views.lake_sql(spark, _t(spark, tables_dir, "kline_store"))
+
+
+# ---- gaps ---------------------------------------------------------------------
+
+def covered_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct days per series from mirror file names and the bar table."""
+    return gaps.covered_dates(_t(spark, tables_dir, "local_files"), _t(spark, tables_dir, "kline_store"))
+
+
+def missing_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days absent inside each series, for files and stored bars."""
+    return gaps.missing_dates(gaps.covered_dates(_t(spark, tables_dir, "local_files"),
+                                                 _t(spark, tables_dir, "kline_store")))
+
+
+def date_gap_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leading, interior and trailing date gaps of the mirror's daily series."""
+    return gaps.date_gap_ranges(_t(spark, tables_dir, "local_files"))
+
+
+def gap_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Aggregate-trade and funding gaps with the rows saved REST pages fill."""
+    return gaps.gap_backfill(_t(spark, tables_dir, "local_files"), _t(spark, tables_dir, "rest_pages"))
+
+
+def gap_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing bar days per series with the REST bars that fill each gap."""
+    return gaps.gap_fill(_t(spark, tables_dir, "local_files"), _t(spark, tables_dir, "rest_pages"))
+
+
+def gap_heal_until_complete(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gaps left after repeated detection and filling from REST bars."""
+    work_dir(spark)
+    return gaps.gap_heal_until_complete(_t(spark, tables_dir, "local_files"), _t(spark, tables_dir, "rest_pages"))
+
+
+# ---- integrity ----------------------------------------------------------------
+
+def archive_download_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New, updated or skipped per remote archive file."""
+    return integrity.archive_download_plan(_t(spark, tables_dir, "remote_files"), _t(spark, tables_dir, "local_files"))
+
+
+def checksum_verify(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SHA-256 of every mirrored zip against its sidecar."""
+    return integrity.checksum_verify(_t(spark, tables_dir, "local_files"))
+
+
+def archive_verify(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Verification status of every zip and orphan sidecar."""
+    return integrity.archive_verify(_t(spark, tables_dir, "local_files"))
+
+
+def verify_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The verification ledger after a verify run."""
+    return integrity.verify_ledger(_t(spark, tables_dir, "local_files"), _t(spark, tables_dir, "remote_files"))
+
+
+def sync_verify_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of one mirror run: plan and verification."""
+    local = _t(spark, tables_dir, "local_files")
+    plan = integrity.archive_download_plan(_t(spark, tables_dir, "remote_files"), local)
+    return integrity.sync_verify_summary(plan, integrity.archive_verify(local))
+
+
+# ---- contracts ----------------------------------------------------------------
+
+def contract_column_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bad cells of Bronze bar lines under the bar contract."""
+    return contracts.contract_column_check(_t(spark, tables_dir, "kline_lines"))
+
+
+def contract_rule_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Named row-rule violations of Bronze bar lines."""
+    return contracts.contract_rule_check(_t(spark, tables_dir, "kline_lines"))
+
+
+def contract_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, errors and pass flag per Bronze bar file."""
+    return contracts.contract_summary(_t(spark, tables_dir, "kline_lines"))
+
+
+def kline_contract_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted or quarantined verdict with reasons per Bronze bar line."""
+    return contracts.kline_contract_gate(_t(spark, tables_dir, "kline_lines"))
+
+
+# ---- lineage ------------------------------------------------------------------
+
+def lineage_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spot 'sunk' events between 2025-03-10 and 2025-03-20 inclusive."""
+    return lineage.lineage_query(_t(spark, tables_dir, "lineage_log"), source="arcex_spot", event_type="sunk",
+                                 start="2025-03-10T00:00:00Z", end="2025-03-20T00:00:00Z")
+
+
+def lineage_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newest event per source and symbol."""
+    return lineage.lineage_latest(_t(spark, tables_dir, "lineage_log"))
+
+
+def lineage_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event counts in total, by type and by source, and distinct symbols."""
+    return lineage.lineage_stats(_t(spark, tables_dir, "lineage_log"))
+
+
+def lineage_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lineage as flat export rows: six fixed columns and the metadata keys."""
+    return lineage.lineage_flat(_t(spark, tables_dir, "lineage_log"))
+
+
+def lineage_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 'sunk' events a load of all bar lines appends, with their row counts."""
+    return lineage.events_with_rows(lineage.kline_load_events(_t(spark, tables_dir, "kline_lines")))
+
+
+# ---- symbols and dimensions ---------------------------------------------------
+
+def _symbols_of(spark: SparkSession, tables_dir: str, market: str) -> DataFrame:
+    s = symbols.archive_symbols(_t(spark, tables_dir, "remote_files"))
+    return s.where(F.col("trade_type") == market).select("symbol")
+
+
+def symbol_parse_spot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every spot archive symbol split into base and quote, with flags."""
+    return symbols.parse_spot(_symbols_of(spark, tables_dir, "spot"))
+
+
+def symbol_parse_um(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every USD-margined symbol parsed, with contract type."""
+    return symbols.parse_um(_symbols_of(spark, tables_dir, "um"))
+
+
+def symbol_parse_cm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every coin-margined symbol parsed, with contract type."""
+    return symbols.parse_cm(_symbols_of(spark, tables_dir, "cm"))
+
+
+def symbol_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every archive symbol labeled matched, filtered out or unmatched."""
+    return symbols.symbol_filter(_t(spark, tables_dir, "remote_files"))
+
+
+def symbol_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sorted symbols per market, frequency and data type."""
+    return listing.symbol_list(_t(spark, tables_dir, "remote_files"))
+
+
+def symbols_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The symbols dimension from parsed archive symbols."""
+    return symbols.symbols_dim(_t(spark, tables_dir, "remote_files"))
+
+
+def venues_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One venue row per market."""
+    return symbols.venues_dim(_t(spark, tables_dir, "remote_files"))
+
+
+def symbol_catalog_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """USDT perpetual um symbols of the refreshed dimension, no leveraged or stable pairs."""
+    dim = symbols.metadata_refresh(_t(spark, tables_dir, "exchange_info"))
+    return symbols.symbol_catalog_query(dim).select(
+        "symbol", "trade_type", "base_asset", "quote_asset", "contract_type", "status")
+
+
+def metadata_staleness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each market's symbol metadata is older than the cache lifetime."""
+    return symbols.metadata_staleness(_t(spark, tables_dir, "exchange_info"))
+
+
+def exchange_info_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Symbols rows of every exchange-information snapshot."""
+    return symbols.exchange_info_decode(_t(spark, tables_dir, "exchange_info"))
+
+
+def metadata_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The symbols dimension from each market's latest snapshot."""
+    return symbols.metadata_refresh(_t(spark, tables_dir, "exchange_info"))
+
+
+def list_symbols_filtered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spot bar symbols of the saved listing pages, labeled by the filter."""
+    return symbols.list_symbols_filtered(_t(spark, tables_dir, "listing_pages"))
+
+
+# ---- sources ------------------------------------------------------------------
+
+def archive_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One typed row per archive file."""
+    return listing.archive_inventory(_t(spark, tables_dir, "remote_files"))
+
+
+def listing_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """File entries and child prefixes of saved listing pages."""
+    return listing.listing_decode(_t(spark, tables_dir, "listing_pages"))
+
+
+def bronze_file_select(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Local um 1h bar files a load of the last seven days reads."""
+    return listing.bronze_file_select(_t(spark, tables_dir, "local_files"))
+
+
+def rest_kline_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze bar rows of saved REST bar pages."""
+    return rest.rest_kline_decode(_t(spark, tables_dir, "rest_pages"))
+
+
+def rest_agg_trade_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Filled aggregate-trade rows of saved REST pages."""
+    return rest.rest_agg_trade_decode(_t(spark, tables_dir, "rest_pages"))
+
+
+def rest_funding_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Filled funding rows of saved REST pages."""
+    return rest.rest_funding_decode(_t(spark, tables_dir, "rest_pages"))
+
+
+def ohlcv_widen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Another venue's six-field bars widened to full bars."""
+    return rest.ohlcv_widen(_t(spark, tables_dir, "rest_pages"))
+
+
+# ---- loads --------------------------------------------------------------------
+
+def sink_klines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bar table after loading all bar lines and filled REST bars."""
+    incoming = sink.klines_incoming(_t(spark, tables_dir, "kline_lines"), _t(spark, tables_dir, "rest_pages"))
+    return sink.replace_slices(_t(spark, tables_dir, "kline_store"), incoming, sink.KLINES.slice_cols)
+
+
+def sink_agg_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed trade rows of all aggregate-trade lines and filled REST trades."""
+    return sink.agg_trades_incoming(_t(spark, tables_dir, "agg_trade_lines"), _t(spark, tables_dir, "rest_pages"))
+
+
+def sink_raw_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed trade rows of all raw-trade lines."""
+    return sink.raw_trades_incoming(_t(spark, tables_dir, "trade_lines"))
+
+
+def sink_funding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed funding rows of all funding lines and filled REST funding."""
+    return sink.funding_incoming(_t(spark, tables_dir, "funding_lines"), _t(spark, tables_dir, "rest_pages"))
