@@ -17,6 +17,7 @@ from barlake.plans import sink
 from barlake.session import work_dir
 from barlake.sources import listing, rest
 from barlake.sources.tables import read_table
+from barlake.streaming import ingest, messages
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -382,3 +383,37 @@ def sink_raw_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sink_funding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed funding rows of all funding lines and filled REST funding."""
     return sink.funding_incoming(_t(spark, tables_dir, "funding_lines"), _t(spark, tables_dir, "rest_pages"))
+
+
+# ---- streams ------------------------------------------------------------------
+
+def kline_stream_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed bar-stream update decoded into a bar row."""
+    return messages.kline_stream_decode(_t(spark, tables_dir, "ws_messages"))
+
+
+def mark_price_stream_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed mark-price update decoded."""
+    d = messages.mark_price_stream_decode(_t(spark, tables_dir, "ws_messages"))
+    return d.select("msg_id", "symbol", "ts_event", "funding_rate", "mark_price", "index_price",
+                    "predicted_funding_rate")
+
+
+def kline_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bar table after streaming all landed bar updates (latest update per bar)."""
+    t = ingest.kline_stream_ingest(spark, tables_dir)
+    return t.select("symbol", "interval", "ts_event", "open", "high", "low", "close", "volume", "quote_volume",
+                    "trade_count", "taker_buy_volume", "taker_buy_quote_volume", "source", "data_type")
+
+
+def stream_closed_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stream bar once, from its final update."""
+    t = ingest.stream_closed_bars(spark, tables_dir)
+    return t.select("symbol", "interval", "open_time", "open", "high", "low", "close", "volume", "trade_count")
+
+
+def mark_price_stream_funding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Funding rows from streamed mark-price updates, one per symbol and event time."""
+    t = ingest.mark_price_stream_funding(spark, tables_dir)
+    return t.select("symbol", "ts_event", "funding_rate", "mark_price", "funding_timestamp", "source", "trade_type",
+                    "data_type", "ts_date")
