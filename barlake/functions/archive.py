@@ -39,7 +39,8 @@ INTERVAL_MS = {
 # Data types that the archive files under a bar interval folder.
 KLINE_DATA_TYPES = ("klines", "indexPriceKlines", "markPriceKlines", "premiumIndexKlines")
 
-PATH_PATTERN = r"^data/(spot|futures/um|futures/cm)/(daily|monthly)/([^/]+)/([^/]+)/(.+)$"
+# Keys start at "data/"; local paths may carry a folder (or URI) prefix before it.
+PATH_PATTERN = r"^(?:.*/)?data/(spot|futures/um|futures/cm)/(daily|monthly)/([^/]+)/([^/]+)/(.+)$"
 DAY_IN_NAME = r"-([0-9]{4}-[0-9]{2}-[0-9]{2})\.zip$"
 PERIOD_IN_NAME = r"-([0-9]{4}-[0-9]{2}(-[0-9]{2})?)\.zip$"
 

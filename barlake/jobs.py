@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.operators import bars, contracts, dedup, gaps, health, integrity, lineage, normalize, symbols, views
-from barlake.plans import sink
-from barlake.session import work_dir
+from barlake.plans import backfill, export, sink
+from barlake.session import run_dir, work_dir
 from barlake.sources import listing, rest
 from barlake.sources.tables import read_table
 from barlake.streaming import ingest, messages
@@ -417,3 +417,28 @@ def mark_price_stream_funding(spark: SparkSession, tables_dir: str) -> DataFrame
     t = ingest.mark_price_stream_funding(spark, tables_dir)
     return t.select("symbol", "ts_event", "funding_rate", "mark_price", "funding_timestamp", "source", "trade_type",
                     "data_type", "ts_date")
+
+
+# ---- exports and the end-to-end backfill --------------------------------------
+
+def partitioned_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the bar table as per-symbol Parquet folders and read it back."""
+    out = run_dir(spark, "export")
+    export.partitioned_export(_t(spark, tables_dir, "kline_store"), out)
+    back = export.read_export(spark, out)
+    return back.select(*[c for c in export.export_columns()])
+
+
+def filled_csv_write(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write filled REST bars as per-day CSVs with checksum sidecars; one row per file."""
+    root = run_dir(spark, "filled")
+    return export.filled_csv_write(_t(spark, tables_dir, "rest_pages"), root)
+
+
+def historical_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Verify, fill gaps, load and health-check every bar series; one outcome row each."""
+    lake = sink.LakePaths(run_dir(spark, "lake"))
+    return backfill.historical_backfill(
+        spark, _t(spark, tables_dir, "local_files"), _t(spark, tables_dir, "kline_lines"),
+        _t(spark, tables_dir, "rest_pages"), _t(spark, tables_dir, "exchange_info"), lake,
+        stored_bars=_t(spark, tables_dir, "kline_store"))

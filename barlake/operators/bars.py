@@ -142,3 +142,42 @@ def bar_gaps(kline_store: DataFrame) -> DataFrame:
         F.col("ts_event").alias("end_ts"),
         (F.expr("(ts_event - prev) div iv") - F.lit(1)).cast("bigint").alias("gap_size"),
     )
+
+
+# Reference SQL (DuckDB) for the bar roll-ups over stored hourly bars.
+_HOURLY_UNION_SQL = """
+WITH h AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY trade_type, symbol, interval, ts_event
+      ORDER BY CASE source WHEN 'archive' THEN 0 WHEN 'api_filled' THEN 1 WHEN 'ws_stream' THEN 2 ELSE 3 END,
+               ingested_at DESC, ts_recv DESC, CASE WHEN close IS NULL OR isnan(close) THEN 1 ELSE 0 END, close) AS rn
+    FROM kline_store WHERE interval = '1h') WHERE rn = 1)
+"""
+
+DAILY_OHLCV_SQL = _HOURLY_UNION_SQL + """
+SELECT trade_type, symbol, ts_date,
+  arg_min_null(open, ts_event) AS open,
+  max(high) FILTER (WHERE high IS NOT NULL AND NOT isnan(high)) AS high,
+  min(low) FILTER (WHERE low IS NOT NULL AND NOT isnan(low)) AS low,
+  arg_max_null(close, ts_event) AS close,
+  sum(volume) FILTER (WHERE volume IS NOT NULL AND NOT isnan(volume)) AS volume,
+  count(*) AS bar_count
+FROM h GROUP BY ALL
+"""
+
+VWAP_VOLATILITY_SQL = _HOURLY_UNION_SQL + """
+SELECT trade_type, symbol, ts_date,
+  CASE WHEN sum(volume) = 0 THEN NULL ELSE sum(volume * close) / sum(volume) END AS vwap,
+  count(*) AS bar_count, stddev_samp(close) AS close_stddev
+FROM h WHERE close IS NOT NULL AND NOT isnan(close) AND volume IS NOT NULL AND NOT isnan(volume)
+GROUP BY ALL
+"""
+
+BAR_GAPS_SQL = """
+WITH t AS (SELECT DISTINCT trade_type, symbol, interval, ts_event,
+  CASE interval WHEN '15m' THEN 900000000 WHEN '1h' THEN 3600000000 WHEN '4h' THEN 14400000000
+    WHEN '1d' THEN 86400000000 END AS iv FROM kline_store),
+p AS (SELECT *, lag(ts_event) OVER (PARTITION BY trade_type, symbol, interval ORDER BY ts_event) AS prev FROM t)
+SELECT trade_type, symbol, interval, prev + iv AS start_ts, ts_event AS end_ts, (ts_event - prev) // iv - 1 AS gap_size
+FROM p WHERE prev IS NOT NULL AND iv IS NOT NULL AND ts_event - prev > iv
+"""

@@ -62,3 +62,16 @@ def silver_trade_dedup(trades: DataFrame) -> DataFrame:
         F.col("size").asc_nulls_last(),
         F.col("is_buyer_maker").asc_nulls_last(),
     ])
+
+
+# Reference SQL (DuckDB): one stored bar per row key by source precedence.
+SILVER_UNION_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY trade_type, symbol, interval, ts_event
+    ORDER BY CASE source WHEN 'archive' THEN 0 WHEN 'api_filled' THEN 1 WHEN 'ws_stream' THEN 2 ELSE 3 END,
+             ingested_at DESC, ts_recv DESC,
+             CASE WHEN close IS NULL OR isnan(close) THEN 1 ELSE 0 END, close) AS rn
+  FROM kline_store)
+WHERE rn = 1
+"""

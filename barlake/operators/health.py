@@ -73,9 +73,9 @@ def price_outliers(kline_store: DataFrame, outlier_std: float = DEFAULT_OUTLIER_
 def anomaly_report(kline_store: DataFrame, outlier_std: float = DEFAULT_OUTLIER_STD) -> DataFrame:
     """One data-quality row per series.
 
-    One pass gives rows, NULL-price cells, zero volumes and close statistics;
-    a second groups by (series, day, time) for duplicate times and covered
-    days; a third counts outliers against the statistics.
+    One pass gives rows, NULL-price cells, zero volumes and the day span;
+    small aggregates give duplicate times and covered days; outliers are
+    counted against per-series close statistics. All join on the series key.
     """
     base = kline_store.groupBy(*SERIES).agg(
         F.count(F.lit(1)).alias("row_count"),
@@ -84,13 +84,12 @@ def anomaly_report(kline_store: DataFrame, outlier_std: float = DEFAULT_OUTLIER_
         F.min("ts_date").alias("_first"),
         F.max("ts_date").alias("_last"),
     )
-    per_time = kline_store.groupBy(*SERIES, "ts_date", "ts_event").agg(F.count(F.lit(1)).alias("n"))
-    per_day = per_time.groupBy(*SERIES, "ts_date").agg(F.count_if(F.col("n") > 1).alias("dups"))
-    days = per_day.groupBy(*SERIES).agg(
-        F.count(F.lit(1)).alias("_days"), F.sum("dups").cast("bigint").alias("duplicate_timestamps"))
+    dups = duplicate_timestamps(kline_store)
+    days = kline_store.select(*SERIES, "ts_date").distinct().groupBy(*SERIES).agg(F.count(F.lit(1)).alias("_days"))
     outliers = price_outliers(kline_store, outlier_std).groupBy(*SERIES).agg(
         F.count(F.lit(1)).alias("price_outliers"))
-    j = base.join(days, list(SERIES), "left").join(outliers, list(SERIES), "left")
+    j = (base.join(days, list(SERIES), "left").join(dups, list(SERIES), "left")
+         .join(outliers, list(SERIES), "left"))
     missing = (F.datediff("_last", "_first") + F.lit(1) - F.col("_days")).cast("bigint")
     out = j.select(
         *SERIES, "row_count", missing.alias("missing_days"), "null_prices", "zero_volumes",
@@ -177,3 +176,60 @@ def health_exit_status(health: DataFrame) -> int:
     """Process exit status for a health run: 2 when any series is unhealthy."""
     unhealthy = health.where(~F.col("healthy")).limit(1).count()
     return 2 if unhealthy else 0
+
+
+# Reference SQL (DuckDB) for the stored-bar checks.
+NULL_PRICE_COUNTS_SQL = """
+SELECT trade_type, symbol, interval, count(*) AS row_count,
+  sum((CASE WHEN open IS NULL OR open = 0 THEN 1 ELSE 0 END) + (CASE WHEN high IS NULL OR high = 0 THEN 1 ELSE 0 END)
+    + (CASE WHEN low IS NULL OR low = 0 THEN 1 ELSE 0 END) + (CASE WHEN close IS NULL OR close = 0 THEN 1 ELSE 0 END))
+    AS null_prices
+FROM kline_store GROUP BY ALL
+"""
+
+ZERO_VOLUME_COUNTS_SQL = """
+SELECT trade_type, symbol, interval, count(*) FILTER (WHERE volume IS NULL OR volume = 0) AS zero_volumes
+FROM kline_store GROUP BY ALL
+"""
+
+DUPLICATE_TIMESTAMPS_SQL = """
+SELECT trade_type, symbol, interval, count(*) FILTER (WHERE n > 1) AS duplicate_timestamps
+FROM (SELECT trade_type, symbol, interval, ts_event, count(*) AS n FROM kline_store GROUP BY ALL) GROUP BY ALL
+"""
+
+PRICE_OUTLIERS_SQL = """
+WITH s AS (
+  SELECT trade_type, symbol, interval, avg(close) AS m, stddev_samp(close) AS sd
+  FROM kline_store WHERE close IS NOT NULL AND NOT isnan(close) GROUP BY ALL)
+SELECT k.trade_type, k.symbol, k.interval, k.ts_event, k.source, k.close, (k.close - s.m) / s.sd AS z
+FROM kline_store k JOIN s USING (trade_type, symbol, interval)
+WHERE k.close IS NOT NULL AND NOT isnan(k.close) AND s.sd IS NOT NULL AND s.sd <> 0
+  AND abs(k.close - s.m) / s.sd > 3.0
+"""
+
+ANOMALY_REPORT_SQL = """
+WITH base AS (
+  SELECT trade_type, symbol, interval, count(*) AS row_count,
+    sum((CASE WHEN open IS NULL OR open = 0 THEN 1 ELSE 0 END) + (CASE WHEN high IS NULL OR high = 0 THEN 1 ELSE 0 END)
+      + (CASE WHEN low IS NULL OR low = 0 THEN 1 ELSE 0 END) + (CASE WHEN close IS NULL OR close = 0 THEN 1 ELSE 0 END))
+      AS null_prices,
+    count(*) FILTER (WHERE volume IS NULL OR volume = 0) AS zero_volumes,
+    date_diff('day', min(ts_date), max(ts_date)) + 1 - count(DISTINCT ts_date) AS missing_days
+  FROM kline_store GROUP BY ALL),
+dup AS (
+  SELECT trade_type, symbol, interval, count(*) FILTER (WHERE n > 1) AS duplicate_timestamps
+  FROM (SELECT trade_type, symbol, interval, ts_event, count(*) AS n FROM kline_store GROUP BY ALL) GROUP BY ALL),
+s AS (
+  SELECT trade_type, symbol, interval, avg(close) AS m, stddev_samp(close) AS sd
+  FROM kline_store WHERE close IS NOT NULL AND NOT isnan(close) GROUP BY ALL),
+o AS (
+  SELECT k.trade_type, k.symbol, k.interval, count(*) AS price_outliers
+  FROM kline_store k JOIN s USING (trade_type, symbol, interval)
+  WHERE k.close IS NOT NULL AND NOT isnan(k.close) AND s.sd IS NOT NULL AND s.sd <> 0
+    AND abs(k.close - s.m) / s.sd > 3.0 GROUP BY ALL)
+SELECT b.trade_type, b.symbol, b.interval, b.row_count, b.missing_days, b.null_prices, b.zero_volumes,
+  d.duplicate_timestamps, coalesce(o.price_outliers, 0) AS price_outliers,
+  (b.missing_days = 0 AND b.null_prices = 0 AND b.zero_volumes = 0 AND d.duplicate_timestamps = 0
+   AND coalesce(o.price_outliers, 0) = 0) AS is_clean
+FROM base b JOIN dup d USING (trade_type, symbol, interval) LEFT JOIN o USING (trade_type, symbol, interval)
+"""

@@ -96,3 +96,44 @@ def lake_sql(spark: SparkSession, kline_store: DataFrame, sql: str = AVG_CLOSE_P
     """Run SQL over the bar table ('klines') and the analytic views."""
     register_lake_views(spark, kline_store)
     return spark.sql(sql)
+
+
+# Reference SQL (DuckDB) for the analytic views.
+LATEST_KLINES_SQL = """
+SELECT trade_type, symbol, interval, ts_event, close, volume, ingested_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY trade_type, symbol, interval ORDER BY ts_event DESC, ingested_at DESC,
+    CASE source WHEN 'archive' THEN 0 WHEN 'api_filled' THEN 1 WHEN 'ws_stream' THEN 2 ELSE 3 END,
+    CASE WHEN close IS NULL OR isnan(close) THEN 1 ELSE 0 END, close) AS rn
+  FROM kline_store) WHERE rn = 1
+"""
+
+STALE_SYMBOLS_SQL = """
+SELECT trade_type, symbol, latest_ts, latest_date, days_stale FROM (
+  SELECT trade_type, symbol, max(ts_event) AS latest_ts,
+    CAST(make_timestamp(max(ts_event)) AS DATE) AS latest_date,
+    CAST(date_diff('day', CAST(make_timestamp(max(ts_event)) AS DATE), DATE '2025-05-01') AS INTEGER) AS days_stale
+  FROM kline_store GROUP BY ALL) WHERE days_stale > 3
+"""
+
+FRESHNESS_MONITOR_SQL = """
+SELECT * FROM (
+  SELECT trade_type, symbol, source, max(ts_event) AS latest_ts,
+    (1746057600000000 - max(ts_event)) / 3600000000.0 AS hours_stale
+  FROM kline_store GROUP BY ALL) WHERE hours_stale > 24
+"""
+
+BRONZE_SILVER_COUNTS_SQL = """
+WITH lines AS (SELECT DISTINCT file_key, line_no, open_time FROM kline_lines),
+b AS (
+  SELECT regexp_replace(regexp_extract(file_key, '^data/(spot|futures/um|futures/cm)/', 1), '^futures/', '') AS trade_type,
+    regexp_extract(file_key, '^data/[a-z/]+?/(daily|monthly)/[^/]+/([^/]+)/', 2) AS symbol,
+    regexp_extract(file_key, '^data/[a-z/]+?/(daily|monthly)/[^/]+/[^/]+/([^/]+)/[^/]+$', 2) AS interval,
+    CAST(to_timestamp((CASE WHEN t < 1000000000000000 THEN t * 1000 ELSE t END) / 1000000.0) AS DATE) AS ts_date
+  FROM (SELECT file_key, CAST(regexp_replace(open_time, '^\\s+|\\s+$', '', 'g') AS BIGINT) AS t FROM lines
+        WHERE regexp_matches(regexp_replace(open_time, '^\\s+|\\s+$', '', 'g'), '^[+-]?[0-9]+$'))),
+bc AS (SELECT trade_type, symbol, interval, ts_date, count(*) AS bronze_rows FROM b GROUP BY ALL),
+sc AS (SELECT trade_type, symbol, interval, ts_date, count(*) AS silver_rows FROM kline_store GROUP BY ALL)
+SELECT trade_type, symbol, interval, ts_date, coalesce(bronze_rows, 0) AS bronze_rows,
+  coalesce(silver_rows, 0) AS silver_rows, coalesce(silver_rows, 0) - coalesce(bronze_rows, 0) AS diff
+FROM bc FULL OUTER JOIN sc USING (trade_type, symbol, interval, ts_date)
+"""

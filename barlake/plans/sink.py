@@ -214,3 +214,22 @@ def sink_funding(spark: SparkSession, incoming: DataFrame, lake: LakePaths) -> D
     load_into_table(spark, incoming, lake.table("fundingRate"), FUNDING)
     append_lineage(spark, lineage_ops.sunk_events(incoming, "fundingRate"), lake.table("lineage"))
     return read_stored(spark, lake.table("fundingRate"), FUNDING)
+
+
+def load_bar_zips(spark: SparkSession, files: DataFrame, lake: LakePaths,
+                  ingested_at_us: int = DEFAULT_INGESTED_AT_US) -> tuple[DataFrame, DataFrame]:
+    """Load archive bar zips: read every file, route unreadable ones to the
+    dead-letter table and load the rest. Returns (bar table, dead letters)."""
+    from barlake.sources.files import zip_csv_scan
+
+    scanned = zip_csv_scan(files)
+    staging = run_dir(spark, "zip-scan")
+    scanned.write.mode("overwrite").parquet(staging)
+    scanned = spark.read.parquet(staging)
+    errors = scanned.where(F.col("error").isNotNull()).select("path", "error")
+    lines = scanned.where(F.col("error").isNull()).withColumnRenamed("path", "file_key")
+    incoming = klines_incoming(lines, None, ingested_at_us)
+    table = sink_klines(spark, incoming, lake, errors, ingested_at_us)
+    dlq = spark.read.schema(DLQ_DDL).parquet(lake.table("dlq")) if path_exists(spark, lake.table("dlq")) \
+        else spark.createDataFrame([], DLQ_DDL)
+    return table, dlq
