@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barlake.functions import sqltext as sq
 from barlake.functions.archive import interval_ms_of
 from barlake.functions.values import MICROS_PER_HOUR, usable, utc_day_of_micros
+from barlake.operators import normalize
 from barlake.operators.dedup import keep_first, silver_union
 from barlake.operators.normalize import archive_agg_trades, archive_raw_trades
 
@@ -181,3 +183,33 @@ p AS (SELECT *, lag(ts_event) OVER (PARTITION BY trade_type, symbol, interval OR
 SELECT trade_type, symbol, interval, prev + iv AS start_ts, ts_event AS end_ts, (ts_event - prev) // iv - 1 AS gap_size
 FROM p WHERE prev IS NOT NULL AND iv IS NOT NULL AND ts_event - prev > iv
 """
+
+
+def _bars_from_trades_sql(trades_cte: str, name: str) -> str:
+    """Hourly bars over the unique trades of one archive trade CTE."""
+    return "WITH " + trades_cte + f""",
+u AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY trade_type, symbol, trade_id
+                                               ORDER BY file_key, line_no) AS rn FROM {name})
+  WHERE rn = 1 AND ts_event IS NOT NULL AND price IS NOT NULL AND size IS NOT NULL),
+b AS (
+  SELECT trade_type, symbol, '1h' AS interval, ts_event // 3600000000 * 3600000000 AS ts_event,
+    first(price ORDER BY ts_event, trade_id) AS open, max(price) AS high, min(price) AS low,
+    last(price ORDER BY ts_event, trade_id) AS close, sum(size) AS volume, sum(price * size) AS quote_volume,
+    count(*) AS trade_count,
+    sum(CASE WHEN {sq.side(sq.maker_column)} = 'buy' THEN size ELSE 0 END) AS taker_buy_volume,
+    sum(CASE WHEN {sq.side(sq.maker_column)} = 'buy' THEN price * size ELSE 0 END) AS taker_buy_quote_volume
+  FROM u GROUP BY trade_type, symbol, ts_event // 3600000000 * 3600000000)
+"""
+
+
+TRADES_TO_BARS_SQL = _bars_from_trades_sql(normalize.ARCHIVE_AGG_TRADES_CTE, "aggt") + "SELECT * FROM b"
+
+RAW_TRADES_TO_BARS_SQL = _bars_from_trades_sql(normalize.ARCHIVE_RAW_TRADES_CTE, "tr") + "SELECT * FROM b"
+
+TRADES_DAILY_OHLCV_SQL = _bars_from_trades_sql(normalize.ARCHIVE_AGG_TRADES_CTE, "aggt") + f"""
+SELECT trade_type, symbol, {sq.day_of_micros('ts_event')} AS ts_date, first(open ORDER BY ts_event) AS open,
+  max(high) AS high, min(low) AS low, last(close ORDER BY ts_event) AS close, sum(volume) AS volume,
+  sum(trade_count) AS trade_count
+FROM b GROUP BY ALL
+"""

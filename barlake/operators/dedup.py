@@ -75,3 +75,13 @@ SELECT * EXCLUDE (rn) FROM (
   FROM kline_store)
 WHERE rn = 1
 """
+
+# Reference SQL (DuckDB): one normalized trade per trade key, archive first.
+SILVER_TRADE_DEDUP_SQL = """
+SELECT ts_event, price, size, side, trade_id, is_buyer_maker, agg_trade_id, rtype, source, trade_type, symbol, ts_date
+FROM (SELECT *, row_number() OVER (PARTITION BY trade_type, symbol, rtype, trade_id
+        ORDER BY CASE source WHEN 'archive' THEN 0 WHEN 'api_filled' THEN 1 WHEN 'ws_stream' THEN 2 ELSE 3 END,
+                 ts_event NULLS LAST, price NULLS LAST, size NULLS LAST, is_buyer_maker NULLS LAST) AS rn
+      FROM ({sink}) WHERE trade_id IS NOT NULL)
+WHERE rn = 1
+"""

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barlake.functions import sqltext as sq
 from barlake.functions.archive import exchange_of, path_parts
 from barlake.functions.values import (
     decimal_or_null,
@@ -207,3 +208,102 @@ def ts_normalize(agg_trade_lines: DataFrame) -> DataFrame:
         .withColumn("ts_event", to_micros("ts_raw"))
         .withColumn("ts_date", utc_day_of_micros("ts_event"))
     )
+
+
+# ---- reference SQL (DuckDB) -------------------------------------------------------
+
+_AS_OF_US = str(DEFAULT_INGESTED_AT_US)
+
+TS_NORMALIZE_SQL = f"""
+SELECT file_key, line_no, ts_raw, {sq.micros('ts_raw')} AS ts_event, {sq.day_of_micros(sq.micros('ts_raw'))} AS ts_date
+FROM (SELECT DISTINCT file_key, line_no, {sq.integer('transact_time')} AS ts_raw FROM agg_trade_lines)
+WHERE ts_raw IS NOT NULL
+"""
+
+ARCHIVE_KLINES_CTE = f"""
+kl AS (
+  SELECT file_key, line_no, {sq.micros(sq.integer('open_time'))} AS ts_event,
+    {sq.decimal('open')} AS open, {sq.decimal('high')} AS high, {sq.decimal('low')} AS low,
+    {sq.decimal('close')} AS close, {sq.decimal('volume')} AS volume, {sq.decimal('quote_volume')} AS quote_volume,
+    {sq.integer('count')} AS trade_count, {sq.decimal('taker_buy_volume')} AS taker_buy_volume,
+    {sq.decimal('taker_buy_quote_volume')} AS taker_buy_quote_volume,
+    {sq.path_market('file_key')} AS trade_type, {sq.path_symbol('file_key')} AS symbol,
+    coalesce({sq.path_interval('file_key')}, '') AS interval
+  FROM (SELECT DISTINCT * FROM kline_lines) WHERE {sq.is_integer('open_time')})
+"""
+
+SILVER_KLINES_SQL = "WITH " + ARCHIVE_KLINES_CTE + f"""
+SELECT file_key, line_no, ts_event, {_AS_OF_US} AS ts_recv, open, high, low, close, volume, quote_volume,
+  trade_count, taker_buy_volume, taker_buy_quote_volume, 'archive' AS source, {sq.exchange('trade_type')} AS exchange,
+  trade_type, symbol, interval, 'klines' AS data_type, {_AS_OF_US} AS ingested_at,
+  {sq.day_of_micros('ts_event')} AS ts_date
+FROM kl
+"""
+
+ARCHIVE_AGG_TRADES_CTE = f"""
+aggt AS (
+  SELECT file_key, line_no, {sq.micros(sq.integer('transact_time'))} AS ts_event, {sq.decimal('price')} AS price,
+    {sq.decimal('quantity')} AS size, {sq.integer('agg_trade_id')} AS trade_id,
+    {sq.maker('is_buyer_maker')} AS is_buyer_maker, {sq.path_market('file_key')} AS trade_type,
+    {sq.path_symbol('file_key')} AS symbol, 'archive' AS source
+  FROM agg_trade_lines WHERE {sq.is_integer('agg_trade_id')})
+"""
+
+REST_AGG_TRADES_CTE = f"""
+rt AS (
+  SELECT {sq.micros(sq.integer("json_extract_string(o, '$.T')"))} AS ts_event,
+    {sq.decimal("json_extract_string(o, '$.p')")} AS price, {sq.decimal("json_extract_string(o, '$.q')")} AS size,
+    {sq.integer("json_extract_string(o, '$.a')")} AS trade_id, {sq.maker("json_extract_string(o, '$.m')")} AS is_buyer_maker,
+    trade_type, symbol, 'api_filled' AS source
+  FROM (SELECT trade_type, symbol, unnest(json_extract(body, '$[*]')) AS o FROM rest_pages
+        WHERE venue = 'main' AND data_type = 'aggTrades' AND http_status = 200 AND json_valid(body)
+          AND json_type(body) = 'ARRAY'))
+"""
+
+def _trade_select(src: str, rtype: str, agg_id: str, data_type: str) -> str:
+    return f"""
+SELECT ts_event, {_AS_OF_US} AS ts_recv, price, size, {sq.side('is_buyer_maker')} AS side, trade_id, is_buyer_maker,
+  {agg_id} AS agg_trade_id, {rtype} AS rtype, source, {sq.exchange('trade_type')} AS exchange, trade_type, symbol,
+  '' AS interval, '{data_type}' AS data_type, {_AS_OF_US} AS ingested_at, {sq.day_of_micros('ts_event')} AS ts_date
+FROM {src}"""
+
+
+SINK_AGG_TRADES_SQL = (
+    "WITH " + ARCHIVE_AGG_TRADES_CTE.replace("FROM agg_trade_lines", "FROM (SELECT DISTINCT * FROM agg_trade_lines)")
+    + "," + REST_AGG_TRADES_CTE
+    + _trade_select("aggt", "'agg'", "trade_id", "aggTrades") + "\nUNION ALL"
+    + _trade_select("rt", "'agg'", "trade_id", "aggTrades")
+)
+
+ARCHIVE_RAW_TRADES_CTE = f"""
+tr AS (
+  SELECT file_key, line_no, {sq.micros(sq.integer('time'))} AS ts_event, {sq.decimal('price')} AS price,
+    {sq.decimal('qty')} AS size, {sq.integer('trade_id')} AS trade_id,
+    {sq.maker('is_buyer_maker')} AS is_buyer_maker, {sq.path_market('file_key')} AS trade_type,
+    {sq.path_symbol('file_key')} AS symbol, 'archive' AS source
+  FROM trade_lines WHERE {sq.is_integer('trade_id')})
+"""
+
+SINK_RAW_TRADES_SQL = (
+    "WITH " + ARCHIVE_RAW_TRADES_CTE.replace("FROM trade_lines", "FROM (SELECT DISTINCT * FROM trade_lines)")
+    + _trade_select("tr", "CASE WHEN price IS NOT NULL THEN 'trade' END", "CAST(NULL AS BIGINT)", "trades")
+)
+
+SINK_FUNDING_SQL = f"""
+WITH f AS (
+  SELECT {sq.micros(sq.integer('calc_time'))} AS ts_event, {sq.decimal('last_funding_rate')} AS funding_rate,
+    CAST(NULL AS DOUBLE) AS mark_price, {sq.path_market('file_key')} AS trade_type,
+    {sq.path_symbol('file_key')} AS symbol, 'archive' AS source
+  FROM (SELECT DISTINCT * FROM funding_lines) WHERE {sq.is_integer('calc_time')}
+  UNION ALL
+  SELECT {sq.micros(sq.integer("json_extract_string(o, '$.fundingTime')"))},
+    {sq.decimal("json_extract_string(o, '$.fundingRate')")}, {sq.decimal("json_extract_string(o, '$.markPrice')")},
+    trade_type, symbol, 'api_filled'
+  FROM (SELECT trade_type, symbol, unnest(json_extract(body, '$[*]')) AS o FROM rest_pages
+        WHERE venue = 'main' AND data_type = 'fundingRate' AND http_status = 200 AND json_valid(body)
+          AND json_type(body) = 'ARRAY'))
+SELECT ts_event, {_AS_OF_US} AS ts_recv, funding_rate, mark_price, ts_event AS funding_timestamp, source,
+  {sq.exchange('trade_type')} AS exchange, trade_type, symbol, '' AS interval, 'fundingRate' AS data_type,
+  {_AS_OF_US} AS ingested_at, {sq.day_of_micros('ts_event')} AS ts_date
+FROM f
+"""

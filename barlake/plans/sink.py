@@ -15,9 +15,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barlake.functions import sqltext as sq
 from barlake.functions.archive import path_parts
 from barlake.functions.values import is_integer_text
 from barlake.operators import lineage as lineage_ops
+from barlake.operators import normalize as normalize_sql
 from barlake.operators.normalize import (
     DEFAULT_INGESTED_AT_US,
     FUNDING_TABLE_DDL,
@@ -90,7 +92,8 @@ def funding_incoming(funding_lines: DataFrame, rest_pages: DataFrame | None = No
     """Monthly funding lines and filled REST funding as typed funding rows."""
     incoming = archive_funding(funding_lines, ingested_at_us)
     if rest_pages is not None:
-        filled = funding_to_silver(rest_funding_text(rest_pages), "api_filled", ingested_at_us)
+        pages = rest_funding_text(rest_pages).withColumn("symbol", F.col("page_symbol"))
+        filled = funding_to_silver(pages, "api_filled", ingested_at_us)
         incoming = incoming.unionByName(filled)
     return incoming
 
@@ -233,3 +236,36 @@ def load_bar_zips(spark: SparkSession, files: DataFrame, lake: LakePaths,
     dlq = spark.read.schema(DLQ_DDL).parquet(lake.table("dlq")) if path_exists(spark, lake.table("dlq")) \
         else spark.createDataFrame([], DLQ_DDL)
     return table, dlq
+
+
+# ---- reference SQL (DuckDB) -------------------------------------------------------
+
+_AS_OF = "1746057600000000"
+
+SINK_KLINES_SQL = "WITH " + normalize_sql.ARCHIVE_KLINES_CTE + f""",
+rb AS (
+  SELECT trade_type, symbol, interval, unnest(json_extract(body, '$[*]')) AS b FROM rest_pages
+  WHERE venue = 'main' AND data_type = 'klines' AND http_status = 200 AND json_valid(body)
+    AND json_type(body) = 'ARRAY'),
+incoming AS (
+  SELECT ts_event, open, high, low, close, volume, quote_volume, trade_count, taker_buy_volume,
+    taker_buy_quote_volume, 'archive' AS source, trade_type, symbol, interval FROM kl
+  UNION ALL
+  SELECT {sq.micros(sq.integer("json_extract_string(b, '$[0]')"))}, {sq.decimal("json_extract_string(b, '$[1]')")},
+    {sq.decimal("json_extract_string(b, '$[2]')")}, {sq.decimal("json_extract_string(b, '$[3]')")},
+    {sq.decimal("json_extract_string(b, '$[4]')")}, {sq.decimal("json_extract_string(b, '$[5]')")},
+    {sq.decimal("json_extract_string(b, '$[7]')")}, {sq.integer("json_extract_string(b, '$[8]')")},
+    {sq.decimal("json_extract_string(b, '$[9]')")}, {sq.decimal("json_extract_string(b, '$[10]')")},
+    'api_filled', trade_type, symbol, interval FROM rb),
+typed AS (
+  SELECT ts_event, {_AS_OF} AS ts_recv, open, high, low, close, volume, quote_volume, trade_count, taker_buy_volume,
+    taker_buy_quote_volume, source, {sq.exchange('trade_type')} AS exchange, trade_type, symbol,
+    coalesce(interval, '') AS interval, 'klines' AS data_type, {_AS_OF} AS ingested_at,
+    {sq.day_of_micros('ts_event')} AS ts_date
+  FROM incoming)
+SELECT * FROM kline_store s
+WHERE NOT EXISTS (SELECT 1 FROM typed t WHERE t.trade_type = s.trade_type AND t.symbol = s.symbol
+                  AND t.interval = s.interval AND t.ts_date = s.ts_date)
+UNION ALL
+SELECT * FROM typed
+"""

@@ -6,7 +6,8 @@ what the job of the same name returns; the test suite compares the two.
 
 from __future__ import annotations
 
-from barlake.operators import bars, dedup, health, views
+from barlake.operators import bars, dedup, health, normalize, views
+from barlake.plans import sink
 
 REFERENCE_SQL: dict[str, str] = {
     "daily_ohlcv": bars.DAILY_OHLCV_SQL,
@@ -22,4 +23,14 @@ REFERENCE_SQL: dict[str, str] = {
     "stale_symbols": views.STALE_SYMBOLS_SQL,
     "freshness_monitor": views.FRESHNESS_MONITOR_SQL,
     "bronze_silver_counts": views.BRONZE_SILVER_COUNTS_SQL,
+    "ts_normalize": normalize.TS_NORMALIZE_SQL,
+    "silver_klines": normalize.SILVER_KLINES_SQL,
+    "sink_agg_trades": normalize.SINK_AGG_TRADES_SQL,
+    "sink_raw_trades": normalize.SINK_RAW_TRADES_SQL,
+    "sink_funding": normalize.SINK_FUNDING_SQL,
+    "sink_klines": sink.SINK_KLINES_SQL,
+    "trades_to_bars": bars.TRADES_TO_BARS_SQL,
+    "raw_trades_to_bars": bars.RAW_TRADES_TO_BARS_SQL,
+    "trades_daily_ohlcv": bars.TRADES_DAILY_OHLCV_SQL,
+    "silver_trade_dedup": dedup.SILVER_TRADE_DEDUP_SQL.replace("{sink}", normalize.SINK_AGG_TRADES_SQL),
 }

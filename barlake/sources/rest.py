@@ -58,7 +58,7 @@ def rest_funding_text(rest_pages: DataFrame) -> DataFrame:
     )
     r = pages.select("page_id", "trade_type", "page_symbol", F.explode("rows").alias("r"))
     return r.select(
-        "page_id", "trade_type",
+        "page_id", "trade_type", "page_symbol",
         F.coalesce(F.try_element_at("r", F.lit("symbol")), F.col("page_symbol")).alias("symbol"),
         F.try_element_at("r", F.lit("fundingTime")).alias("funding_time"),
         F.try_element_at("r", F.lit("fundingRate")).alias("funding_rate"),

@@ -28,7 +28,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return float(f"{v:.9g}")
+        return float(v)
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
     if isinstance(v, dt.datetime):
@@ -44,9 +44,21 @@ def _norm(v):
     return v
 
 
+def _sort_key(t: tuple) -> tuple:
+    return tuple((x is None, f"{x:.6g}" if isinstance(x, float) else str(x)) for x in t)
+
+
 def rows_of(records, columns) -> list[tuple]:
     out = [tuple(_norm(r[c]) for c in columns) for r in records]
-    return sorted(out, key=lambda t: tuple((x is None, str(x)) for x in t))
+    return sorted(out, key=_sort_key)
+
+
+def same_value(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, (int, float)) and not isinstance(b, bool):
+        return math.isclose(a, float(b), rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(b, float) and isinstance(a, (int, float)) and not isinstance(a, bool):
+        return math.isclose(float(a), b, rel_tol=1e-9, abs_tol=1e-12)
+    return a == b
 
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
@@ -66,4 +78,5 @@ def assert_same(spark_df, con, sql: str) -> None:
     want = duck_rows(con, sql, cols)
     assert len(got) == len(want), f"row counts differ: spark {len(got)} duckdb {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"first differing row:\n spark  {g}\n duckdb {w}"
+        same = len(g) == len(w) and all(same_value(a, b) for a, b in zip(g, w))
+        assert same, f"first differing row:\n spark  {g}\n duckdb {w}"
