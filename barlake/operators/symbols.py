@@ -10,8 +10,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barlake.functions import sqltext as sq
 from barlake.functions.archive import MARKETS, exchange_of
-from barlake.functions.symbols import cm_fields, market_fields, spot_fields, um_fields
+from barlake.functions.symbols import (
+    QUOTE_ASSETS,
+    QUOTE_OVERRIDES,
+    STABLECOINS,
+    cm_fields,
+    market_fields,
+    spot_fields,
+    um_fields,
+)
 from barlake.sources.listing import archive_inventory, listed_symbols
 
 DEFAULT_FETCHED_AT_MS = 1_746_057_600_000
@@ -224,3 +233,142 @@ def metadata_staleness(exchange_info: DataFrame, now_ms: int = DEFAULT_FETCHED_A
         n=len(MARKETS), pairs=", ".join(f"'{m}', `{m}`" for m in MARKETS))
     rows = agg.selectExpr(stack)
     return rows.withColumn("is_stale", (F.lit(now_ms) - F.col("last_fetched_at")) > F.lit(ttl_s * 1000))
+
+
+# ---- reference SQL (DuckDB) -------------------------------------------------------
+
+def _quote_sql(cleaned: str) -> str:
+    overrides = " ".join(f"WHEN '{s}' THEN '{q}'" for s, q in QUOTE_OVERRIDES.items())
+    split = "^(.+?)(" + "|".join(QUOTE_ASSETS) + ")$"
+    return f"coalesce(CASE {cleaned} {overrides} END, nullif(regexp_extract({cleaned}, '{split}', 2), ''))"
+
+
+_STABLE = ", ".join(f"'{s}'" for s in STABLECOINS)
+_SETTLED = "regexp_replace(symbol, '_?SETTLED[0-9]*$', '')"
+
+ARCHIVE_SYMBOLS_CTE = f"""
+sy AS (
+  SELECT DISTINCT {sq.path_market('key')} AS trade_type, {sq.path_symbol('key')} AS symbol FROM remote_files
+  WHERE NOT ends_with(key, '/') AND {sq.path_symbol('key')} IS NOT NULL),
+cl AS (
+  SELECT trade_type, symbol, {_SETTLED} AS cleaned,
+    CASE WHEN trade_type = 'um' THEN split_part({_SETTLED}, '_', 1) ELSE {_SETTLED} END AS head
+  FROM sy),
+qt AS (SELECT *, {_quote_sql('head')} AS q FROM cl),
+parsed AS (
+  SELECT trade_type, symbol,
+    CASE WHEN trade_type IN ('spot', 'um') THEN left(head, length(head) - length(q))
+         WHEN trade_type = 'cm' AND ok_cm THEN left(split_part(cleaned, '_', 1), length(split_part(cleaned, '_', 1)) - 3)
+    END AS base_asset,
+    CASE WHEN trade_type IN ('spot', 'um') THEN q WHEN trade_type = 'cm' AND ok_cm THEN 'USD' END AS quote_asset,
+    CASE WHEN trade_type = 'um' AND q IS NOT NULL THEN (CASE WHEN contains(cleaned, '_') THEN 'delivery' ELSE 'perpetual' END)
+         WHEN trade_type = 'cm' AND ok_cm THEN cm_kind
+         WHEN trade_type = 'spot' AND q IS NOT NULL THEN '' END AS contract_type
+  FROM (SELECT *,
+          CASE WHEN substr(cleaned, strpos(cleaned, '_') + 1) = 'PERP' THEN 'perpetual'
+               WHEN regexp_matches(substr(cleaned, strpos(cleaned, '_') + 1), '^[0-9]+$') THEN 'delivery' END AS cm_kind,
+          contains(cleaned, '_') AND ends_with(split_part(cleaned, '_', 1), 'USD')
+            AND length(split_part(cleaned, '_', 1)) > 3
+            AND (substr(cleaned, strpos(cleaned, '_') + 1) = 'PERP'
+                 OR regexp_matches(substr(cleaned, strpos(cleaned, '_') + 1), '^[0-9]+$')) AS ok_cm
+        FROM qt)),
+flags AS (
+  SELECT *,
+    CASE WHEN quote_asset IS NULL THEN NULL WHEN trade_type = 'spot'
+      THEN regexp_matches(base_asset, '(UP|DOWN|BULL|BEAR)$') AND base_asset NOT IN ('JUP', 'SYRUP') ELSE false END
+      AS is_leverage,
+    CASE WHEN quote_asset IS NULL THEN NULL WHEN trade_type = 'cm' THEN false
+      ELSE base_asset IN ({_STABLE}) AND quote_asset IN ({_STABLE}) END AS is_stable_pair
+  FROM parsed)
+"""
+
+SYMBOL_PARSE_SPOT_SQL = "WITH " + ARCHIVE_SYMBOLS_CTE + """
+SELECT symbol, base_asset, quote_asset, is_leverage, is_stable_pair FROM flags WHERE trade_type = 'spot'
+"""
+
+SYMBOL_PARSE_UM_SQL = "WITH " + ARCHIVE_SYMBOLS_CTE + """
+SELECT symbol, base_asset, quote_asset, contract_type, is_stable_pair FROM flags WHERE trade_type = 'um'
+"""
+
+SYMBOL_PARSE_CM_SQL = "WITH " + ARCHIVE_SYMBOLS_CTE + """
+SELECT symbol, base_asset, quote_asset, contract_type FROM flags WHERE trade_type = 'cm'
+"""
+
+SYMBOL_FILTER_SQL = "WITH " + ARCHIVE_SYMBOLS_CTE + """
+SELECT trade_type, symbol,
+  CASE WHEN quote_asset IS NULL THEN 'unmatched'
+       WHEN trade_type = 'spot' AND quote_asset = 'USDT' AND NOT is_leverage AND NOT is_stable_pair THEN 'matched'
+       WHEN trade_type = 'um' AND quote_asset = 'USDT' AND contract_type = 'perpetual' AND NOT is_stable_pair
+         THEN 'matched'
+       WHEN trade_type = 'cm' AND contract_type = 'perpetual' THEN 'matched'
+       ELSE 'filtered_out' END AS bucket
+FROM flags
+"""
+
+SYMBOLS_DIM_SQL = "WITH " + ARCHIVE_SYMBOLS_CTE + f"""
+SELECT symbol, trade_type, {sq.exchange('trade_type')} AS exchange, base_asset, quote_asset, contract_type,
+  is_leverage, is_stable_pair, 'archive' AS source, 'trading' AS status, 1746057600000 AS fetched_at
+FROM flags WHERE quote_asset IS NOT NULL
+"""
+
+VENUES_DIM_SQL = "WITH " + ARCHIVE_SYMBOLS_CTE + f""",
+dt AS (
+  SELECT {sq.path_market('key')} AS trade_type, string_agg(DISTINCT {sq.path_data_type('key')}, ','
+           ORDER BY {sq.path_data_type('key')}) AS data_types
+  FROM remote_files WHERE NOT ends_with(key, '/') AND {sq.path_market('key')} IS NOT NULL GROUP BY 1)
+SELECT dt.trade_type AS venue, dt.trade_type, {sq.exchange('dt.trade_type')} AS exchange, 'archive' AS source,
+  (SELECT count(DISTINCT symbol) FROM flags f WHERE f.trade_type = dt.trade_type AND f.quote_asset IS NOT NULL)
+    AS symbol_count,
+  data_types, 1746057600000 AS fetched_at
+FROM dt
+"""
+
+SYMBOL_LIST_SQL = f"""
+WITH d AS (
+  SELECT DISTINCT {sq.path_market('key')} AS trade_type, {sq.path_freq('key')} AS freq,
+    {sq.path_data_type('key')} AS data_type, {sq.path_symbol('key')} AS symbol
+  FROM remote_files WHERE NOT ends_with(key, '/') AND {sq.path_symbol('key')} IS NOT NULL)
+SELECT *, CAST(row_number() OVER (PARTITION BY trade_type, freq, data_type ORDER BY symbol) AS INTEGER) AS rank FROM d
+"""
+
+_ENTRIES = """
+entries AS (
+  SELECT snapshot_id, trade_type, fetched_at, e, pos FROM (
+    SELECT snapshot_id, trade_type, fetched_at, unnest(json_extract(body, '$.symbols[*]')) AS e,
+      generate_subscripts(json_extract(body, '$.symbols[*]'), 1) AS pos
+    FROM exchange_info)),
+decoded AS (
+  SELECT snapshot_id, trade_type, pos, json_extract_string(e, '$.symbol') AS symbol,
+    json_extract_string(e, '$.baseAsset') AS base_asset, json_extract_string(e, '$.quoteAsset') AS quote_asset,
+    coalesce(lower(json_extract_string(e, '$.contractType')), '') AS contract_type,
+    coalesce(lower(json_extract_string(e, '$.status')), 'trading') AS status, fetched_at, 'api' AS source
+  FROM entries)
+"""
+
+EXCHANGE_INFO_DECODE_SQL = "WITH " + _ENTRIES + """
+SELECT snapshot_id, trade_type, symbol, base_asset, quote_asset, contract_type, status, fetched_at, source FROM decoded
+"""
+
+METADATA_REFRESH_SQL = "WITH " + _ENTRIES + f""",
+latest AS (
+  SELECT snapshot_id FROM (SELECT snapshot_id, row_number() OVER (PARTITION BY trade_type
+    ORDER BY fetched_at DESC, snapshot_id DESC) AS rn FROM exchange_info) WHERE rn = 1),
+firsts AS (
+  SELECT * FROM (SELECT d.*, row_number() OVER (PARTITION BY trade_type, symbol ORDER BY pos) AS rn
+                 FROM decoded d JOIN latest USING (snapshot_id) WHERE symbol IS NOT NULL) WHERE rn = 1)
+SELECT symbol, trade_type, {sq.exchange('trade_type')} AS exchange, base_asset, quote_asset, contract_type,
+  false AS is_leverage, false AS is_stable_pair, source, status, fetched_at
+FROM firsts
+"""
+
+SYMBOL_CATALOG_QUERY_SQL = "SELECT symbol, trade_type, base_asset, quote_asset, contract_type, status FROM (" + \
+    METADATA_REFRESH_SQL + """) WHERE trade_type = 'um' AND quote_asset IN ('USDT') AND NOT coalesce(is_leverage, false)
+  AND NOT coalesce(is_stable_pair, false) AND contract_type = 'perpetual'
+"""
+
+METADATA_STALENESS_SQL = """
+SELECT m.trade_type, coalesce(max(e.fetched_at), 0) AS last_fetched_at,
+  1746057600000 - coalesce(max(e.fetched_at), 0) > 3600 * 1000 AS is_stale
+FROM (VALUES ('spot'), ('um'), ('cm')) m(trade_type) LEFT JOIN exchange_info e USING (trade_type)
+GROUP BY m.trade_type
+"""

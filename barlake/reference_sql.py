@@ -6,7 +6,7 @@ what the job of the same name returns; the test suite compares the two.
 
 from __future__ import annotations
 
-from barlake.operators import bars, dedup, health, normalize, views
+from barlake.operators import bars, dedup, health, normalize, symbols, views
 from barlake.plans import sink
 
 REFERENCE_SQL: dict[str, str] = {
@@ -32,5 +32,16 @@ REFERENCE_SQL: dict[str, str] = {
     "trades_to_bars": bars.TRADES_TO_BARS_SQL,
     "raw_trades_to_bars": bars.RAW_TRADES_TO_BARS_SQL,
     "trades_daily_ohlcv": bars.TRADES_DAILY_OHLCV_SQL,
+    "symbol_parse_spot": symbols.SYMBOL_PARSE_SPOT_SQL,
+    "symbol_parse_um": symbols.SYMBOL_PARSE_UM_SQL,
+    "symbol_parse_cm": symbols.SYMBOL_PARSE_CM_SQL,
+    "symbol_filter": symbols.SYMBOL_FILTER_SQL,
+    "symbols_dim": symbols.SYMBOLS_DIM_SQL,
+    "venues_dim": symbols.VENUES_DIM_SQL,
+    "symbol_list": symbols.SYMBOL_LIST_SQL,
+    "exchange_info_decode": symbols.EXCHANGE_INFO_DECODE_SQL,
+    "metadata_refresh": symbols.METADATA_REFRESH_SQL,
+    "symbol_catalog_query": symbols.SYMBOL_CATALOG_QUERY_SQL,
+    "metadata_staleness": symbols.METADATA_STALENESS_SQL,
     "silver_trade_dedup": dedup.SILVER_TRADE_DEDUP_SQL.replace("{sink}", normalize.SINK_AGG_TRADES_SQL),
 }
