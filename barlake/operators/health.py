@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barlake.functions import sqltext as sq
 from barlake.functions.archive import path_parts
+from barlake.operators import integrity
 from barlake.functions.values import usable
 from barlake.operators.integrity import checksum_verify
 
@@ -233,3 +235,37 @@ SELECT b.trade_type, b.symbol, b.interval, b.row_count, b.missing_days, b.null_p
    AND coalesce(o.price_outliers, 0) = 0) AS is_clean
 FROM base b JOIN dup d USING (trade_type, symbol, interval) LEFT JOIN o USING (trade_type, symbol, interval)
 """
+
+_FILE_SERIES_CTE = f"""
+f AS (
+  SELECT path, size, {sq.path_market('path')} AS trade_type, {sq.path_data_type('path')} AS data_type,
+    {sq.path_symbol('path')} AS symbol, {sq.path_interval('path')} AS interval,
+    CASE WHEN ends_with(path, '.zip') THEN {sq.path_day('path')} END AS day, ends_with(path, '.zip') AS is_zip,
+    ends_with(path, '.zip') AND (path || '.CHECKSUM') IN (SELECT path FROM local_files) AS has_sidecar
+  FROM local_files WHERE {sq.path_freq('path')} = 'daily'),
+g AS (
+  SELECT trade_type, data_type, symbol, interval, count(*) FILTER (WHERE is_zip) AS zip_count,
+    coalesce(sum(size) FILTER (WHERE is_zip), 0) AS zip_bytes,
+    coalesce(sum(size) FILTER (WHERE ends_with(path, '.csv')), 0) AS csv_bytes,
+    count(DISTINCT day) AS days, coalesce(date_diff('day', min(day), max(day)) + 1 - count(DISTINCT day), 0)
+      AS missing_days, max(day) AS latest_date, date_diff('day', max(day), DATE '2025-05-01') AS age_days,
+    count(*) FILTER (WHERE is_zip AND has_sidecar) AS checksums_present,
+    count(*) FILTER (WHERE is_zip AND NOT has_sidecar) AS checksums_missing
+  FROM f GROUP BY ALL)
+"""
+
+ARCHIVE_HEALTH_CHECK_SQL = "WITH " + _FILE_SERIES_CTE + """
+SELECT trade_type, data_type, symbol, interval, zip_count, zip_bytes, csv_bytes, days, missing_days, latest_date,
+  age_days, coalesce(age_days > 3, false) AS is_stale, checksums_present, checksums_missing, zip_count > 0 AS has_data,
+  CASE WHEN days = 0 THEN 100.0 ELSE ((2000 * days + (days + missing_days)) // (2 * (days + missing_days))) / 10.0 END
+    AS completeness,
+  missing_days = 0 AND NOT coalesce(age_days > 3, false) AS healthy
+FROM g
+"""
+
+HEALTH_SUMMARY_SQL = f"""
+WITH h AS ({ARCHIVE_HEALTH_CHECK_SQL}), c AS ({integrity.CHECKSUM_VERIFY_SQL})
+SELECT (SELECT count(*) FROM h) AS total_symbols, (SELECT count(*) FROM h WHERE healthy) AS healthy_symbols,
+  (SELECT coalesce(sum(missing_days), 0) FROM h) AS total_missing_days,
+  (SELECT count(*) FROM c WHERE NOT passed) AS corrupted_files
+"""

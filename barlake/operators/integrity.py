@@ -192,3 +192,78 @@ def sync_verify_summary(plan: DataFrame, verify_result: DataFrame) -> DataFrame:
         F.count_if(s == "orphan_zip").alias("orphan_zips"),
         F.count_if(s == "orphan_checksum").alias("orphan_checksums"),
     )
+
+
+# ---- reference SQL (DuckDB) -------------------------------------------------------
+
+_PAIRS_CTE = """
+z AS (SELECT path, mtime, sha256(content) AS actual FROM local_files WHERE ends_with(path, '.zip')),
+s AS (SELECT left(path, length(path) - 9) AS zip_path, mtime AS sidecar_mtime,
+        regexp_extract(coalesce(decode(content), ''), '^\\s*(\\S*)', 1) AS expected
+      FROM local_files WHERE ends_with(path, '.zip.CHECKSUM')),
+m AS (SELECT regexp_extract(path, '^(.+\\.zip)\\.([0-9]+)\\.verified$', 1) AS zip_path,
+        max(TRY_CAST(regexp_extract(path, '^(.+\\.zip)\\.([0-9]+)\\.verified$', 2) AS BIGINT)) AS marker_s
+      FROM local_files WHERE regexp_matches(path, '^(.+\\.zip)\\.([0-9]+)\\.verified$') GROUP BY 1)
+"""
+
+CHECKSUM_VERIFY_SQL = "WITH " + _PAIRS_CTE + """
+SELECT z.path, s.expected, z.actual, z.actual = s.expected AS passed,
+  CASE WHEN z.actual = s.expected THEN '' ELSE 'checksum mismatch' END AS detail
+FROM z JOIN s ON z.path = s.zip_path
+"""
+
+_CEIL_S = "CAST(ceil(epoch_us(greatest(z.mtime, s.sidecar_mtime)) / 1000000.0) AS BIGINT)"
+
+ARCHIVE_VERIFY_SQL = "WITH " + _PAIRS_CTE + f""",
+v AS (
+  SELECT coalesce(z.path, s.zip_path) AS zip_key, z.path IS NOT NULL AS has_zip, s.zip_path IS NOT NULL AS has_sidecar,
+    {_CEIL_S} AS src_s, m.marker_s, z.actual = s.expected AS ok
+  FROM z FULL OUTER JOIN s ON z.path = s.zip_path LEFT JOIN m ON m.zip_path = coalesce(z.path, s.zip_path)),
+st AS (
+  SELECT CASE WHEN has_zip THEN zip_key ELSE zip_key || '.CHECKSUM' END AS path,
+    CASE WHEN NOT has_zip THEN 'orphan_checksum' WHEN NOT has_sidecar THEN 'orphan_zip'
+         WHEN marker_s IS NOT NULL AND marker_s >= src_s THEN 'skipped'
+         WHEN ok THEN 'passed' ELSE 'failed' END AS status, src_s, marker_s
+  FROM v)
+SELECT path, status,
+  CASE status WHEN 'passed' THEN '' WHEN 'failed' THEN 'checksum mismatch' END AS detail,
+  CASE status WHEN 'passed' THEN greatest(1746057600, src_s) WHEN 'skipped' THEN marker_s END AS verified_at_s
+FROM st
+"""
+
+VERIFY_LEDGER_SQL = "WITH " + _PAIRS_CTE + f""",
+v AS (
+  SELECT z.path, {_CEIL_S} AS src_s,
+    CASE WHEN r.last_modified > z.mtime THEN NULL ELSE m.marker_s END AS entry, z.actual = s.expected AS ok
+  FROM z JOIN s ON z.path = s.zip_path LEFT JOIN m ON m.zip_path = z.path
+  LEFT JOIN remote_files r ON r.key = z.path)
+SELECT path, CASE WHEN entry IS NOT NULL AND entry >= src_s THEN entry
+                  WHEN ok THEN greatest(1746057600, src_s) END AS verified_at_s
+FROM v WHERE (entry IS NOT NULL AND entry >= src_s) OR ok
+"""
+
+ARCHIVE_DOWNLOAD_PLAN_SQL = """
+WITH r AS (
+  SELECT key, size, last_modified,
+    coalesce(TRY_CAST(nullif(regexp_extract(key, '-([0-9]{4}-[0-9]{2}-[0-9]{2})\\.zip', 1), '') AS DATE),
+             last_day(TRY_CAST(nullif(regexp_extract(key, '-([0-9]{4}-[0-9]{2})\\.zip', 1), '') || '-01' AS DATE)))
+      AS d
+  FROM remote_files WHERE ends_with(key, '.zip') OR ends_with(key, '.CHECKSUM'))
+SELECT r.key, r.size, r.last_modified, l.mtime AS local_mtime,
+  CASE WHEN coalesce(r.d < DATE '2025-05-01' - INTERVAL 30 DAY, false) OR coalesce(l.mtime >= r.last_modified, false)
+       THEN 'skipped' WHEN l.path IS NOT NULL THEN 'updated' ELSE 'new' END AS action
+FROM r LEFT JOIN local_files l ON l.path = r.key
+"""
+
+SYNC_VERIFY_SUMMARY_SQL = f"""
+WITH p AS ({ARCHIVE_DOWNLOAD_PLAN_SQL}), v AS ({ARCHIVE_VERIFY_SQL})
+SELECT (SELECT count(*) FROM p) AS total_remote,
+  (SELECT count(*) FROM p WHERE action = 'skipped') AS skipped,
+  (SELECT count(*) FROM p WHERE action IN ('new', 'updated')) AS to_fetch,
+  (SELECT count(*) FROM v WHERE status <> 'orphan_checksum') AS total_zips,
+  (SELECT count(*) FROM v WHERE status = 'passed') AS verified,
+  (SELECT count(*) FROM v WHERE status = 'failed') AS failed,
+  (SELECT count(*) FROM v WHERE status = 'skipped') AS skipped_verify,
+  (SELECT count(*) FROM v WHERE status = 'orphan_zip') AS orphan_zips,
+  (SELECT count(*) FROM v WHERE status = 'orphan_checksum') AS orphan_checksums
+"""

@@ -6,7 +6,7 @@ what the job of the same name returns; the test suite compares the two.
 
 from __future__ import annotations
 
-from barlake.operators import bars, dedup, health, normalize, symbols, views
+from barlake.operators import bars, dedup, gaps, health, integrity, normalize, symbols, views
 from barlake.plans import sink
 
 REFERENCE_SQL: dict[str, str] = {
@@ -43,5 +43,17 @@ REFERENCE_SQL: dict[str, str] = {
     "metadata_refresh": symbols.METADATA_REFRESH_SQL,
     "symbol_catalog_query": symbols.SYMBOL_CATALOG_QUERY_SQL,
     "metadata_staleness": symbols.METADATA_STALENESS_SQL,
+    "checksum_verify": integrity.CHECKSUM_VERIFY_SQL,
+    "archive_verify": integrity.ARCHIVE_VERIFY_SQL,
+    "verify_ledger": integrity.VERIFY_LEDGER_SQL,
+    "archive_download_plan": integrity.ARCHIVE_DOWNLOAD_PLAN_SQL,
+    "sync_verify_summary": integrity.SYNC_VERIFY_SUMMARY_SQL,
+    "archive_health_check": health.ARCHIVE_HEALTH_CHECK_SQL,
+    "health_summary": health.HEALTH_SUMMARY_SQL,
+    "date_gap_ranges": gaps.DATE_GAP_RANGES_SQL,
+    "gap_fill": gaps.GAP_FILL_SQL,
+    "gap_backfill": gaps.GAP_BACKFILL_SQL,
+    "covered_dates": gaps.COVERED_DATES_SQL,
+    "missing_dates": gaps.MISSING_DATES_SQL,
     "silver_trade_dedup": dedup.SILVER_TRADE_DEDUP_SQL.replace("{sink}", normalize.SINK_AGG_TRADES_SQL),
 }
