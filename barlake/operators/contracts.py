@@ -13,6 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barlake.functions import sqltext as sq
 from barlake.functions.values import decimal_or_null, integer_or_null, is_decimal_text, is_integer_text, usable
 from barlake.operators.normalize import distinct_lines, with_path_columns
 
@@ -159,3 +160,64 @@ def kline_contract_gate(kline_lines: DataFrame, contract: BarContract = BAR_CONT
     if keep_fields:
         return out.drop("column_violations", "rule_violations", "trade_type", "symbol", "interval")
     return out.select("file_key", "line_no", "status", "reasons")
+
+
+# ---- reference SQL (DuckDB) -------------------------------------------------------
+
+def _cell(column: str, src: str, kind: str) -> str:
+    ok = sq.is_integer(src) if kind == "integer" else sq.is_decimal(src)
+    return (f"SELECT file_key, line_no, '{column}' AS \"column\", CASE WHEN {src} IS NULL THEN 'null' ELSE 'type' END "
+            f"AS reason, {src} AS value FROM l WHERE {src} IS NULL OR NOT {ok}")
+
+
+_COLUMN_CELLS = " UNION ALL ".join(
+    [_cell(c, s, "integer") for c, s in (("open_time", "open_time"), ("close_time", "close_time"),
+                                          ("num_trades", "count"))]
+    + [_cell(c, c, "decimal") for c in ("open", "high", "low", "close", "volume", "quote_volume", "taker_buy_volume",
+                                        "taker_buy_quote_volume")])
+
+CONTRACT_COLUMN_CHECK_SQL = f"""
+WITH l AS (SELECT DISTINCT * FROM kline_lines)
+{_COLUMN_CELLS}
+"""
+
+
+def _rule_sql(name: str) -> str:
+    left, op, right = RULES[name]
+    r = f"n_{right}" if isinstance(right, str) else str(right)
+    operands = [f"n_{left}"] + ([r] if isinstance(right, str) else [])
+    ok = " AND ".join([f"{o} IS NOT NULL AND NOT isnan({o})" for o in operands] + [f"n_{left} {op} {r}"])
+    markets = ", ".join(f"'{m}'" for m, rules in RULES_BY_MARKET.items() if name in rules)
+    return f"SELECT file_key, line_no, '{name}' AS rule FROM p WHERE trade_type IN ({markets}) AND NOT ({ok})"
+
+
+RULE_LINES_CTE = f"""
+l AS (SELECT DISTINCT * FROM kline_lines),
+p AS (
+  SELECT file_key, line_no, {sq.path_market('file_key')} AS trade_type,
+    {', '.join(f"{sq.decimal(c)} AS n_{c}" for c in ('open', 'high', 'low', 'close', 'volume', 'quote_volume'))},
+    CAST({sq.integer('open_time')} AS DOUBLE) AS n_open_time, CAST({sq.integer('close_time')} AS DOUBLE) AS n_close_time
+  FROM l WHERE {sq.is_integer('open_time')})
+"""
+
+CONTRACT_RULE_CHECK_SQL = "WITH " + RULE_LINES_CTE + " UNION ALL ".join(
+    _rule_sql(n) for n in RULES if any(n in r for r in RULES_BY_MARKET.values()))
+
+CONTRACT_SUMMARY_SQL = f"""
+WITH cc AS ({CONTRACT_COLUMN_CHECK_SQL}), rc AS ({CONTRACT_RULE_CHECK_SQL}),
+f AS (SELECT file_key, count(DISTINCT line_no) AS row_count FROM kline_lines GROUP BY 1),
+e AS (SELECT file_key, count(*) AS n FROM (SELECT file_key FROM cc UNION ALL SELECT file_key FROM rc) GROUP BY 1)
+SELECT f.file_key, f.row_count, coalesce(e.n, 0) AS error_count, coalesce(e.n, 0) = 0 AS passed
+FROM f LEFT JOIN e USING (file_key)
+"""
+
+KLINE_CONTRACT_GATE_SQL = f"""
+WITH cc AS ({CONTRACT_COLUMN_CHECK_SQL}), rc AS ({CONTRACT_RULE_CHECK_SQL}),
+names AS (SELECT file_key, line_no, "column" || ':' || reason AS name FROM cc
+          UNION SELECT file_key, line_no, rule FROM rc),
+r AS (SELECT file_key, line_no, string_agg(name, ',' ORDER BY name) AS reasons FROM names GROUP BY ALL),
+k AS (SELECT DISTINCT file_key, line_no FROM kline_lines)
+SELECT k.file_key, k.line_no, CASE WHEN r.reasons IS NULL THEN 'accepted' ELSE 'quarantined' END AS status,
+  coalesce(r.reasons, '') AS reasons
+FROM k LEFT JOIN r USING (file_key, line_no)
+"""

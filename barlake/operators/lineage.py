@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barlake.functions import sqltext as sq
 from barlake.functions.values import is_integer_text
 from barlake.operators.normalize import distinct_lines, with_path_columns
 
@@ -131,3 +132,36 @@ def stamp_events(events: DataFrame, first_seq: int, recorded_at: str) -> DataFra
         (F.monotonically_increasing_id() + F.lit(first_seq)).alias("seq"),
         "source", "symbol", "date", "event_type", F.lit(recorded_at).alias("timestamp"), "message", "metadata",
     )
+
+
+# ---- reference SQL (DuckDB) -------------------------------------------------------
+
+LINEAGE_QUERY_SQL = """
+SELECT seq, source, symbol, date, event_type, timestamp, message, metadata FROM lineage_log
+WHERE source = 'arcex_spot' AND event_type = 'sunk'
+  AND TRY_CAST(timestamp AS TIMESTAMPTZ) >= TIMESTAMPTZ '2025-03-10 00:00:00+00'
+  AND TRY_CAST(timestamp AS TIMESTAMPTZ) <= TIMESTAMPTZ '2025-03-20 00:00:00+00'
+"""
+
+LINEAGE_LATEST_SQL = """
+SELECT seq, source, symbol, date, event_type, timestamp, message, metadata FROM (
+  SELECT *, row_number() OVER (PARTITION BY source, symbol
+    ORDER BY TRY_CAST(timestamp AS TIMESTAMPTZ) DESC NULLS LAST, seq) AS rn FROM lineage_log)
+WHERE rn = 1
+"""
+
+LINEAGE_STATS_SQL = """
+SELECT 'total' AS dimension, '' AS value, count(*) AS events FROM lineage_log
+UNION ALL SELECT 'event_type', event_type, count(*) FROM lineage_log GROUP BY event_type
+UNION ALL SELECT 'source', source, count(*) FROM lineage_log GROUP BY source
+UNION ALL SELECT 'symbols', '', count(DISTINCT symbol) FROM lineage_log
+"""
+
+LINEAGE_APPEND_SQL = f"""
+WITH l AS (
+  SELECT DISTINCT file_key, line_no, {sq.path_market('file_key')} AS trade_type, {sq.path_symbol('file_key')} AS symbol
+  FROM kline_lines WHERE {sq.is_integer('open_time')})
+SELECT 'arcex_' || trade_type AS source, symbol, CAST(NULL AS VARCHAR) AS date, 'sunk' AS event_type, '' AS message,
+  count(*) AS rows
+FROM l GROUP BY trade_type, symbol
+"""

@@ -6,8 +6,10 @@ what the job of the same name returns; the test suite compares the two.
 
 from __future__ import annotations
 
-from barlake.operators import bars, dedup, gaps, health, integrity, normalize, symbols, views
+from barlake.operators import bars, contracts, dedup, gaps, health, integrity, lineage, normalize, symbols, views
 from barlake.plans import sink
+from barlake.sources import listing, rest
+from barlake.streaming import messages
 
 REFERENCE_SQL: dict[str, str] = {
     "daily_ohlcv": bars.DAILY_OHLCV_SQL,
@@ -55,5 +57,24 @@ REFERENCE_SQL: dict[str, str] = {
     "gap_backfill": gaps.GAP_BACKFILL_SQL,
     "covered_dates": gaps.COVERED_DATES_SQL,
     "missing_dates": gaps.MISSING_DATES_SQL,
+    "contract_column_check": contracts.CONTRACT_COLUMN_CHECK_SQL,
+    "contract_rule_check": contracts.CONTRACT_RULE_CHECK_SQL,
+    "contract_summary": contracts.CONTRACT_SUMMARY_SQL,
+    "kline_contract_gate": contracts.KLINE_CONTRACT_GATE_SQL,
+    "lineage_query": lineage.LINEAGE_QUERY_SQL,
+    "lineage_latest": lineage.LINEAGE_LATEST_SQL,
+    "lineage_stats": lineage.LINEAGE_STATS_SQL,
+    "lineage_append": lineage.LINEAGE_APPEND_SQL,
+    "rest_kline_decode": rest.REST_KLINE_DECODE_SQL,
+    "rest_agg_trade_decode": rest.REST_AGG_TRADE_DECODE_SQL,
+    "rest_funding_decode": rest.REST_FUNDING_DECODE_SQL,
+    "ohlcv_widen": rest.OHLCV_WIDEN_SQL,
+    "archive_inventory": listing.ARCHIVE_INVENTORY_SQL,
+    "bronze_file_select": listing.BRONZE_FILE_SELECT_SQL,
+    "kline_stream_decode": messages.KLINE_STREAM_DECODE_SQL,
+    "mark_price_stream_decode": messages.MARK_PRICE_STREAM_DECODE_SQL,
+    "kline_stream_ingest": messages.KLINE_STREAM_INGEST_SQL,
+    "stream_closed_bars": messages.STREAM_CLOSED_BARS_SQL,
+    "mark_price_stream_funding": messages.MARK_PRICE_STREAM_FUNDING_SQL,
     "silver_trade_dedup": dedup.SILVER_TRADE_DEDUP_SQL.replace("{sink}", normalize.SINK_AGG_TRADES_SQL),
 }

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barlake.functions import sqltext as sq
 from barlake.functions.archive import path_parts
 
 LISTING_SCHEMA = (
@@ -96,3 +97,28 @@ def bronze_file_select(local_files: DataFrame, trade_type: str = "um", data_type
         cutoff = F.date_sub(F.to_date(F.lit(as_of_day)), lookback_days)
         f = f.where(day.isNull() | (day >= cutoff))
     return f.select("path", "symbol", "is_filled")
+
+
+# ---- reference SQL (DuckDB) -------------------------------------------------------
+
+ARCHIVE_INVENTORY_SQL = f"""
+SELECT key, size, last_modified, {sq.path_market('key')} AS trade_type, {sq.path_freq('key')} AS freq,
+  {sq.path_data_type('key')} AS data_type, {sq.path_symbol('key')} AS symbol, {sq.path_interval('key')} AS interval,
+  ends_with(key, '.CHECKSUM') AS is_checksum,
+  nullif(regexp_extract(regexp_extract(key, '([^/]*)$', 1), '-([0-9]{{4}}-[0-9]{{2}}(-[0-9]{{2}})?)\\.zip$', 1), '')
+    AS period
+FROM remote_files WHERE NOT ends_with(key, '/')
+"""
+
+_SELECT_RE = "^data/futures/um/daily/klines/([^/]+)/1h/(_filled/)?([^/]+)$"
+
+BRONZE_FILE_SELECT_SQL = f"""
+SELECT path, symbol, is_filled FROM (
+  SELECT path, regexp_extract(path, '{_SELECT_RE}', 1) AS symbol,
+    regexp_extract(path, '{_SELECT_RE}', 2) <> '' AS is_filled, regexp_extract(path, '{_SELECT_RE}', 3) AS name
+  FROM local_files WHERE regexp_matches(path, '{_SELECT_RE}'))
+WHERE starts_with(name, symbol || '-')
+  AND (CASE WHEN is_filled THEN ends_with(name, '.csv') ELSE ends_with(name, '.zip') OR ends_with(name, '.csv') END)
+  AND coalesce(TRY_CAST(nullif(regexp_extract(name, '([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})', 1), '') AS DATE)
+               >= DATE '2025-04-24', true)
+"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barlake.functions import sqltext as sq
 from barlake.functions.archive import interval_ms_of
 from barlake.functions.values import decimal_or_null, integer_or_null
 
@@ -99,3 +100,40 @@ def ohlcv_widen(rest_pages: DataFrame) -> DataFrame:
         F.lit(0.0).alias("taker_buy_volume"),
         F.lit(0.0).alias("taker_buy_quote_volume"),
     )
+
+
+# ---- reference SQL (DuckDB) -------------------------------------------------------
+
+def _elements(data_type: str, venue: str = "main", cols: str = "page_id, trade_type, symbol, interval") -> str:
+    return (f"(SELECT {cols}, unnest(json_extract(body, '$[*]')) AS x FROM rest_pages WHERE venue = '{venue}' "
+            f"AND data_type = '{data_type}' AND http_status = 200 AND json_valid(body) AND json_type(body) = 'ARRAY')")
+
+
+REST_KLINE_DECODE_SQL = "SELECT page_id, trade_type, symbol, interval, " + ", ".join(
+    f"json_extract_string(x, '$[{i}]') AS {n}" for i, n in enumerate(BAR_FIELDS[:-1])
+) + ", '0' AS ignore FROM " + _elements("klines")
+
+REST_AGG_TRADE_DECODE_SQL = "SELECT page_id, trade_type, symbol, " + ", ".join(
+    f"json_extract_string(x, '$.{k}') AS {n}" for n, k in (
+        ("agg_trade_id", "a"), ("price", "p"), ("quantity", "q"), ("first_trade_id", "f"), ("last_trade_id", "l"),
+        ("transact_time", "T"), ("is_buyer_maker", "m"))
+) + " FROM " + _elements("aggTrades", cols="page_id, trade_type, symbol")
+
+REST_FUNDING_DECODE_SQL = f"""
+SELECT page_id, trade_type, coalesce(json_extract_string(x, '$.symbol'), symbol) AS symbol,
+  {sq.integer("json_extract_string(x, '$.fundingTime')")} AS funding_time,
+  {sq.decimal("json_extract_string(x, '$.fundingRate')")} AS funding_rate,
+  {sq.decimal("json_extract_string(x, '$.markPrice')")} AS mark_price
+FROM {_elements("fundingRate", cols="page_id, trade_type, symbol")}
+"""
+
+OHLCV_WIDEN_SQL = f"""
+SELECT page_id, trade_type, symbol, interval, ot AS open_time,
+  {sq.decimal("json_extract_string(x, '$[1]')")} AS open, {sq.decimal("json_extract_string(x, '$[2]')")} AS high,
+  {sq.decimal("json_extract_string(x, '$[3]')")} AS low, {sq.decimal("json_extract_string(x, '$[4]')")} AS close,
+  {sq.decimal("json_extract_string(x, '$[5]')")} AS volume,
+  ot + CASE interval WHEN '1m' THEN 60000 WHEN '15m' THEN 900000 WHEN '1h' THEN 3600000 WHEN '4h' THEN 14400000
+                     WHEN '1d' THEN 86400000 END - 1 AS close_time,
+  0.0 AS quote_volume, 0 AS trade_count, 0.0 AS taker_buy_volume, 0.0 AS taker_buy_quote_volume
+FROM (SELECT *, {sq.integer("json_extract_string(x, '$[0]')")} AS ot FROM {_elements("ohlcv", venue="alt")})
+"""
