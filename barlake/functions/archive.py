@@ -39,15 +39,17 @@ INTERVAL_MS = {
 # Data types that the archive files under a bar interval folder.
 KLINE_DATA_TYPES = ("klines", "indexPriceKlines", "markPriceKlines", "premiumIndexKlines")
 
-# Keys start at "data/"; local paths may carry a folder (or URI) prefix before it.
-PATH_PATTERN = r"^(?:.*/)?data/(spot|futures/um|futures/cm)/(daily|monthly)/([^/]+)/([^/]+)/(.+)$"
 DAY_IN_NAME = r"-([0-9]{4}-[0-9]{2}-[0-9]{2})\.zip$"
 PERIOD_IN_NAME = r"-([0-9]{4}-[0-9]{2}(-[0-9]{2})?)\.zip$"
 
 
-def _group(path: Column, n: int) -> Column:
-    g = F.regexp_extract(path, PATH_PATTERN, n)
-    return F.when(g != "", g)
+def path_segments(path: str | Column) -> Column:
+    """The path's folders from its archive root ('data/...') on, split at '/'.
+    Local paths may carry a folder or URI prefix before the first '/data/'."""
+    p = col(path)
+    at = F.instr(p, "/data/")
+    rel = F.when(p.startswith("data/"), p).when(at > 0, F.substring(p, at + F.lit(1), F.lit(1 << 30)))
+    return F.split(rel, "/")
 
 
 def exchange_of(trade_type: str | Column) -> Column:
@@ -66,25 +68,41 @@ def interval_ms_of(interval: str | Column) -> Column:
     return expr
 
 
-def path_parts(path: str | Column) -> dict[str, Column]:
+def path_parts(path: str | Column, segments: Column | None = None) -> dict[str, Column]:
     """Columns parsed from an archive key or local path.
 
-    ``interval`` is the folder between the symbol and the file, '' when the file
-    sits directly in the symbol folder. ``day`` is the date in a daily file name;
-    ``period`` is its YYYY-MM-DD or YYYY-MM part.
+    A path parses when it reads ``data/<spot|futures/um|futures/cm>/<daily|
+    monthly>/<data type>/<symbol>/<at least one more level>``; otherwise every
+    field but ``file_name`` is NULL. ``interval`` is the folder between the
+    symbol and the file, '' when the file sits directly in the symbol folder.
+    ``day`` is the date in a daily file name; ``period`` its YYYY-MM-DD or
+    YYYY-MM part. Pass ``segments`` (from ``path_segments``) when it is
+    already a column, so the split happens once per row.
     """
     p = col(path)
-    rest = _group(p, 5)
+    seg = segments if segments is not None else path_segments(p)
+    n = F.size(seg)
+
+    def at(i):
+        return F.try_element_at(seg, i)
+
+    futures = (at(F.lit(2)) == "futures") & at(F.lit(3)).isin("um", "cm")
+    o = F.when(futures, F.lit(1)).otherwise(F.lit(0))
+    market = F.when(at(F.lit(2)) == "spot", F.lit("spot")).when(futures, at(F.lit(3)))
+    freq = at(o + 3)
+    data_type = at(o + 4)
+    symbol = at(o + 5)
+    last_needed = o + 6
+    rest_ok = (n > last_needed) | ((n == last_needed) & (at(last_needed) != ""))
+    ok = (market.isNotNull() & freq.isin("daily", "monthly") & (data_type != "") & (symbol != "")
+          & (n >= last_needed) & rest_ok)
     file_name = F.regexp_extract(p, r"([^/]*)$", 1)
-    has_subfolder = rest.contains("/")
     return {
-        "trade_type": F.regexp_replace(_group(p, 1), "^futures/", ""),
-        "freq": _group(p, 2),
-        "data_type": _group(p, 3),
-        "symbol": _group(p, 4),
-        "interval": F.when(rest.isNull(), F.lit(None).cast("string"))
-        .when(has_subfolder, F.substring_index(rest, "/", 1))
-        .otherwise(F.lit("")),
+        "trade_type": F.when(ok, market),
+        "freq": F.when(ok, freq),
+        "data_type": F.when(ok, data_type),
+        "symbol": F.when(ok, symbol),
+        "interval": F.when(ok, F.when(n > last_needed, at(last_needed)).otherwise(F.lit(""))),
         "file_name": file_name,
         "day": F.try_to_date(F.nullif(F.regexp_extract(file_name, DAY_IN_NAME, 1), F.lit("")), "yyyy-MM-dd"),
         "period": F.nullif(F.regexp_extract(file_name, PERIOD_IN_NAME, 1), F.lit("")),
@@ -92,7 +110,9 @@ def path_parts(path: str | Column) -> dict[str, Column]:
 
 
 def with_path_parts(df, path: str, names: tuple[str, ...] | None = None):
-    parts = path_parts(path)
+    """Add parsed path columns, splitting each path once in its own projection."""
+    staged = df.withColumn("_segments", path_segments(path))
+    parts = path_parts(path, F.col("_segments"))
     if names is not None:
         parts = {k: parts[k] for k in names}
-    return df.withColumns(parts)
+    return staged.withColumns(parts).drop("_segments")

@@ -25,9 +25,31 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White space removed around numeric text: space, tab, LF, CR, form feed, vertical tab.
+WHITESPACE = " \t\n\r\f\u000b"
+
+
 def stripped(c: str | Column) -> Column:
     """Text with leading and trailing white space (including CR) removed."""
-    return F.regexp_replace(col(c), r"^\s+|\s+$", "")
+    return F.btrim(col(c), F.lit(WHITESPACE))
+
+
+def integer_of_stripped(c: str | Column) -> Column:
+    """Like ``integer_or_null`` for text that is already stripped."""
+    t = col(c)
+    return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("bigint"))
+
+
+def decimal_of_stripped(c: str | Column) -> Column:
+    """Like ``decimal_or_null`` for text that is already stripped."""
+    t = col(c)
+    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+
+
+def strip_columns(df, names) -> "DataFrame":
+    """Strip the named text columns in their own projection, so each value is
+    trimmed once however many expressions read it afterwards."""
+    return df.withColumns({n: stripped(n) for n in names})
 
 
 def is_integer_text(c: str | Column) -> Column:

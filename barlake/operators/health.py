@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions import sqltext as sq
-from barlake.functions.archive import path_parts
+from barlake.functions.archive import with_path_parts
 from barlake.operators import integrity
 from barlake.functions.values import usable
 from barlake.operators.integrity import checksum_verify
@@ -115,7 +115,7 @@ def archive_health_check(local_files: DataFrame, as_of_day: str = DEFAULT_AS_OF_
     present and missing. Completeness is rounded half up to one decimal with
     integer arithmetic; healthy means nothing missing and not stale.
     """
-    files = local_files.select("path", "size").withColumns(path_parts("path"))
+    files = with_path_parts(local_files.select("path", "size"), "path")
     files = files.where(F.col("freq") == "daily")
     is_zip = F.col("path").endswith(".zip")
     zips_with_sidecar = local_files.where(F.col("path").endswith(".zip.CHECKSUM")).select(

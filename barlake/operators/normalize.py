@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions import sqltext as sq
-from barlake.functions.archive import exchange_of, path_parts
+from barlake.functions.archive import exchange_of, with_path_parts
 from barlake.functions.values import (
-    decimal_or_null,
-    integer_or_null,
+    decimal_of_stripped,
+    integer_of_stripped,
     is_integer_text,
     maker_flag,
+    strip_columns,
     taker_side,
     to_micros,
     utc_day_of_micros,
@@ -61,8 +62,7 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 
 
 def with_path_columns(lines: DataFrame, path_col: str = "file_key") -> DataFrame:
-    parts = path_parts(path_col)
-    return lines.withColumns({k: parts[k] for k in ("trade_type", "symbol", "interval")})
+    return with_path_parts(lines, path_col, ("trade_type", "symbol", "interval"))
 
 
 def silver_tail(source: Column | str, data_type: str, ingested_at_us: int, interval: Column | None = None) -> dict[str, Column]:
@@ -86,14 +86,16 @@ def klines_to_silver(bronze: DataFrame, source: Column | str = "archive",
     taker_buy_volume, taker_buy_quote_volume`` as text plus ``trade_type,
     symbol, interval``. ``close_time`` and ``ignore`` are dropped.
     """
+    prices = ("open", "high", "low", "close", "volume", "quote_volume", "taker_buy_volume", "taker_buy_quote_volume")
+    bronze = strip_columns(bronze, ("open_time", "count") + prices)
     typed = bronze.select(
         *keep,
-        to_micros(integer_or_null("open_time")).alias("ts_event"),
+        to_micros(integer_of_stripped("open_time")).alias("ts_event"),
         F.lit(ingested_at_us).cast("bigint").alias("ts_recv"),
-        *[decimal_or_null(c).alias(c) for c in ("open", "high", "low", "close", "volume", "quote_volume")],
-        integer_or_null("count").alias("trade_count"),
-        decimal_or_null("taker_buy_volume").alias("taker_buy_volume"),
-        decimal_or_null("taker_buy_quote_volume").alias("taker_buy_quote_volume"),
+        *[decimal_of_stripped(c).alias(c) for c in ("open", "high", "low", "close", "volume", "quote_volume")],
+        integer_of_stripped("count").alias("trade_count"),
+        decimal_of_stripped("taker_buy_volume").alias("taker_buy_volume"),
+        decimal_of_stripped("taker_buy_quote_volume").alias("taker_buy_quote_volume"),
         "trade_type", "symbol", "interval",
     )
     return typed.withColumns(silver_tail(source, "klines", ingested_at_us)).select(*keep, *KLINE_TABLE_COLUMNS)
@@ -114,13 +116,14 @@ def agg_trades_to_silver(bronze: DataFrame, source: Column | str = "archive",
     """Typed trade rows from Bronze aggregate-trade text columns
     (``agg_trade_id, price, quantity, transact_time, is_buyer_maker`` plus
     ``trade_type, symbol``)."""
+    bronze = strip_columns(bronze, ("transact_time", "price", "quantity", "agg_trade_id"))
     typed = bronze.select(
         *keep,
-        to_micros(integer_or_null("transact_time")).alias("ts_event"),
+        to_micros(integer_of_stripped("transact_time")).alias("ts_event"),
         F.lit(ingested_at_us).cast("bigint").alias("ts_recv"),
-        decimal_or_null("price").alias("price"),
-        decimal_or_null("quantity").alias("size"),
-        integer_or_null("agg_trade_id").alias("trade_id"),
+        decimal_of_stripped("price").alias("price"),
+        decimal_of_stripped("quantity").alias("size"),
+        integer_of_stripped("agg_trade_id").alias("trade_id"),
         maker_flag("is_buyer_maker").alias("is_buyer_maker"),
         "trade_type", "symbol",
     )
@@ -137,13 +140,14 @@ def raw_trades_to_silver(bronze: DataFrame, source: Column | str = "archive",
     """Typed trade rows from Bronze raw-trade text columns
     (``trade_id, price, qty, time, is_buyer_maker`` plus ``trade_type, symbol``).
     ``rtype`` is 'trade' when the price parses, else NULL."""
+    bronze = strip_columns(bronze, ("time", "price", "qty", "trade_id"))
     typed = bronze.select(
         *keep,
-        to_micros(integer_or_null("time")).alias("ts_event"),
+        to_micros(integer_of_stripped("time")).alias("ts_event"),
         F.lit(ingested_at_us).cast("bigint").alias("ts_recv"),
-        decimal_or_null("price").alias("price"),
-        decimal_or_null("qty").alias("size"),
-        integer_or_null("trade_id").alias("trade_id"),
+        decimal_of_stripped("price").alias("price"),
+        decimal_of_stripped("qty").alias("size"),
+        integer_of_stripped("trade_id").alias("trade_id"),
         maker_flag("is_buyer_maker").alias("is_buyer_maker"),
         "trade_type", "symbol",
     )
@@ -159,12 +163,13 @@ def funding_to_silver(bronze: DataFrame, source: Column | str = "archive",
                       ingested_at_us: int = DEFAULT_INGESTED_AT_US, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed funding rows from text columns ``funding_time, funding_rate,
     mark_price`` plus ``trade_type, symbol``."""
+    bronze = strip_columns(bronze, ("funding_time", "funding_rate", "mark_price"))
     typed = bronze.select(
         *keep,
-        to_micros(integer_or_null("funding_time")).alias("ts_event"),
+        to_micros(integer_of_stripped("funding_time")).alias("ts_event"),
         F.lit(ingested_at_us).cast("bigint").alias("ts_recv"),
-        decimal_or_null("funding_rate").alias("funding_rate"),
-        decimal_or_null("mark_price").alias("mark_price"),
+        decimal_of_stripped("funding_rate").alias("funding_rate"),
+        decimal_of_stripped("mark_price").alias("mark_price"),
         "trade_type", "symbol",
     ).withColumn("funding_timestamp", F.col("ts_event"))
     return typed.withColumns(silver_tail(source, "fundingRate", ingested_at_us, F.lit(""))).select(*keep, *FUNDING_TABLE_COLUMNS)
@@ -200,8 +205,9 @@ def archive_funding(funding_lines: DataFrame, ingested_at_us: int = DEFAULT_INGE
 
 def ts_normalize(agg_trade_lines: DataFrame) -> DataFrame:
     """Trade times in epoch µs, the unit decided per row, with the UTC day."""
-    lines = distinct_lines(agg_trade_lines.select("file_key", "line_no", "transact_time"))
-    raw = integer_or_null("transact_time")
+    lines = strip_columns(distinct_lines(agg_trade_lines.select("file_key", "line_no", "transact_time")),
+                          ("transact_time",))
+    raw = integer_of_stripped("transact_time")
     return (
         lines.select("file_key", "line_no", raw.alias("ts_raw"))
         .where(F.col("ts_raw").isNotNull())

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions import sqltext as sq
-from barlake.functions.archive import path_parts
+from barlake.functions.archive import with_path_parts
 
 LISTING_SCHEMA = (
     "IsTruncated string, CommonPrefixes array<struct<Prefix:string>>, "
@@ -19,15 +19,11 @@ def archive_inventory(remote_files: DataFrame) -> DataFrame:
     """One typed row per archive file: market, frequency, data type, symbol,
     interval ('' when the file sits in the symbol folder), sidecar flag and the
     period in the file name. Directory placeholders are left out."""
-    files = remote_files.where(~F.col("key").endswith("/"))
-    parts = path_parts("key")
+    files = with_path_parts(remote_files.where(~F.col("key").endswith("/")), "key",
+                            ("trade_type", "freq", "data_type", "symbol", "interval", "period"))
     return files.select(
-        "key", "size", "last_modified",
-        parts["trade_type"].alias("trade_type"), parts["freq"].alias("freq"),
-        parts["data_type"].alias("data_type"), parts["symbol"].alias("symbol"),
-        parts["interval"].alias("interval"),
-        F.col("key").endswith(".CHECKSUM").alias("is_checksum"),
-        parts["period"].alias("period"),
+        "key", "size", "last_modified", "trade_type", "freq", "data_type", "symbol", "interval",
+        F.col("key").endswith(".CHECKSUM").alias("is_checksum"), "period",
     )
 
 
