@@ -110,9 +110,43 @@ def path_parts(path: str | Column, segments: Column | None = None) -> dict[str,
 
 
 def with_path_parts(df, path: str, names: tuple[str, ...] | None = None):
-    """Add parsed path columns, splitting each path once in its own projection."""
-    staged = df.withColumn("_segments", path_segments(path))
-    parts = path_parts(path, F.col("_segments"))
+    """Add parsed path columns (see ``path_parts``), computed in small staged
+    projections: the split once per row, then the market offset, then the
+    fields, then one validity flag, so generated code stays compact."""
+    seg = F.col("_seg")
+
+    def at(i):
+        return F.try_element_at(seg, i)
+
+    staged = df.withColumn("_seg", path_segments(path))
+    staged = staged.withColumn("_fut", (at(F.lit(2)) == "futures") & at(F.lit(3)).isin("um", "cm"))
+    staged = staged.withColumns({
+        "_o": F.when(F.col("_fut"), F.lit(1)).otherwise(F.lit(0)),
+        "_mkt": F.when(at(F.lit(2)) == "spot", F.lit("spot")).when(F.col("_fut"), at(F.lit(3))),
+        "_n": F.size(seg),
+    })
+    staged = staged.withColumns({
+        "_freq": at(F.col("_o") + 3), "_dt": at(F.col("_o") + 4), "_sym": at(F.col("_o") + 5),
+        "_ln": F.col("_o") + 6,
+    })
+    staged = staged.withColumn("_sub", F.when(F.col("_n") > F.col("_ln"), at(F.col("_ln"))).otherwise(F.lit("")))
+    rest_ok = (F.col("_n") > F.col("_ln")) | ((F.col("_n") == F.col("_ln")) & (at(F.col("_ln")) != ""))
+    staged = staged.withColumn("_ok", F.coalesce(
+        F.col("_mkt").isNotNull() & F.col("_freq").isin("daily", "monthly") & (F.col("_dt") != "")
+        & (F.col("_sym") != "") & (F.col("_n") >= F.col("_ln")) & rest_ok, F.lit(False)))
+    file_name = F.regexp_extract(F.col(path), r"([^/]*)$", 1)
+    ok = F.col("_ok")
+    parts = {
+        "trade_type": F.when(ok, F.col("_mkt")),
+        "freq": F.when(ok, F.col("_freq")),
+        "data_type": F.when(ok, F.col("_dt")),
+        "symbol": F.when(ok, F.col("_sym")),
+        "interval": F.when(ok, F.col("_sub")),
+        "file_name": file_name,
+        "day": F.try_to_date(F.nullif(F.regexp_extract(file_name, DAY_IN_NAME, 1), F.lit("")), "yyyy-MM-dd"),
+        "period": F.nullif(F.regexp_extract(file_name, PERIOD_IN_NAME, 1), F.lit("")),
+    }
     if names is not None:
         parts = {k: parts[k] for k in names}
-    return staged.withColumns(parts).drop("_segments")
+    return staged.withColumns(parts).drop("_seg", "_fut", "_o", "_mkt", "_n", "_freq", "_dt", "_sym", "_ln", "_sub",
+                                          "_ok")
