@@ -14,7 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions import sqltext as sq
-from barlake.functions.values import decimal_or_null, integer_or_null, is_decimal_text, is_integer_text, usable
+from barlake.functions.values import (
+    DECIMAL_PATTERN,
+    INTEGER_PATTERN,
+    decimal_of_stripped,
+    integer_of_stripped,
+    stripped,
+    usable,
+)
 from barlake.operators.normalize import distinct_lines, with_path_columns
 
 
@@ -78,53 +85,60 @@ RULES_BY_MARKET = {
     "cm": (),
 }
 
-VIOLATION_TYPE = "struct<column:string,reason:string,value:string>"
+def _checks(contract: BarContract) -> list[tuple[str, str, str]]:
+    """(contract column, Bronze field, kind) for every checked column."""
+    out = [(name, src, "integer") for name, src in contract.integer_columns.items()]
+    return out + [(name, name, "decimal") for name in contract.decimal_columns]
 
 
-def _column_violations(contract: BarContract) -> Column:
-    checks = []
-    for name, src in contract.integer_columns.items():
-        checks.append((name, src, is_integer_text(src)))
-    for name in contract.decimal_columns:
-        checks.append((name, name, is_decimal_text(name)))
-    items = []
-    for name, src, ok in checks:
-        text = F.col(src)
-        reason = F.when(text.isNull(), F.lit(None if name in contract.nullable else "null")).when(~ok, F.lit("type"))
-        items.append(F.when(reason.isNotNull(), F.struct(
-            F.lit(name).alias("column"), reason.alias("reason"), text.alias("value"))))
-    return F.filter(F.array(*items), lambda x: x.isNotNull())
-
-
-def _rule_violations() -> Column:
-    items = []
-    for name in RULES:
-        markets = [m for m, rules in RULES_BY_MARKET.items() if name in rules]
-        if not markets:
-            continue
-        applies = F.col("trade_type").isin(*markets) & is_integer_text("open_time")
-        items.append(F.when(applies & ~rule_holds(name), F.lit(name)))
-    return F.filter(F.array(*items), lambda x: x.isNotNull())
+def _applicable_rules() -> list[tuple[str, list[str]]]:
+    return [(name, [m for m, rules in RULES_BY_MARKET.items() if name in rules]) for name in RULES
+            if any(name in rules for rules in RULES_BY_MARKET.values())]
 
 
 def checked_lines(kline_lines: DataFrame, contract: BarContract = BAR_CONTRACT) -> DataFrame:
-    """Distinct bar lines with ``column_violations`` and ``rule_violations``."""
-    lines = with_path_columns(distinct_lines(kline_lines))
-    parsed = {f"_n_{c}": decimal_or_null(c) for c in contract.decimal_columns}
-    parsed["_n_open_time"] = integer_or_null("open_time")
-    parsed["_n_close_time"] = integer_or_null("close_time")
-    lines = lines.withColumns(parsed)
-    out = lines.withColumns({
-        "column_violations": _column_violations(contract),
-        "rule_violations": _rule_violations(),
-    })
-    return out.drop(*parsed.keys())
+    """Distinct bar lines with one reason column per checked cell (``_c_<column>``:
+    NULL, 'null' or 'type') and one flag per applicable rule (``_r_<rule>``:
+    true when violated). Plain column expressions only, in staged projections,
+    so everything runs in generated code."""
+    fields = sorted({src for _, src, _ in _checks(contract)})
+    lines = with_path_columns(distinct_lines(kline_lines, tuple(fields)))
+    stripped_cols = {f"_s_{f}": stripped(f) for f in fields}
+    lines = lines.withColumns(stripped_cols)
+    reasons = {}
+    for name, src, kind in _checks(contract):
+        text = F.col(f"_s_{src}")
+        ok = text.rlike(INTEGER_PATTERN if kind == "integer" else DECIMAL_PATTERN)
+        null_reason = F.lit(None).cast("string") if name in contract.nullable else F.lit("null")
+        reasons[f"_c_{name}"] = F.when(F.col(src).isNull(), null_reason).when(~ok, F.lit("type"))
+    parsed = {f"_n_{c}": decimal_of_stripped(f"_s_{c}") for c in contract.decimal_columns}
+    parsed["_n_open_time"] = integer_of_stripped("_s_open_time")
+    parsed["_n_close_time"] = integer_of_stripped("_s_close_time")
+    parsed["_is_bar"] = F.col("_s_open_time").rlike(INTEGER_PATTERN)
+    lines = lines.withColumns({**reasons, **parsed})
+    flags = {}
+    for name, markets in _applicable_rules():
+        applies = F.col("trade_type").isin(*markets) & F.coalesce(F.col("_is_bar"), F.lit(False))
+        flags[f"_r_{name}"] = applies & ~rule_holds(name)
+    return lines.withColumns(flags).drop(*stripped_cols, *parsed)
+
+
+def _violation_count(contract: BarContract) -> Column:
+    total = None
+    for name, _, _ in _checks(contract):
+        term = F.when(F.col(f"_c_{name}").isNotNull(), F.lit(1)).otherwise(F.lit(0))
+        total = term if total is None else total + term
+    for name, _ in _applicable_rules():
+        total = total + F.when(F.col(f"_r_{name}"), F.lit(1)).otherwise(F.lit(0))
+    return total
 
 
 def contract_column_check(kline_lines: DataFrame, contract: BarContract = BAR_CONTRACT) -> DataFrame:
     """One row per bad cell: 'null' for NULL text, 'type' for text that does not parse."""
     c = checked_lines(kline_lines, contract)
-    e = c.select("file_key", "line_no", F.explode("column_violations").alias("v"))
+    cells = F.array(*[F.struct(F.lit(name).alias("column"), F.col(f"_c_{name}").alias("reason"),
+                               F.col(src).alias("value")) for name, src, _ in _checks(contract)])
+    e = c.select("file_key", "line_no", F.explode(cells).alias("v")).where(F.col("v.reason").isNotNull())
     return e.select("file_key", "line_no", F.col("v.column").alias("column"), F.col("v.reason").alias("reason"),
                     F.col("v.value").alias("value"))
 
@@ -132,7 +146,8 @@ def contract_column_check(kline_lines: DataFrame, contract: BarContract = BAR_CO
 def contract_rule_check(kline_lines: DataFrame, contract: BarContract = BAR_CONTRACT) -> DataFrame:
     """One row per (line, rule) whose result is false or unknown."""
     c = checked_lines(kline_lines, contract)
-    return c.select("file_key", "line_no", F.explode("rule_violations").alias("rule"))
+    names = F.array(*[F.when(F.col(f"_r_{name}"), F.lit(name)) for name, _ in _applicable_rules()])
+    return c.select("file_key", "line_no", F.explode(names).alias("rule")).where(F.col("rule").isNotNull())
 
 
 def contract_summary(kline_lines: DataFrame, contract: BarContract = BAR_CONTRACT) -> DataFrame:
@@ -140,25 +155,34 @@ def contract_summary(kline_lines: DataFrame, contract: BarContract = BAR_CONTRAC
     c = checked_lines(kline_lines, contract)
     g = c.groupBy("file_key").agg(
         F.count(F.lit(1)).alias("row_count"),
-        F.sum(F.size("column_violations") + F.size("rule_violations")).cast("bigint").alias("error_count"),
+        F.sum(_violation_count(contract)).cast("bigint").alias("error_count"),
     )
     return g.withColumn("passed", F.col("error_count") == 0)
 
 
+def gate_reasons(contract: BarContract = BAR_CONTRACT) -> Column:
+    """Sorted, comma-joined violation names of a checked line ('' when none).
+
+    The candidates are fixed, so they are put in order once, here: a column
+    contributes at most one '<column>:<reason>', and ':' sorts before any
+    letter, digit or '_' that could follow a shared prefix, so ordering by
+    '<column>:' and rule name equals ordering the final strings.
+    """
+    items = [(f"{name}:", F.concat(F.lit(f"{name}:"), F.col(f"_c_{name}"))) for name, _, _ in _checks(contract)]
+    items += [(name, F.when(F.col(f"_r_{name}"), F.lit(name))) for name, _ in _applicable_rules()]
+    return F.concat_ws(",", *[expr for _, expr in sorted(items, key=lambda kv: kv[0])])
+
+
 def kline_contract_gate(kline_lines: DataFrame, contract: BarContract = BAR_CONTRACT,
                         keep_fields: bool = False) -> DataFrame:
     """Verdict per distinct line: 'accepted' with no reasons, or 'quarantined'
     with its sorted distinct violation names ('<column>:<reason>' and rule names)."""
     c = checked_lines(kline_lines, contract)
-    names = F.concat(
-        F.transform("column_violations", lambda v: F.concat(v["column"], F.lit(":"), v["reason"])),
-        F.col("rule_violations"),
-    )
-    reasons = F.array_join(F.array_sort(F.array_distinct(names)), ",")
-    out = c.withColumn("reasons", reasons).withColumn(
+    out = c.withColumn("reasons", gate_reasons(contract)).withColumn(
         "status", F.when(F.col("reasons") == "", F.lit("accepted")).otherwise(F.lit("quarantined")))
     if keep_fields:
-        return out.drop("column_violations", "rule_violations", "trade_type", "symbol", "interval")
+        helper = [x for x in out.columns if x.startswith(("_c_", "_r_"))]
+        return out.drop(*helper, "trade_type", "symbol", "interval")
     return out.select("file_key", "line_no", "status", "reasons")
 
 

@@ -75,7 +75,8 @@ def lineage_stats(log: DataFrame) -> DataFrame:
 
 def metadata_keys(log: DataFrame) -> list[str]:
     """Sorted union of metadata keys: a small, schema-like result."""
-    keys = log.select(F.explode(F.map_keys(F.from_json("metadata", "map<string,string>"))).alias("k")).distinct()
+    keys = log.select(F.explode_outer(F.map_keys(F.from_json("metadata", "map<string,string>"))).alias("k")).where(
+        F.col("k").isNotNull()).distinct()
     return sorted(r["k"] for r in keys.collect())
 
 
@@ -115,7 +116,7 @@ def sunk_events(loaded: DataFrame, data_type: str) -> DataFrame:
 
 def kline_load_events(kline_lines: DataFrame) -> DataFrame:
     """The 'sunk' events a load of all bar lines appends, one per symbol."""
-    lines = with_path_columns(distinct_lines(kline_lines.select("file_key", "line_no", "open_time")))
+    lines = with_path_columns(distinct_lines(kline_lines, ("open_time",)))
     return sunk_events(lines.where(is_integer_text("open_time")), "klines")
 
 

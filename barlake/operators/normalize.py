@@ -56,9 +56,23 @@ FUNDING_TABLE_DDL = (
 )
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per (file_key, line_no): rows equal on those are exact copies."""
-    return lines.dropDuplicates(["file_key", "line_no"])
+# Bronze fields each transform reads.
+KLINE_FIELDS = ("open_time", "open", "high", "low", "close", "volume", "quote_volume", "count", "taker_buy_volume",
+                "taker_buy_quote_volume")
+AGG_TRADE_FIELDS = ("agg_trade_id", "price", "quantity", "transact_time", "is_buyer_maker")
+RAW_TRADE_FIELDS = ("trade_id", "price", "qty", "time", "is_buyer_maker")
+
+
+def distinct_lines(lines: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """One row per (file_key, line_no).
+
+    Rows equal on (file_key, line_no) are exact copies, so a hash distinct over
+    just the columns a job reads (which include the key) keeps one of each
+    without carrying unused text through the shuffle.
+    """
+    if columns is not None:
+        lines = lines.select(*dict.fromkeys(("file_key", "line_no", *columns)))
+    return lines.distinct()
 
 
 def with_path_columns(lines: DataFrame, path_col: str = "file_key") -> DataFrame:
@@ -107,7 +121,7 @@ def silver_klines(kline_lines: DataFrame, ingested_at_us: int = DEFAULT_INGESTED
     Header lines (an ``open_time`` that is not an integer) give no row; a line
     repeated under another line number gives two rows.
     """
-    lines = distinct_lines(kline_lines).where(is_integer_text("open_time"))
+    lines = distinct_lines(kline_lines, KLINE_FIELDS).where(is_integer_text("open_time"))
     return klines_to_silver(with_path_columns(lines), "archive", ingested_at_us, keep=("file_key", "line_no"))
 
 
@@ -178,7 +192,7 @@ def funding_to_silver(bronze: DataFrame, source: Column | str = "archive",
 def archive_agg_trades(agg_trade_lines: DataFrame, ingested_at_us: int = DEFAULT_INGESTED_AT_US,
                        keep_line: bool = False, dedup_lines: bool = True) -> DataFrame:
     """Archive aggregate-trade lines as typed trade rows (headers dropped)."""
-    lines = distinct_lines(agg_trade_lines) if dedup_lines else agg_trade_lines
+    lines = distinct_lines(agg_trade_lines, AGG_TRADE_FIELDS) if dedup_lines else agg_trade_lines
     lines = with_path_columns(lines.where(is_integer_text("agg_trade_id")))
     keep = ("file_key", "line_no") if keep_line else ()
     return agg_trades_to_silver(lines, "archive", ingested_at_us, keep=keep)
@@ -186,14 +200,15 @@ def archive_agg_trades(agg_trade_lines: DataFrame, ingested_at_us: int = DEFAULT
 
 def archive_raw_trades(trade_lines: DataFrame, ingested_at_us: int = DEFAULT_INGESTED_AT_US,
                        keep_line: bool = False, dedup_lines: bool = True) -> DataFrame:
-    lines = distinct_lines(trade_lines) if dedup_lines else trade_lines
+    lines = distinct_lines(trade_lines, RAW_TRADE_FIELDS) if dedup_lines else trade_lines
     lines = with_path_columns(lines.where(is_integer_text("trade_id")))
     keep = ("file_key", "line_no") if keep_line else ()
     return raw_trades_to_silver(lines, "archive", ingested_at_us, keep=keep)
 
 
 def archive_funding(funding_lines: DataFrame, ingested_at_us: int = DEFAULT_INGESTED_AT_US) -> DataFrame:
-    lines = with_path_columns(distinct_lines(funding_lines).where(is_integer_text("calc_time")))
+    lines = with_path_columns(distinct_lines(funding_lines, ("calc_time", "last_funding_rate"))
+                              .where(is_integer_text("calc_time")))
     bronze = lines.select(
         F.col("calc_time").alias("funding_time"),
         F.col("last_funding_rate").alias("funding_rate"),
@@ -205,8 +220,7 @@ def archive_funding(funding_lines: DataFrame, ingested_at_us: int = DEFAULT_INGE
 
 def ts_normalize(agg_trade_lines: DataFrame) -> DataFrame:
     """Trade times in epoch µs, the unit decided per row, with the UTC day."""
-    lines = strip_columns(distinct_lines(agg_trade_lines.select("file_key", "line_no", "transact_time")),
-                          ("transact_time",))
+    lines = strip_columns(distinct_lines(agg_trade_lines, ("transact_time",)), ("transact_time",))
     raw = integer_of_stripped("transact_time")
     return (
         lines.select("file_key", "line_no", raw.alias("ts_raw"))

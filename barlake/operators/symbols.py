@@ -144,7 +144,8 @@ def snapshot_entries(exchange_info: DataFrame) -> DataFrame:
     """Every symbols[] entry of every snapshot, with its position."""
     j = exchange_info.select("snapshot_id", "trade_type", "fetched_at",
                              F.from_json("body", "struct<symbols:array<map<string,string>>>").alias("j"))
-    e = j.select("snapshot_id", "trade_type", "fetched_at", F.posexplode("j.symbols").alias("pos", "e"))
+    e = j.select("snapshot_id", "trade_type", "fetched_at", F.posexplode_outer("j.symbols").alias("pos", "e")).where(
+        F.col("e").isNotNull())
     contract = F.try_element_at("e", F.lit("contractType"))
     status = F.try_element_at("e", F.lit("status"))
     return e.select(

@@ -62,7 +62,7 @@ def freshness_monitor(kline_store: DataFrame, as_of_us: int = DEFAULT_AS_OF_US,
 
 def bronze_silver_counts(kline_lines: DataFrame, kline_store: DataFrame) -> DataFrame:
     """Bronze line counts against stored bar counts per series and day."""
-    lines = with_path_columns(distinct_lines(kline_lines.select("file_key", "line_no", "open_time")))
+    lines = with_path_columns(distinct_lines(kline_lines, ("open_time",)))
     lines = lines.where(is_integer_text("open_time"))
     bronze = lines.groupBy(*SERIES, utc_day_of_micros(to_micros(integer_or_null("open_time"))).alias("ts_date")).agg(
         F.count(F.lit(1)).alias("bronze_rows"))

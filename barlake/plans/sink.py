@@ -65,7 +65,8 @@ LINEAGE_DDL = ("seq bigint, source string, symbol string, date string, event_typ
 def klines_incoming(kline_lines: DataFrame, rest_pages: DataFrame | None = None,
                     ingested_at_us: int = DEFAULT_INGESTED_AT_US) -> DataFrame:
     """Archive bar lines (headers dropped) and filled REST bars as typed rows."""
-    lines = with_path_columns(distinct_lines(kline_lines).where(is_integer_text("open_time")))
+    lines = with_path_columns(distinct_lines(kline_lines, normalize_sql.KLINE_FIELDS)
+                              .where(is_integer_text("open_time")))
     incoming = klines_to_silver(lines, "archive", ingested_at_us)
     if rest_pages is not None:
         filled = klines_to_silver(rest_kline_decode(rest_pages), "api_filled", ingested_at_us)

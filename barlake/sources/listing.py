@@ -34,11 +34,13 @@ def listing_decode(listing_pages: DataFrame) -> DataFrame:
     """
     x = listing_pages.select("page_id", F.from_xml("body", LISTING_SCHEMA).alias("x"))
     truncated = F.coalesce(F.col("x.IsTruncated") == "true", F.lit(False))
-    files = x.select("page_id", truncated.alias("is_truncated"), F.explode("x.Contents").alias("c")).select(
+    files = x.select("page_id", truncated.alias("is_truncated"), F.explode_outer("x.Contents").alias("c")).where(
+        F.col("c").isNotNull()).select(
         "page_id", F.lit("file").alias("kind"), F.col("c.Key").alias("key"),
         F.col("c.Size").try_cast("bigint").alias("size"),
         F.try_to_timestamp(F.col("c.LastModified")).alias("last_modified"), "is_truncated")
-    prefixes = x.select("page_id", truncated.alias("is_truncated"), F.explode("x.CommonPrefixes").alias("p")).select(
+    prefixes = x.select("page_id", truncated.alias("is_truncated"), F.explode_outer("x.CommonPrefixes").alias("p")).where(
+        F.col("p").isNotNull()).select(
         "page_id", F.lit("prefix").alias("kind"), F.col("p.Prefix").alias("key"),
         F.lit(None).cast("bigint").alias("size"), F.lit(None).cast("timestamp").alias("last_modified"),
         "is_truncated")

@@ -34,7 +34,8 @@ def rest_kline_decode(rest_pages: DataFrame) -> DataFrame:
         "page_id", "trade_type", "symbol", "interval",
         F.from_json("body", "array<array<string>>").alias("bars"),
     )
-    bars = pages.select("page_id", "trade_type", "symbol", "interval", F.explode("bars").alias("b"))
+    bars = pages.select("page_id", "trade_type", "symbol", "interval", F.explode_outer("bars").alias("b")).where(
+        F.col("b").isNotNull())
     fields = [F.try_element_at("b", F.lit(i + 1)).alias(name) for i, name in enumerate(BAR_FIELDS[:-1])]
     return bars.select("page_id", "trade_type", "symbol", "interval", *fields, F.lit("0").alias("ignore"))
 
@@ -44,7 +45,8 @@ def rest_agg_trade_decode(rest_pages: DataFrame) -> DataFrame:
     pages = ok_pages(rest_pages, "aggTrades").select(
         "page_id", "trade_type", "symbol", F.from_json("body", "array<map<string,string>>").alias("trades"),
     )
-    t = pages.select("page_id", "trade_type", "symbol", F.explode("trades").alias("t"))
+    t = pages.select("page_id", "trade_type", "symbol", F.explode_outer("trades").alias("t")).where(
+        F.col("t").isNotNull())
     keys = {"agg_trade_id": "a", "price": "p", "quantity": "q", "first_trade_id": "f", "last_trade_id": "l",
             "transact_time": "T", "is_buyer_maker": "m"}
     return t.select("page_id", "trade_type", "symbol",
@@ -57,7 +59,8 @@ def rest_funding_text(rest_pages: DataFrame) -> DataFrame:
         "page_id", "trade_type", F.col("symbol").alias("page_symbol"),
         F.from_json("body", "array<map<string,string>>").alias("rows"),
     )
-    r = pages.select("page_id", "trade_type", "page_symbol", F.explode("rows").alias("r"))
+    r = pages.select("page_id", "trade_type", "page_symbol", F.explode_outer("rows").alias("r")).where(
+        F.col("r").isNotNull())
     return r.select(
         "page_id", "trade_type", "page_symbol",
         F.coalesce(F.try_element_at("r", F.lit("symbol")), F.col("page_symbol")).alias("symbol"),
@@ -87,7 +90,8 @@ def ohlcv_widen(rest_pages: DataFrame) -> DataFrame:
     pages = ok_pages(rest_pages, "ohlcv", venue="alt").select(
         "page_id", "trade_type", "symbol", "interval", F.from_json("body", "array<array<string>>").alias("bars"),
     )
-    b = pages.select("page_id", "trade_type", "symbol", "interval", F.explode("bars").alias("b"))
+    b = pages.select("page_id", "trade_type", "symbol", "interval", F.explode_outer("bars").alias("b")).where(
+        F.col("b").isNotNull())
     open_time = integer_or_null(F.try_element_at("b", F.lit(1)))
     return b.select(
         "page_id", "trade_type", "symbol", "interval",
