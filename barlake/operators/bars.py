@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barlake.functions import sqltext as sq
 from barlake.functions.archive import interval_ms_of
-from barlake.functions.values import MICROS_PER_HOUR, usable, utc_day_of_micros
+from barlake.functions.values import MICROS_PER_DAY, MICROS_PER_HOUR, usable, utc_day_of_micros
 from barlake.operators import normalize
 from barlake.operators.dedup import keep_first, silver_union
 from barlake.operators.normalize import archive_agg_trades, archive_raw_trades
@@ -127,19 +127,25 @@ def vwap_volatility(kline_store: DataFrame) -> DataFrame:
 def bar_gaps(kline_store: DataFrame) -> DataFrame:
     """Runs of missing bars inside each stored series.
 
-    Times are first reduced to distinct values per series, then each is
-    compared with the previous one; a step longer than the interval is a gap.
+    Consecutive distinct times are paired in two bounded steps, so no task
+    ever holds a whole series: within each (series, UTC day) the times are
+    ordered and paired; across days, each present day's first time is paired
+    with the previous present day's last time (one row per day). A step longer
+    than the interval is a gap of ``step div interval - 1`` bars.
     """
-    times = kline_store.select("trade_type", "symbol", "interval", "ts_event").distinct()
-    w = Window.partitionBy("trade_type", "symbol", "interval").orderBy("ts_event")
-    steps = times.withColumns({
-        "prev": F.lag("ts_event").over(w),
-        "iv": interval_ms_of("interval") * F.lit(1000),
-    })
-    gaps = steps.where(F.col("prev").isNotNull() & F.col("iv").isNotNull()
+    key = ("trade_type", "symbol", "interval")
+    times = kline_store.select(*key, "ts_event").distinct().withColumn(
+        "_day", ((F.col("ts_event") - F.pmod("ts_event", F.lit(MICROS_PER_DAY))) / F.lit(MICROS_PER_DAY)).cast("bigint"))
+    in_day = Window.partitionBy(*key, "_day").orderBy("ts_event")
+    pairs_in_day = times.select(*key, F.lag("ts_event").over(in_day).alias("prev"), "ts_event")
+    edges = times.groupBy(*key, "_day").agg(F.min("ts_event").alias("_first"), F.max("ts_event").alias("_last"))
+    across = Window.partitionBy(*key).orderBy("_day")
+    pairs_across = edges.select(*key, F.lag("_last").over(across).alias("prev"), F.col("_first").alias("ts_event"))
+    pairs = pairs_in_day.unionByName(pairs_across).withColumn("iv", interval_ms_of("interval") * F.lit(1000))
+    gaps = pairs.where(F.col("prev").isNotNull() & F.col("iv").isNotNull()
                        & ((F.col("ts_event") - F.col("prev")) > F.col("iv")))
     return gaps.select(
-        "trade_type", "symbol", "interval",
+        *key,
         (F.col("prev") + F.col("iv")).alias("start_ts"),
         F.col("ts_event").alias("end_ts"),
         (F.expr("(ts_event - prev) div iv") - F.lit(1)).cast("bigint").alias("gap_size"),
