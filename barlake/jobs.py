@@ -12,7 +12,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.operators import bars, contracts, dedup, gaps, health, integrity, lineage, normalize, symbols, views
+from barlake.operators import (
+    bars,
+    contracts,
+    dedup,
+    funding,
+    gaps,
+    health,
+    integrity,
+    lineage,
+    normalize,
+    symbols,
+    trades,
+    views,
+)
 from barlake.plans import backfill, export, sink
 from barlake.session import run_dir, work_dir
 from barlake.sources import listing, rest
@@ -442,3 +455,21 @@ def historical_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, _t(spark, tables_dir, "local_files"), _t(spark, tables_dir, "kline_lines"),
         _t(spark, tables_dir, "rest_pages"), _t(spark, tables_dir, "exchange_info"), lake,
         stored_bars=_t(spark, tables_dir, "kline_store"))
+
+
+# ---- further trade and funding checks ------------------------------------------
+
+def trade_id_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of missing aggregate-trade ids per market and symbol."""
+    return trades.agg_trade_id_gaps(_t(spark, tables_dir, "agg_trade_lines"))
+
+
+def raw_vs_agg_trade_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly raw-trade volume against aggregate-trade volume for symbols with raw files."""
+    return trades.raw_vs_agg_trade_volume(_t(spark, tables_dir, "agg_trade_lines"), _t(spark, tables_dir, "trade_lines"))
+
+
+def funding_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily funding events and rate statistics per futures symbol."""
+    rows = sink.funding_incoming(_t(spark, tables_dir, "funding_lines"), _t(spark, tables_dir, "rest_pages"))
+    return funding.funding_daily_summary(rows)

@@ -6,7 +6,20 @@ what the job of the same name returns; the test suite compares the two.
 
 from __future__ import annotations
 
-from barlake.operators import bars, contracts, dedup, gaps, health, integrity, lineage, normalize, symbols, views
+from barlake.operators import (
+    bars,
+    contracts,
+    dedup,
+    funding,
+    gaps,
+    health,
+    integrity,
+    lineage,
+    normalize,
+    symbols,
+    trades,
+    views,
+)
 from barlake.plans import sink
 from barlake.sources import listing, rest
 from barlake.streaming import messages
@@ -76,5 +89,8 @@ REFERENCE_SQL: dict[str, str] = {
     "kline_stream_ingest": messages.KLINE_STREAM_INGEST_SQL,
     "stream_closed_bars": messages.STREAM_CLOSED_BARS_SQL,
     "mark_price_stream_funding": messages.MARK_PRICE_STREAM_FUNDING_SQL,
+    "trade_id_gaps": trades.TRADE_ID_GAPS_SQL,
+    "raw_vs_agg_trade_volume": trades.RAW_VS_AGG_TRADE_VOLUME_SQL,
+    "funding_daily_summary": funding.FUNDING_DAILY_SUMMARY_SQL.replace("{funding}", normalize.SINK_FUNDING_SQL),
     "silver_trade_dedup": dedup.SILVER_TRADE_DEDUP_SQL.replace("{sink}", normalize.SINK_AGG_TRADES_SQL),
 }
