@@ -75,23 +75,34 @@ def price_outliers(kline_store: DataFrame, outlier_std: float = DEFAULT_OUTLIER_
 def anomaly_report(kline_store: DataFrame, outlier_std: float = DEFAULT_OUTLIER_STD) -> DataFrame:
     """One data-quality row per series.
 
-    One pass gives rows, NULL-price cells, zero volumes and the day span;
-    small aggregates give duplicate times and covered days; outliers are
-    counted against per-series close statistics. All join on the series key.
+    Three scans of the bar table: one aggregate per series (rows, NULL-price
+    cells, zero volumes, day span, close mean and stddev); one per
+    (series, time) keeping the row count and the (few) days of that time, from
+    which one more aggregate gives duplicate times and covered days; and the
+    outlier pass against the per-series statistics. All meet on the series key.
     """
+    close = F.when(usable("close"), F.col("close"))
     base = kline_store.groupBy(*SERIES).agg(
         F.count(F.lit(1)).alias("row_count"),
         F.sum(null_price_cells()).cast("bigint").alias("null_prices"),
         F.count_if(_null_or_zero("volume")).alias("zero_volumes"),
         F.min("ts_date").alias("_first"),
         F.max("ts_date").alias("_last"),
+        F.avg(close).alias("_mean"),
+        F.stddev_samp(close).alias("_std"),
     )
-    dups = duplicate_timestamps(kline_store)
-    days = kline_store.select(*SERIES, "ts_date").distinct().groupBy(*SERIES).agg(F.count(F.lit(1)).alias("_days"))
-    outliers = price_outliers(kline_store, outlier_std).groupBy(*SERIES).agg(
+    per_time = kline_store.groupBy(*SERIES, "ts_event").agg(
+        F.count(F.lit(1)).alias("n"), F.collect_set("ts_date").alias("_dates"))
+    by_day = per_time.select(*SERIES, "n", "_dates", F.explode("_dates").alias("_d"))
+    time_days = by_day.groupBy(*SERIES).agg(
+        F.count_distinct("_d").alias("_days"),
+        F.count_if((F.col("n") > 1) & (F.col("_d") == F.array_min("_dates"))).alias("duplicate_timestamps"))
+    stats = base.select(*SERIES, "_mean", "_std").where(F.col("_std").isNotNull() & (F.col("_std") != 0))
+    rows = kline_store.where(usable("close")).select(*SERIES, "close")
+    z = (F.col("close") - F.col("_mean")) / F.col("_std")
+    outliers = rows.join(stats, list(SERIES), "inner").where(F.abs(z) > F.lit(outlier_std)).groupBy(*SERIES).agg(
         F.count(F.lit(1)).alias("price_outliers"))
-    j = (base.join(days, list(SERIES), "left").join(dups, list(SERIES), "left")
-         .join(outliers, list(SERIES), "left"))
+    j = base.join(time_days, list(SERIES), "left").join(outliers, list(SERIES), "left")
     missing = (F.datediff("_last", "_first") + F.lit(1) - F.col("_days")).cast("bigint")
     out = j.select(
         *SERIES, "row_count", missing.alias("missing_days"), "null_prices", "zero_volumes",
