@@ -137,3 +137,6 @@ SELECT trade_type, symbol, interval, ts_date, coalesce(bronze_rows, 0) AS bronze
   coalesce(silver_rows, 0) AS silver_rows, coalesce(silver_rows, 0) - coalesce(bronze_rows, 0) AS diff
 FROM bc FULL OUTER JOIN sc USING (trade_type, symbol, interval, ts_date)
 """
+
+# Reference SQL (DuckDB) of the default ad hoc query, over the bar table itself.
+LAKE_SQL_SQL = AVG_CLOSE_PER_MARKET_SQL.replace("FROM klines", "FROM kline_store")

@@ -20,7 +20,7 @@ from barlake.operators import (
     trades,
     views,
 )
-from barlake.plans import sink
+from barlake.plans import export, sink
 from barlake.sources import listing, rest
 from barlake.streaming import messages
 
@@ -92,5 +92,8 @@ REFERENCE_SQL: dict[str, str] = {
     "trade_id_gaps": trades.TRADE_ID_GAPS_SQL,
     "raw_vs_agg_trade_volume": trades.RAW_VS_AGG_TRADE_VOLUME_SQL,
     "funding_daily_summary": funding.FUNDING_DAILY_SUMMARY_SQL.replace("{funding}", normalize.SINK_FUNDING_SQL),
+    "partitioned_export": export.PARTITIONED_EXPORT_SQL,
+    "filled_csv_write": export.FILLED_CSV_WRITE_SQL,
+    "lake_sql": views.LAKE_SQL_SQL,
     "silver_trade_dedup": dedup.SILVER_TRADE_DEDUP_SQL.replace("{sink}", normalize.SINK_AGG_TRADES_SQL),
 }
