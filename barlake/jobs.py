@@ -473,3 +473,25 @@ def funding_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily funding events and rate statistics per futures symbol."""
     rows = sink.funding_incoming(_t(spark, tables_dir, "funding_lines"), _t(spark, tables_dir, "rest_pages"))
     return funding.funding_daily_summary(rows)
+
+
+# ---- single Silver transforms ---------------------------------------------------
+
+def silver_agg_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive aggregate-trade lines as typed trade rows (no filled rows)."""
+    return normalize.archive_agg_trades(_t(spark, tables_dir, "agg_trade_lines"))
+
+
+def silver_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive raw-trade lines as typed trade rows."""
+    return normalize.archive_raw_trades(_t(spark, tables_dir, "trade_lines"))
+
+
+def silver_funding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive funding lines as typed funding rows."""
+    return normalize.archive_funding(_t(spark, tables_dir, "funding_lines"))
+
+
+def silver_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Filled REST bars given the Silver metadata tail (source 'api_filled')."""
+    return normalize.klines_to_silver(rest.rest_kline_decode(_t(spark, tables_dir, "rest_pages")), "api_filled")

@@ -327,3 +327,7 @@ SELECT ts_event, {_AS_OF_US} AS ts_recv, funding_rate, mark_price, ts_event AS f
   {_AS_OF_US} AS ingested_at, {sq.day_of_micros('ts_event')} AS ts_date
 FROM f
 """
+
+SILVER_AGG_TRADES_SQL = f"SELECT * FROM ({SINK_AGG_TRADES_SQL}) WHERE source = 'archive'"
+SILVER_TRADES_SQL = SINK_RAW_TRADES_SQL
+SILVER_FUNDING_SQL = f"SELECT * FROM ({SINK_FUNDING_SQL}) WHERE source = 'archive'"

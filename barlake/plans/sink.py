@@ -270,3 +270,7 @@ WHERE NOT EXISTS (SELECT 1 FROM typed t WHERE t.trade_type = s.trade_type AND t.
 UNION ALL
 SELECT * FROM typed
 """
+
+# Filled REST bars alone, with the metadata tail.
+SILVER_METADATA_SQL = f"SELECT * FROM ({SINK_KLINES_SQL.split('SELECT * FROM kline_store s')[0]} SELECT * FROM typed) " \
+                      "WHERE source = 'api_filled'"

@@ -95,5 +95,9 @@ REFERENCE_SQL: dict[str, str] = {
     "partitioned_export": export.PARTITIONED_EXPORT_SQL,
     "filled_csv_write": export.FILLED_CSV_WRITE_SQL,
     "lake_sql": views.LAKE_SQL_SQL,
+    "silver_agg_trades": normalize.SILVER_AGG_TRADES_SQL,
+    "silver_trades": normalize.SILVER_TRADES_SQL,
+    "silver_funding": normalize.SILVER_FUNDING_SQL,
+    "silver_metadata": sink.SILVER_METADATA_SQL,
     "silver_trade_dedup": dedup.SILVER_TRADE_DEDUP_SQL.replace("{sink}", normalize.SINK_AGG_TRADES_SQL),
 }
