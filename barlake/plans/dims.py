@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barlake.operators import symbols as symbol_ops
+
 SYMBOLS_DDL = ("symbol string, exchange string, base_asset string, quote_asset string, contract_type string, "
                "is_leverage boolean, is_stable_pair boolean, source string, status string, fetched_at bigint, "
                "trade_type string")
@@ -29,3 +31,13 @@ def write_venues(venues: DataFrame, path: str) -> None:
 
 def read_symbols(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SYMBOLS_DDL).parquet(path)
+
+
+def refresh_dimensions(spark: SparkSession, exchange_info: DataFrame, symbols_dir: str, venues_dir: str) -> None:
+    """Rebuild the symbols of each market found in the latest snapshots
+    (other markets stay) and the venues with a computed symbol count."""
+    fresh = symbol_ops.metadata_refresh(exchange_info)
+    cols = [c for c in symbol_ops.SYMBOLS_COLUMNS if c != "trade_type"] + ["trade_type"]
+    replace_market_partitions(spark, fresh.select(*cols), symbols_dir)
+    stored = read_symbols(spark, symbols_dir)
+    write_venues(symbol_ops.venues_from_symbols(stored), venues_dir)

@@ -19,6 +19,7 @@ from barlake.functions import sqltext as sq
 from barlake.functions.archive import path_parts
 from barlake.functions.values import is_integer_text
 from barlake.operators import lineage as lineage_ops
+from barlake.operators.contracts import kline_contract_gate
 from barlake.operators import normalize as normalize_sql
 from barlake.operators.normalize import (
     DEFAULT_INGESTED_AT_US,
@@ -35,6 +36,7 @@ from barlake.operators.normalize import (
     with_path_columns,
 )
 from barlake.session import run_dir
+from barlake.sources.files import zip_csv_scan
 from barlake.sources.rest import rest_agg_trade_decode, rest_funding_text, rest_kline_decode
 
 
@@ -220,12 +222,25 @@ def sink_funding(spark: SparkSession, incoming: DataFrame, lake: LakePaths) -> D
     return read_stored(spark, lake.table("fundingRate"), FUNDING)
 
 
+def gated_kline_load(spark: SparkSession, kline_lines: DataFrame, lake: LakePaths,
+                     ingested_at_us: int = DEFAULT_INGESTED_AT_US) -> DataFrame:
+    """Load only the bar lines that pass the bar contract; quarantined lines go
+    to the 'quarantine' table with their reasons. Returns the verdicts."""
+    verdicts = kline_contract_gate(kline_lines, keep_fields=True)
+    staging = run_dir(spark, "gate")
+    verdicts.write.mode("overwrite").parquet(staging)
+    verdicts = spark.read.parquet(staging)
+    verdicts.where(F.col("status") == "quarantined").write.mode("append").parquet(lake.table("quarantine"))
+    accepted = verdicts.where(F.col("status") == "accepted")
+    incoming = klines_to_silver(with_path_columns(accepted), "archive", ingested_at_us)
+    sink_klines(spark, incoming, lake, None, ingested_at_us)
+    return verdicts.select("file_key", "line_no", "status", "reasons")
+
+
 def load_bar_zips(spark: SparkSession, files: DataFrame, lake: LakePaths,
                   ingested_at_us: int = DEFAULT_INGESTED_AT_US) -> tuple[DataFrame, DataFrame]:
     """Load archive bar zips: read every file, route unreadable ones to the
     dead-letter table and load the rest. Returns (bar table, dead letters)."""
-    from barlake.sources.files import zip_csv_scan
-
     scanned = zip_csv_scan(files)
     staging = run_dir(spark, "zip-scan")
     scanned.write.mode("overwrite").parquet(staging)
