@@ -379,8 +379,10 @@ def ohlcv_widen(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sink_klines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The bar table after loading all bar lines and filled REST bars."""
-    incoming = sink.klines_incoming(_t(spark, tables_dir, "kline_lines"), _t(spark, tables_dir, "rest_pages"))
-    return sink.replace_slices(_t(spark, tables_dir, "kline_store"), incoming, sink.KLINES.slice_cols)
+    lines, pages = _t(spark, tables_dir, "kline_lines"), _t(spark, tables_dir, "rest_pages")
+    incoming = sink.klines_incoming(lines, pages)
+    slices = sink.klines_incoming_slices(lines, pages)
+    return sink.replace_slices(_t(spark, tables_dir, "kline_store"), incoming, sink.KLINES.slice_cols, slices)
 
 
 def sink_agg_trades(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from barlake.functions import sqltext as sq
 from barlake.functions.archive import path_parts
-from barlake.functions.values import is_integer_text
+from barlake.functions.values import integer_or_null, is_integer_text, to_micros, utc_day_of_micros
 from barlake.operators import lineage as lineage_ops
 from barlake.operators.contracts import kline_contract_gate
 from barlake.operators import normalize as normalize_sql
@@ -103,14 +103,29 @@ def funding_incoming(funding_lines: DataFrame, rest_pages: DataFrame | None = No
 
 # ---- replacing slices ------------------------------------------------------------
 
-def replace_slices(stored: DataFrame, incoming: DataFrame, slice_cols: tuple[str, ...]) -> DataFrame:
+def replace_slices(stored: DataFrame, incoming: DataFrame, slice_cols: tuple[str, ...],
+                   slices: DataFrame | None = None) -> DataFrame:
     """Stored rows of slices the load does not bring, unchanged, plus every
-    incoming row. The distinct incoming slices are few and small."""
-    slices = incoming.select(*slice_cols).distinct()
+    incoming row. The distinct incoming slices are few and small; pass
+    ``slices`` when a cheaper plan than the full incoming rows yields them."""
+    slices = (incoming if slices is None else slices).select(*slice_cols).distinct()
     kept = stored.join(slices, list(slice_cols), "left_anti")
     return kept.unionByName(incoming.select(*stored.columns))
 
 
+def klines_incoming_slices(kline_lines: DataFrame, rest_pages: DataFrame | None = None) -> DataFrame:
+    """The (trade_type, symbol, interval, ts_date) slices a bar load brings,
+    from the path and open time alone: no line dedup and no price parsing."""
+    lines = with_path_columns(kline_lines.select("file_key", "open_time").where(is_integer_text("open_time")))
+    day = utc_day_of_micros(to_micros(integer_or_null("open_time")))
+    out = lines.select("trade_type", "symbol", F.coalesce("interval", F.lit("")).alias("interval"), day.alias("ts_date"))
+    if rest_pages is not None:
+        bars = rest_kline_decode(rest_pages)
+        out = out.unionByName(bars.select("trade_type", "symbol", F.coalesce("interval", F.lit("")).alias("interval"),
+                                          utc_day_of_micros(to_micros(integer_or_null("open_time"))).alias("ts_date")))
+    return out.distinct()
+
+
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
