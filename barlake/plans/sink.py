@@ -109,7 +109,7 @@ def replace_slices(stored: DataFrame, incoming: DataFrame, slice_cols: tuple[str
     incoming row. The distinct incoming slices are few and small; pass
     ``slices`` when a cheaper plan than the full incoming rows yields them."""
     slices = (incoming if slices is None else slices).select(*slice_cols).distinct()
-    kept = stored.join(slices, list(slice_cols), "left_anti")
+    kept = stored.join(slices, list(slice_cols), "left_anti").select(*stored.columns)
     return kept.unionByName(incoming.select(*stored.columns))
 
 
