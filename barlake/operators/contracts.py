@@ -186,6 +186,13 @@ def kline_contract_gate(kline_lines: DataFrame, contract: BarContract = BAR_CONT
     return out.select("file_key", "line_no", "status", "reasons")
 
 
+def duplicate_keys(kline_lines: DataFrame, key: tuple[str, ...] = ("file_key", "open_time")) -> DataFrame:
+    """Opt-in uniqueness check of the contract's key: one row per key value
+    held by more than one distinct line, with how many lines hold it."""
+    lines = distinct_lines(kline_lines, tuple(c for c in key if c not in ("file_key", "line_no")))
+    return lines.groupBy(*key).agg(F.count(F.lit(1)).alias("lines")).where(F.col("lines") > 1)
+
+
 # ---- reference SQL (DuckDB) -------------------------------------------------------
 
 def _cell(column: str, src: str, kind: str) -> str:

@@ -110,3 +110,11 @@ def test_header_and_bad_cells_are_quarantined_with_sorted_reasons(spark):
     assert gate[0][0] == "quarantined" and "open_time:type" in gate[0][1]
     summary = contracts.contract_summary(lines).first()
     assert summary.row_count == 3 and not summary.passed
+
+
+def test_duplicate_keys_counts_distinct_lines_sharing_a_key(spark):
+    row = (SPOT_KEY, 1, "1740787200000", "1", "2", "1", "1.5", "3", "1740790799999", "1", "5", "1", "1", "0")
+    lines = spark.createDataFrame([row, row, (SPOT_KEY, 2) + row[2:], (SPOT_KEY, 3, "1740790800000") + row[3:]],
+                                  LINE_DDL)
+    got = [(r.open_time, r.lines) for r in contracts.duplicate_keys(lines).collect()]
+    assert got == [("1740787200000", 2)]
