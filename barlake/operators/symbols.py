@@ -170,8 +170,9 @@ def exchange_info_decode(exchange_info: DataFrame, allow: list[str] | None = Non
 
 
 def latest_snapshots(exchange_info: DataFrame, earliest: bool = False) -> DataFrame:
-    """The newest (or oldest) snapshot per market; ties go to the greater id."""
-    order = ([F.col("fetched_at").asc(), F.col("snapshot_id").desc()] if earliest
+    """The newest (or oldest) snapshot per market. On equal fetch times the
+    greater id is the later snapshot."""
+    order = ([F.col("fetched_at").asc(), F.col("snapshot_id").asc()] if earliest
              else [F.col("fetched_at").desc(), F.col("snapshot_id").desc()])
     w = Window.partitionBy("trade_type").orderBy(*order)
     return exchange_info.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
