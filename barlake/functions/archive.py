@@ -40,7 +40,8 @@ INTERVAL_MS = {
 KLINE_DATA_TYPES = ("klines", "indexPriceKlines", "markPriceKlines", "premiumIndexKlines")
 
 DAY_IN_NAME = r"-([0-9]{4}-[0-9]{2}-[0-9]{2})\.zip$"
-PERIOD_IN_NAME = r"-([0-9]{4}-[0-9]{2}(-[0-9]{2})?)\.zip$"
+# The period of a data file or of its sidecar: the date just before ".zip".
+PERIOD_IN_NAME = r"-([0-9]{4}-[0-9]{2}(-[0-9]{2})?)\.zip"
 
 
 def path_segments(path: str | Column) -> Column:

@@ -103,7 +103,7 @@ ARCHIVE_INVENTORY_SQL = f"""
 SELECT key, size, last_modified, {sq.path_market('key')} AS trade_type, {sq.path_freq('key')} AS freq,
   {sq.path_data_type('key')} AS data_type, {sq.path_symbol('key')} AS symbol, {sq.path_interval('key')} AS interval,
   ends_with(key, '.CHECKSUM') AS is_checksum,
-  nullif(regexp_extract(regexp_extract(key, '([^/]*)$', 1), '-([0-9]{{4}}-[0-9]{{2}}(-[0-9]{{2}})?)\\.zip$', 1), '')
+  nullif(regexp_extract(regexp_extract(key, '([^/]*)$', 1), '-([0-9]{{4}}-[0-9]{{2}}(-[0-9]{{2}})?)\\.zip', 1), '')
     AS period
 FROM remote_files WHERE NOT ends_with(key, '/')
 """
