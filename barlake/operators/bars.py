@@ -12,6 +12,9 @@ from barlake.operators import normalize
 from barlake.operators.dedup import keep_first, silver_union
 from barlake.operators.normalize import archive_agg_trades, archive_raw_trades
 
+# Month bars: spelled '1M' by the exchange's intervals and '1mo' in archive paths.
+CALENDAR_MONTH_INTERVALS = ("1M", "1mo")
+
 BAR_OUTPUT = (
     "trade_type", "symbol", "interval", "ts_event", "open", "high", "low", "close", "volume", "quote_volume",
     "trade_count", "taker_buy_volume", "taker_buy_quote_volume",
@@ -141,15 +144,26 @@ def bar_gaps(kline_store: DataFrame) -> DataFrame:
     edges = times.groupBy(*key, "_day").agg(F.min("ts_event").alias("_first"), F.max("ts_event").alias("_last"))
     across = Window.partitionBy(*key).orderBy("_day")
     pairs_across = edges.select(*key, F.lag("_last").over(across).alias("prev"), F.col("_first").alias("ts_event"))
-    pairs = pairs_in_day.unionByName(pairs_across).withColumn("iv", interval_ms_of("interval") * F.lit(1000))
-    gaps = pairs.where(F.col("prev").isNotNull() & F.col("iv").isNotNull()
-                       & ((F.col("ts_event") - F.col("prev")) > F.col("iv")))
-    return gaps.select(
+    pairs = pairs_in_day.unionByName(pairs_across).where(F.col("prev").isNotNull())
+    fixed = pairs.withColumn("iv", interval_ms_of("interval") * F.lit(1000)).where(
+        F.col("iv").isNotNull() & ((F.col("ts_event") - F.col("prev")) > F.col("iv")))
+    fixed = fixed.select(
         *key,
         (F.col("prev") + F.col("iv")).alias("start_ts"),
         F.col("ts_event").alias("end_ts"),
         (F.expr("(ts_event - prev) div iv") - F.lit(1)).cast("bigint").alias("gap_size"),
     )
+    # Month bars follow the calendar: the next bar opens one month later.
+    months = pairs.where(F.col("interval").isin(*CALENDAR_MONTH_INTERVALS)).withColumns({
+        "_a": utc_day_of_micros("prev"), "_b": utc_day_of_micros("ts_event")})
+    months = months.withColumn("_m", F.floor(F.months_between("_b", "_a")).cast("bigint")).where(F.col("_m") > 1)
+    months = months.select(
+        *key,
+        (F.unix_date(F.add_months("_a", 1)).cast("bigint") * F.lit(MICROS_PER_DAY)).alias("start_ts"),
+        F.col("ts_event").alias("end_ts"),
+        (F.col("_m") - F.lit(1)).alias("gap_size"),
+    )
+    return fixed.unionByName(months)
 
 
 # Reference SQL (DuckDB) for the bar roll-ups over stored hourly bars.

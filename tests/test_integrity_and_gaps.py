@@ -147,3 +147,13 @@ def test_heal_until_complete_matches_a_plain_loop(spark, sf001):
 
 def to_ms(d: dt.date) -> int:
     return int(dt.datetime(d.year, d.month, d.day, tzinfo=dt.timezone.utc).timestamp() * 1000)
+
+
+def test_month_bars_follow_the_calendar(spark):
+    def us(y, m):
+        return int(dt.datetime(y, m, 1, tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
+
+    rows = [("spot", "A", "1mo", us(2025, 1)), ("spot", "A", "1mo", us(2025, 2)), ("spot", "A", "1mo", us(2025, 5))]
+    df = spark.createDataFrame(rows, "trade_type string, symbol string, interval string, ts_event long")
+    got = [(r.start_ts, r.end_ts, r.gap_size) for r in bars.bar_gaps(df).collect()]
+    assert got == [(us(2025, 3), us(2025, 5), 2)]
