@@ -85,7 +85,7 @@ RULES_BY_MARKET = {
     "cm": (),
 }
 
-def _checks(contract: BarContract) -> list[tuple[str, str, str]]:
+def _checked_columns(contract: BarContract) -> list[tuple[str, str, str]]:
     """(contract column, Bronze field, kind) for every checked column."""
     out = [(name, src, "integer") for name, src in contract.integer_columns.items()]
     return out + [(name, name, "decimal") for name in contract.decimal_columns]
@@ -101,12 +101,12 @@ def checked_lines(kline_lines: DataFrame, contract: BarContract = BAR_CONTRACT)
     NULL, 'null' or 'type') and one flag per applicable rule (``_r_<rule>``:
     true when violated). Plain column expressions only, in staged projections,
     so everything runs in generated code."""
-    fields = sorted({src for _, src, _ in _checks(contract)})
+    fields = sorted({src for _, src, _ in _checked_columns(contract)})
     lines = with_path_columns(distinct_lines(kline_lines, tuple(fields)))
     stripped_cols = {f"_s_{f}": stripped(f) for f in fields}
     lines = lines.withColumns(stripped_cols)
     reasons = {}
-    for name, src, kind in _checks(contract):
+    for name, src, kind in _checked_columns(contract):
         text = F.col(f"_s_{src}")
         ok = text.rlike(INTEGER_PATTERN if kind == "integer" else DECIMAL_PATTERN)
         null_reason = F.lit(None).cast("string") if name in contract.nullable else F.lit("null")
@@ -125,7 +125,7 @@ def checked_lines(kline_lines: DataFrame, contract: BarContract = BAR_CONTRACT)
 
 def _violation_count(contract: BarContract) -> Column:
     total = None
-    for name, _, _ in _checks(contract):
+    for name, _, _ in _checked_columns(contract):
         term = F.when(F.col(f"_c_{name}").isNotNull(), F.lit(1)).otherwise(F.lit(0))
         total = term if total is None else total + term
     for name, _ in _applicable_rules():
@@ -137,7 +137,7 @@ def contract_column_check(kline_lines: DataFrame, contract: BarContract = BAR_CO
     """One row per bad cell: 'null' for NULL text, 'type' for text that does not parse."""
     c = checked_lines(kline_lines, contract)
     cells = F.array(*[F.struct(F.lit(name).alias("column"), F.col(f"_c_{name}").alias("reason"),
-                               F.col(src).alias("value")) for name, src, _ in _checks(contract)])
+                               F.col(src).alias("value")) for name, src, _ in _checked_columns(contract)])
     e = c.select("file_key", "line_no", F.explode(cells).alias("v")).where(F.col("v.reason").isNotNull())
     return e.select("file_key", "line_no", F.col("v.column").alias("column"), F.col("v.reason").alias("reason"),
                     F.col("v.value").alias("value"))
@@ -168,7 +168,7 @@ def gate_reasons(contract: BarContract = BAR_CONTRACT) -> Column:
     letter, digit or '_' that could follow a shared prefix, so ordering by
     '<column>:' and rule name equals ordering the final strings.
     """
-    items = [(f"{name}:", F.concat(F.lit(f"{name}:"), F.col(f"_c_{name}"))) for name, _, _ in _checks(contract)]
+    items = [(f"{name}:", F.concat(F.lit(f"{name}:"), F.col(f"_c_{name}"))) for name, _, _ in _checked_columns(contract)]
     items += [(name, F.when(F.col(f"_r_{name}"), F.lit(name))) for name, _ in _applicable_rules()]
     return F.concat_ws(",", *[expr for _, expr in sorted(items, key=lambda kv: kv[0])])
 
