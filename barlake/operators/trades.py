@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barlake.functions import sqltext as sq
 from barlake.functions.values import MICROS_PER_HOUR
 from barlake.operators.normalize import ARCHIVE_AGG_TRADES_CTE, ARCHIVE_RAW_TRADES_CTE, archive_agg_trades, archive_raw_trades
 

@@ -1,6 +1,5 @@
 """Loads, stream restarts, exports and lineage: properties on small inputs and round trips."""
 
-import datetime as dt
 import hashlib
 import os
 import shutil

@@ -5,7 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from barlake.operators import contracts, gaps, integrity
+from barlake.operators import contracts
 from barlake.plans import dims, fill, sink, verify
 from barlake.sources.tables import read_table
 
