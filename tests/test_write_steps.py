@@ -56,3 +56,28 @@ def test_fill_gaps_writes_files_and_one_event_per_gap(spark, sf001):
     assert len(written) > 0
     filled_rows = sum(open(p).read().count("\n") - 1 for p in written)
     assert filled_rows == report.agg(F.sum("rows_filled")).first()[0]
+
+
+def test_lineage_export_writes_json_lines_and_csv(spark, sf001):
+    import csv
+    import glob
+
+    from barlake.operators import lineage
+
+    base = tempfile.mkdtemp(prefix="run-")
+    log = read_table(spark, sf001, "lineage_log")
+    lineage.lineage_export(log, base + "/jsonl", "jsonl")
+    lineage.lineage_export(log, base + "/csv", "csv")
+    assert spark.read.json(base + "/jsonl").count() == log.count()
+    keys = lineage.metadata_keys(log)
+    header = next(csv.reader(open(sorted(glob.glob(base + "/csv/part-*.csv"))[0])))
+    assert header == ["source", "symbol", "date", "event_type", "timestamp", "message"] + keys
+    assert keys == sorted(keys)
+
+
+def test_health_exit_status_is_two_when_any_series_is_unhealthy(spark):
+    from barlake.operators.health import health_exit_status
+
+    ok = spark.createDataFrame([("A", True), ("B", True)], "symbol string, healthy boolean")
+    bad = spark.createDataFrame([("A", True), ("B", False)], "symbol string, healthy boolean")
+    assert health_exit_status(ok) == 0 and health_exit_status(bad) == 2
