@@ -81,3 +81,18 @@ def test_health_exit_status_is_two_when_any_series_is_unhealthy(spark):
     ok = spark.createDataFrame([("A", True), ("B", True)], "symbol string, healthy boolean")
     bad = spark.createDataFrame([("A", True), ("B", False)], "symbol string, healthy boolean")
     assert health_exit_status(ok) == 0 and health_exit_status(bad) == 2
+
+
+def test_backfill_reports_every_bar_series(spark):
+    from barlake import jobs
+    from barlake.operators.gaps import bar_file_days
+
+    tiny = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    report = jobs.historical_backfill(spark, tiny).collect()
+    keys = {(r.trade_type, r.symbol, r.interval) for r in report}
+    files = {(r.trade_type, r.symbol, r.interval)
+             for r in bar_file_days(read_table(spark, tiny, "local_files")).distinct().collect()}
+    assert files <= keys
+    for r in report:
+        assert (r.error is not None) == (r.files_failed > 0)
+        assert r.healthy == (r.files_failed == 0 and (r.is_clean is None or r.is_clean))
