@@ -27,13 +27,16 @@ from barlake.operators import (
     views,
 )
 from barlake.plans import backfill, export, sink
-from barlake.session import run_dir, work_dir
+from barlake.session import apply_session_conf, run_dir, work_dir
 from barlake.sources import listing, rest
 from barlake.sources.tables import read_table
 from barlake.streaming import ingest, messages
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A landed table, on a session with the settings the jobs rely on (UTC
+    session zone, adaptive execution)."""
+    apply_session_conf(spark)
     return read_table(spark, tables_dir, name)
 
 
