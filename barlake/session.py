@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -21,12 +22,19 @@ SESSION_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app: str = "barlake", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, app: str = "barlake", shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs expect."""
-    builder = SparkSession.builder.master(master).appName(app)
+    """Create (or reuse) a session with the settings the jobs expect.
+
+    The master and the number of shuffle partitions are left to the submitted
+    configuration unless given here; a value set in code would override it.
+    """
+    builder = SparkSession.builder.appName(app)
+    if master:
+        builder = builder.master(master)
     conf = dict(SESSION_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -46,18 +54,19 @@ def apply_session_conf(spark: SparkSession) -> None:
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and staged tables.
 
-    On a cluster this is ``spark.checkpoint.dir``, which names storage every
-    executor can reach. Only when the setting is absent (a local session, as in
-    tests) is a fresh local folder made and registered.
+    This is ``spark.checkpoint.dir``, which names storage that every executor
+    can reach. Only a local session may leave it unset; it then gets a fresh
+    local folder. Any other session without it raises, since files on one
+    machine's disk are missing on the others.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not configured:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="barlake-")
-        spark.sparkContext.setCheckpointDir(configured)
-    elif not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(configured)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(configured)
     return configured.rstrip("/")
 
 
