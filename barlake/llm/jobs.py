@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barlake.llm import token_files
+from barlake.llm import neighbours, token_files
+from barlake.llm import personal_data as personal_data_spans
 from barlake.session import apply_session_conf, run_dir
 from barlake.sources.tables import read_table
 
@@ -21,3 +22,14 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def token_file_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's place in the token files, read back from them."""
     return token_files.round_trip(spark, _table(spark, tables_dir, "documents"), run_dir(spark, "tokens"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest found of every hundredth vector among all others."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors["vec_id"] % 100 == 0)
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data found in every document."""
+    return personal_data_spans.find_personal_data(_table(spark, tables_dir, "documents"))
