@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barlake.llm import neighbours, token_files
+from barlake.llm import benchmark_leaks, neighbours, token_files, warc
 from barlake.llm import personal_data as personal_data_spans
 from barlake.session import apply_session_conf, run_dir
 from barlake.sources.tables import read_table
@@ -33,3 +33,13 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data found in every document."""
     return personal_data_spans.find_personal_data(_table(spark, tables_dir, "documents"))
+
+
+def web_archive_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's record, read back from the web archives written for them."""
+    return warc.round_trip(spark, _table(spark, tables_dir, "pages"), run_dir(spark, "warc"))
+
+
+def benchmark_leak_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item."""
+    return benchmark_leaks.find_leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))

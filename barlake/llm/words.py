@@ -12,6 +12,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
+from barlake.llm.common import row_slices
+
 SEGMENT_BYTES = 1 << 20
 WHITE_SPACE = np.zeros(256, dtype=bool)
 WHITE_SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -61,14 +63,14 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return np.frombuffer(data, dtype=np.uint8)[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
-def _segments(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int]]:
+def _segments(data: np.ndarray, bounds: np.ndarray, between: np.ndarray) -> Iterator[tuple[int, int]]:
     """Cut at white space or text bounds, about every SEGMENT_BYTES."""
     start, n = 0, len(data)
     while start < n:
         end = min(n, start + SEGMENT_BYTES)
-        while end < n and not WHITE_SPACE[data[end]]:
+        while end < n and not between[data[end]]:
             step = data[end:end + 4096]
-            found = np.flatnonzero(WHITE_SPACE[step])
+            found = np.flatnonzero(between[step])
             nearest = bounds[np.searchsorted(bounds, end)]
             end = min(end + int(found[0]) if len(found) else end + len(step), int(nearest))
             if end == nearest:
@@ -77,14 +79,16 @@ def _segments(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int]]
         start = end
 
 
-def hash_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Each word's hash, start and end byte, and the number of words before each text."""
+def hash_words(data: np.ndarray, bounds: np.ndarray, between: np.ndarray = WHITE_SPACE
+               ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each word's hash, start and end byte, and the number of words before each
+    text. ``between`` marks the bytes that part words."""
     hashes, begins, ends = [], [], []
     first = np.zeros(len(data) + 1, dtype=bool)
     first[bounds] = True
-    for a, b in _segments(data, bounds):
+    for a, b in _segments(data, bounds, between):
         part = data[a:b]
-        inside = ~WHITE_SPACE[part]
+        inside = ~between[part]
         before = np.empty(len(part), dtype=bool)
         before[0] = False
         before[1:] = inside[:-1]
@@ -109,6 +113,14 @@ def hash_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.concatenate(hashes), begin, np.concatenate(ends), np.searchsorted(begin, bounds)
 
 
+def text_slices(column: pa.Array, most_bytes: int = 4 << 20) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Runs of rows with about ``most_bytes`` of text: the first row, the row after
+    the last, their bytes, and each text's bounds in them."""
+    data, bounds = text_bytes(column)
+    for a, b in row_slices(np.diff(bounds).tolist(), most_bytes):
+        yield a, b, data[bounds[a]:bounds[b]], bounds[a:b + 1] - bounds[a]
+
+
 def shingles(words: np.ndarray, size: int) -> np.ndarray:
     """Sorted distinct hashes of a text's runs of ``size`` words. A shorter text
     counts as one run; a text without words has none."""
