@@ -18,6 +18,8 @@ import numpy as np
 VOCABULARY = "byte_bpe_50k.json"
 # White space as the vocabulary's own pattern sees it: str.isspace() less the four separators 1C to 1F.
 PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
+WIDE_SPACE = re.compile(r"\s\s|\x00")
+OPENING = "\x00"
 SPAN = 1_000_000  # characters whose pieces are held at once
 
 
@@ -26,6 +28,26 @@ def vocabulary_path(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
+def cut_text(text: str) -> list[str]:
+    """The pieces of a text. Where white space only comes singly, splitting at
+    spaces and before line breaks gives valid pieces faster; their leading space
+    is left out, and a piece without one starts with OPENING."""
+    if WIDE_SPACE.search(text):
+        return [key(piece) for piece in PIECE.findall(text)]
+    pieces = text.replace("\n", f" {OPENING}\n").split(" ")
+    pieces[0] = OPENING + pieces[0]
+    return pieces
+
+
+def key(piece: str) -> str:
+    return piece[1:] if piece[0] == " " and piece[1:2] != OPENING else OPENING + piece
+
+
+def whole(piece: str) -> str:
+    """A piece with its leading white space, as it stands in the text."""
+    return piece[1:] if piece[:1] == OPENING else " " + piece
+
+
 class PieceEncoder:
     """Encodes texts to little-endian id bytes of ``width`` bytes each.
 
@@ -33,11 +55,15 @@ class PieceEncoder:
     are encoded anew each time, so memory stays bounded on any input.
     """
 
-    def __init__(self, path: str, remember: int = 700_000, longest: int = 48):
+    def __init__(self, path: str, remember: int = 1_500_000, longest: int = 48):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings are ordinary text in a corpus
+        vocabulary = self.tokenizer.get_vocab()
+        self.bytes_of = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
+        for token, i in vocabulary.items():  # a byte-level vocabulary writes each byte as one character
+            self.bytes_of[i] = len(token)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[str, bytes] = {}
         self.remember, self.longest = remember, longest
@@ -53,7 +79,7 @@ class PieceEncoder:
                 out.append(b"".join(b"".join(self._join([part])) for part in _spans(text)))
                 some, held = [], 0
                 continue
-            some.append(PIECE.findall(text) if text else [])
+            some.append(cut_text(text) if text else [])
             held += len(some[-1])
             if held > SPAN // 4:
                 out += self._join(some)
@@ -63,27 +89,45 @@ class PieceEncoder:
     def _join(self, cut: list[list[str]]) -> list[bytes]:
         known = self.known
         missing = list(set().union(*cut).difference(known))
-        coded = self.tokenizer.encode_batch_fast(missing, add_special_tokens=False) if missing else []
-        new = {piece: array(self.dtype.char, c.ids).tobytes() for piece, c in zip(missing, coded)}
-        if len(known) < self.remember:
-            known.update((p, ids) for p, ids in new.items() if len(p) <= self.longest)
-        if all(p in known for p in new):
-            get = known.__getitem__
-            return [b"".join(map(get, pieces)) for pieces in cut]
-        return [b"".join([known[p] if p in known else new[p] for p in pieces]) for pieces in cut]
+        known.update(self._encode_pieces(missing))
+        out = [b"".join(map(known.__getitem__, pieces)) for pieces in cut]
+        full = len(known) > self.remember
+        for piece in missing:
+            if full or len(piece) > self.longest:
+                del known[piece]
+        return out
+
+    def _encode_pieces(self, pieces: list[str]) -> dict[str, bytes]:
+        """Ids of each piece. Pieces that start with white space are encoded as
+        one text and told apart by the number of bytes that each id stands for."""
+        inner = [p for p in pieces if p and p[0] != OPENING and not p[-1].isspace()]
+        alone = [p for p in pieces if not p or p[0] == OPENING or p[-1].isspace()]
+        coded = self.tokenizer.encode_batch_fast([whole(p) for p in alone], add_special_tokens=False) if alone else []
+        new = {piece: array(self.dtype.char, c.ids).tobytes() for piece, c in zip(alone, coded)}
+        for i in range(0, len(inner), 10_000):
+            part = inner[i:i + 10_000]
+            joined = self.tokenizer.encode_batch_fast([" " + " ".join(part)], add_special_tokens=False)[0].ids
+            ids = np.array(joined, dtype=self.dtype)
+            ends = np.cumsum([len(p.encode()) + 1 for p in part])
+            cuts = (np.searchsorted(np.cumsum(self.bytes_of[ids]), ends) + 1) * self.dtype.itemsize
+            data, start = ids.tobytes(), 0
+            for piece, cut in zip(part, cuts.tolist()):
+                new[piece] = data[start:cut]
+                start = cut
+        return new
 
 
 def _spans(text: str) -> Iterator[list[str]]:
     """The pieces of a very long text, some at a time."""
     start, width = 0, SPAN
     while start < len(text):
-        found = PIECE.findall(text[start:start + width])
+        found = PIECE.findall(text, start, start + width)
         if start + width < len(text):
             if len(found) == 1:  # one piece fills the span: look further for its end
                 width *= 2
                 continue
             found.pop()  # its end may lie beyond the span
-        yield found
+        yield [key(piece) for piece in found]
         start += sum(map(len, found))
         width = SPAN
 
