@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barlake.llm import benchmark_leaks, neighbours, token_files, warc
+from barlake.llm import benchmark_leaks, neighbours, shingle_join, token_files, warc
 from barlake.llm import personal_data as personal_data_spans
 from barlake.session import apply_session_conf, run_dir
 from barlake.sources.tables import read_table
@@ -43,3 +43,9 @@ def web_archive_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leak_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item."""
     return benchmark_leaks.find_leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def alike_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's component of texts that share nine tenths of their
+    three-word shingles."""
+    return shingle_join.join_alike(_table(spark, tables_dir, "documents"), shingle_join.Likeness(words=3, percent=90))
