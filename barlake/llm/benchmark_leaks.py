@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.llm.words import WHITE_SPACE, hash_words, text_slices, windows
+from barlake.llm.words import NO_TERM, hash_words, text_slices, windows
 
 WINDOW = 8
 # Words that count as units after a number.
@@ -42,7 +42,6 @@ _BYTES = np.arange(256)
 _DIGIT = (_BYTES >= 0x30) & (_BYTES <= 0x39)
 _UPPER = (_BYTES >= 0x41) & (_BYTES <= 0x5A)
 _LOWER = (_BYTES >= 0x61) & (_BYTES <= 0x7A)
-_BETWEEN = WHITE_SPACE | ((_BYTES < 0x80) & ~(_DIGIT | _UPPER | _LOWER))
 _STOP = np.isin(_BYTES, list(b".!?:\n\r"))
 _UNIT_WORDS = np.sort(hash_words(np.frombuffer(UNITS.encode(), dtype=np.uint8), np.array([0, len(UNITS)]))[0])
 
@@ -64,7 +63,7 @@ def templates(data: np.ndarray, bounds: np.ndarray) -> Templates:
     if len(capital):  # accented capitals in UTF-8
         data = data.copy()
         data[capital] += 0x20
-    values, begin, end, first = hash_words(data, bounds, _BETWEEN)
+    values, begin, end, first = hash_words(data, bounds, NO_TERM)
     kinds = np.zeros(len(values), dtype=np.int8)
     if len(values):
         kinds[_DIGIT[data[begin]]] = NUMBER

@@ -7,8 +7,9 @@ returns a DataFrame. Files that a job writes go under the shared work folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from barlake.llm import benchmark_leaks, neighbours, shingle_join, token_files, warc
+from barlake.llm import benchmark_leaks, neighbours, shingle_join, token_files, toxicity, warc
 from barlake.llm import personal_data as personal_data_spans
 from barlake.session import apply_session_conf, run_dir
 from barlake.sources.tables import read_table
@@ -49,3 +50,12 @@ def alike_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's component of texts that share nine tenths of their
     three-word shingles."""
     return shingle_join.join_alike(_table(spark, tables_dir, "documents"), shingle_join.Likeness(words=3, percent=90))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's toxicity score. A third of all ids is held out: their
+    labels are never learnt from."""
+    docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    scores = toxicity.score_toxicity(docs, toxicity.fit(docs, labels, ~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")

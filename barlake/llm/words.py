@@ -17,6 +17,8 @@ from barlake.llm.common import row_slices
 SEGMENT_BYTES = 1 << 20
 WHITE_SPACE = np.zeros(256, dtype=bool)
 WHITE_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+# White space and ASCII punctuation, for plain terms without either.
+NO_TERM = WHITE_SPACE | np.array([b < 0x80 and not chr(b).isalnum() for b in range(256)])
 
 _rng = np.random.default_rng(20240229)
 _BYTE_VALUE = _rng.integers(0, 2**64, 256, dtype=np.uint64) | np.uint64(1)
