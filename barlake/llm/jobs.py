@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.llm import benchmark_leaks, neighbours, shingle_join, token_files, toxicity, warc
+from barlake.llm import benchmark_leaks, neighbours, quality, shingle_join, token_files, toxicity, warc
 from barlake.llm import personal_data as personal_data_spans
 from barlake.session import apply_session_conf, run_dir
 from barlake.sources.tables import read_table
@@ -59,3 +59,9 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     scores = toxicity.score_toxicity(docs, toxicity.fit(docs, labels, ~held_out))
     return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's expected quality grade, and whether to keep it."""
+    docs = _table(spark, tables_dir, "documents")
+    return quality.grade(docs, quality.fit(docs, _table(spark, tables_dir, "labels")))
