@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.llm import benchmark_leaks, neighbours, quality, shingle_join, token_files, toxicity, warc
+from barlake.llm import benchmark_leaks, licenses, neighbours, packing, quality, shingle_join, token_files, toxicity, warc
 from barlake.llm import personal_data as personal_data_spans
 from barlake.session import apply_session_conf, run_dir
 from barlake.sources.tables import read_table
@@ -65,3 +65,13 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's expected quality grade, and whether to keep it."""
     docs = _table(spark, tables_dir, "documents")
     return quality.grade(docs, quality.fit(docs, _table(spark, tables_dir, "labels")))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every licence notice in the documents."""
+    return licenses.find_licenses(_table(spark, tables_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents packed into sequences with a steady mixture of sources."""
+    return packing.pack(_table(spark, tables_dir, "documents"))
