@@ -49,7 +49,8 @@ def benchmark_leak_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def alike_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's component of texts that share nine tenths of their
     three-word shingles."""
-    return shingle_join.join_alike(_table(spark, tables_dir, "documents"), shingle_join.Likeness(words=3, percent=90))
+    like = shingle_join.Likeness(words=3, percent=90, spare_percent=100)
+    return shingle_join.join_alike(_table(spark, tables_dir, "documents"), like)
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -45,10 +45,15 @@ LEAF = 32
 @dataclass(frozen=True)
 class Likeness:
     """Shingles of ``words`` words; sets are alike if 100 times their overlap is
-    at least ``percent`` times their union."""
+    at least ``percent`` times their union.
+
+    ``spare_percent`` sets how many more hashes than necessary are exchanged, as a
+    part of those in which alike sets may differ. Short shingles recur by chance,
+    and more spare hashes tell that from likeness. Results don't depend on it."""
 
     words: int = 5
     percent: int = 80
+    spare_percent: int = 25
 
     def least_size(self, n):
         """The fewest shingles that a set alike to one of ``n`` shares with it."""
@@ -56,7 +61,7 @@ class Likeness:
 
     def spare(self, n):
         """How many shared hashes more than one alike sets of this size exchange."""
-        return (n - self.least_size(n)) // 2
+        return (n - self.least_size(n)) * self.spare_percent // 100
 
     def exchanged(self, n: int) -> int:
         return n - self.least_size(n) + 1 + self.spare(n)
@@ -217,13 +222,13 @@ def join_alike(docs: DataFrame, like: Likeness = Likeness(), cell_shingles: int
     rows = docs.select(docs[id_column].cast("bigint").alias("doc_id"), docs[text_column].alias("text"))
     sets = staged(shingle_sets(rows, like), "shingle-sets")
     same = ["n_shingles", "sum", "mixed"]
-    classes = (sets.where("doc_id is not null and n_shingles > 0").groupBy(*same)
-               .agg(F.min(F.struct("doc_id", "spare", "hashes")).alias("first")).select(*same, "first.*"))
-    classes = staged(classes, "classes")
+    known = sets.where("doc_id is not null and n_shingles > 0")
+    first = known.groupBy(*same).agg(F.min("doc_id").alias("node"))
 
-    family = families(classes)
+    family = families(known.groupBy(*same).agg(F.min(F.struct("doc_id", "spare", "hashes")).alias("first"))
+                      .select("first.*"))
     family = family.unionByName(family.select(F.col("root").alias("node"), "root").distinct())
-    size = classes.select(F.col("doc_id").alias("node"), "n_shingles")
+    size = first.select("node", "n_shingles")
     family = staged(family.join(size, "node"), "families")
     chunks = (family.groupBy("root").agg(F.ceil(2 * F.sum("n_shingles") / cell_shingles).cast("int").alias("chunks")))
     own = F.pmod(F.xxhash64("node"), F.col("chunks")).cast("int")
@@ -234,12 +239,20 @@ def join_alike(docs: DataFrame, like: Likeness = Likeness(), cell_shingles: int
                         lambda other: F.least("own", other) * F.col("chunks") + F.greatest("own", other)))).alias("pair"),
         "root")
     cells = cells.select("doc_id", F.struct("root", "pair").alias("cell"))
-    texts = (rows.join(cells, "doc_id").select(F.xxhash64("cell.root", "cell.pair").alias("cell"), "doc_id", "text")
+    # Families grow with the documents, so they are joined, not broadcast.
+    texts = (rows.hint("merge").join(cells, "doc_id").select(F.xxhash64("cell.root", "cell.pair").alias("cell"), "doc_id", "text")
              .repartition("cell"))
     linked = components(_links(texts, like), "a", "b")
 
-    first = classes.select(*same, F.col("doc_id").alias("node")).join(linked, "node", "left").select(
-        *same, F.coalesce("root", "node").alias("component"))
-    return sets.join(first, same, "left").select(
+    component = first.join(linked, "node", "left").select(*same, F.coalesce("root", "node").alias("component"))
+    return sets.join(component, same, "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
         .alias("component_id"))
+
+
+def drop_alike(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
+    """The rows of ``docs`` without those that a document with a smaller id links
+    to; rows with a NULL id stay."""
+    joined = join_alike(docs, like)
+    extra = staged(joined.where("component_id <> doc_id").select("doc_id").distinct(), "alike-documents")
+    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
