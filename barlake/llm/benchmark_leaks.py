@@ -22,9 +22,11 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -146,21 +148,25 @@ class LeakIndex:
         return len({own for own, _ in pairs}) / len(pairs) if pairs else 1.0
 
 
+def _indexes(benchmark: DataFrame, part_items: int, item_column: str, text_column: str) -> Iterator[Broadcast]:
+    """The benchmark's look-up tables, each of a bounded number of items."""
+    items = benchmark.select(benchmark[item_column].cast("bigint").alias("id"), benchmark[text_column].alias("text"))
+    items = items.where("id is not null and text is not null")
+    parts = max(1, -(-items.count() // part_items))
+    for part in range(parts):
+        own = items.where(F.pmod(F.xxhash64("id"), F.lit(parts)) == part).toArrow()
+        yield benchmark.sparkSession.sparkContext.broadcast(
+            LeakIndex(own.column("id").to_pylist(), own.column("text").combine_chunks()))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least_cover: float = 0.5, least_agreement: float = 0.6,
                part_items: int = 50_000, id_column: str = "doc_id", text_column: str = "text",
                item_column: str = "item_id", item_text_column: str = "text") -> DataFrame:
     """One row per document and benchmark item that it leaks: doc_id, item_id,
     the share of the item's runs found, and how well its slots agree."""
-    items = benchmark.select(benchmark[item_column].cast("bigint").alias("id"), benchmark[item_text_column].alias("text"))
-    items = items.where("id is not null and text is not null")
-    parts = max(1, -(-items.count() // part_items))
     rows = docs.select(docs[id_column].cast("bigint").alias("doc_id"), docs[text_column].alias("text"))
 
-    def search(part: int) -> DataFrame:
-        own = items.where(F.pmod(F.xxhash64("id"), F.lit(parts)) == part).toArrow()
-        index = docs.sparkSession.sparkContext.broadcast(
-            LeakIndex(own.column("id").to_pylist(), own.column("text").combine_chunks()))
-
+    def search(index: Broadcast) -> DataFrame:
         def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for a, _, data, bounds in text_slices(batch.column(1)):
@@ -174,7 +180,23 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_cover: float = 0.5,
 
         return rows.mapInArrow(look_up, "doc_id bigint, item_id bigint, cover double, slot_agreement double")
 
-    found = search(0)
-    for part in range(1, parts):
-        found = found.unionByName(search(part))
-    return found
+    return reduce(DataFrame.unionByName, map(search, _indexes(benchmark, part_items, item_column, item_text_column)))
+
+
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, least_cover: float = 0.5, least_agreement: float = 0.6,
+               part_items: int = 50_000, text_column: str = "text", item_column: str = "item_id",
+               item_text_column: str = "text") -> DataFrame:
+    """The rows of ``docs`` that leak no benchmark item, unchanged."""
+
+    def without(rows: DataFrame, index: Broadcast) -> DataFrame:
+        def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                clean = np.ones(batch.num_rows, dtype=bool)
+                for a, _, data, bounds in text_slices(batch.column(text_column)):
+                    for row, *_ in index.value.leaks(templates(data, bounds), least_cover, least_agreement):
+                        clean[a + row] = False
+                yield batch.filter(pa.array(clean))
+
+        return rows.mapInArrow(keep, docs.schema)
+
+    return reduce(without, _indexes(benchmark, part_items, item_column, item_text_column), docs)
