@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.operators import (
+    backtest,
+    bar_diff,
     bars,
     contracts,
     dedup,
@@ -22,12 +24,15 @@ from barlake.operators import (
     integrity,
     lineage,
     normalize,
+    series_status,
     symbols,
+    table_contract,
+    trade_health,
     trades,
     views,
 )
-from barlake.plans import backfill, export, sink
-from barlake.session import apply_session_conf, run_dir, work_dir
+from barlake.plans import backfill, dims, export, fill, sink, verify
+from barlake.session import apply_session_conf, run_dir
 from barlake.sources import listing, rest
 from barlake.sources.tables import read_table
 from barlake.streaming import ingest, messages
@@ -184,12 +189,13 @@ def gap_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gap_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing bar days per series with the REST bars that fill each gap."""
-    return gaps.gap_fill(_t(spark, tables_dir, "local_files"), _t(spark, tables_dir, "rest_pages"))
+    run = run_dir(spark, "gap-fill")
+    return fill.fill_gaps(spark, _t(spark, tables_dir, "local_files"), _t(spark, tables_dir, "rest_pages"),
+                          run + "/files", run + "/lineage")
 
 
 def gap_heal_until_complete(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gaps left after repeated detection and filling from REST bars."""
-    work_dir(spark)
     return gaps.gap_heal_until_complete(_t(spark, tables_dir, "local_files"), _t(spark, tables_dir, "rest_pages"))
 
 
@@ -206,13 +212,17 @@ def checksum_verify(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def archive_verify(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Verification status of every zip and orphan sidecar."""
-    return integrity.archive_verify(_t(spark, tables_dir, "local_files"))
+    """Verification status of every zip and orphan sidecar; writes the ledger and
+    the quarantine list."""
+    run, local = run_dir(spark, "verify-run"), _t(spark, tables_dir, "local_files")
+    return verify.verify_run(spark, local, run + "/ledger", run + "/quarantine", entries=integrity.newest_markers(local))
 
 
 def verify_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The verification ledger after a verify run."""
-    return integrity.verify_ledger(_t(spark, tables_dir, "local_files"), _t(spark, tables_dir, "remote_files"))
+    run, local = run_dir(spark, "verify-run"), _t(spark, tables_dir, "local_files")
+    entries = integrity.current_entries(local, _t(spark, tables_dir, "remote_files"))
+    return integrity.ledger_of(verify.verify_run(spark, local, run + "/ledger", run + "/quarantine", entries=entries))
 
 
 def sync_verify_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -241,7 +251,7 @@ def contract_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kline_contract_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted or quarantined verdict with reasons per Bronze bar line."""
-    return contracts.kline_contract_gate(_t(spark, tables_dir, "kline_lines"))
+    return sink.gated_kline_load(spark, _t(spark, tables_dir, "kline_lines"), _lake(spark))
 
 
 # ---- lineage ------------------------------------------------------------------
@@ -269,7 +279,10 @@ def lineage_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lineage_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 'sunk' events a load of all bar lines appends, with their row counts."""
-    return lineage.events_with_rows(lineage.kline_load_events(_t(spark, tables_dir, "kline_lines")))
+    events = lineage.kline_load_events(_t(spark, tables_dir, "kline_lines"))
+    log = run_dir(spark, "lineage")
+    sink.append_lineage(spark, events, log)
+    return lineage.events_with_rows(spark.read.schema(sink.LINEAGE_DDL).parquet(log))
 
 
 # ---- symbols and dimensions ---------------------------------------------------
@@ -333,7 +346,9 @@ def exchange_info_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def metadata_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The symbols dimension from each market's latest snapshot."""
-    return symbols.metadata_refresh(_t(spark, tables_dir, "exchange_info"))
+    run = run_dir(spark, "dimensions")
+    dims.refresh_dimensions(spark, _t(spark, tables_dir, "exchange_info"), run + "/symbols", run + "/venues")
+    return dims.read_symbols(spark, run + "/symbols").select(*symbols.SYMBOLS_COLUMNS)
 
 
 def list_symbols_filtered(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -380,27 +395,33 @@ def ohlcv_widen(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- loads --------------------------------------------------------------------
 
+def _lake(spark: SparkSession) -> sink.LakePaths:
+    return sink.LakePaths(run_dir(spark, "lake"))
+
+
 def sink_klines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The bar table after loading all bar lines and filled REST bars."""
-    lines, pages = _t(spark, tables_dir, "kline_lines"), _t(spark, tables_dir, "rest_pages")
-    incoming = sink.klines_incoming(lines, pages)
-    slices = sink.klines_incoming_slices(lines, pages)
-    return sink.replace_slices(_t(spark, tables_dir, "kline_store"), incoming, sink.KLINES.slice_cols, slices)
+    """The bar table after loading all bar lines and filled REST bars into the stored one."""
+    lake = _lake(spark)
+    sink.load_into_table(spark, _t(spark, tables_dir, "kline_store"), lake.table("klines"), sink.KLINES)
+    incoming = sink.klines_incoming(_t(spark, tables_dir, "kline_lines"), _t(spark, tables_dir, "rest_pages"))
+    return sink.load(spark, incoming, lake, "klines")
 
 
 def sink_agg_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed trade rows of all aggregate-trade lines and filled REST trades."""
-    return sink.agg_trades_incoming(_t(spark, tables_dir, "agg_trade_lines"), _t(spark, tables_dir, "rest_pages"))
+    """The trade table after loading all aggregate-trade lines and filled REST trades."""
+    incoming = sink.agg_trades_incoming(_t(spark, tables_dir, "agg_trade_lines"), _t(spark, tables_dir, "rest_pages"))
+    return sink.load(spark, incoming, _lake(spark), "aggTrades")
 
 
 def sink_raw_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed trade rows of all raw-trade lines."""
-    return sink.raw_trades_incoming(_t(spark, tables_dir, "trade_lines"))
+    """The trade table after loading all raw-trade lines."""
+    return sink.load(spark, sink.raw_trades_incoming(_t(spark, tables_dir, "trade_lines")), _lake(spark), "trades")
 
 
 def sink_funding(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed funding rows of all funding lines and filled REST funding."""
-    return sink.funding_incoming(_t(spark, tables_dir, "funding_lines"), _t(spark, tables_dir, "rest_pages"))
+    """The funding table after loading all funding lines and filled REST funding."""
+    incoming = sink.funding_incoming(_t(spark, tables_dir, "funding_lines"), _t(spark, tables_dir, "rest_pages"))
+    return sink.load(spark, incoming, _lake(spark), "fundingRate")
 
 
 # ---- streams ------------------------------------------------------------------
@@ -500,3 +521,60 @@ def silver_funding(spark: SparkSession, tables_dir: str) -> DataFrame:
 def silver_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Filled REST bars given the Silver metadata tail (source 'api_filled')."""
     return normalize.klines_to_silver(rest.rest_kline_decode(_t(spark, tables_dir, "rest_pages")), "api_filled")
+
+
+# ---- status, backtests and further checks -----------------------------------------
+
+def series_day_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each bar series' days got, and what must happen next."""
+    return series_status.series_day_status(*[_t(spark, tables_dir, n) for n in (
+        "remote_files", "local_files", "rest_pages", "kline_store")])
+
+
+def backtest_klines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bars as first recorded, with the funding rate known when each ended."""
+    return backtest.backtest_klines(_t(spark, tables_dir, "kline_store"),
+                                    normalize.archive_funding(_t(spark, tables_dir, "funding_lines")))
+
+
+def stream_archive_bar_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Closed stream bars against the archive's bars of the same minutes."""
+    return bar_diff.stream_archive_bar_diff(_t(spark, tables_dir, "ws_messages"), _t(spark, tables_dir, "minute_lines"))
+
+
+TRADE_CONTRACT = table_contract.TableContract(
+    "trades", {"file_key": "text", "agg_trade_id": "integer", "transact_time": "integer", "venue_id": "integer",
+               "price": "decimal", "quantity": "decimal"}, ("file_key", "agg_trade_id"),
+    rules={"price_gt_0": ("price", ">", 0), "quantity_gt_0": ("quantity", ">", 0)})
+FUNDING_CONTRACT = table_contract.TableContract(
+    "funding", {"file_key": "text", "calc_time": "integer", "last_funding_rate": "decimal", "mark_price": "decimal"},
+    ("file_key", "calc_time"), nullable=frozenset(["mark_price"]))
+
+
+def table_contract_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trade and funding lines against contracts that are passed as data."""
+    return table_contract.check_table(normalize.distinct_lines(_t(spark, tables_dir, "agg_trade_lines")), TRADE_CONTRACT) \
+        .unionByName(table_contract.check_table(normalize.distinct_lines(_t(spark, tables_dir, "funding_lines")),
+                                                FUNDING_CONTRACT))
+
+
+def trade_funding_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One data-quality row per trade and funding series."""
+    pages = _t(spark, tables_dir, "rest_pages")
+    return trade_health.series_anomalies(
+        sink.agg_trades_incoming(_t(spark, tables_dir, "agg_trade_lines"), pages),
+        sink.raw_trades_incoming(_t(spark, tables_dir, "trade_lines")),
+        sink.funding_incoming(_t(spark, tables_dir, "funding_lines"), pages))
+
+
+def verify_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Verify the mirror on 2025-04-15 and again on 2025-05-01 with the stored ledger."""
+    return verify.verify_twice(spark, _t(spark, tables_dir, "local_files"), 1_744_675_200, 1_746_057_600,
+                               run_dir(spark, "verify-twice"))
+
+
+def range_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fill 2025-03-05 12:00 to 2025-04-20 00:00 UTC for every mirrored series."""
+    run = run_dir(spark, "range-fill")
+    return fill.fill_range(spark, _t(spark, tables_dir, "local_files"), _t(spark, tables_dir, "rest_pages"),
+                           run + "/files", run + "/lineage", 1_741_176_000_000, 1_745_107_200_000)

@@ -70,39 +70,41 @@ def checksum_verify(local_files: DataFrame) -> DataFrame:
     )
 
 
-def archive_verify(local_files: DataFrame, as_of_s: int = DEFAULT_AS_OF_S) -> DataFrame:
+def digests_of(local_files: DataFrame, wanted: DataFrame, most: int = 200_000) -> DataFrame:
+    """``path, actual`` of the wanted zips. Up to ``most`` paths are sent to the
+    tasks that scan the files, so other zips are not hashed; beyond that, hashing
+    all of them costs less than moving their bytes to a join."""
+    if wanted.count() <= most:
+        local_files = local_files.join(F.broadcast(wanted), "path", "left_semi")
+    return zip_digests(local_files).select("path", "actual")
+
+
+def verify_files(local_files: DataFrame, entries: DataFrame, as_of_s: int = DEFAULT_AS_OF_S) -> DataFrame:
     """Verification status of every zip and of every sidecar without a zip.
 
+    ``entries`` (zip_path, marker_s) tells when zips last passed.
     ``orphan_checksum``: a sidecar alone; ``orphan_zip``: a zip alone;
-    ``skipped``: the newest marker is at least the newer of the two mtimes,
-    rounded up to seconds; else ``passed`` or ``failed`` by SHA-256.
+    ``skipped``: it passed since the newer of the two files changed, in seconds
+    rounded up; else ``passed`` or ``failed`` by SHA-256. What to check is decided
+    from paths and times; only then are those zips read and hashed.
     """
-    z = zip_digests(local_files)
+    z = local_files.where(F.col("path").endswith(".zip")).select("path", "mtime")
     s = sidecars(local_files)
-    m = newest_markers(local_files)
     pairs = z.join(s, z["path"] == s["zip_path"], "full_outer").select(
-        F.coalesce(z["path"], s["zip_path"]).alias("zip_key"),
-        z["path"].alias("zip_path_present"), "mtime", "actual", "sidecar_mtime", "expected",
-    )
-    pairs = pairs.join(m, pairs["zip_key"] == m["zip_path"], "left")
-    has_zip = F.col("zip_path_present").isNotNull()
-    has_sidecar = F.col("sidecar_mtime").isNotNull()
+        F.coalesce(z["path"], s["zip_path"]).alias("zip_key"), "mtime", "sidecar_mtime", "expected")
+    m = entries.select(F.col("zip_path").alias("zip_key"), "marker_s")
     source_s = ceil_seconds(F.greatest("mtime", "sidecar_mtime"))
-    skipped = F.col("marker_s").isNotNull() & (F.col("marker_s") >= source_s)
-    passed = F.col("actual") == F.col("expected")
-    status = (
-        F.when(~has_zip, F.lit("orphan_checksum"))
-        .when(~has_sidecar, F.lit("orphan_zip"))
-        .when(skipped, F.lit("skipped"))
-        .when(passed, F.lit("passed"))
-        .otherwise(F.lit("failed"))
-    )
-    out = pairs.select(
-        F.when(has_zip, F.col("zip_key")).otherwise(F.concat(F.col("zip_key"), F.lit(SIDECAR_SUFFIX))).alias("path"),
-        status.alias("status"), source_s.alias("_source_s"), "marker_s",
-    )
-    return out.select(
-        "path", "status",
+    planned = pairs.join(m, "zip_key", "left").withColumn("_source_s", source_s).withColumn(
+        "plan", F.when(F.col("mtime").isNull(), F.lit("orphan_checksum"))
+        .when(F.col("sidecar_mtime").isNull(), F.lit("orphan_zip"))
+        .when(F.col("marker_s") >= F.col("_source_s"), F.lit("skipped")).otherwise(F.lit("check")))
+    wanted = planned.where(F.col("plan") == "check").select(F.col("zip_key").alias("path"))
+    found = digests_of(local_files, wanted).select(F.col("path").alias("zip_key"), "actual")
+    status = F.when(F.col("plan") != "check", F.col("plan")).when(
+        F.col("actual") == F.col("expected"), F.lit("passed")).otherwise(F.lit("failed"))
+    return planned.join(found, "zip_key", "left").withColumn("status", status).select(
+        F.when(F.col("status") == "orphan_checksum", F.concat("zip_key", F.lit(SIDECAR_SUFFIX)))
+        .otherwise(F.col("zip_key")).alias("path"), "status",
         F.when(F.col("status") == "passed", F.lit(""))
         .when(F.col("status") == "failed", F.lit("checksum mismatch")).alias("detail"),
         F.when(F.col("status") == "passed", F.greatest(F.lit(as_of_s).cast("bigint"), F.col("_source_s")))
@@ -110,6 +112,11 @@ def archive_verify(local_files: DataFrame, as_of_s: int = DEFAULT_AS_OF_S) -> Da
     )
 
 
+def archive_verify(local_files: DataFrame, as_of_s: int = DEFAULT_AS_OF_S) -> DataFrame:
+    """Verification status of every file, where marker files tell what passed before."""
+    return verify_files(local_files, newest_markers(local_files), as_of_s)
+
+
 def quarantine_list(verify_result: DataFrame) -> DataFrame:
     """Files to quarantine after a verify run: failed zips with their sidecars,
     and sidecars without a zip. Nothing is deleted."""
@@ -121,33 +128,23 @@ def quarantine_list(verify_result: DataFrame) -> DataFrame:
     return pairs.unionByName(orphans)
 
 
-def verify_ledger(local_files: DataFrame, remote_files: DataFrame, as_of_s: int = DEFAULT_AS_OF_S) -> DataFrame:
-    """The ledger ``(path, verified_at_s)`` after a verify run.
+def current_entries(local_files: DataFrame, remote_files: DataFrame) -> DataFrame:
+    """The newest marker per zip, without zips that have been updated upstream
+    since (remote newer than the local copy)."""
+    newer = local_files.select("path", "mtime").join(
+        remote_files.select(F.col("key").alias("path"), "last_modified"), "path").where("last_modified > mtime")
+    return newest_markers(local_files).join(newer.select(F.col("path").alias("zip_path")), "zip_path", "left_anti")
 
-    Start from the newest marker per zip; clear entries of zips updated
-    upstream (remote newer than the local copy); check every paired zip whose
-    entry is older than its files; a pass records max(as_of, that time), a
-    failure or a missing partner clears.
-    """
-    z = zip_digests(local_files)
-    s = sidecars(local_files)
-    m = newest_markers(local_files)
-    remote = remote_files.select(F.col("key").alias("zip_path"), F.col("last_modified"))
-    pairs = (
-        z.join(s, z["path"] == s["zip_path"], "inner").drop("zip_path")
-        .join(m, F.col("path") == m["zip_path"], "left").drop("zip_path")
-        .join(remote, F.col("path") == remote["zip_path"], "left").drop("zip_path")
-    )
-    updated = F.coalesce(F.col("last_modified") > F.col("mtime"), F.lit(False))
-    entry = F.when(~updated, F.col("marker_s"))
-    source_s = ceil_seconds(F.greatest("mtime", "sidecar_mtime"))
-    out = pairs.select(
-        "path",
-        F.when(entry.isNotNull() & (entry >= source_s), entry)
-        .when(F.col("actual") == F.col("expected"), F.greatest(F.lit(as_of_s).cast("bigint"), source_s))
-        .alias("verified_at_s"),
-    )
-    return out.where(F.col("verified_at_s").isNotNull())
+
+def ledger_of(verify_result: DataFrame) -> DataFrame:
+    """The ledger ``(path, verified_at_s)`` after a verify run: passed and skipped
+    zips keep an entry, a failure or a missing partner clears it."""
+    return verify_result.where(F.col("status").isin("passed", "skipped")).select("path", "verified_at_s")
+
+
+def verify_ledger(local_files: DataFrame, remote_files: DataFrame, as_of_s: int = DEFAULT_AS_OF_S) -> DataFrame:
+    """The ledger after a verify run that starts from the markers still current."""
+    return ledger_of(verify_files(local_files, current_entries(local_files, remote_files), as_of_s))
 
 
 def file_date(key: str | Column) -> Column:

@@ -73,20 +73,25 @@ def lineage_stats(log: DataFrame) -> DataFrame:
     return out
 
 
-def metadata_keys(log: DataFrame) -> list[str]:
-    """Sorted union of metadata keys: a small, schema-like result."""
+def metadata_keys(log: DataFrame, most: int = 1_000) -> list[str]:
+    """Sorted union of metadata keys. They become columns, so more than ``most``
+    of them raise an error."""
     keys = log.select(F.explode_outer(F.map_keys(F.from_json("metadata", "map<string,string>"))).alias("k")).where(
         F.col("k").isNotNull()).distinct()
-    return sorted(r["k"] for r in keys.collect())
+    found = sorted(r["k"] for r in keys.limit(most + 1).collect())
+    if len(found) > most:
+        raise ValueError(f"more than {most} metadata keys cannot become columns")
+    return found
 
 
 def lineage_flat(log: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Six fixed columns, then one text column per metadata key ('' where absent)."""
+    """Six fixed columns, then one text column per metadata key ('' where absent).
+    A key named like a fixed column gets the prefix 'metadata_'."""
     keys = metadata_keys(log) if keys is None else keys
     m = F.from_json("metadata", "map<string,string>")
     with_map = log.withColumn("_m", m)
-    meta = [F.coalesce(F.try_element_at("_m", F.lit(k)), F.lit("")).alias(k) for k in keys
-            if k not in FIXED_EXPORT_COLUMNS]
+    meta = [F.coalesce(F.try_element_at("_m", F.lit(k)), F.lit("")).alias(
+        f"metadata_{k}" if k in FIXED_EXPORT_COLUMNS else k) for k in keys]
     return with_map.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in FIXED_EXPORT_COLUMNS], *meta)
 
 
@@ -106,8 +111,12 @@ def lineage_export(log: DataFrame, path: str, fmt: str = "jsonl") -> DataFrame:
 
 def sunk_events(loaded: DataFrame, data_type: str) -> DataFrame:
     """One 'sunk' event per loaded (trade_type, symbol) with that symbol's own row count."""
-    g = loaded.groupBy("trade_type", "symbol").agg(F.count(F.lit(1)).alias("rows"))
-    return g.select(
+    return count_events(loaded.groupBy("trade_type", "symbol").agg(F.count(F.lit(1)).alias("rows")), data_type)
+
+
+def count_events(counts: DataFrame, data_type: str) -> DataFrame:
+    """The 'sunk' events of a load, from its row counts per market and symbol."""
+    return counts.select(
         F.concat(F.lit(SOURCE_PREFIX), F.col("trade_type")).alias("source"), "symbol",
         F.lit(None).cast("string").alias("date"), F.lit("sunk").alias("event_type"), F.lit("").alias("message"),
         F.to_json(F.struct(F.col("rows"), F.lit(data_type).alias("data_type"))).alias("metadata"),

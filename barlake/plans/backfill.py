@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.functions.archive import path_parts
-from barlake.operators import gaps, health, integrity, symbols
-from barlake.plans import dims
-from barlake.plans.sink import KLINES, LakePaths, klines_incoming, load_into_table, read_stored, sink_klines
+from barlake.operators import gaps, health, integrity
+from barlake.operators.dedup import silver_union
+from barlake.plans import dims, fill, verify
+from barlake.plans.sink import KLINES, LakePaths, klines_incoming, load, load_into_table, path_exists
 
 SERIES = ("trade_type", "symbol", "interval")
 
@@ -25,12 +26,15 @@ def historical_backfill(spark: SparkSession, local_files: DataFrame, kline_lines
                         ) -> DataFrame:
     """Backfill every bar series and report each one's outcome.
 
-    ``stored_bars`` seeds the lake's bar table when it does not exist yet.
+    Lines of files that fail their checksum are left out. Bars that several
+    sources have are loaded once, by source precedence. ``stored_bars`` seeds the
+    lake's bar table when it does not exist yet.
     """
-    dims.replace_market_partitions(spark, symbols.metadata_refresh(exchange_info).select(
-        *[c for c in symbols.SYMBOLS_COLUMNS if c != "trade_type"], "trade_type"), lake.table("symbols"))
+    dims.refresh_dimensions(spark, exchange_info, lake.table("symbols"), lake.table("venues"))
 
-    verified = integrity.archive_verify(local_files, as_of_ms // 1000)
+    verified = verify.verify_run(spark, local_files, lake.table("verified"), lake.table("quarantine_files"),
+                                 as_of_ms // 1000, integrity.newest_markers(local_files))
+    bad = verified.where(F.col("status") == "failed").select(F.col("path").alias("file_key"))
     verified = verified.where(F.col("path").contains("/klines/")).withColumns(
         {k: path_parts("path")[k] for k in SERIES})
     verify_counts = verified.groupBy(*SERIES).agg(
@@ -39,17 +43,19 @@ def historical_backfill(spark: SparkSession, local_files: DataFrame, kline_lines
         F.count_if(F.col("status").isin("orphan_zip", "orphan_checksum")).alias("files_orphaned"),
     )
 
-    filled = gaps.gap_fill(local_files, rest_pages, as_of_ms, lookback_days)
+    filled = fill.fill_gaps(spark, local_files, rest_pages, lake.table("files"), lake.table("lineage"), as_of_ms,
+                            lookback_days)
     gap_counts = filled.groupBy(*SERIES).agg(
         F.count(F.lit(1)).alias("gaps_found"),
         F.count_if(F.col("rows_filled") > 0).alias("gaps_filled"),
         F.sum("rows_filled").cast("bigint").alias("rows_filled"),
     )
 
-    if stored_bars is not None and read_stored(spark, lake.table("klines"), KLINES).limit(1).count() == 0:
+    if stored_bars is not None and not path_exists(spark, lake.table("klines")):
         load_into_table(spark, stored_bars, lake.table("klines"), KLINES)
-    incoming = klines_incoming(kline_lines, rest_pages, as_of_ms * 1000)
-    table = sink_klines(spark, incoming, lake, None, as_of_ms * 1000)
+    good = kline_lines.join(bad, "file_key", "left_anti")
+    incoming = silver_union(klines_incoming(good, rest_pages, as_of_ms * 1000))
+    table = load(spark, incoming, lake, "klines", None, as_of_ms * 1000)
     sunk = incoming.groupBy(*SERIES).agg(F.count(F.lit(1)).alias("rows_sunk"))
 
     quality = health.anomaly_report(table).select(*SERIES, "is_clean", F.col("row_count").alias("stored_rows"))

@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.functions import sqltext as sq
@@ -36,7 +37,15 @@ from barlake.operators.normalize import (
     with_path_columns,
 )
 from barlake.session import run_dir
-from barlake.sources.files import zip_csv_scan
+from barlake.sources.files import (
+    AGG_TRADE_FIELDS,
+    BAR_FIELDS,
+    FILLED_AGG_TRADE_FIELDS,
+    FILLED_FUNDING_FIELDS,
+    FUNDING_FIELDS,
+    TRADE_FIELDS,
+    zip_csv_scan,
+)
 from barlake.sources.rest import rest_agg_trade_decode, rest_funding_text, rest_kline_decode
 
 
@@ -54,7 +63,7 @@ class TableSpec:
 KLINES = TableSpec("klines", KLINE_TABLE_DDL, ("trade_type", "interval", "ts_date"),
                    ("trade_type", "symbol", "interval", "ts_date"))
 TRADES = TableSpec("aggTrades", TRADE_TABLE_DDL, ("trade_type", "ts_date"),
-                   ("trade_type", "symbol", "rtype", "ts_date"))
+                   ("trade_type", "symbol", "data_type", "ts_date"))
 FUNDING = TableSpec("fundingRate", FUNDING_TABLE_DDL, ("trade_type", "ts_date"), ("trade_type", "symbol", "ts_date"))
 
 DLQ_DDL = "symbol string, data_type string, error string, ingested_at bigint, source string"
@@ -103,16 +112,35 @@ def funding_incoming(funding_lines: DataFrame, rest_pages: DataFrame | None = No
 
 # ---- replacing slices ------------------------------------------------------------
 
+def same_values(left: DataFrame, right: DataFrame, columns: tuple[str, ...]) -> Column:
+    """Equality on all columns that also holds where both sides are NULL."""
+    return reduce(Column.__and__, [left[c].eqNullSafe(right[c]) for c in columns])
+
+
 def replace_slices(stored: DataFrame, incoming: DataFrame, slice_cols: tuple[str, ...],
                    slices: DataFrame | None = None) -> DataFrame:
     """Stored rows of slices the load does not bring, unchanged, plus every
     incoming row. The distinct incoming slices are few and small; pass
     ``slices`` when a cheaper plan than the full incoming rows yields them."""
     slices = (incoming if slices is None else slices).select(*slice_cols).distinct()
-    kept = stored.join(slices, list(slice_cols), "left_anti").select(*stored.columns)
+    kept = stored.join(slices, same_values(stored, slices, slice_cols), "left_anti").select(*stored.columns)
     return kept.unionByName(incoming.select(*stored.columns))
 
 
+def touched_partitions(incoming: DataFrame, partition_cols: tuple[str, ...]) -> Column:
+    """A filter on literal partition values, which Spark applies to folders before
+    it reads any file. There are as many values as partitions to rewrite."""
+    *outer, last = partition_cols
+    rows = incoming.groupBy(*outer).agg(F.collect_set(last).alias("values"), F.count_if(F.col(last).isNull()).alias("none"))
+    found = F.lit(False)
+    for row in rows.collect():
+        inner = F.col(last).isin(row["values"])
+        if row["none"]:
+            inner = inner | F.col(last).isNull()
+        found = found | reduce(Column.__and__, [F.col(c).eqNullSafe(F.lit(row[c])) for c in outer], inner)
+    return found
+
+
 def klines_incoming_slices(kline_lines: DataFrame, rest_pages: DataFrame | None = None) -> DataFrame:
     """The (trade_type, symbol, interval, ts_date) slices a bar load brings,
     from the path and open time alone: no line dedup and no price parsing."""
@@ -137,6 +165,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return bool(fs.getFileStatus(p).isFile())
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Remove a staging folder this run created."""
     fs, p = _fs_path(spark, path)
@@ -145,37 +178,40 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
 
 
 def read_stored(spark: SparkSession, table_dir: str, spec: TableSpec) -> DataFrame:
-    """The stored table with its declared schema (partition values are never inferred)."""
+    """The stored table with its declared schema (partition values are never
+    inferred, and an empty interval is stored as a folder without a value)."""
     if path_exists(spark, table_dir):
-        return spark.read.schema(spec.ddl).parquet(table_dir)
+        columns = [f.split()[0] for f in spec.ddl.split(", ")]
+        return spark.read.schema(spec.ddl).parquet(table_dir).select(*columns).fillna("", ["interval"])
     return spark.createDataFrame([], spec.ddl)
 
 
-def load_into_table(spark: SparkSession, incoming: DataFrame, table_dir: str, spec: TableSpec) -> None:
+def load_into_table(spark: SparkSession, incoming: DataFrame, table_dir: str, spec: TableSpec) -> DataFrame:
     """Replace the incoming slices in a partitioned Parquet table.
 
     Only the partitions holding incoming rows are read, merged and rewritten;
     the merge is staged first because a table cannot be overwritten while it is
     read. One writer per table is assumed; the load is idempotent, not atomic.
+    Returns the number of incoming rows per market and symbol.
     """
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     columns = [f.split()[0] for f in spec.ddl.split(", ")]
-    incoming = incoming.select(*columns)
     staging = run_dir(spark, f"staging-{spec.name}")
-    incoming.write.mode("overwrite").parquet(staging + "/incoming")
-    staged_in = spark.read.schema(spec.ddl).parquet(staging + "/incoming")
-    stored = read_stored(spark, table_dir, spec)
-    touched = staged_in.select(*spec.partition_cols).distinct()
-    stored_touched = stored.join(touched, list(spec.partition_cols), "left_semi")
-    merged = replace_slices(stored_touched, staged_in, spec.slice_cols)
-    merged.write.mode("overwrite").parquet(staging + "/merged")
-    result = spark.read.schema(spec.ddl).parquet(staging + "/merged")
+    incoming.select(*columns).write.parquet(staging + "/incoming")
+    result = staged_in = spark.read.schema(spec.ddl).parquet(staging + "/incoming")
+    counts = staged_in.groupBy("trade_type", "symbol").agg(F.count(F.lit(1)).alias("rows"))
+    counts = spark.createDataFrame(counts.collect(), counts.schema)  # one row per symbol
+    if path_exists(spark, table_dir):
+        stored = read_stored(spark, table_dir, spec).where(touched_partitions(staged_in, spec.partition_cols))
+        replace_slices(stored, staged_in, spec.slice_cols).write.parquet(staging + "/merged")
+        result = spark.read.schema(spec.ddl).parquet(staging + "/merged")
     # Rebalance groups rows by partition value but lets adaptive execution
     # split a hot partition (one liquid symbol's day) over several tasks.
     (result.hint("rebalance", *spec.partition_cols)
      .sortWithinPartitions(*spec.partition_cols, "symbol", "ts_event")
      .write.mode("overwrite").partitionBy(*spec.partition_cols).parquet(table_dir))
     remove_own_folder(spark, staging)
+    return counts
 
 
 def append_lineage(spark: SparkSession, events: DataFrame, lineage_dir: str, recorded_at: str | None = None) -> DataFrame:
@@ -202,6 +238,19 @@ def dead_letters(errors: DataFrame, data_type: str, ingested_at_ms: int, source:
     )
 
 
+def lake_summary(spark: SparkSession, lake: LakePaths) -> DataFrame:
+    """Rows, unusable values and first and last time per series, source and day of
+    all fact tables."""
+    value = {KLINES: "close", TRADES: "price", FUNDING: "funding_rate"}
+    rows = [read_stored(spark, lake.table(spec.name), spec).select(
+        "data_type", "trade_type", "symbol", "interval", "source", "ts_date", "ts_event", F.col(c).alias("value"))
+        for spec, c in value.items()]
+    return reduce(DataFrame.unionByName, rows).groupBy(
+        "data_type", "trade_type", "symbol", "interval", "source", "ts_date").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("value").isNull()).alias("null_values"),
+        F.min("ts_event").alias("first_ts_event"), F.max("ts_event").alias("last_ts_event"))
+
+
 @dataclass(frozen=True)
 class LakePaths:
     """Folders of the lake's tables."""
@@ -212,29 +261,22 @@ class LakePaths:
         return f"{self.root}/{name}"
 
 
-def sink_klines(spark: SparkSession, incoming: DataFrame, lake: LakePaths, errors: DataFrame | None = None,
-                ingested_at_us: int = DEFAULT_INGESTED_AT_US) -> DataFrame:
-    """Load bars, append one 'sunk' event per symbol and one dead letter per
-    unreadable file. Returns the table as stored after the load."""
-    load_into_table(spark, incoming, lake.table("klines"), KLINES)
-    append_lineage(spark, lineage_ops.sunk_events(incoming, "klines"), lake.table("lineage"))
-    if errors is not None:
-        dead_letters(errors, "klines", ingested_at_us // 1000).write.mode("append").parquet(lake.table("dlq"))
-    return read_stored(spark, lake.table("klines"), KLINES)
-
-
-def sink_trades(spark: SparkSession, incoming: DataFrame, lake: LakePaths, data_type: str = "aggTrades") -> DataFrame:
-    """Load aggregate or raw trades into the shared trade table; slices are
-    keyed by rtype, so raw and aggregate trades of a day never replace each other."""
-    load_into_table(spark, incoming, lake.table("aggTrades"), TRADES)
-    append_lineage(spark, lineage_ops.sunk_events(incoming, data_type), lake.table("lineage"))
-    return read_stored(spark, lake.table("aggTrades"), TRADES)
+#: Per kind of data: its table and the typed rows of its archive lines and filled pages.
+TABLES = {"klines": KLINES, "aggTrades": TRADES, "trades": TRADES, "fundingRate": FUNDING}
 
 
-def sink_funding(spark: SparkSession, incoming: DataFrame, lake: LakePaths) -> DataFrame:
-    load_into_table(spark, incoming, lake.table("fundingRate"), FUNDING)
-    append_lineage(spark, lineage_ops.sunk_events(incoming, "fundingRate"), lake.table("lineage"))
-    return read_stored(spark, lake.table("fundingRate"), FUNDING)
+def load(spark: SparkSession, incoming: DataFrame, lake: LakePaths, data_type: str, errors: DataFrame | None = None,
+         ingested_at_us: int = DEFAULT_INGESTED_AT_US) -> DataFrame:
+    """Load typed rows of one kind, append one 'sunk' event per symbol with its
+    own row count, and one dead letter per unreadable file. Aggregate and raw
+    trades share a table and never replace each other. Returns the table as stored
+    after the load."""
+    spec = TABLES[data_type]
+    counts = load_into_table(spark, incoming, lake.table(spec.name), spec)
+    append_lineage(spark, lineage_ops.count_events(counts, data_type), lake.table("lineage"))
+    if errors is not None:
+        dead_letters(errors, data_type, ingested_at_us // 1000).write.mode("append").parquet(lake.table("dlq"))
+    return read_stored(spark, lake.table(spec.name), spec)
 
 
 def gated_kline_load(spark: SparkSession, kline_lines: DataFrame, lake: LakePaths,
@@ -248,25 +290,45 @@ def gated_kline_load(spark: SparkSession, kline_lines: DataFrame, lake: LakePath
     verdicts.where(F.col("status") == "quarantined").write.mode("append").parquet(lake.table("quarantine"))
     accepted = verdicts.where(F.col("status") == "accepted")
     incoming = klines_to_silver(with_path_columns(accepted), "archive", ingested_at_us)
-    sink_klines(spark, incoming, lake, None, ingested_at_us)
+    load(spark, incoming, lake, "klines")
     return verdicts.select("file_key", "line_no", "status", "reasons")
 
 
-def load_bar_zips(spark: SparkSession, files: DataFrame, lake: LakePaths,
-                  ingested_at_us: int = DEFAULT_INGESTED_AT_US) -> tuple[DataFrame, DataFrame]:
-    """Load archive bar zips: read every file, route unreadable ones to the
-    dead-letter table and load the rest. Returns (bar table, dead letters)."""
-    scanned = zip_csv_scan(files)
-    staging = run_dir(spark, "zip-scan")
-    scanned.write.mode("overwrite").parquet(staging)
+def read_dead_letters(spark: SparkSession, lake: LakePaths) -> DataFrame:
+    path = lake.table("dlq")
+    return spark.read.schema(DLQ_DDL).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], DLQ_DDL)
+
+
+#: Per kind of data: the fields of its archive files, the step from lines to typed rows, the columns of
+#: its filled files, and the step from those.
+FILE_FORMATS = {
+    "klines": (BAR_FIELDS, klines_incoming, BAR_FIELDS, klines_to_silver),
+    "aggTrades": (AGG_TRADE_FIELDS, archive_agg_trades, FILLED_AGG_TRADE_FIELDS, agg_trades_to_silver),
+    "trades": (TRADE_FIELDS, archive_raw_trades, None, None),
+    "fundingRate": (FUNDING_FIELDS, archive_funding, FILLED_FUNDING_FIELDS, funding_to_silver),
+}
+
+
+def load_files(spark: SparkSession, files: DataFrame, lake: LakePaths, data_type: str, filled: DataFrame | None = None,
+               ingested_at_us: int = DEFAULT_INGESTED_AT_US) -> DataFrame:
+    """Load archive zips of one kind, and filled CSV files where given.
+
+    ``files`` has path and optionally content, ``filled`` the filled rows with
+    their path. A file that cannot be read to its end loads nothing and becomes a
+    dead letter. Returns the table as stored after the load."""
+    fields, to_rows, _, fill_to_rows = FILE_FORMATS[data_type]
+    staging = run_dir(spark, "file-scan")
+    zip_csv_scan(files, fields).write.parquet(staging)
     scanned = spark.read.parquet(staging)
     errors = scanned.where(F.col("error").isNotNull()).select("path", "error")
     lines = scanned.where(F.col("error").isNull()).withColumnRenamed("path", "file_key")
-    incoming = klines_incoming(lines, None, ingested_at_us)
-    table = sink_klines(spark, incoming, lake, errors, ingested_at_us)
-    dlq = spark.read.schema(DLQ_DDL).parquet(lake.table("dlq")) if path_exists(spark, lake.table("dlq")) \
-        else spark.createDataFrame([], DLQ_DDL)
-    return table, dlq
+    incoming = to_rows(lines, ingested_at_us=ingested_at_us)
+    if filled is not None and fill_to_rows:
+        rows = fill_to_rows(with_path_columns(filled, "path"), "api_filled", ingested_at_us)
+        incoming = incoming.unionByName(rows)
+    table = load(spark, incoming, lake, data_type, errors, ingested_at_us)
+    remove_own_folder(spark, staging)
+    return table
 
 
 # ---- reference SQL (DuckDB) -------------------------------------------------------

@@ -1,28 +1,29 @@
 """Structured Streaming jobs over landed stream messages.
 
 Each job reads the landed messages as a file stream, decodes every micro-batch
-statelessly, and upserts it into a keyed Parquet table with ``foreachBatch``.
-The upsert keeps, per row key, the row that wins a fixed order (for bars: the
-most trades, then the newest message), so arrival order, duplicates, late
-replays and a batch replayed after a restart all give the same table. The
-stream's checkpoint records which input files were consumed, so a restart
-resumes where it stopped. No watermark or state store is needed: the table is
-the state.
+statelessly, and appends its rows to a keyed Parquet table with ``foreachBatch``,
+in a folder named after the batch. A batch that is replayed after a restart
+replaces its own folder. Reading the table keeps, per row key, the row that wins
+a fixed order (for bars: the most trades, then the newest message), so arrival
+order, duplicates, late replays and restarts all give the same rows, and the cost
+of a batch does not grow with the table. The stream's checkpoint records which
+input files were consumed. No watermark or state store is needed.
 """
 
 from __future__ import annotations
 
-import os
+import hashlib
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barlake.functions.values import utc_day_of_micros
 from barlake.operators.dedup import keep_first
-from barlake.plans.sink import path_exists, remove_own_folder
+from barlake.plans.sink import is_file, path_exists
 from barlake.session import run_dir
 from barlake.sources.tables import table_path
 from barlake.streaming.messages import closed_bars, mark_price_funding_rows, stream_bars
@@ -30,11 +31,10 @@ from barlake.streaming.messages import closed_bars, mark_price_funding_rows, str
 
 @dataclass(frozen=True)
 class UpsertSpec:
-    """A keyed table: row key, winning order, and the partition column."""
+    """A keyed table: row key and winning order."""
 
     key: tuple[str, ...]
     order: Callable[[], list[Column]]
-    partition_col: str = "ts_date"
 
 
 def _bar_order() -> list[Column]:
@@ -63,40 +63,34 @@ def message_stream(spark: SparkSession, tables_dir: str, name: str = "ws_message
     reader = spark.readStream.schema(schema).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(path):
-        return reader.option("pathGlobFilter", os.path.basename(path)).load(os.path.dirname(path))
+    if is_file(spark, path):
+        folder, _, file = path.rpartition("/")
+        return reader.option("pathGlobFilter", file).load(folder)
     return reader.load(path)
 
 
-def upsert_batch(spark: SparkSession, batch: DataFrame, table_dir: str, spec: UpsertSpec) -> None:
-    """Merge one micro-batch into the keyed table, rewriting only the partitions
-    it touches (through a staging folder, with dynamic partition overwrite)."""
-    best = keep_first(batch, spec.key, spec.order())
-    staging = run_dir(spark, "upsert")
-    best.write.mode("overwrite").parquet(staging + "/batch")
-    incoming = spark.read.parquet(staging + "/batch")
-    if path_exists(spark, table_dir):
-        stored = spark.read.schema(incoming.schema).parquet(table_dir)
-        touched = incoming.select(spec.partition_col).distinct()
-        stored = stored.join(touched, spec.partition_col, "left_semi")
-        merged = keep_first(stored.unionByName(incoming), spec.key, spec.order())
-    else:
-        merged = incoming
-    merged.write.mode("overwrite").parquet(staging + "/merged")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    (spark.read.schema(incoming.schema).parquet(staging + "/merged")
-     .write.mode("overwrite").partitionBy(spec.partition_col).parquet(table_dir))
-    remove_own_folder(spark, staging)
-
-
-def run_upsert_stream(spark: SparkSession, rows: DataFrame, table_dir: str, checkpoint_dir: str,
+def append_batch(batch: DataFrame, table_dir: str, name: str, spec: UpsertSpec) -> None:
+    """Write the winners of one micro-batch to their own folder of the table."""
+    keep_first(batch, spec.key, spec.order()).write.mode("overwrite").parquet(f"{table_dir}/batch={name}")
+
+
+def read_upserts(spark: SparkSession, table_dir: str, schema: StructType, spec: UpsertSpec) -> DataFrame:
+    """The keyed table as of now: one row per key over all batches."""
+    if not path_exists(spark, table_dir):
+        return spark.createDataFrame([], schema)
+    return keep_first(spark.read.schema(schema).parquet(table_dir), spec.key, spec.order())
+
+
+def run_upsert_stream(rows: DataFrame, table_dir: str, checkpoint_dir: str,
                       spec: UpsertSpec, available_now: bool = True, process_time: str = "5 seconds"):
     """Start the micro-batch upsert. With ``available_now`` it processes what has
     landed and stops; otherwise it triggers every ``process_time``."""
 
+    stream = hashlib.sha256(checkpoint_dir.encode()).hexdigest()[:12]  # another checkpoint counts its batches anew
+
     def handle(batch: DataFrame, epoch_id: int) -> None:
         stamped = batch.withColumn("ingested_at", F.lit(int(time.time() * 1_000_000)).cast("bigint"))
-        upsert_batch(spark, stamped, table_dir, spec)
+        append_batch(stamped, table_dir, f"{stream}-{epoch_id}", spec)
 
     writer = rows.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=process_time)
@@ -108,12 +102,9 @@ def _run(spark: SparkSession, rows: DataFrame, spec: UpsertSpec, table_dir: str
     base = run_dir(spark, "stream")
     table_dir = table_dir or base + "/table"
     checkpoint_dir = checkpoint_dir or base + "/checkpoint"
-    q = run_upsert_stream(spark, rows, table_dir, checkpoint_dir, spec)
+    q = run_upsert_stream(rows, table_dir, checkpoint_dir, spec)
     q.awaitTermination()
-    schema = rows.withColumn("ingested_at", F.lit(0).cast("bigint")).schema
-    if not path_exists(spark, table_dir):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(table_dir)
+    return read_upserts(spark, table_dir, rows.withColumn("ingested_at", F.lit(0).cast("bigint")).schema, spec)
 
 
 def kline_stream_ingest(spark: SparkSession, tables_dir: str, table_dir: str | None = None,
@@ -129,7 +120,7 @@ def stream_closed_bars(spark: SparkSession, tables_dir: str, table_dir: str | No
                        checkpoint_dir: str | None = None) -> DataFrame:
     """Each bar once, from its final update (the first such message)."""
     rows = closed_bars(message_stream(spark, tables_dir))
-    rows = rows.withColumn("ts_date", utc_day_of_micros(F.col("open_time") * F.lit(1000)))
+    rows = rows.withColumn("ts_date", utc_day_of_micros(F.try_multiply(F.col("open_time"), F.lit(1000))))
     return _run(spark, rows, CLOSED_BARS, table_dir, checkpoint_dir)
 
 

@@ -28,9 +28,9 @@ def test_load_twice_equals_load_once_and_keeps_other_series(spark, sf001, scratc
     stored = read_table(spark, sf001, "kline_store")
     sink.load_into_table(spark, stored, lake.table("klines"), sink.KLINES)
     incoming = sink.klines_incoming(read_table(spark, sf001, "kline_lines"))
-    first = sink.sink_klines(spark, incoming, lake).cache()
+    first = sink.load(spark, incoming, lake, "klines").cache()
     n1 = first.count()
-    second = sink.sink_klines(spark, incoming, lake)
+    second = sink.load(spark, incoming, lake, "klines")
     assert second.count() == n1 and multiset_equal(first, second)
     touched = incoming.select(*sink.KLINES.slice_cols).distinct()
     untouched_before = stored.join(touched, list(sink.KLINES.slice_cols), "left_anti")
@@ -45,8 +45,8 @@ def test_raw_and_aggregate_trades_share_a_table_without_replacing_each_other(spa
     lake = sink.LakePaths(scratch)
     agg = sink.agg_trades_incoming(read_table(spark, sf001, "agg_trade_lines"))
     raw = sink.raw_trades_incoming(read_table(spark, sf001, "trade_lines"))
-    sink.sink_trades(spark, agg, lake, "aggTrades")
-    table = sink.sink_trades(spark, raw, lake, "trades")
+    sink.load(spark, agg, lake, "aggTrades")
+    table = sink.load(spark, raw, lake, "trades")
     assert table.where("rtype = 'agg'").count() == agg.count()
     assert table.where("rtype = 'trade' OR rtype IS NULL").count() == raw.count()
 

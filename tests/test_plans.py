@@ -26,7 +26,7 @@ def test_checksum_reads_only_path_and_content(spark, sf001):
                for line in plan.splitlines() if "FileScan parquet" in line)
 
 
-@pytest.mark.parametrize("name", ["daily_ohlcv", "trades_to_bars", "sink_agg_trades", "anomaly_report",
+@pytest.mark.parametrize("name", ["daily_ohlcv", "trades_to_bars", "silver_agg_trades", "anomaly_report",
                                   "contract_rule_check", "kline_contract_gate", "gap_fill", "archive_verify",
                                   "lineage_latest", "kline_stream_decode", "listing_decode"])
 def test_no_python_stage(spark, sf001, name):

@@ -25,8 +25,8 @@ def test_gated_load_loads_only_accepted_lines(spark, sf001):
 def test_verify_run_writes_ledger_and_quarantine(spark, sf001):
     base = tempfile.mkdtemp(prefix="run-")
     local = read_table(spark, sf001, "local_files")
-    counts = {r.status: r.files for r in verify.write_verify_run(spark, local, base + "/ledger",
-                                                                 base + "/quarantine").collect()}
+    counts = {r.status: r.files for r in verify.run_counts(
+        verify.verify_run(spark, local, base + "/ledger", base + "/quarantine")).collect()}
     ledger = spark.read.parquet(base + "/ledger")
     assert ledger.count() == counts.get("passed", 0) + counts.get("skipped", 0)
     q = spark.read.parquet(base + "/quarantine")
