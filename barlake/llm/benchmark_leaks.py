@@ -59,8 +59,9 @@ class Templates:
     bounds: np.ndarray
 
 
-def templates(data: np.ndarray, bounds: np.ndarray) -> Templates:
-    """Replace numbers, names and units; successive numbers or names count as one."""
+def templates(data: np.ndarray, bounds: np.ndarray, names: bool = True) -> Templates:
+    """Replace numbers, names and units; successive numbers or names count as one.
+    Without ``names`` they stay plain words, as in texts written in capitals."""
     capital = np.flatnonzero((data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] <= 0x9E)) + 1
     if len(capital):  # accented capitals in UTF-8
         data = data.copy()
@@ -75,7 +76,7 @@ def templates(data: np.ndarray, bounds: np.ndarray) -> Templates:
         opens[1:] = stops[begin[1:]] > stops[end[:-1]]
         opens[first[:-1][first[:-1] < len(values)]] = True
         second = data[np.minimum(begin + 1, len(data) - 1)]
-        kinds[_UPPER[data[begin]] & (end - begin > 1) & _LOWER[second] & ~opens] = NAME
+        kinds[_UPPER[data[begin]] & (end - begin > 1) & _LOWER[second] & ~opens & names] = NAME
         after = np.zeros(len(values), dtype=bool)
         after[1:] = kinds[:-1] == NUMBER
         if after.any():
@@ -93,12 +94,13 @@ class LeakIndex:
     """Hashed template runs of benchmark items, by run length."""
 
     def __init__(self, ids: list[int], texts: pa.Array):
-        self.ids = ids
-        self.runs = np.zeros(len(ids), dtype=np.int64)
+        self.ids = ids * 2  # once with names replaced and once with plain names
+        self.runs = np.zeros(len(self.ids), dtype=np.int64)
         found = defaultdict(list)
         self.items: list[Templates] = []
-        for a, b, data, bounds in text_slices(texts):
-            t = templates(data, bounds)
+        slices = [(a + k * len(ids), b + k * len(ids), templates(data, bounds, names=k == 0))
+                  for k in range(2) for a, b, data, bounds in text_slices(texts)]
+        for a, b, t in slices:
             for i in range(a, b):
                 own = slice(t.bounds[i - a], t.bounds[i - a + 1])
                 item = Templates(t.words[own], t.kinds[own], t.values[own], np.zeros(0))
@@ -130,12 +132,15 @@ class LeakIndex:
             for spot, row, a, b in zip(spots[hit].tolist(), text[hit].tolist(), low[hit].tolist(), high[hit].tolist()):
                 for k in range(a, b):
                     places[row, int(item[k])].append((spot, int(place[k])))
+        best: dict[tuple[int, int], tuple[float, float]] = {}
         for (row, i), hits in places.items():
             cover = len({p for _, p in hits}) / self.runs[i]
             if cover >= least_cover:
                 agreement = self._agreement(t, i, hits)
                 if agreement >= least_agreement:
-                    yield row, self.ids[i], cover, agreement
+                    best[row, self.ids[i]] = max(best.get((row, self.ids[i]), (0.0, 0.0)), (cover, agreement))
+        for (row, item_id), found in best.items():
+            yield row, item_id, *found
 
     def _agreement(self, t: Templates, i: int, hits: list[tuple[int, int]]) -> float:
         """Distinct values in the item's slots, as a share of the distinct pairs

@@ -6,7 +6,7 @@ threshold gives the probability of that grade or a better one, and their sum the
 expected grade.
 
 Features are shares of the whole text: how often each hashed word occurs, each run
-of three kinds of characters, and words that repeat the word before them.
+of three kinds of characters, and words that repeat one of the three before them.
 
 Defined results: a NULL or empty text has no features and gets the grade of the
 thresholds alone. Ratings that are NULL are not learnt from. Grades are the
@@ -47,7 +47,8 @@ def _features(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray
     words, _, _, first = hash_words(data, bounds)
     yield (words >> np.uint64(64 - WORD_BITS)).astype(np.int32) + SHAPES, first
     again = np.zeros(len(words), dtype=bool)
-    again[1:] = words[1:] == words[:-1]
+    for back in range(1, 4):
+        again[back:] |= words[back:] == words[:-back]
     yield np.where(again, WIDTH - 1, -1), first
 
 
@@ -58,7 +59,7 @@ def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 class GradeModel:
     """Weights shared by all grades, and the thresholds between grades."""
 
-    def __init__(self, texts: pa.Array, ratings: np.ndarray, rounds: int = 150, rate: float = 0.3):
+    def __init__(self, texts: pa.Array, ratings: np.ndarray, rounds: int = 200, rate: float = 1.0):
         self.grades, grade = np.unique(ratings, return_inverse=True)
         self.weights = np.zeros(WIDTH)
         share = np.cumsum(np.bincount(grade, minlength=1))[:-1] / max(1, len(grade))
@@ -77,12 +78,12 @@ class GradeModel:
             push = np.bincount(feature, value * slope[text], WIDTH) / len(grade) + 1e-6 * self.weights
             state[0] = 0.9 * state[0] + 0.1 * push
             state[1] = 0.99 * state[1] + 0.01 * push**2
-            self.weights -= rate * (state[0] / (1 - 0.9**step)) / (np.sqrt(state[1] / (1 - 0.99**step)) + 1e-6)
+            self.weights -= rate * (state[0] / (1 - 0.9**step)) / (np.sqrt(state[1].max() / (1 - 0.99**step)) + 1e-9)
             for k in range(len(self.thresholds)):
                 low, high = grade == k, grade == k + 1
                 pull = (y[low, 0] / np.maximum(above - below, 1e-9)[low]).sum() - (
                     y[high, 1] / np.maximum(above - below, 1e-9)[high]).sum()
-                self.thresholds[k] += rate * pull / len(grade)
+                self.thresholds[k] += 10 * rate * pull / len(grade)
             self.thresholds = np.maximum.accumulate(self.thresholds)
 
     @staticmethod
