@@ -20,6 +20,14 @@ def staged(df: DataFrame, name: str, partition_by: str | None = None) -> DataFra
     return spark.read.schema(df.schema).parquet(path)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def row_slices(sizes, most: int) -> Iterator[tuple[int, int]]:
     """Cut rows of the given sizes into (start, end) runs of about ``most``."""
     start, held = 0, 0

@@ -21,6 +21,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barlake.llm.common import free_name
+
 CONTEXT_CHARS = 40
 SPANS_TYPE = "array<struct<start:int,end:int,score:double>>"
 
@@ -142,7 +144,7 @@ def redact(docs: DataFrame, text_column: str = "text") -> DataFrame:
     replacement, which covers them all. NULL stays NULL."""
     kinds = BASE + SCORED
     text = F.col(text_column)
-    own = [f"_spans_{k.name}" for k in kinds]
+    own = [free_name(docs, f"_spans_{k.name}") for k in kinds]
 
     def named(column: str, kind: Kind) -> Column:
         return F.transform(column, lambda s: F.struct(
@@ -160,12 +162,13 @@ def redact(docs: DataFrame, text_column: str = "text") -> DataFrame:
                 .otherwise(F.concat(F.slice(done, 1, F.size(done) - 1), joined)))
 
     merged = F.aggregate(F.array_sort(every), empty, merge)
-    cover = F.col("_cover")
+    covered = free_name(docs, "_cover")
+    cover = F.col(covered)
     head = F.array_join(F.transform(cover, lambda s, i: F.concat(
         text.substr(F.when(i == 0, 0).otherwise(F.get(cover, i - 1)["end"]) + 1,
                     s["start"] - F.when(i == 0, 0).otherwise(F.get(cover, i - 1)["end"])),
         F.lit("<"), F.upper(s["kind"]), F.lit(">"))), "")
     tail = text.substr(F.element_at(cover, -1)["end"] + 1, F.length(text))
     masked = F.when(F.size(cover) > 0, F.concat(head, tail)).otherwise(text)
-    return (docs.withColumns({c: spans(text, k) for c, k in zip(own, kinds)}).withColumn("_cover", merged)
+    return (docs.withColumns({c: spans(text, k) for c, k in zip(own, kinds)}).withColumn(covered, merged)
             .withColumn(text_column, masked).select(*docs.columns))
