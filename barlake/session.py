@@ -9,13 +9,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC day boundaries, runtime re-planning with
-# skew handling, and dynamic partition overwrite for idempotent table loads.
+# skew handling, and dynamic partition overwrite for idempotent table loads. Small
+# Arrow batches bound what a Python worker holds of long texts at a time.
 SESSION_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
