@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barlake.functions.values import utc_day_of_micros
 from barlake.operators.dedup import BAR_KEY, keep_first, source_rank
+from barlake.operators.normalize import SILVER_FUNDING_SQL
 
 UNIT_MICROS = {"m": 60_000_000, "h": 3_600_000_000, "d": 86_400_000_000, "w": 604_800_000_000}
 VALUES = ("open", "high", "low", "close", "volume")
@@ -45,3 +46,21 @@ def backtest_klines(bars: DataFrame, funding: DataFrame) -> DataFrame:
     same = [known[c] == held[c] for c in (*MARKET, "_day")]
     joined = known.join(held, same[0] & same[1] & same[2] & fits, "left")
     return joined.select(*[known[c] for c in (*BAR_KEY, "available_at", *VALUES)], "funding_rate", "funding_ts")
+
+
+# ---- reference SQL (DuckDB) -------------------------------------------------------
+
+_ORDER = ", ".join(f"nullif({c}, 'nan'::DOUBLE) NULLS LAST" for c in VALUES)
+
+BACKTEST_KLINES_SQL = f"""
+WITH f AS (SELECT trade_type, symbol, ts_event AS funding_ts, min(funding_rate) AS funding_rate FROM ({SILVER_FUNDING_SQL})
+           WHERE funding_rate IS NOT NULL AND ts_event IS NOT NULL GROUP BY ALL),
+b AS (SELECT *, row_number() OVER (PARTITION BY trade_type, symbol, interval, ts_event ORDER BY ingested_at,
+        CASE source WHEN 'archive' THEN 0 WHEN 'api_filled' THEN 1 WHEN 'ws_stream' THEN 2 ELSE 3 END, {_ORDER}) AS rn
+      FROM kline_store),
+a AS (SELECT *, ts_event + TRY_CAST(regexp_extract(interval, '^([0-9]+)[mhdw]$', 1) AS BIGINT) * 1000000
+        * CASE right(interval, 1) WHEN 'm' THEN 60 WHEN 'h' THEN 3600 WHEN 'd' THEN 86400 WHEN 'w' THEN 604800 END
+        AS available_at FROM b WHERE rn = 1)
+SELECT a.trade_type, a.symbol, interval, ts_event, available_at, open, high, low, close, volume, funding_rate, funding_ts
+FROM a ASOF LEFT JOIN f ON a.trade_type = f.trade_type AND a.symbol = f.symbol AND a.available_at >= f.funding_ts
+"""

@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barlake.operators.normalize import SINK_AGG_TRADES_SQL, SINK_FUNDING_SQL, SINK_RAW_TRADES_SQL
+
 SERIES = ("data_type", "trade_type", "symbol")
 #: Checks of bar tables; tables without prices per bar have none of their columns.
 BAR_CHECKS = ("null_prices", "zero_volumes", "price_outliers")
@@ -28,3 +30,22 @@ def series_anomalies(*tables: DataFrame) -> DataFrame:
     zero = [F.lit(0).cast("bigint").alias(c) for c in BAR_CHECKS]
     return out.select(*SERIES, "row_count", "missing_days", zero[0], zero[1], "duplicate_timestamps", zero[2],
                       clean.alias("is_clean"))
+
+
+# ---- reference SQL (DuckDB) -------------------------------------------------------
+
+_ROWS = " UNION ALL ".join(f"SELECT data_type, trade_type, symbol, ts_event, ts_date FROM ({rows})" for rows in (
+    SINK_AGG_TRADES_SQL, SINK_RAW_TRADES_SQL, SINK_FUNDING_SQL))
+
+TRADE_FUNDING_ANOMALIES_SQL = f"""
+WITH t AS ({_ROWS}),
+r AS (SELECT data_type, trade_type, symbol, count(*) AS n FROM (
+        SELECT data_type, trade_type, symbol, ts_event FROM t WHERE ts_event IS NOT NULL GROUP BY ALL HAVING count(*) > 1)
+      GROUP BY ALL),
+s AS (SELECT data_type, trade_type, symbol, count(*) AS row_count,
+        coalesce(date_diff('day', min(ts_date), max(ts_date)) + 1 - count(DISTINCT ts_date), 0) AS missing_days
+      FROM t GROUP BY ALL)
+SELECT s.*, 0 AS null_prices, 0 AS zero_volumes, coalesce(r.n, 0) AS duplicate_timestamps, 0 AS price_outliers,
+  missing_days = 0 AND r.n IS NULL AS is_clean
+FROM s LEFT JOIN r USING (data_type, trade_type, symbol)
+"""

@@ -7,6 +7,8 @@ what the job of the same name returns; the test suite compares the two.
 from __future__ import annotations
 
 from barlake.operators import (
+    backtest,
+    bar_diff,
     bars,
     contracts,
     dedup,
@@ -17,6 +19,7 @@ from barlake.operators import (
     lineage,
     normalize,
     symbols,
+    trade_health,
     trades,
     views,
 )
@@ -92,6 +95,9 @@ REFERENCE_SQL: dict[str, str] = {
     "trade_id_gaps": trades.TRADE_ID_GAPS_SQL,
     "raw_vs_agg_trade_volume": trades.RAW_VS_AGG_TRADE_VOLUME_SQL,
     "funding_daily_summary": funding.FUNDING_DAILY_SUMMARY_SQL.replace("{funding}", normalize.SINK_FUNDING_SQL),
+    "backtest_klines": backtest.BACKTEST_KLINES_SQL,
+    "stream_archive_bar_diff": bar_diff.STREAM_ARCHIVE_BAR_DIFF_SQL,
+    "trade_funding_anomalies": trade_health.TRADE_FUNDING_ANOMALIES_SQL,
     "partitioned_export": export.PARTITIONED_EXPORT_SQL,
     "filled_csv_write": export.FILLED_CSV_WRITE_SQL,
     "lake_sql": views.LAKE_SQL_SQL,

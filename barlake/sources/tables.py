@@ -19,6 +19,7 @@ LANDED_TABLES = (
     "rest_pages",
     "exchange_info",
     "ws_messages",
+    "minute_lines",
     "lineage_log",
     "kline_store",
 )
