@@ -87,8 +87,18 @@ def symbol_filter(remote_files: DataFrame, quote_assets: list[str] | None = ("US
 
 
 def bucket_counts(labeled: DataFrame) -> DataFrame:
-    """Symbols per market and label."""
-    return labeled.groupBy("trade_type", "bucket").agg(F.count(F.lit(1)).alias("symbols"))
+    """Symbols per label, and per market where the rows tell it."""
+    keys = [c for c in ("trade_type", "bucket") if c in labeled.columns]
+    return labeled.groupBy(*keys).agg(F.count(F.lit(1)).alias("symbols")).orderBy(*keys)
+
+
+def matched_symbols(labeled: DataFrame) -> DataFrame:
+    """The symbols that pass the filter, sorted. A market has some thousands of
+    symbols; gathering them keeps the filter from being evaluated twice."""
+    markets = [c for c in ("trade_type",) if c in labeled.columns]
+    passing = F.sort_array(F.collect_list(F.when(F.col("bucket") == "matched", F.col("symbol"))))
+    found = labeled.groupBy(*markets).agg(passing.alias("symbols"))
+    return (found.orderBy(*markets) if markets else found).select(*markets, F.explode("symbols").alias("symbol"))
 
 
 def list_symbols_filtered(listing_pages: DataFrame, prefix: str = "data/spot/daily/klines/",

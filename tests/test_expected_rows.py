@@ -198,3 +198,22 @@ def test_unknown_scheme_does_not_become_a_local_folder(spark):
     with pytest.raises(Exception):
         resolve("nosuch://store/folder/file")
     assert work_dir(spark)
+
+
+def test_symbol_labels_are_counted_and_matches_sorted(spark):
+    from barlake.operators.symbols import bucket_counts, list_symbols_filtered, matched_symbols
+
+    body = "".join(f"<CommonPrefixes><Prefix>data/spot/daily/klines/{s}/</Prefix></CommonPrefixes>" for s in (
+        "ETHUSDT", "BTCUSDT", "BTCUPUSDT", "??"))
+    pages = spark.createDataFrame([(1, "data/spot/daily/klines/", f"<ListBucketResult>{body}</ListBucketResult>")],
+                                  "page_id bigint, prefix string, body string")
+    labeled = list_symbols_filtered(pages)
+    assert [tuple(r) for r in bucket_counts(labeled).collect()] == [("filtered_out", 1), ("matched", 2), ("unmatched", 1)]
+    assert [r.symbol for r in matched_symbols(labeled).collect()] == ["BTCUSDT", "ETHUSDT"]
+
+
+def test_reports_give_an_exit_status(spark, sf001, capsys):
+    from barlake.__main__ import main
+
+    assert main(["health", sf001], spark) == 2 and main(["symbols", sf001], spark) == 0
+    assert "matched" in capsys.readouterr().out and main([], spark) == 64
