@@ -23,37 +23,56 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.llm.common import row_slices, staged
+from barlake.llm.token_files import map_file
 from barlake.llm.tokens import encoder, vocabulary_path
+from barlake.session import run_dir
+from barlake.sources.filesystem import write_file
 
 RANGE_ROWS = 50_000
 PIECE_DDL = ("doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, "
              "offset bigint, source string")
 
 
-def encode_documents(docs: DataFrame, end_id: int, vocabulary: str | None = None) -> DataFrame:
-    """(row, doc_id, source, n_tokens, width, ids) with the ids as little-endian bytes."""
+def encode_documents(docs: DataFrame, root: str, end_id: int, vocabulary: str | None = None) -> DataFrame:
+    """Write each task's token ids end to end to a file under ``root``. Returns
+    where each document's ids are: (row, doc_id, source, n_tokens, width, part, at)."""
     path = vocabulary_path(vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = encoder(path)
         end, width = np.array([end_id], dtype=coder.dtype).tobytes(), coder.dtype.itemsize
-        for batch in batches:
-            sizes = np.full(batch.num_rows, batch.column("text").nbytes // batch.num_rows)
-            for a, b in row_slices(sizes.tolist(), 8 << 20):
-                part = batch.slice(a, b - a)
-                ids = [coded + end for coded in coder.encode(part.column("text").to_pylist())]
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns[:3], pa.array([len(i) // width for i in ids], pa.int64()),
-                     pa.array([width] * len(ids), pa.int32()), pa.array(ids, pa.binary())],
-                    ["row", "doc_id", "source", "n_tokens", "width", "ids"])
+        part = f"part-{TaskContext.get().partitionId():06d}.tokens"
+        done: list[pa.RecordBatch] = []
+        sizes: list[int] = []
+
+        def chunks() -> Iterator[bytes]:
+            for batch in batches:
+                texts = batch.column("text")
+                done.append(batch.select(["row", "doc_id", "source"]))
+                for a, b in row_slices([texts.nbytes // len(texts)] * len(texts), 8 << 20):
+                    ids = coder.encode(texts.slice(a, b - a).to_pylist())
+                    sizes.extend(len(i) // width + 1 for i in ids)
+                    yield end.join(ids) + end
+
+        write_file(f"{root}/{part}", chunks())
+        at = 0
+        for batch in done:
+            own, sizes = np.array(sizes[:batch.num_rows], dtype=np.int64), sizes[batch.num_rows:]
+            yield pa.RecordBatch.from_pydict({
+                **{c: batch.column(c) for c in batch.schema.names}, "n_tokens": own,
+                "width": np.full(len(own), width, dtype=np.int32), "part": [part] * len(own),
+                "at": at + np.cumsum(own) - own})
+            at += int(own.sum())
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("bigint"),
                        F.col("source").cast("string"), "text")
-    return rows.mapInArrow(encode, "row bigint, doc_id bigint, source string, n_tokens bigint, width int, ids binary")
+    return rows.mapInArrow(encode, "row bigint, doc_id bigint, source string, n_tokens bigint, width int, part string, "
+                                   "at bigint")
 
 
 def running_total(rows: DataFrame, amount: str, place: Column, order: list[str], within: tuple[str, ...] = ()
@@ -100,28 +119,36 @@ def plan_pieces(sizes: DataFrame, window: int, turn: int) -> DataFrame:
                       "sequence_id", (first - F.col("sequence_id") * window).alias("offset"))
 
 
-def pack(docs: DataFrame, window: int = 2048, turn: int = 512, end_id: int = 1, vocabulary: str | None = None
-         ) -> DataFrame:
-    """One row per piece of a document: which of its ids, their CRC-32 as unsigned
-    32-bit integers, and their place in the sequences."""
-    coded = staged(encode_documents(docs, end_id, vocabulary), "coded-documents")
-    pieces = plan_pieces(coded.select("row", "source", "n_tokens"), window, turn)
-    # A document's pieces are as many as its own length gives.
-    pieces = pieces.groupBy("row").agg(F.sort_array(F.collect_list(
-        F.struct("start", "length", "sequence_id", "offset"))).alias("pieces"))
+def _describe(root: str):
+    """Rows of PIECE_DDL from pieces in the order of their token files."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        name, file = None, None
         for batch in batches:
-            pieces = batch.column("pieces")
-            row = pa.compute.list_parent_indices(pieces)
-            where = {f.name: column for f, column in zip(pieces.type.value_type, pieces.flatten().flatten())}
-            ids = [np.frombuffer(i, dtype=f"<u{w}").astype("<u4").data.cast("B")
-                   for i, w in zip(batch.column("ids").to_pylist(), batch.column("width").to_pylist())]
-            starts, ends = where["start"].to_numpy() * 4, (where["start"].to_numpy() + where["length"].to_numpy()) * 4
-            sums = [zlib.crc32(ids[r][a:b]) for r, a, b in zip(row.to_pylist(), starts.tolist(), ends.tolist())]
+            sums = []
+            first = (batch.column("at").to_numpy() + batch.column("start").to_numpy()).tolist()
+            for part, width, at, length in zip(batch.column("part").to_pylist(), batch.column("width").to_pylist(), first,
+                                               batch.column("length").to_pylist()):
+                if part != name:
+                    name, file = part, map_file(f"{root}/{part}")
+                file.seek(at * width)
+                sums.append(zlib.crc32(np.frombuffer(file.read(length * width), dtype=f"<u{width}").astype("<u4")))
+            columns = {c: batch.column(c) for c in ("doc_id", "start", "length", "sequence_id", "offset", "source")}
             yield pa.RecordBatch.from_pydict({
-                "doc_id": batch.column("doc_id").take(row), "start": where["start"], "length": where["length"],
-                "ids_crc32": pa.array(sums, pa.int64()), "doc_tokens": batch.column("n_tokens").take(row),
-                "sequence_id": where["sequence_id"], "offset": where["offset"], "source": batch.column("source").take(row)})
+                "doc_id": columns["doc_id"], "start": columns["start"], "length": columns["length"],
+                "ids_crc32": pa.array(sums, pa.int64()), "doc_tokens": batch.column("n_tokens"),
+                **{c: columns[c] for c in ("sequence_id", "offset", "source")}})
 
-    return coded.hint("merge").join(pieces, "row").mapInArrow(describe, PIECE_DDL)
+    return describe
+
+
+def pack(docs: DataFrame, window: int = 2048, turn: int = 512, end_id: int = 1, vocabulary: str | None = None
+         ) -> DataFrame:
+    """One row per piece of a document: which of its ids, their CRC-32 as unsigned
+    32-bit integers, and their place in the sequences. The ids themselves stay in
+    the token files, and only places are moved between tasks."""
+    root = run_dir(docs.sparkSession, "packed-tokens")
+    coded = staged(encode_documents(docs, root, end_id, vocabulary), "coded-documents")
+    pieces = plan_pieces(coded.select("row", "source", "n_tokens"), window, turn)
+    return (coded.join(pieces, "row").repartition("part").sortWithinPartitions("part", "at", "start")
+            .mapInArrow(_describe(root), PIECE_DDL))
