@@ -11,8 +11,8 @@ from __future__ import annotations
 import os
 import re
 import threading
+from array import array
 from collections.abc import Iterator, Sequence
-from itertools import chain
 
 import numpy as np
 
@@ -56,7 +56,7 @@ class PieceEncoder:
     are encoded anew each time, so memory stays bounded on any input.
     """
 
-    def __init__(self, path: str, remember: int = 1_000_000, longest: int = 48):
+    def __init__(self, path: str, remember: int = 1_500_000, longest: int = 48):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -66,10 +66,8 @@ class PieceEncoder:
         for token, i in vocabulary.items():  # a byte-level vocabulary writes each byte as one character
             self.bytes_of[i] = len(token)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        # Ids of all known pieces end to end; a piece's number gives its place among them.
-        self.known: dict[str, int] = {}
-        self.ids = np.zeros(1 << 16, dtype=self.dtype)
-        self.places = np.zeros(1 << 16, dtype=np.int64)
+        self.marks = {m: array(self.dtype.char, self.tokenizer.encode(m, add_special_tokens=False).ids).tobytes() for m in ",."}
+        self.known: dict[str, bytes] = {}
         self.remember, self.longest = remember, longest
 
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
@@ -94,55 +92,45 @@ class PieceEncoder:
         keep_for_now()
         known = self.known
         missing = list(set().union(*cut).difference(known))
-        missing.sort(key=len)  # what is not kept comes last
-        before = len(known)
-        self._add(missing)
-        pieces = np.fromiter(map(known.__getitem__, chain.from_iterable(cut)), dtype=np.int64)
-        begin, length = self.places[pieces], self.places[pieces + 1] - self.places[pieces]
-        ends = np.concatenate([[0], np.cumsum(length)])
-        ids = self.ids[np.repeat(begin - ends[:-1], length) + np.arange(ends[-1])]
-        texts = ends[np.cumsum([0, *map(len, cut)])].tolist()
-        room = max(0, self.remember - before)
-        for number, piece in enumerate(missing):
-            if number >= room or len(piece) > self.longest:
-                for late in missing[number:]:
-                    del known[late]
-                break
-        return [ids[a:b].tobytes() for a, b in zip(texts, texts[1:])]
-
-    def _add(self, pieces: list[str]) -> None:
-        """Number the pieces and put their ids after those of all others."""
-        if not pieces:
-            return
-        first, ids, sizes = len(self.known), *self._encode_pieces(pieces)
-        at = self.places[first]
-        if first + len(pieces) >= len(self.places):
-            self.places = np.resize(self.places, 2 * (first + len(pieces)))
-        if at + len(ids) > len(self.ids):
-            self.ids = np.resize(self.ids, 2 * (at + len(ids)))
-        self.ids[at:at + len(ids)] = ids
-        self.places[first + 1:first + len(pieces) + 1] = at + np.cumsum(sizes)
-        self.known.update(zip(pieces, range(first, first + len(pieces))))
-
-    def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The pieces' ids end to end, and how many each has. All are encoded as one
-        text where white space parts them, and told apart by the number of bytes
-        that each id stands for."""
-        runs: list[list[str]] = []
-        last = ""
-        for piece in pieces:
-            text = whole(piece)
-            # A border that the vocabulary sees lies only between a non-space character and white space.
-            if runs and text[0] in " \n" and not last.isspace():
-                runs[-1].append(text)
+        known.update(self._encode_pieces(self._with_known_word(missing)))
+        out = [b"".join(map(known.__getitem__, pieces)) for pieces in cut]
+        full = len(known) > self.remember
+        for piece in missing:
+            if full or len(piece) > self.longest:
+                del known[piece]
+        return out
+
+    def _with_known_word(self, missing: list[str]) -> list[str]:
+        """Put together the ids of known words that a comma or full stop follows;
+        a letter never shares an id with one. Returns the other pieces."""
+        known, rest = self.known, []
+        for piece in missing:
+            mark = self.marks.get(piece[-1:])
+            word = known.get(piece[:-1]) if mark and piece[-2:-1].isalpha() else None
+            if word is None:
+                rest.append(piece)
             else:
-                runs.append([text])
-            last = text[-1:]
-        coded = self.tokenizer.encode_batch_fast(["".join(run) for run in runs], add_special_tokens=False)
-        ids = np.concatenate([np.array(c.ids, dtype=self.dtype) for c in coded])
-        ends = np.cumsum([len(text.encode()) for run in runs for text in run])
-        return ids, np.diff(np.searchsorted(np.cumsum(self.bytes_of[ids]), ends) + 1, prepend=0)
-
+                known[piece] = word + mark
+        return rest
+
+    def _encode_pieces(self, pieces: list[str]) -> dict[str, bytes]:
+        """Ids of each piece. Pieces that start with white space are encoded as
+        one text and told apart by the number of bytes that each id stands for."""
+        inner = [p for p in pieces if p and p[0] != OPENING and not p[-1].isspace()]
+        alone = [p for p in pieces if not p or p[0] == OPENING or p[-1].isspace()]
+        coded = self.tokenizer.encode_batch_fast([whole(p) for p in alone], add_special_tokens=False) if alone else []
+        new = {piece: array(self.dtype.char, c.ids).tobytes() for piece, c in zip(alone, coded)}
+        for i in range(0, len(inner), 10_000):
+            part = inner[i:i + 10_000]
+            joined = self.tokenizer.encode_batch_fast([" " + " ".join(part)], add_special_tokens=False)[0].ids
+            ids = np.array(joined, dtype=self.dtype)
+            ends = np.cumsum([len(p.encode()) + 1 for p in part])
+            cuts = (np.searchsorted(np.cumsum(self.bytes_of[ids]), ends) + 1) * self.dtype.itemsize
+            data, start = ids.tobytes(), 0
+            for piece, cut in zip(part, cuts.tolist()):
+                new[piece] = data[start:cut]
+                start = cut
+        return new
 
 
 def _spans(text: str) -> Iterator[list[str]]:
