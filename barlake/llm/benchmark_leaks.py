@@ -3,9 +3,10 @@
 Texts become templates: numbers, names and units turn into typed placeholders,
 case and punctuation go. Runs of ``WINDOW`` template words are hashed, and each
 document's runs are looked up among those of the benchmark. A document leaks an
-item if it holds at least ``least_cover`` of the item's runs and the placeholders
-are filled consistently: one value of the item always became the same value of
-the document. That tells a question with new numbers from chance likeness.
+item if a copy in it holds at least ``least_cover`` of the item's runs and the
+placeholders are filled consistently: one value of the item always became the
+same value of the copy. That tells a question with new numbers from chance
+likeness. Each copy is judged by itself, so a document may hold several versions.
 
 The look-up table travels to the tasks. It is sent in parts of at most
 ``part_items`` items, with one pass over the documents for each part, so its size
@@ -120,37 +121,73 @@ class LeakIndex:
 
     def leaks(self, t: Templates, least_cover: float, least_agreement: float) -> Iterator[tuple]:
         """(text, item, share of the item's runs found, agreement of its slots)"""
-        places: dict[tuple[int, int], list[tuple[int, int]]] = defaultdict(list)
+        best: dict[tuple[int, int], tuple[float, float]] = {}
+        for row, i, spots, places in self._hits(t, least_cover):
+            for own in _occurrences(spots, places, len(self.items[i].words), least_cover * self.runs[i]):
+                cover = len(np.unique(places[own])) / int(self.runs[i])
+                if cover >= least_cover:
+                    agreement = self._agreement(t, i, spots[own], places[own])
+                    if agreement >= least_agreement:
+                        best[row, self.ids[i]] = max(best.get((row, self.ids[i]), (0.0, 0.0)), (cover, agreement))
+                        if best[row, self.ids[i]] == (1.0, 1.0):
+                            break
+        for (row, item_id), found in best.items():
+            yield row, item_id, *found
+
+    def _hits(self, t: Templates, least_cover: float) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """Per text and item with enough runs in common: where these are in the
+        text and in the item, ordered by the distance between the two."""
         for size, (maybe, hashes, item, place) in self.tables.items():
             runs = windows(t.words, size)
             spots = np.flatnonzero(maybe[runs >> np.uint64(42)])
             low = np.searchsorted(hashes, runs[spots])
-            high = np.searchsorted(hashes, runs[spots], side="right")
-            hit = high > low
+            count = np.searchsorted(hashes, runs[spots], side="right") - low
             text = np.searchsorted(t.bounds, spots, side="right") - 1
-            hit &= spots + size <= t.bounds[np.minimum(text + 1, len(t.bounds) - 1)]
-            for spot, row, a, b in zip(spots[hit].tolist(), text[hit].tolist(), low[hit].tolist(), high[hit].tolist()):
-                for k in range(a, b):
-                    places[row, int(item[k])].append((spot, int(place[k])))
-        best: dict[tuple[int, int], tuple[float, float]] = {}
-        for (row, i), hits in places.items():
-            cover = len({p for _, p in hits}) / self.runs[i]
-            if cover >= least_cover:
-                agreement = self._agreement(t, i, hits)
-                if agreement >= least_agreement:
-                    best[row, self.ids[i]] = max(best.get((row, self.ids[i]), (0.0, 0.0)), (cover, agreement))
-        for (row, item_id), found in best.items():
-            yield row, item_id, *found
-
-    def _agreement(self, t: Templates, i: int, hits: list[tuple[int, int]]) -> float:
+            count[spots + size > t.bounds[np.minimum(text + 1, len(t.bounds) - 1)]] = 0
+            entry = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+            spot, row, own, at = np.repeat(spots, count), np.repeat(text, count), item[entry], place[entry]
+            order = np.lexsort((at, spot - at, own, row))
+            spot, row, own, at = spot[order], row[order], own[order], at[order]
+            new = np.ones(len(row) + 1, dtype=bool)
+            new[1:-1] = (row[1:] != row[:-1]) | (own[1:] != own[:-1])
+            cuts = np.flatnonzero(new) if len(row) else np.zeros(1, dtype=np.int64)
+            enough = np.diff(cuts) >= least_cover * self.runs[own[cuts[:-1]]]
+            for a, b in zip(cuts[:-1][enough].tolist(), cuts[1:][enough].tolist()):
+                yield int(row[a]), int(own[a]), spot[a:b], at[a:b]
+
+    def _agreement(self, t: Templates, i: int, spots: np.ndarray, places: np.ndarray) -> float:
         """Distinct values in the item's slots, as a share of the distinct pairs
         of such a value and the document's value in its place."""
         item = self.items[i]
-        pairs = set()
-        for spot, place in hits:
-            for k in np.flatnonzero(item.kinds[place:place + WINDOW]).tolist():
-                pairs.add((int(item.values[place + k]), int(t.values[spot + k])))
-        return len({own for own, _ in pairs}) / len(pairs) if pairs else 1.0
+        step = np.arange(min(WINDOW, len(item.words)))
+        own, other = places[:, None] + step, spots[:, None] + step
+        slots = item.kinds[own] > 0
+        pairs = set(zip(item.values[own[slots]].tolist(), t.values[other[slots]].tolist()))
+        return len({value for value, _ in pairs}) / len(pairs) if pairs else 1.0
+
+
+def _occurrences(spots: np.ndarray, places: np.ndarray, length: int, least: float) -> Iterator[np.ndarray | slice]:
+    """The hits of each copy of an item of ``length`` words in a text.
+
+    In an unchanged copy all hits have one distance between text and item. Added
+    or missing words shift it, but other copies are about a length away: so hits
+    within half a length of a frequent distance are a copy too, each run of the
+    item at the nearest place. Last come all hits, for a copy in scattered parts."""
+    shift = spots - places
+    shifts, first, count = np.unique(shift, return_index=True, return_counts=True)
+    for k in np.flatnonzero(count >= least).tolist():
+        yield slice(int(first[k]), int(first[k] + count[k]))
+    if len(shifts) > 1:
+        ends, free = np.append(first, len(shift)), np.ones(len(shifts), dtype=bool)
+        for k in np.argsort(-count, kind="stable").tolist():
+            if free[k]:
+                a, b = np.searchsorted(shifts, [shifts[k] - length // 2, shifts[k] + length // 2 + 1])
+                free[a:b] = False
+                near = np.arange(ends[a], ends[b])
+                if len(near) >= least:
+                    near = near[np.lexsort((np.abs(shift[near] - shifts[k]), places[near]))]
+                    yield near[np.unique(places[near], return_index=True)[1]]
+        yield slice(None)
 
 
 def _indexes(benchmark: DataFrame, part_items: int, item_column: str, text_column: str) -> Iterator[Broadcast]:

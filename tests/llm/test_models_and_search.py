@@ -1,9 +1,11 @@
 """Quality, toxicity, nearest vectors, benchmark leaks and licences on made-up rows."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from barlake.llm import benchmark_leaks, licenses, neighbours, quality, toxicity
+from barlake.llm.words import text_bytes
 from tests.llm.conftest import words
 
 
@@ -102,6 +104,24 @@ def test_questions_with_other_numbers_are_leaks(spark, documents, text, leaks):
     assert benchmark_leaks.find_leaks(docs, items.limit(0)).count() == 0
 
 
+def leaked(text, item, **options):
+    index = benchmark_leaks.LeakIndex([1], pa.array([item]))
+    data, bounds = text_bytes(pa.array([text]))
+    return [i for _, i, *_ in index.leaks(benchmark_leaks.templates(data, bounds), 0.5, 0.6, **options)]
+
+
+def test_each_copy_of_an_item_is_judged_by_itself():
+    sheet = [QUESTION.replace("12", str(n)).replace("40", str(n * 7)).replace("Jones", who).replace("Miller", who + "son")
+             for n, who in enumerate(["Smith", "Weber", "Rossi", "Novak"], 20)]
+    plain = "there were 7 boxes on the long shelf behind the green door and 9 on the floor below it"
+    assert leaked(f"{plain} {plain.replace('7', '3').replace('9', '4')}", plain) == [1]
+    assert leaked(" ".join([*sheet[:2], QUESTION, *sheet[2:]]), QUESTION) == [1]
+    edited = QUESTION.replace("and 12 kg of pears", "and also some 12 kg of pears")
+    assert leaked(" ".join([*sheet, edited]), QUESTION) == [1]
+    prices = " ".join(f"one large box of the best red apples costs {n} coins today," for n in (3, 5, 8, 9))
+    assert leaked(prices, prices) == [1]
+
+
 @pytest.mark.parametrize("text, found", [
     ("Some text.\nReleased under the MIT License.\nMore", ["MIT"]), ("LICENSED UNDER CC-BY-NC 4.0", ["CC-BY-NC-4.0"]),
     ("Redistribution and use in source and binary forms,\nwith or without modification, are permitted\nprovided that the "
