@@ -60,29 +60,37 @@ class Templates:
     bounds: np.ndarray
 
 
-def templates(data: np.ndarray, bounds: np.ndarray, names: bool = True) -> Templates:
+def templates(data: np.ndarray, bounds: np.ndarray) -> list[Templates]:
     """Replace numbers, names and units; successive numbers or names count as one.
-    Without ``names`` they stay plain words, as in texts written in capitals."""
+
+    Whether a capital that begins a sentence belongs to a name cannot be seen, so
+    there are three readings: no names, as in texts written in capitals; names
+    inside sentences only; and every capitalised word as a name."""
     capital = np.flatnonzero((data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] <= 0x9E)) + 1
     if len(capital):  # accented capitals in UTF-8
         data = data.copy()
         data[capital] += 0x20
     values, begin, end, first = hash_words(data, bounds, NO_TERM)
     kinds = np.zeros(len(values), dtype=np.int8)
+    capitals = opens = np.zeros(len(values), dtype=bool)
     if len(values):
         kinds[_DIGIT[data[begin]]] = NUMBER
-        # A capital begins a name unless the word begins a sentence or a text, or is written in capitals.
         stops = np.concatenate([[0], np.cumsum(_STOP[data])])
         opens = np.ones(len(values), dtype=bool)
         opens[1:] = stops[begin[1:]] > stops[end[:-1]]
         opens[first[:-1][first[:-1] < len(values)]] = True
         second = data[np.minimum(begin + 1, len(data) - 1)]
-        kinds[_UPPER[data[begin]] & (end - begin > 1) & _LOWER[second] & ~opens & names] = NAME
+        capitals = _UPPER[data[begin]] & (end - begin > 1) & _LOWER[second]
         after = np.zeros(len(values), dtype=bool)
         after[1:] = kinds[:-1] == NUMBER
         if after.any():
             spots = np.flatnonzero(after & (kinds == 0))
             kinds[spots[np.isin(values[spots], _UNIT_WORDS)]] = UNIT
+    return [_merged(values, np.where(names, NAME, kinds), first)
+            for names in (np.zeros(len(values), dtype=bool), capitals & ~opens, capitals)]
+
+
+def _merged(values: np.ndarray, kinds: np.ndarray, first: np.ndarray) -> Templates:
     keep = np.ones(len(values), dtype=bool)
     keep[1:] = (kinds[1:] == 0) | (kinds[1:] == UNIT) | (kinds[1:] != kinds[:-1])
     keep[first[:-1][first[:-1] < len(values)]] = True
@@ -95,19 +103,18 @@ class LeakIndex:
     """Hashed template runs of benchmark items, by run length."""
 
     def __init__(self, ids: list[int], texts: pa.Array):
-        self.ids = ids * 2  # once with names replaced and once with plain names
+        self.ids = ids * 3  # once for each reading of names
         self.runs = np.zeros(len(self.ids), dtype=np.int64)
         found = defaultdict(list)
         self.items: list[Templates] = []
-        slices = [(a + k * len(ids), b + k * len(ids), templates(data, bounds, names=k == 0))
-                  for k in range(2) for a, b, data, bounds in text_slices(texts)]
-        for a, b, t in slices:
+        read = [(a, b, templates(data, bounds)) for a, b, data, bounds in text_slices(texts)]
+        for a, b, t in [(a + k * len(ids), b + k * len(ids), t[k]) for k in range(3) for a, b, t in read]:
             for i in range(a, b):
                 own = slice(t.bounds[i - a], t.bounds[i - a + 1])
                 item = Templates(t.words[own], t.kinds[own], t.values[own], np.zeros(0))
                 self.items.append(item)
                 size = min(WINDOW, len(item.words))
-                if size:
+                if size == WINDOW or size and i < 2 * len(ids):  # "Paris" alone must not stand for any name
                     hashes = windows(item.words, size)
                     self.runs[i] = len(hashes)
                     found[size].append((hashes, np.full(len(hashes), i), np.arange(len(hashes))))
@@ -119,10 +126,12 @@ class LeakIndex:
             maybe[hashes >> np.uint64(42)] = True
             self.tables[size] = (maybe, hashes[order], item[order], place[order])
 
-    def leaks(self, t: Templates, least_cover: float, least_agreement: float) -> Iterator[tuple]:
+    def leaks(self, readings: list[Templates], least_cover: float, least_agreement: float) -> Iterator[tuple]:
         """(text, item, share of the item's runs found, agreement of its slots)"""
         best: dict[tuple[int, int], tuple[float, float]] = {}
-        for row, i, spots, places in self._hits(t, least_cover):
+        for t, row, i, spots, places in ((t, *hits) for t in readings for hits in self._hits(t, least_cover)):
+            if best.get((row, self.ids[i])) == (1.0, 1.0):
+                continue
             for own in _occurrences(spots, places, len(self.items[i].words), least_cover * self.runs[i]):
                 cover = len(np.unique(places[own])) / int(self.runs[i])
                 if cover >= least_cover:

@@ -122,6 +122,13 @@ def test_each_copy_of_an_item_is_judged_by_itself():
     assert leaked(prices, prices) == [1]
 
 
+def test_names_that_begin_sentences_may_change():
+    item = "Tom has 5 apples. Anna has 3 more apples than Tom. Anna gives 2 apples to Ben. How many apples does Ben have?"
+    other = item.replace("Tom", "Max").replace("Anna", "Lisa").replace("Ben", "Paul").replace("5", "8")
+    assert leaked(f"Some plain text. {other} The end.", item) == [1]
+    assert leaked("Rome is not Paris. London", "Paris") == [1] and leaked("Rome is large. London", "Paris") == []
+
+
 @pytest.mark.parametrize("text, found", [
     ("Some text.\nReleased under the MIT License.\nMore", ["MIT"]), ("LICENSED UNDER CC-BY-NC 4.0", ["CC-BY-NC-4.0"]),
     ("Redistribution and use in source and binary forms,\nwith or without modification, are permitted\nprovided that the "
