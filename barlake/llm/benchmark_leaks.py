@@ -7,6 +7,7 @@ item if a copy in it holds at least ``least_cover`` of the item's runs and the
 placeholders are filled consistently: one value of the item always became the
 same value of the copy. That tells a question with new numbers from chance
 likeness. Each copy is judged by itself, so a document may hold several versions.
+Of a long item, ``least_run`` successive template words are enough.
 
 The look-up table travels to the tasks. It is sent in parts of at most
 ``part_items`` items, with one pass over the documents for each part, so its size
@@ -126,15 +127,18 @@ class LeakIndex:
             maybe[hashes >> np.uint64(42)] = True
             self.tables[size] = (maybe, hashes[order], item[order], place[order])
 
-    def leaks(self, readings: list[Templates], least_cover: float, least_agreement: float) -> Iterator[tuple]:
+    def leaks(self, readings: list[Templates], least_cover: float, least_agreement: float, least_run: int = 50
+              ) -> Iterator[tuple]:
         """(text, item, share of the item's runs found, agreement of its slots)"""
         best: dict[tuple[int, int], tuple[float, float]] = {}
-        for t, row, i, spots, places in ((t, *hits) for t in readings for hits in self._hits(t, least_cover)):
+        for t, row, i, spots, places in ((t, *hits) for t in readings for hits in self._hits(t, least_cover, least_run)):
             if best.get((row, self.ids[i])) == (1.0, 1.0):
                 continue
-            for own in _occurrences(spots, places, len(self.items[i].words), least_cover * self.runs[i]):
+            long_run = max(1, least_run - WINDOW + 1)
+            least = min(least_cover * self.runs[i], long_run)
+            for own in _occurrences(spots, places, len(self.items[i].words), least, long_run):
                 cover = len(np.unique(places[own])) / int(self.runs[i])
-                if cover >= least_cover:
+                if cover >= least_cover or _longest_run(spots[own], places[own]) >= long_run:
                     agreement = self._agreement(t, i, spots[own], places[own])
                     if agreement >= least_agreement:
                         best[row, self.ids[i]] = max(best.get((row, self.ids[i]), (0.0, 0.0)), (cover, agreement))
@@ -143,7 +147,8 @@ class LeakIndex:
         for (row, item_id), found in best.items():
             yield row, item_id, *found
 
-    def _hits(self, t: Templates, least_cover: float) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    def _hits(self, t: Templates, least_cover: float, least_run: int
+              ) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         """Per text and item with enough runs in common: where these are in the
         text and in the item, ordered by the distance between the two."""
         for size, (maybe, hashes, item, place) in self.tables.items():
@@ -160,7 +165,7 @@ class LeakIndex:
             new = np.ones(len(row) + 1, dtype=bool)
             new[1:-1] = (row[1:] != row[:-1]) | (own[1:] != own[:-1])
             cuts = np.flatnonzero(new) if len(row) else np.zeros(1, dtype=np.int64)
-            enough = np.diff(cuts) >= least_cover * self.runs[own[cuts[:-1]]]
+            enough = np.diff(cuts) >= np.minimum(least_cover * self.runs[own[cuts[:-1]]], max(1, least_run - WINDOW + 1))
             for a, b in zip(cuts[:-1][enough].tolist(), cuts[1:][enough].tolist()):
                 yield int(row[a]), int(own[a]), spot[a:b], at[a:b]
 
@@ -175,13 +180,24 @@ class LeakIndex:
         return len({value for value, _ in pairs}) / len(pairs) if pairs else 1.0
 
 
-def _occurrences(spots: np.ndarray, places: np.ndarray, length: int, least: float) -> Iterator[np.ndarray | slice]:
+def _unbroken(spots: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Where stretches of successive hits begin, and the number of hits."""
+    return np.concatenate([[0], np.flatnonzero((np.diff(spots) != 1) | (np.diff(places) != 1)) + 1, [len(spots)]])
+
+
+def _longest_run(spots: np.ndarray, places: np.ndarray) -> int:
+    return int(np.diff(_unbroken(spots, places)).max())
+
+
+def _occurrences(spots: np.ndarray, places: np.ndarray, length: int, least: float, long_run: int
+                 ) -> Iterator[np.ndarray | slice]:
     """The hits of each copy of an item of ``length`` words in a text.
 
     In an unchanged copy all hits have one distance between text and item. Added
     or missing words shift it, but other copies are about a length away: so hits
     within half a length of a frequent distance are a copy too, each run of the
-    item at the nearest place. Last come all hits, for a copy in scattered parts."""
+    item at the nearest place. Then come all hits, for a copy in scattered parts, and
+    each stretch of at least ``long_run`` successive hits by itself."""
     shift = spots - places
     shifts, first, count = np.unique(shift, return_index=True, return_counts=True)
     for k in np.flatnonzero(count >= least).tolist():
@@ -197,6 +213,9 @@ def _occurrences(spots: np.ndarray, places: np.ndarray, length: int, least: floa
                     near = near[np.lexsort((np.abs(shift[near] - shifts[k]), places[near]))]
                     yield near[np.unique(places[near], return_index=True)[1]]
         yield slice(None)
+    cuts = _unbroken(spots, places)
+    for k in np.flatnonzero(np.diff(cuts) >= long_run).tolist():
+        yield slice(int(cuts[k]), int(cuts[k + 1]))
 
 
 def _indexes(benchmark: DataFrame, part_items: int, item_column: str, text_column: str) -> Iterator[Broadcast]:
@@ -211,7 +230,7 @@ def _indexes(benchmark: DataFrame, part_items: int, item_column: str, text_colum
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least_cover: float = 0.5, least_agreement: float = 0.6,
-               part_items: int = 50_000, id_column: str = "doc_id", text_column: str = "text",
+               least_run: int = 50, part_items: int = 50_000, id_column: str = "doc_id", text_column: str = "text",
                item_column: str = "item_id", item_text_column: str = "text") -> DataFrame:
     """One row per document and benchmark item that it leaks: doc_id, item_id,
     the share of the item's runs found, and how well its slots agree."""
@@ -221,7 +240,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_cover: float = 0.5,
         def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for a, _, data, bounds in text_slices(batch.column(1)):
-                    found = list(index.value.leaks(templates(data, bounds), least_cover, least_agreement))
+                    found = list(index.value.leaks(templates(data, bounds), least_cover, least_agreement, least_run))
                     if found:
                         row, item, cover, agreement = zip(*found)
                         yield pa.RecordBatch.from_pydict({
@@ -235,7 +254,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_cover: float = 0.5,
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, least_cover: float = 0.5, least_agreement: float = 0.6,
-               part_items: int = 50_000, text_column: str = "text", item_column: str = "item_id",
+               least_run: int = 50, part_items: int = 50_000, text_column: str = "text", item_column: str = "item_id",
                item_text_column: str = "text") -> DataFrame:
     """The rows of ``docs`` that leak no benchmark item, unchanged."""
 
@@ -244,7 +263,7 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, least_cover: float = 0.5,
             for batch in batches:
                 clean = np.ones(batch.num_rows, dtype=bool)
                 for a, _, data, bounds in text_slices(batch.column(text_column)):
-                    for row, *_ in index.value.leaks(templates(data, bounds), least_cover, least_agreement):
+                    for row, *_ in index.value.leaks(templates(data, bounds), least_cover, least_agreement, least_run):
                         clean[a + row] = False
                 yield batch.filter(pa.array(clean))
 

@@ -129,6 +129,13 @@ def test_names_that_begin_sentences_may_change():
     assert leaked("Rome is not Paris. London", "Paris") == [1] and leaked("Rome is large. London", "Paris") == []
 
 
+def test_a_long_quotation_is_a_leak_whatever_its_share():
+    item = words(5, 300)
+    around = [" ".join(words(n, 200)) for n in (6, 7)]
+    assert leaked(" ".join([around[0], *item[90:210], around[1]]), " ".join(item)) == [1]
+    assert leaked(" ".join([around[0], *item[90:130], around[1]]), " ".join(item)) == []
+
+
 @pytest.mark.parametrize("text, found", [
     ("Some text.\nReleased under the MIT License.\nMore", ["MIT"]), ("LICENSED UNDER CC-BY-NC 4.0", ["CC-BY-NC-4.0"]),
     ("Redistribution and use in source and binary forms,\nwith or without modification, are permitted\nprovided that the "
