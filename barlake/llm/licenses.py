@@ -14,14 +14,22 @@ Rows that repeat a document are reported each. Other columns are ignored.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Usual wordings of licence notices, one sentence each.
+# Usual wordings of licence notices, and headings and sentences of the standard texts, one each.
 TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except "
                    "in compliance with the License"),
+    ("Apache-2.0", "Apache License"),
+    ("Apache-2.0", "Apache License, Version 2.0"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("BSD", "BSD License"),
+    ("BSD", "BSD 2-Clause License"),
+    ("BSD", "BSD 3-Clause License"),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
             "that the following conditions are met"),
     ("BSD", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file"),
@@ -36,19 +44,55 @@ TEMPLATES = (
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
                 "General Public License as published by the Free Software Foundation, either version 3 of the License, "
                 "or (at your option) any later version"),
+    ("ISC", "ISC License"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    ("MIT", "MIT License"),
+    ("MIT", "The MIT License"),
+    ("MIT", "The MIT License (MIT)"),
     ("MIT", "Released under the MIT License"),
     ("MIT", "Licensed under the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files (the \"Software\"), to deal in the Software without restriction"),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+            "associated documentation files (the \"Software\"), to deal in the Software without restriction, including "
+            "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
+            "copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the "
+            "following conditions"),
+    ("MIT", "The above copyright notice and this permission notice shall be included in all copies or substantial "
+            "portions of the Software"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("Proprietary", "All rights reserved"),
     ("Unlicense", "This is free and unencumbered software released into the public domain"),
 )
 
 
-def bigrams(sentence: Column) -> Column:
-    """Distinct pairs of successive words, without case and punctuation."""
-    words = F.split(F.btrim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " ")), " ")
+def plain_words(sentence: Column) -> Column:
+    """The words in order, without case and punctuation."""
+    return F.split(F.btrim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " ")), " ")
+
+
+def telling_words(least_dice: float) -> list[str]:
+    """Words of which every sentence that is alike enough to a template has one.
+
+    Such a sentence lacks less than a fixed part of the template's bigrams, so
+    words that occur in more of them than that cannot all be missing. Long words
+    are taken first, as they are rare in other text."""
+    chosen = set()
+    for _, text in TEMPLATES:
+        words = re.findall(r"[^\W_]+", text.lower())
+        pairs = set(zip(words, words[1:]))
+        may_lack = len(pairs) * (1 - least_dice / (2 - least_dice))
+        for word in sorted(set(words), key=lambda w: (-len(w), w)):
+            if sum(not chosen.isdisjoint(pair) for pair in pairs) > may_lack + 1e-9:
+                break
+            chosen.add(word)
+    return sorted(chosen)
+
+
+def bigrams(words: Column) -> Column:
+    """Distinct pairs of successive words."""
     pairs = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda a, b: F.concat(a, F.lit(" "), b))
     return F.array_distinct(F.filter(pairs, lambda pair: pair.isNotNull()))
 
@@ -58,13 +102,15 @@ def find_licenses(docs: DataFrame, least_dice: float = 0.8, id_column: str = "do
     """One row per notice: doc_id, the number of its sentence, license and dice."""
     spark = docs.sparkSession
     templates = spark.createDataFrame([(i, *t) for i, t in enumerate(TEMPLATES)], "template int, license string, text string")
-    known = templates.select("template", "license", bigrams(F.col("text")).alias("pairs"))
+    known = templates.select("template", "license", bigrams(plain_words(F.col("text"))).alias("pairs"))
     known = known.select("template", "license", F.size("pairs").alias("known"), F.explode("pairs").alias("pair"))
 
     joined = F.regexp_replace(docs[text_column], r"(?<![.!?:])\r?\n(?=\p{Ll})", " ")
     sentences = docs.select(F.monotonically_increasing_id().alias("row"), docs[id_column].alias("doc_id"),
                             F.posexplode(F.split(joined, r"[\r\n]+|(?<=[.!?]) +")).alias("sentence", "text"))
-    own = sentences.select("row", "doc_id", "sentence", bigrams(F.col("text")).alias("pairs"))
+    worded = sentences.select("row", "doc_id", "sentence", plain_words(F.col("text")).alias("words"))
+    telling = F.array(*map(F.lit, telling_words(least_dice)))
+    own = worded.where(F.arrays_overlap("words", telling)).select("row", "doc_id", "sentence", bigrams(F.col("words")).alias("pairs"))
     own = own.select("row", "doc_id", "sentence", F.size("pairs").alias("size"), F.explode("pairs").alias("pair"))
 
     # 2 * shared / (size + known) can only reach the threshold if neither side is too long for the other.

@@ -146,3 +146,36 @@ def test_licence_notices(documents, text, found):
     got = licenses.find_licenses(documents((1, text), (1, text))).collect()
     assert sorted(r.license for r in got) == sorted(found * 2) and all(0.8 <= r.dice <= 1 for r in got)
     assert licenses.find_licenses(documents((1, text)).limit(0)).count() == 0
+
+
+MIT = """{heading}
+
+Copyright (c) 2020 Someone
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+"""
+ISC = """ISC License
+
+Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+"""
+
+
+def licences(documents, *texts):
+    got = licenses.find_licenses(documents(*enumerate(texts))).collect()
+    return [[r.license for r in sorted(got, key=lambda r: r.sentence) if r.doc_id == i] for i in range(len(texts))]
+
+
+def test_standard_licence_texts(documents):
+    texts = [MIT.format(heading="MIT License"), MIT.format(heading="The MIT License (MIT)"), ISC,
+             "BSD 3-Clause License\n\nCopyright", "Mozilla Public License Version 2.0\n====", "Apache License\n\nmore"]
+    assert licences(documents, *texts) == [["MIT"] * 3, ["MIT"] * 3, ["ISC"] * 2, ["BSD"], ["MPL-2.0"], ["Apache-2.0"]]
