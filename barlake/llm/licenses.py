@@ -7,7 +7,8 @@ Everything is built from Spark SQL functions: the sentences' bigrams are joined
 with those of the templates, and shared ones counted.
 
 Defined results: a NULL or empty text has no notices. A sentence ends at a line
-break, unless the next line goes on in lower case, or after a full stop. Of
+break, unless the next line goes on in lower case or with a word such as
+"License", or after a full stop; indentation and comment markers do not count. Of
 several alike templates the most alike one is reported, then the first by name.
 Rows that repeat a document are reported each. Other columns are ignored.
 """
@@ -68,6 +69,12 @@ TEMPLATES = (
 )
 
 
+# A line break inside a sentence, with the indentation and comment marker of the next line. A star or dash at the very
+# start of a line is a list's.
+WRAP = (r"(?<![.!?: \t*])[ \t*]*\r?\n(?:[ \t]+\*+|[ \t]*(?://+|#+|--+|;+|%+|>+))?[ \t]*[(\"]?"
+        r"(?=\p{Ll}|(?:GNU|Lesser|Affero|General|Public|License|Free|Software|Foundation|Version)\b)")
+
+
 def plain_words(sentence: Column) -> Column:
     """The words in order, without case and punctuation."""
     return F.split(F.btrim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " ")), " ")
@@ -105,7 +112,7 @@ def find_licenses(docs: DataFrame, least_dice: float = 0.8, id_column: str = "do
     known = templates.select("template", "license", bigrams(plain_words(F.col("text"))).alias("pairs"))
     known = known.select("template", "license", F.size("pairs").alias("known"), F.explode("pairs").alias("pair"))
 
-    joined = F.regexp_replace(docs[text_column], r"(?<![.!?:])\r?\n(?=\p{Ll})", " ")
+    joined = F.regexp_replace(docs[text_column], WRAP, " ")
     sentences = docs.select(F.monotonically_increasing_id().alias("row"), docs[id_column].alias("doc_id"),
                             F.posexplode(F.split(joined, r"[\r\n]+|(?<=[.!?]) +")).alias("sentence", "text"))
     worded = sentences.select("row", "doc_id", "sentence", plain_words(F.col("text")).alias("words"))

@@ -179,3 +179,11 @@ def test_standard_licence_texts(documents):
     texts = [MIT.format(heading="MIT License"), MIT.format(heading="The MIT License (MIT)"), ISC,
              "BSD 3-Clause License\n\nCopyright", "Mozilla Public License Version 2.0\n====", "Apache License\n\nmore"]
     assert licences(documents, *texts) == [["MIT"] * 3, ["MIT"] * 3, ["ISC"] * 2, ["BSD"], ["MPL-2.0"], ["Apache-2.0"]]
+
+
+def test_notices_wrapped_in_comments(documents):
+    lines = ["Redistribution and use in source and binary forms, with or without",
+             "modification, are permitted provided that the following conditions are met:"]
+    texts = ["\n".join(mark + line for line in lines) for mark in (" * ", "# ", "// ", "    ", "-- ", "\t;; ")]
+    assert licences(documents, *texts) == [["BSD"]] * 6
+    assert licences(documents, "* released under the MIT license\n* all rights reserved") == [["MIT", "Proprietary"]]
