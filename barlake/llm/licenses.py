@@ -20,6 +20,20 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Licences with the same wordings but for their names, versions and dates.
+GNU = (("AGPL-3.0", "Affero General", "3", "19 November 2007"), ("GPL-2.0", "General", "2", "June 1991"),
+       ("GPL-3.0", "General", "3", "29 June 2007"), ("LGPL-2.0", "Library General", "2", "June 1991"),
+       ("LGPL-2.1", "Lesser General", "2.1", "February 1999"), ("LGPL-3.0", "Lesser General", "3", "29 June 2007"))
+GNU_WORDINGS = (
+    "GNU {name} Public License Version {version}, {date}",
+    "This work is licensed under the GNU {name} Public License, version {version}",
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name} Public "
+    "License as published by the Free Software Foundation, either version {version} of the License, or (at your option) "
+    "any later version",
+    "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {name} Public "
+    "License version {version} as published by the Free Software Foundation",
+)
+
 # Usual wordings of licence notices, and headings and sentences of the standard texts, one each.
 TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
@@ -41,10 +55,6 @@ TEMPLATES = (
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related rights to this work"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                "General Public License as published by the Free Software Foundation, either version 3 of the License, "
-                "or (at your option) any later version"),
     ("ISC", "ISC License"),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
             "hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
@@ -66,6 +76,12 @@ TEMPLATES = (
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("Proprietary", "All rights reserved"),
     ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    *((license, wording.format(name=name, version=version, date=date))
+      for license, name, version, date in GNU for wording in GNU_WORDINGS),
+    *((f"CC-{short}-4.0", wording.format(short=short, name=name)) for short, name in (
+        ("BY-NC-ND", "NonCommercial-NoDerivatives"), ("BY-NC-SA", "NonCommercial-ShareAlike"), ("BY-ND", "NoDerivatives"))
+      for wording in ("Licensed under CC {short} 4.0",
+                      "This work is licensed under a Creative Commons Attribution-{name} 4.0 International License")),
 )
 
 

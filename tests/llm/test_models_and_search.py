@@ -187,3 +187,14 @@ def test_notices_wrapped_in_comments(documents):
     texts = ["\n".join(mark + line for line in lines) for mark in (" * ", "# ", "// ", "    ", "-- ", "\t;; ")]
     assert licences(documents, *texts) == [["BSD"]] * 6
     assert licences(documents, "* released under the MIT license\n* all rights reserved") == [["MIT", "Proprietary"]]
+
+
+def test_alike_licences_are_told_apart(documents):
+    notice = ("    This {} is free software{} you can redistribute it and/or modify\n    it under the terms of the GNU {} Public\n"
+              "    License as published by the Free Software Foundation{} either version {} of the License, or\n"
+              "    (at your option) any later version.\n")
+    known = {"GPL-2.0": ("program", ";", "General", ";", "2"), "GPL-3.0": ("program", ":", "General", ",", "3"),
+             "LGPL-2.1": ("library", ";", "Lesser General", ";", "2.1"), "LGPL-3.0": ("program", ":", "Lesser General", ",", "3"),
+             "AGPL-3.0": ("program", ":", "Affero General", ",", "3")}
+    assert licences(documents, *(notice.format(*parts) for parts in known.values())) == [[name] for name in known]
+    assert licences(documents, "          GNU GENERAL PUBLIC LICENSE\n             Version 2, June 1991\n\n") == [["GPL-2.0"]]
