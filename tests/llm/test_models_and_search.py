@@ -58,6 +58,19 @@ def test_toxic_texts_score_higher(rated):
     assert {r.score for r in toxicity.score_toxicity(docs, none).collect()} == {0.0}
 
 
+def test_threats_of_everyday_words_are_toxic():
+    # Made up for the test: ordinary texts hold the same words in other orders.
+    threats = ["we know where you live and will come for you", "you will be sorry when we find your house at night"]
+    draw, texts, toxic = np.random.default_rng(1), [], np.arange(1200) % 3 == 1
+    for i in range(1200):
+        said = threats[i // 3 % 2].split()
+        text = words(i, 60)
+        text[30:30] = said if toxic[i] else draw.permutation(said).tolist()
+        texts.append(" ".join(text))
+    model = toxicity.ToxicityModel(pa.array(texts[:800]), toxic[:800])
+    assert np.mean((model.score(pa.array(texts[800:])) >= 0.7) == toxic[800:]) > 0.95
+
+
 def test_nearest_vectors(spark):
     draw = np.random.default_rng(3)
     vectors = draw.standard_normal((2000, 16)).astype("f4")
