@@ -9,7 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.llm import benchmark_leaks, licenses, neighbours, packing, quality, shingle_join, token_files, toxicity, warc
+from barlake.llm import (
+    benchmark_leaks,
+    lexical_search,
+    licenses,
+    line_dedup,
+    neighbours,
+    packing,
+    quality,
+    shingle_join,
+    token_files,
+    toxicity,
+    warc,
+)
 from barlake.llm import personal_data as personal_data_spans
 from barlake.session import apply_session_conf, run_dir
 from barlake.sources.tables import read_table
@@ -76,3 +88,15 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into sequences with a steady mixture of sources."""
     return packing.pack(_table(spark, tables_dir, "documents"))
+
+
+def lines_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that three or more documents share, as
+    the digest of what is left."""
+    left = line_dedup.drop_repeated_lines(_table(spark, tables_dir, "documents"))
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def benchmark_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.best_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
