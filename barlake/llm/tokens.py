@@ -2,8 +2,9 @@
 
 Such a vocabulary never joins text across the border between a non-space
 character and white space. So a text is cut there, and each distinct piece is
-encoded once per worker; repeated words cost one look-up. The ids equal those
-of encoding the whole text at once.
+encoded once per worker; repeated words cost one look-up. The vocabulary's own
+marks, such as the end of a text, are ids of their own wherever a text spells them
+out. The ids equal those of encoding the whole text at once.
 """
 
 from __future__ import annotations
@@ -60,12 +61,14 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings are ordinary text in a corpus
         vocabulary = self.tokenizer.get_vocab()
         self.bytes_of = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
         for token, i in vocabulary.items():  # a byte-level vocabulary writes each byte as one character
             self.bytes_of[i] = len(token)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.added = {t.content: np.array([i], dtype=self.dtype).tobytes()
+                      for i, t in self.tokenizer.get_added_tokens_decoder().items()}
+        self.between = re.compile("(" + "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) + ")")
         self.marks = {m: array(self.dtype.char, self.tokenizer.encode(m, add_special_tokens=False).ids).tobytes() for m in ",."}
         self.known: dict[str, bytes] = {}
         self.remember, self.longest = remember, longest
@@ -76,6 +79,13 @@ class PieceEncoder:
         some: list[list[str]] = []
         held = 0
         for text in texts:
+            if text and any(mark in text for mark in self.added):
+                parts = self.between.split(text)
+                ids = [self.added[mark] for mark in parts[1::2]]
+                out += self._join(some)
+                out.append(b"".join(x for pair in zip(self.encode(parts[::2]), [*ids, b""]) for x in pair))
+                some, held = [], 0
+                continue
             if text and len(text) > SPAN:
                 out += self._join(some)
                 out.append(b"".join(b"".join(self._join([part])) for part in _spans(text)))

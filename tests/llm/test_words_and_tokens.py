@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 from barlake.llm import words as w
 from barlake.llm.tokens import PieceEncoder, vocabulary_path
@@ -31,23 +32,39 @@ def test_shingles_of_short_and_repeating_texts():
     assert sizes == [1, 1, 3, 0]
 
 
+END = "<|endoftext|>"
+
+
 @pytest.fixture(scope="module")
 def coder():
     return PieceEncoder(vocabulary_path(), remember=500)
 
 
+@pytest.fixture(scope="module")
+def library():
+    return Tokenizer.from_file(vocabulary_path())
+
+
 @pytest.mark.parametrize("text", [
     "plain words, and more.", "  lead and trail  ", "a\n\n\nb \n c\t\td", "don't 's 'S", "<|endoftext|> is text", "\x00 a\x00b",
     "a\x1cb \x1c c", " em 　space\x85", "日本 語。1234 5,6", "\r\nx\r\n", "🙂🙂 🙂", ".,., a. b,c", ""])
-def test_pieces_give_the_ids_of_the_whole_text(coder, text):
+def test_pieces_give_the_ids_of_the_whole_text(coder, library, text):
     for t in (text, text + " " + text, "x" * 1_000_001 + text):
         got = np.frombuffer(coder.encode([t])[0], dtype=coder.dtype).tolist()
-        assert got == coder.tokenizer.encode(t, add_special_tokens=False).ids
+        assert got == library.encode(t, add_special_tokens=False).ids
+
+
+@pytest.mark.parametrize("text", [END, f"{END} start", f"in the {END}  middle", f"end \n{END}", f"two{END}{END} in a row", f"{END}" * 5000,
+                                  "<|endoftext| >", f"<|{END}|>", "word " * 300_000 + END + " word" * 300_000])
+def test_marks_in_a_text_are_ids_of_their_own(coder, library, text):
+    got = [np.frombuffer(b, dtype=coder.dtype).tolist() for b in coder.encode(["before", text, None, "after"])]
+    assert got == [library.encode(t, add_special_tokens=False).ids for t in ("before", text, "", "after")]
+    assert END not in text or 50256 in got[1]
 
 
-def test_forgetting_pieces_changes_nothing(coder):
+def test_forgetting_pieces_changes_nothing(coder, library):
     texts = [" ".join(words(i, 300)) for i in range(20)] + [None]
-    want = [coder.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    want = [library.encode(t or "", add_special_tokens=False).ids for t in texts]
     for _ in range(2):
         assert [np.frombuffer(b, dtype=coder.dtype).tolist() for b in coder.encode(texts)] == want
     assert len(coder.known) <= 500 + 20 * 300
