@@ -24,6 +24,7 @@ from barlake.operators import (
     integrity,
     lineage,
     normalize,
+    row_rules,
     series_status,
     symbols,
     table_contract,
@@ -244,6 +245,11 @@ def contract_rule_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return contracts.contract_rule_check(_t(spark, tables_dir, "kline_lines"))
 
 
+def row_predicate_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bar lines that break conditions passed as SQL text."""
+    return row_rules.check_bar_lines(_t(spark, tables_dir, "kline_lines"), row_rules.ODD_BAR_RULES)
+
+
 def contract_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, errors and pass flag per Bronze bar file."""
     return contracts.contract_summary(_t(spark, tables_dir, "kline_lines"))

@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions.values import decimal_or_null, integer_or_null
+from barlake.operators.row_rules import broken_rules
 
+TYPES = {"text": "string", "integer": "bigint", "decimal": "double"}
 PARSERS = {"text": F.col, "integer": integer_or_null, "decimal": decimal_or_null}
 COMPARISONS = {">": operator.gt, ">=": operator.ge, "<": operator.lt, "<=": operator.le, "==": operator.eq,
                "!=": operator.ne}
@@ -18,13 +20,14 @@ COMPARISONS = {">": operator.gt, ">=": operator.ge, "<": operator.lt, "<=": oper
 @dataclass(frozen=True)
 class TableContract:
     """``columns`` maps names to 'text', 'integer' or 'decimal'; ``rules`` maps names
-    to (column, comparison, column or number)."""
+    to (column, comparison, column or number), or to any condition over the columns
+    as SQL text."""
 
     name: str
     columns: dict[str, str]
     key: tuple[str, ...]
     nullable: frozenset[str] = frozenset()
-    rules: dict[str, tuple[str, str, str | float]] = field(default_factory=dict)
+    rules: dict[str, tuple[str, str, str | float] | str] = field(default_factory=dict)
 
     def __post_init__(self):
         if not self.columns or not self.key:
@@ -51,7 +54,8 @@ def check_table(rows: DataFrame, contract: TableContract) -> DataFrame:
             continue
         counts += [(name, "null", F.count_if(F.col(name).isNull()))] * required
         counts.append((name, "type", F.count_if(F.col(name).isNotNull() & value(name).isNull())))
-    for name, (left, comparison, right) in contract.rules.items():
+    conditions = {name: rule for name, rule in contract.rules.items() if isinstance(rule, str)}
+    for name, (left, comparison, right) in ((n, r) for n, r in contract.rules.items() if n not in conditions):
         holds = COMPARISONS[comparison](value(left), value(right))
         counts.append((name, "rule", F.count_if(~F.coalesce(holds, F.lit(False)))))
 
@@ -61,6 +65,11 @@ def check_table(rows: DataFrame, contract: TableContract) -> DataFrame:
 
     found = rows.agg(*[amount.alias(f"n{i}") for i, (*_, amount) in enumerate(counts)])
     found = found.select(F.inline(F.array(*[labelled(s, r, F.col(f"n{i}")) for i, (s, r, _) in enumerate(counts)])))
+    if conditions:
+        typed = rows.select(*[value(name).cast(TYPES[kind]).alias(name) for name, kind in contract.columns.items()])
+        broken = broken_rules(typed, conditions, ()).groupBy("rule").agg(F.count(F.lit(1)).alias("n"))
+        found = found.unionByName(broken.select(F.lit(contract.name).alias("contract"), F.col("rule").alias("subject"),
+                                                F.lit("rule").alias("reason"), F.col("n").alias("violations")))
     if there >= set(contract.key):
         shared = rows.dropna(subset=list(contract.key)).groupBy(*contract.key).agg(F.count(F.lit(1)).alias("n"))
         repeats = F.coalesce(F.sum("n"), F.lit(0))

@@ -18,6 +18,7 @@ from barlake.operators import (
     integrity,
     lineage,
     normalize,
+    row_rules,
     symbols,
     trade_health,
     trades,
@@ -28,6 +29,7 @@ from barlake.sources import listing, rest
 from barlake.streaming import messages
 
 REFERENCE_SQL: dict[str, str] = {
+    "row_predicate_check": row_rules.ODD_BARS_SQL,
     "daily_ohlcv": bars.DAILY_OHLCV_SQL,
     "vwap_volatility": bars.VWAP_VOLATILITY_SQL,
     "bar_gaps": bars.BAR_GAPS_SQL,
