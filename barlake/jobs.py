@@ -36,7 +36,7 @@ from barlake.plans import backfill, dims, export, fill, sink, verify
 from barlake.session import apply_session_conf, run_dir
 from barlake.sources import listing, rest
 from barlake.sources.tables import read_table
-from barlake.streaming import ingest, messages
+from barlake.streaming import handover, ingest, messages
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -213,10 +213,11 @@ def checksum_verify(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def archive_verify(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Verification status of every zip and orphan sidecar; writes the ledger and
-    the quarantine list."""
+    """Verification status of every zip and orphan sidecar; writes the ledger, the
+    quarantine list and the counts of the run."""
     run, local = run_dir(spark, "verify-run"), _t(spark, tables_dir, "local_files")
-    return verify.verify_run(spark, local, run + "/ledger", run + "/quarantine", entries=integrity.newest_markers(local))
+    return verify.verify_run(spark, local, run + "/ledger", run + "/quarantine", entries=integrity.newest_markers(local),
+                             counts_dir=run + "/counts")
 
 
 def verify_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -451,6 +452,14 @@ def kline_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
                     "trade_count", "taker_buy_volume", "taker_buy_quote_volume", "source", "data_type")
 
 
+def live_archive_handover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live bars, each replaced by the archive's bar once its file is loaded."""
+    lake, stream = _lake(spark), ingest.message_stream(spark, tables_dir)
+    handover.run_live_bars(stream, lake).awaitTermination()
+    handover.load_archive_bars(_t(spark, tables_dir, "minute_lines"), lake)
+    return handover.current_bars(_t(spark, tables_dir, "ws_messages"), lake)
+
+
 def stream_closed_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each stream bar once, from its final update."""
     t = ingest.stream_closed_bars(spark, tables_dir)

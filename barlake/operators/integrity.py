@@ -7,6 +7,8 @@ travels through joins and shuffles, never the file bytes.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,13 +72,19 @@ def checksum_verify(local_files: DataFrame) -> DataFrame:
     )
 
 
-def digests_of(local_files: DataFrame, wanted: DataFrame, most: int = 200_000) -> DataFrame:
-    """``path, actual`` of the wanted zips. Up to ``most`` paths are sent to the
-    tasks that scan the files, so other zips are not hashed; beyond that, hashing
-    all of them costs less than moving their bytes to a join."""
-    if wanted.count() <= most:
-        local_files = local_files.join(F.broadcast(wanted), "path", "left_semi")
-    return zip_digests(local_files).select("path", "actual")
+def digests_of(local_files: DataFrame, wanted: DataFrame, part_paths: int = 5_000_000) -> DataFrame:
+    """``path, actual`` of the wanted zips; no other zip is hashed and no file's
+    bytes are moved. The tasks that scan the files get the 64-bit hashes of the
+    wanted paths, at most ``part_paths`` of them at once; each further part takes
+    another pass over the files."""
+    prints = wanted.select(F.xxhash64("path").alias("wanted_hash"))
+    parts = max(1, -(-prints.count() // part_paths))
+
+    def of(part: int) -> DataFrame:
+        own = prints.where(F.pmod("wanted_hash", F.lit(parts)) == part)
+        return local_files.join(F.broadcast(own), F.xxhash64(local_files["path"]) == own["wanted_hash"], "left_semi")
+
+    return zip_digests(reduce(DataFrame.unionByName, map(of, range(parts)))).select("path", "actual")
 
 
 def verify_files(local_files: DataFrame, entries: DataFrame, as_of_s: int = DEFAULT_AS_OF_S) -> DataFrame:

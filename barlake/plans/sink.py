@@ -4,7 +4,7 @@ A load replaces exactly the (series, day) slices it brings and keeps every other
 stored row, so rerunning a load gives the same table. Tables are plain Parquet
 partitioned by market, interval or kind, and day (not by symbol, which would
 make thousands of tiny files); a load rewrites only the partitions it touches,
-through a staging folder, with dynamic partition overwrite.
+with dynamic partition overwrite.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from barlake.functions.archive import path_parts
 from barlake.functions.values import integer_or_null, is_integer_text, to_micros, utc_day_of_micros
 from barlake.operators import lineage as lineage_ops
 from barlake.operators.contracts import kline_contract_gate
+from barlake.operators.dedup import keep_first, source_rank
 from barlake.operators import normalize as normalize_sql
 from barlake.operators.normalize import (
     DEFAULT_INGESTED_AT_US,
@@ -51,19 +52,20 @@ from barlake.sources.rest import rest_agg_trade_decode, rest_funding_text, rest_
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A Silver table: schema, partition columns, and the columns of one
-    replaceable slice (series key plus day)."""
+    """A Silver table: schema, partition columns, the columns of one replaceable
+    slice (series key plus day), and what tells two rows of a slice apart."""
 
     name: str
     ddl: str
     partition_cols: tuple[str, ...]
     slice_cols: tuple[str, ...]
+    row_cols: tuple[str, ...] = ("ts_event",)
 
 
 KLINES = TableSpec("klines", KLINE_TABLE_DDL, ("trade_type", "interval", "ts_date"),
                    ("trade_type", "symbol", "interval", "ts_date"))
 TRADES = TableSpec("aggTrades", TRADE_TABLE_DDL, ("trade_type", "ts_date"),
-                   ("trade_type", "symbol", "data_type", "ts_date"))
+                   ("trade_type", "symbol", "data_type", "ts_date"), ("ts_event", "trade_id"))
 FUNDING = TableSpec("fundingRate", FUNDING_TABLE_DDL, ("trade_type", "ts_date"), ("trade_type", "symbol", "ts_date"))
 
 DLQ_DDL = "symbol string, data_type string, error string, ingested_at bigint, source string"
@@ -127,6 +129,13 @@ def replace_slices(stored: DataFrame, incoming: DataFrame, slice_cols: tuple[str
     return kept.unionByName(incoming.select(*stored.columns))
 
 
+def merge_rows(stored: DataFrame, incoming: DataFrame, spec: TableSpec) -> DataFrame:
+    """All stored and incoming rows, one for each row key: by source precedence,
+    then the newest load. Nothing is displaced but other copies of the same row."""
+    order = [source_rank("source"), F.col("ingested_at").desc_nulls_last(), F.xxhash64(*stored.columns)]
+    return keep_first(stored.unionByName(incoming.select(*stored.columns)), [*spec.slice_cols, *spec.row_cols], order)
+
+
 def touched_partitions(incoming: DataFrame, partition_cols: tuple[str, ...]) -> Column:
     """A filter on literal partition values, which Spark applies to folders before
     it reads any file. There are as many values as partitions to rewrite."""
@@ -186,31 +195,38 @@ def read_stored(spark: SparkSession, table_dir: str, spec: TableSpec) -> DataFra
     return spark.createDataFrame([], spec.ddl)
 
 
-def load_into_table(spark: SparkSession, incoming: DataFrame, table_dir: str, spec: TableSpec) -> DataFrame:
-    """Replace the incoming slices in a partitioned Parquet table.
+def load_into_table(spark: SparkSession, incoming: DataFrame, table_dir: str, spec: TableSpec, by_row: bool = False
+                    ) -> DataFrame:
+    """Replace the incoming slices in a partitioned Parquet table, or with ``by_row``
+    only the incoming rows, for loads that may bring part of a day.
 
-    Only the partitions holding incoming rows are read, merged and rewritten;
-    the merge is staged first because a table cannot be overwritten while it is
-    read. One writer per table is assumed; the load is idempotent, not atomic.
-    Returns the number of incoming rows per market and symbol.
+    Only the partitions holding incoming rows are read, merged and rewritten, in
+    one step: Spark writes new partitions beside the table and puts them in the
+    place of the old ones at the end, so a load that fails before that changes
+    nothing. Into a new table rows go straight; otherwise they are staged, since
+    they are read once for their slices and once for their values. One writer per
+    table is assumed; the load is idempotent, not atomic. Returns the number of
+    incoming rows per market and symbol.
     """
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     columns = [f.split()[0] for f in spec.ddl.split(", ")]
-    staging = run_dir(spark, f"staging-{spec.name}")
-    incoming.select(*columns).write.parquet(staging + "/incoming")
-    result = staged_in = spark.read.schema(spec.ddl).parquet(staging + "/incoming")
-    counts = staged_in.groupBy("trade_type", "symbol").agg(F.count(F.lit(1)).alias("rows"))
-    counts = spark.createDataFrame(counts.collect(), counts.schema)  # one row per symbol
-    if path_exists(spark, table_dir):
-        stored = read_stored(spark, table_dir, spec).where(touched_partitions(staged_in, spec.partition_cols))
-        replace_slices(stored, staged_in, spec.slice_cols).write.parquet(staging + "/merged")
-        result = spark.read.schema(spec.ddl).parquet(staging + "/merged")
+    rows, staging = incoming.select(*columns), None
+    if by_row or path_exists(spark, table_dir):
+        staging = run_dir(spark, f"staging-{spec.name}")
+        rows.write.parquet(staging)
+        incoming = spark.read.schema(spec.ddl).parquet(staging)
+        stored = read_stored(spark, table_dir, spec).where(touched_partitions(incoming, spec.partition_cols))
+        rows = merge_rows(stored, incoming, spec) if by_row else replace_slices(stored, incoming, spec.slice_cols)
     # Rebalance groups rows by partition value but lets adaptive execution
     # split a hot partition (one liquid symbol's day) over several tasks.
-    (result.hint("rebalance", *spec.partition_cols)
+    (rows.hint("rebalance", *spec.partition_cols)
      .sortWithinPartitions(*spec.partition_cols, "symbol", "ts_event")
      .write.mode("overwrite").partitionBy(*spec.partition_cols).parquet(table_dir))
-    remove_own_folder(spark, staging)
+    loaded = incoming if staging else read_stored(spark, table_dir, spec)
+    counts = loaded.groupBy("trade_type", "symbol").agg(F.count(F.lit(1)).alias("rows"))
+    counts = spark.createDataFrame(counts.collect(), counts.schema)  # one row per symbol
+    if staging:
+        remove_own_folder(spark, staging)
     return counts
 
 
@@ -266,13 +282,13 @@ TABLES = {"klines": KLINES, "aggTrades": TRADES, "trades": TRADES, "fundingRate"
 
 
 def load(spark: SparkSession, incoming: DataFrame, lake: LakePaths, data_type: str, errors: DataFrame | None = None,
-         ingested_at_us: int = DEFAULT_INGESTED_AT_US) -> DataFrame:
+         ingested_at_us: int = DEFAULT_INGESTED_AT_US, by_row: bool = False) -> DataFrame:
     """Load typed rows of one kind, append one 'sunk' event per symbol with its
     own row count, and one dead letter per unreadable file. Aggregate and raw
     trades share a table and never replace each other. Returns the table as stored
     after the load."""
     spec = TABLES[data_type]
-    counts = load_into_table(spark, incoming, lake.table(spec.name), spec)
+    counts = load_into_table(spark, incoming, lake.table(spec.name), spec, by_row)
     append_lineage(spark, lineage_ops.count_events(counts, data_type), lake.table("lineage"))
     if errors is not None:
         dead_letters(errors, data_type, ingested_at_us // 1000).write.mode("append").parquet(lake.table("dlq"))
@@ -310,7 +326,7 @@ FILE_FORMATS = {
 
 
 def load_files(spark: SparkSession, files: DataFrame, lake: LakePaths, data_type: str, filled: DataFrame | None = None,
-               ingested_at_us: int = DEFAULT_INGESTED_AT_US) -> DataFrame:
+               ingested_at_us: int = DEFAULT_INGESTED_AT_US, by_row: bool = False) -> DataFrame:
     """Load archive zips of one kind, and filled CSV files where given.
 
     ``files`` has path and optionally content, ``filled`` the filled rows with
@@ -326,7 +342,7 @@ def load_files(spark: SparkSession, files: DataFrame, lake: LakePaths, data_type
     if filled is not None and fill_to_rows:
         rows = fill_to_rows(with_path_columns(filled, "path"), "api_filled", ingested_at_us)
         incoming = incoming.unionByName(rows)
-    table = load(spark, incoming, lake, data_type, errors, ingested_at_us)
+    table = load(spark, incoming, lake, data_type, errors, ingested_at_us, by_row)
     remove_own_folder(spark, staging)
     return table
 

@@ -25,9 +25,11 @@ def read_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
 
 
 def verify_run(spark: SparkSession, local_files: DataFrame, ledger_dir: str, quarantine_dir: str,
-               as_of_s: int = integrity.DEFAULT_AS_OF_S, entries: DataFrame | None = None) -> DataFrame:
+               as_of_s: int = integrity.DEFAULT_AS_OF_S, entries: DataFrame | None = None,
+               counts_dir: str | None = None) -> DataFrame:
     """Verify what is new, changed or has not passed since the stored ledger (or
-    since ``entries``), then write the new ledger and the quarantine list. Returns
+    since ``entries``), then write the new ledger and the quarantine list, and add
+    the run's number of files per status to the table in ``counts_dir``. Returns
     every file's status."""
     entries = read_ledger(spark, ledger_dir) if entries is None else entries
     staged = run_dir(spark, "verify")
@@ -35,6 +37,8 @@ def verify_run(spark: SparkSession, local_files: DataFrame, ledger_dir: str, qua
     result = spark.read.parquet(staged)
     integrity.ledger_of(result).write.mode("overwrite").parquet(ledger_dir)
     integrity.quarantine_list(result).write.mode("overwrite").parquet(quarantine_dir)
+    if counts_dir:
+        run_counts(result).withColumn("verified_at_s", F.lit(as_of_s).cast("bigint")).write.mode("append").parquet(counts_dir)
     return result
 
 

@@ -26,9 +26,10 @@ from barlake.operators import (
 )
 from barlake.plans import export, sink
 from barlake.sources import listing, rest
-from barlake.streaming import messages
+from barlake.streaming import handover, messages
 
 REFERENCE_SQL: dict[str, str] = {
+    "live_archive_handover": handover.LIVE_ARCHIVE_HANDOVER_SQL,
     "row_predicate_check": row_rules.ODD_BARS_SQL,
     "daily_ohlcv": bars.DAILY_OHLCV_SQL,
     "vwap_volatility": bars.VWAP_VOLATILITY_SQL,

@@ -1,13 +1,18 @@
 """Structured Streaming jobs over landed stream messages.
 
 Each job reads the landed messages as a file stream, decodes every micro-batch
-statelessly, and appends its rows to a keyed Parquet table with ``foreachBatch``,
-in a folder named after the batch. A batch that is replayed after a restart
-replaces its own folder. Reading the table keeps, per row key, the row that wins
-a fixed order (for bars: the most trades, then the newest message), so arrival
-order, duplicates, late replays and restarts all give the same rows, and the cost
-of a batch does not grow with the table. The stream's checkpoint records which
-input files were consumed. No watermark or state store is needed.
+statelessly, and adds its rows to a keyed Parquet table with ``foreachBatch``.
+Reading the table keeps, per row key, the row that wins a fixed order (for bars:
+the most trades, then the newest message), so arrival order, duplicates, late
+replays and restarts all give the same rows, and copies of a row do no harm.
+
+A batch goes into one of MERGE_EVERY slots in turn. When all slots of a level are
+full, their winners are written to a slot of the next level, and only then are the
+full ones used again. So every row is in a finished slot at any time: a run that
+stops within a batch or a merge repeats that batch, and nothing is lost. The
+number of slots grows with the logarithm of the number of batches, and each row is
+rewritten once per level. The stream's checkpoint records which input files were
+consumed. No watermark or state store is needed.
 """
 
 from __future__ import annotations
@@ -29,6 +34,9 @@ from barlake.sources.tables import table_path
 from barlake.streaming.messages import closed_bars, mark_price_funding_rows, stream_bars
 
 
+MERGE_EVERY = 8  # batches, or slots of any level
+
+
 @dataclass(frozen=True)
 class UpsertSpec:
     """A keyed table: row key and winning order."""
@@ -69,28 +77,43 @@ def message_stream(spark: SparkSession, tables_dir: str, name: str = "ws_message
     return reader.load(path)
 
 
-def append_batch(batch: DataFrame, table_dir: str, name: str, spec: UpsertSpec) -> None:
-    """Write the winners of one micro-batch to their own folder of the table."""
-    keep_first(batch, spec.key, spec.order()).write.mode("overwrite").parquet(f"{table_dir}/batch={name}")
+def _winners(rows: DataFrame, spec: UpsertSpec) -> DataFrame:
+    return keep_first(rows, spec.key, [*spec.order(), F.col("ingested_at").asc()])
+
+
+def add_batch(batch: DataFrame, stream_dir: str, number: int, spec: UpsertSpec,
+              needed: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    """Write the winners of micro-batch ``number`` to their slot, and merge levels
+    that are full. Merged rows that ``needed`` leaves out are not kept."""
+    rows, level = _winners(batch, spec), 0
+    rows.write.mode("overwrite").parquet(f"{stream_dir}/level=0/slot={number % MERGE_EVERY}")
+    while (number + 1) % MERGE_EVERY == 0:
+        full = batch.sparkSession.read.schema(batch.schema).parquet(f"{stream_dir}/level={level}").select(*batch.columns)
+        merged = _winners(full, spec)
+        level, number = level + 1, number // MERGE_EVERY
+        (needed(merged) if needed else merged).write.mode("overwrite").parquet(
+            f"{stream_dir}/level={level}/slot={number % MERGE_EVERY}")
 
 
 def read_upserts(spark: SparkSession, table_dir: str, schema: StructType, spec: UpsertSpec) -> DataFrame:
-    """The keyed table as of now: one row per key over all batches."""
+    """The keyed table as of now: one row per key over all slots."""
     if not path_exists(spark, table_dir):
         return spark.createDataFrame([], schema)
-    return keep_first(spark.read.schema(schema).parquet(table_dir), spec.key, spec.order())
+    return _winners(spark.read.schema(schema).parquet(table_dir).select(*schema.names), spec)
 
 
 def run_upsert_stream(rows: DataFrame, table_dir: str, checkpoint_dir: str,
-                      spec: UpsertSpec, available_now: bool = True, process_time: str = "5 seconds"):
+                      spec: UpsertSpec, available_now: bool = True, process_time: str = "5 seconds",
+                      needed: Callable[[DataFrame], DataFrame] | None = None):
     """Start the micro-batch upsert. With ``available_now`` it processes what has
-    landed and stops; otherwise it triggers every ``process_time``."""
+    landed and stops; otherwise it triggers every ``process_time``. ``needed`` may
+    leave out rows when batches are merged (see ``add_batch``)."""
 
     stream = hashlib.sha256(checkpoint_dir.encode()).hexdigest()[:12]  # another checkpoint counts its batches anew
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         stamped = batch.withColumn("ingested_at", F.lit(int(time.time() * 1_000_000)).cast("bigint"))
-        append_batch(stamped, table_dir, f"{stream}-{epoch_id}", spec)
+        add_batch(stamped, f"{table_dir}/stream={stream}", epoch_id, spec, needed)
 
     writer = rows.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=process_time)
