@@ -195,6 +195,13 @@ def gap_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
                           run + "/files", run + "/lineage")
 
 
+def backfill_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing days of bars, trades and funding, filled once; a second run finds them covered."""
+    run = run_dir(spark, "backfill")
+    return fill.fill_until_covered(spark, _t(spark, tables_dir, "local_files"), _t(spark, tables_dir, "rest_pages"),
+                                   run + "/files", run + "/lineage")
+
+
 def gap_heal_until_complete(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gaps left after repeated detection and filling from REST bars."""
     return gaps.gap_heal_until_complete(_t(spark, tables_dir, "local_files"), _t(spark, tables_dir, "rest_pages"))

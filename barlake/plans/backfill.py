@@ -43,8 +43,9 @@ def historical_backfill(spark: SparkSession, local_files: DataFrame, kline_lines
         F.count_if(F.col("status").isin("orphan_zip", "orphan_checksum")).alias("files_orphaned"),
     )
 
-    filled = fill.fill_gaps(spark, local_files, rest_pages, lake.table("files"), lake.table("lineage"), as_of_ms,
-                            lookback_days)
+    days = fill.fill_missing_days(spark, local_files, rest_pages, lake.table("files"), lake.table("lineage"), as_of_ms,
+                                  lookback_days)
+    filled = days.where("data_type = 'klines'").groupBy(*SERIES, "start_ms").agg(F.sum("rows_filled").alias("rows_filled"))
     gap_counts = filled.groupBy(*SERIES).agg(
         F.count(F.lit(1)).alias("gaps_found"),
         F.count_if(F.col("rows_filled") > 0).alias("gaps_filled"),
