@@ -69,6 +69,16 @@ def interval_ms_of(interval: str | Column) -> Column:
     return expr
 
 
+UNIT_MICROS = {"m": 60_000_000, "h": 3_600_000_000, "d": 86_400_000_000, "w": 604_800_000_000}
+
+
+def interval_micros(interval: str | Column) -> Column:
+    """The length of an interval such as '15m' or '1d' in µs, else NULL."""
+    count, unit = (F.regexp_extract(col(interval), r"^([0-9]+)([mhdw])$", i) for i in (1, 2))
+    length = F.create_map(*[F.lit(x) for pair in UNIT_MICROS.items() for x in pair])[F.nullif(unit, F.lit(""))]
+    return F.nullif(F.try_multiply(count.try_cast("bigint"), length), F.lit(0).cast("bigint"))
+
+
 def path_parts(path: str | Column, segments: Column | None = None) -> dict[str, Column]:
     """Columns parsed from an archive key or local path.
 

@@ -83,3 +83,9 @@ def path_day(p: str) -> str:
 
 # Name of the parsed maker-flag column in trade CTEs.
 maker_column = "is_buyer_maker"
+
+
+def interval_micros(x: str) -> str:
+    """The length of an interval such as '15m' in µs."""
+    return (f"(TRY_CAST(regexp_extract({x}, '^([0-9]+)[mhdw]$', 1) AS BIGINT) * 1000000 * CASE right({x}, 1) WHEN 'm' THEN 60 "
+            "WHEN 'h' THEN 3600 WHEN 'd' THEN 86400 WHEN 'w' THEN 604800 END)")

@@ -18,12 +18,14 @@ from barlake.operators import (
     bars,
     contracts,
     dedup,
+    features,
     funding,
     gaps,
     health,
     integrity,
     lineage,
     normalize,
+    robust,
     row_rules,
     series_status,
     symbols,
@@ -32,7 +34,7 @@ from barlake.operators import (
     trades,
     views,
 )
-from barlake.plans import backfill, dims, export, fill, sink, verify
+from barlake.plans import backfill, dims, export, fill, intraday, sink, verify
 from barlake.session import apply_session_conf, run_dir
 from barlake.sources import listing, rest
 from barlake.sources.tables import read_table
@@ -125,6 +127,12 @@ def price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return health.price_outliers(_t(spark, tables_dir, "kline_store"))
 
 
+def robust_price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outliers per series and day against the running median, from stored sketches."""
+    stored = _t(spark, tables_dir, "kline_store")
+    return robust.outliers_per_day(stored, robust.add_days(stored, run_dir(spark, "close-sketches")))
+
+
 def anomaly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One data-quality row per stored bar series."""
     return health.anomaly_report(_t(spark, tables_dir, "kline_store"))
@@ -202,6 +210,14 @@ def backfill_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
                                    run + "/files", run + "/lineage")
 
 
+def intraday_gap_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bars missing inside archived days, filled from pages, the stream or another venue."""
+    run = run_dir(spark, "intraday")
+    return intraday.fill_missing_bars(
+        [_t(spark, tables_dir, "kline_lines"), _t(spark, tables_dir, "minute_lines")], _t(spark, tables_dir, "rest_pages"),
+        _t(spark, tables_dir, "ws_messages"), run + "/files", run + "/lineage")
+
+
 def gap_heal_until_complete(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gaps left after repeated detection and filling from REST bars."""
     return gaps.gap_heal_until_complete(_t(spark, tables_dir, "local_files"), _t(spark, tables_dir, "rest_pages"))
@@ -559,6 +575,16 @@ def backtest_klines(spark: SparkSession, tables_dir: str) -> DataFrame:
                                     normalize.archive_funding(_t(spark, tables_dir, "funding_lines")))
 
 
+def bar_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lagged returns, volatility, relative volume and funding per bar, without look-ahead."""
+    return features.bar_features(_t(spark, tables_dir, "kline_store"), normalize.archive_funding(_t(spark, tables_dir, "funding_lines")))
+
+
+def daily_universe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Symbols per day, ranked by the turnover of the week before."""
+    return features.daily_universe(_t(spark, tables_dir, "kline_store"))
+
+
 def stream_archive_bar_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Closed stream bars against the archive's bars of the same minutes."""
     return bar_diff.stream_archive_bar_diff(_t(spark, tables_dir, "ws_messages"), _t(spark, tables_dir, "minute_lines"))

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barlake.functions.archive import interval_micros
 from barlake.functions.values import utc_day_of_micros
 from barlake.operators.dedup import BAR_KEY, keep_first, source_rank
 from barlake.operators.normalize import SILVER_FUNDING_SQL
 
-UNIT_MICROS = {"m": 60_000_000, "h": 3_600_000_000, "d": 86_400_000_000, "w": 604_800_000_000}
 VALUES = ("open", "high", "low", "close", "volume")
 MARKET = ("trade_type", "symbol")
 
@@ -28,9 +28,7 @@ def backtest_klines(bars: DataFrame, funding: DataFrame) -> DataFrame:
     A funding event holds from its time to the next one's. It is matched on every
     day it holds, so the join has a key per series and day, and a liquid symbol is
     spread over many tasks."""
-    count, unit = (F.regexp_extract("interval", r"^([0-9]{1,6})([mhdw])$", i) for i in (1, 2))
-    length = F.create_map(*[F.lit(x) for pair in UNIT_MICROS.items() for x in pair])[F.nullif(unit, F.lit(""))]
-    known = first_recorded(bars).withColumn("available_at", F.col("ts_event") + count.try_cast("bigint") * length)
+    known = first_recorded(bars).withColumn("available_at", F.try_add(F.col("ts_event"), interval_micros("interval")))
     known = known.withColumn("_day", utc_day_of_micros("available_at"))
 
     events = (funding.where("funding_rate is not null and ts_event is not null").groupBy(*MARKET, "ts_event")

@@ -12,6 +12,7 @@ from barlake.operators import (
     bars,
     contracts,
     dedup,
+    features,
     funding,
     gaps,
     health,
@@ -24,11 +25,14 @@ from barlake.operators import (
     trades,
     views,
 )
-from barlake.plans import export, sink
+from barlake.plans import export, intraday, sink
 from barlake.sources import listing, rest
 from barlake.streaming import handover, messages
 
 REFERENCE_SQL: dict[str, str] = {
+    "intraday_gap_fill": intraday.INTRADAY_GAP_FILL_SQL,
+    "bar_features": features.BAR_FEATURES_SQL,
+    "daily_universe": features.DAILY_UNIVERSE_SQL,
     "live_archive_handover": handover.LIVE_ARCHIVE_HANDOVER_SQL,
     "row_predicate_check": row_rules.ODD_BARS_SQL,
     "daily_ohlcv": bars.DAILY_OHLCV_SQL,
