@@ -38,7 +38,7 @@ from barlake.plans import backfill, dims, export, fill, intraday, sink, verify
 from barlake.session import apply_session_conf, run_dir
 from barlake.sources import listing, rest
 from barlake.sources.tables import read_table
-from barlake.streaming import handover, ingest, messages
+from barlake.streaming import due, handover, ingest, messages
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -483,6 +483,20 @@ def live_archive_handover(spark: SparkSession, tables_dir: str) -> DataFrame:
     return handover.current_bars(_t(spark, tables_dir, "ws_messages"), lake)
 
 
+def stream_bar_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarter-hour bars from live minutes, each emitted once, with its late minutes."""
+    folder = run_dir(spark, "quarters")
+    due.run_due_stream(ingest.message_stream(spark, tables_dir), due.QUARTERS, folder).awaitTermination()
+    return due.rolled_up(spark, folder, _t(spark, tables_dir, "ws_messages"))
+
+
+def stream_gap_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One alert per live bar that did not arrive in time, closed when it does."""
+    folder = run_dir(spark, "alerts")
+    due.run_due_stream(ingest.message_stream(spark, tables_dir), due.ALERTS, folder).awaitTermination()
+    return due.alerts(spark, folder, _t(spark, tables_dir, "ws_messages"))
+
+
 def stream_closed_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each stream bar once, from its final update."""
     t = ingest.stream_closed_bars(spark, tables_dir)

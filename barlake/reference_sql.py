@@ -27,9 +27,11 @@ from barlake.operators import (
 )
 from barlake.plans import export, intraday, sink
 from barlake.sources import listing, rest
-from barlake.streaming import handover, messages
+from barlake.streaming import due, handover, messages
 
 REFERENCE_SQL: dict[str, str] = {
+    "stream_bar_rollup": due.STREAM_BAR_ROLLUP_SQL,
+    "stream_gap_alerts": due.STREAM_GAP_ALERTS_SQL,
     "intraday_gap_fill": intraday.INTRADAY_GAP_FILL_SQL,
     "bar_features": features.BAR_FEATURES_SQL,
     "daily_universe": features.DAILY_UNIVERSE_SQL,
