@@ -9,6 +9,10 @@ same value of the copy. That tells a question with new numbers from chance
 likeness. Each copy is judged by itself, so a document may hold several versions.
 Of a long item, ``least_run`` successive template words are enough.
 
+Windows that many items share, such as a common opening, are not looked up in the
+first place where an item can do without: a copy must then have enough of the other
+windows, and only for such copies are the shared ones counted too.
+
 The look-up table travels to the tasks. It is sent in parts of at most
 ``part_items`` items, with one pass over the documents for each part, so its size
 is bounded for any benchmark.
@@ -40,6 +44,7 @@ UNITS = ("mm cm m km in inch inches ft foot feet yard yards mile miles g kg mg l
          "liter liters litre litres gallon gallons s sec second seconds min minute minutes h hour hours day days week "
          "weeks month months year years dollar dollars cent cents euro euros usd eur gbp percent degree degrees mph kmh")
 
+SHARED = 50  # runs that more items have than this are looked up last
 NUMBER, NAME, UNIT = 1, 2, 3
 _PLACEHOLDER = np.array([0, 0x6E756D, 0x6E616D65, 0x756E6974], dtype=np.uint64)
 _BYTES = np.arange(256)
@@ -103,7 +108,8 @@ def _merged(values: np.ndarray, kinds: np.ndarray, first: np.ndarray) -> Templat
 class LeakIndex:
     """Hashed template runs of benchmark items, by run length."""
 
-    def __init__(self, ids: list[int], texts: pa.Array):
+    def __init__(self, ids: list[int], texts: pa.Array, least_cover: float = 0.5, least_run: int = 50):
+        self.least_cover, self.long_run = least_cover, max(1, least_run - WINDOW + 1)
         self.ids = ids * 3  # once for each reading of names
         self.runs = np.zeros(len(self.ids), dtype=np.int64)
         found = defaultdict(list)
@@ -119,26 +125,39 @@ class LeakIndex:
                     hashes = windows(item.words, size)
                     self.runs[i] = len(hashes)
                     found[size].append((hashes, np.full(len(hashes), i), np.arange(len(hashes))))
+        self.least = np.minimum(least_cover * self.runs, self.long_run)  # runs that a copy of each item has
+        self.dropped = np.zeros(len(self.ids), dtype=np.int64)
         self.tables = {}
         for size, parts in found.items():
             hashes, item, place = (np.concatenate(c) for c in zip(*parts))
             order = np.argsort(hashes, kind="stable")
+            hashes, item, place = hashes[order], item[order], place[order]
+            kept = self._without_shared(hashes, item)
+            hashes, item, place = hashes[kept], item[kept], place[kept]
             maybe = np.zeros(1 << 22, dtype=bool)
             maybe[hashes >> np.uint64(42)] = True
-            self.tables[size] = (maybe, hashes[order], item[order], place[order])
-
-    def leaks(self, readings: list[Templates], least_cover: float, least_agreement: float, least_run: int = 50
-              ) -> Iterator[tuple]:
+            self.tables[size] = (maybe, hashes, item, place)
+
+    def _without_shared(self, hashes: np.ndarray, item: np.ndarray) -> np.ndarray:
+        """Leave out each item's most shared runs, as long as a copy needs one more."""
+        _, at, count = np.unique(hashes, return_inverse=True, return_counts=True)
+        sharers = count[at]
+        order = np.lexsort((-sharers, item))
+        nth = np.empty(len(item), dtype=np.int64)
+        nth[order] = np.arange(len(item)) - np.searchsorted(item[order], item[order])
+        out = (sharers > SHARED) & (nth < np.ceil(self.least[item]) - 1)
+        self.dropped += np.bincount(item[out], minlength=len(self.dropped))
+        return ~out
+
+    def leaks(self, readings: list[Templates], least_agreement: float) -> Iterator[tuple]:
         """(text, item, share of the item's runs found, agreement of its slots)"""
         best: dict[tuple[int, int], tuple[float, float]] = {}
-        for t, row, i, spots, places in ((t, *hits) for t in readings for hits in self._hits(t, least_cover, least_run)):
+        for t, row, i, spots, places in ((t, *hits) for t in readings for hits in self._hits(t)):
             if best.get((row, self.ids[i])) == (1.0, 1.0):
                 continue
-            long_run = max(1, least_run - WINDOW + 1)
-            least = min(least_cover * self.runs[i], long_run)
-            for own in _occurrences(spots, places, len(self.items[i].words), least, long_run):
+            for own in _occurrences(spots, places, len(self.items[i].words), self.least[i], self.long_run):
                 cover = len(np.unique(places[own])) / int(self.runs[i])
-                if cover >= least_cover or _longest_run(spots[own], places[own]) >= long_run:
+                if cover >= self.least_cover or _longest_run(spots[own], places[own]) >= self.long_run:
                     agreement = self._agreement(t, i, spots[own], places[own])
                     if agreement >= least_agreement:
                         best[row, self.ids[i]] = max(best.get((row, self.ids[i]), (0.0, 0.0)), (cover, agreement))
@@ -147,8 +166,7 @@ class LeakIndex:
         for (row, item_id), found in best.items():
             yield row, item_id, *found
 
-    def _hits(self, t: Templates, least_cover: float, least_run: int
-              ) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    def _hits(self, t: Templates) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         """Per text and item with enough runs in common: where these are in the
         text and in the item, ordered by the distance between the two."""
         for size, (maybe, hashes, item, place) in self.tables.items():
@@ -165,9 +183,26 @@ class LeakIndex:
             new = np.ones(len(row) + 1, dtype=bool)
             new[1:-1] = (row[1:] != row[:-1]) | (own[1:] != own[:-1])
             cuts = np.flatnonzero(new) if len(row) else np.zeros(1, dtype=np.int64)
-            enough = np.diff(cuts) >= np.minimum(least_cover * self.runs[own[cuts[:-1]]], max(1, least_run - WINDOW + 1))
+            enough = np.diff(cuts) >= (self.least - self.dropped)[own[cuts[:-1]]]
             for a, b in zip(cuts[:-1][enough].tolist(), cuts[1:][enough].tolist()):
-                yield int(row[a]), int(own[a]), spot[a:b], at[a:b]
+                i = int(own[a])
+                if not self.dropped[i]:
+                    yield int(row[a]), i, spot[a:b], at[a:b]
+                    continue
+                spots, places = self._all_hits(runs[t.bounds[row[a]]:max(t.bounds[row[a]], t.bounds[row[a] + 1] - size + 1)], i, size)
+                if len(spots) >= self.least[i]:
+                    yield int(row[a]), i, spots + t.bounds[row[a]], places
+
+    def _all_hits(self, runs: np.ndarray, i: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where one text and one item have runs in common, in the order of ``_hits``."""
+        own = windows(self.items[i].words, size)
+        order = np.argsort(own, kind="stable")
+        low, high = (np.searchsorted(own[order], runs, side=side) for side in ("left", "right"))
+        count = high - low
+        places = order[np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())]
+        spots = np.repeat(np.arange(len(runs)), count)
+        order = np.lexsort((places, spots - places))
+        return spots[order], places[order]
 
     def _agreement(self, t: Templates, i: int, spots: np.ndarray, places: np.ndarray) -> float:
         """Distinct values in the item's slots, as a share of the distinct pairs
@@ -218,7 +253,8 @@ def _occurrences(spots: np.ndarray, places: np.ndarray, length: int, least: floa
         yield slice(int(cuts[k]), int(cuts[k + 1]))
 
 
-def _indexes(benchmark: DataFrame, part_items: int, item_column: str, text_column: str) -> Iterator[Broadcast]:
+def _indexes(benchmark: DataFrame, part_items: int, item_column: str, text_column: str, least_cover: float, least_run: int
+             ) -> Iterator[Broadcast]:
     """The benchmark's look-up tables, each of a bounded number of items."""
     items = benchmark.select(benchmark[item_column].cast("bigint").alias("id"), benchmark[text_column].alias("text"))
     items = items.where("id is not null and text is not null")
@@ -226,7 +262,7 @@ def _indexes(benchmark: DataFrame, part_items: int, item_column: str, text_colum
     for part in range(parts):
         own = items.where(F.pmod(F.xxhash64("id"), F.lit(parts)) == part).toArrow()
         yield benchmark.sparkSession.sparkContext.broadcast(
-            LeakIndex(own.column("id").to_pylist(), own.column("text").combine_chunks()))
+            LeakIndex(own.column("id").to_pylist(), own.column("text").combine_chunks(), least_cover, least_run))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least_cover: float = 0.5, least_agreement: float = 0.6,
@@ -240,7 +276,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_cover: float = 0.5,
         def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for a, _, data, bounds in text_slices(batch.column(1)):
-                    found = list(index.value.leaks(templates(data, bounds), least_cover, least_agreement, least_run))
+                    found = list(index.value.leaks(templates(data, bounds), least_agreement))
                     if found:
                         row, item, cover, agreement = zip(*found)
                         yield pa.RecordBatch.from_pydict({
@@ -250,7 +286,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_cover: float = 0.5,
 
         return rows.mapInArrow(look_up, "doc_id bigint, item_id bigint, cover double, slot_agreement double")
 
-    return reduce(DataFrame.unionByName, map(search, _indexes(benchmark, part_items, item_column, item_text_column)))
+    return reduce(DataFrame.unionByName, map(search, _indexes(benchmark, part_items, item_column, item_text_column, least_cover, least_run)))
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, least_cover: float = 0.5, least_agreement: float = 0.6,
@@ -263,10 +299,10 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, least_cover: float = 0.5,
             for batch in batches:
                 clean = np.ones(batch.num_rows, dtype=bool)
                 for a, _, data, bounds in text_slices(batch.column(text_column)):
-                    for row, *_ in index.value.leaks(templates(data, bounds), least_cover, least_agreement, least_run):
+                    for row, *_ in index.value.leaks(templates(data, bounds), least_agreement):
                         clean[a + row] = False
                 yield batch.filter(pa.array(clean))
 
         return rows.mapInArrow(keep, docs.schema)
 
-    return reduce(without, _indexes(benchmark, part_items, item_column, item_text_column), docs)
+    return reduce(without, _indexes(benchmark, part_items, item_column, item_text_column, least_cover, least_run), docs)

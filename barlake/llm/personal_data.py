@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 from barlake.llm.common import free_name
 
 CONTEXT_CHARS = 40
+BLOCK = 256  # spans
+TEXT_BLOCK = 4096  # characters
+COVER_TYPE = "array<struct<start:int,end:int,kind:string>>"
 SPANS_TYPE = "array<struct<start:int,end:int,score:double>>"
 
 
@@ -90,30 +93,54 @@ SCORED = (
 )
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _fold(items: Column, start: Column, kind: str, step: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
+    """Go through ``items`` with a state. ``step(state, item)`` gives the next state and
+    a list to add to the result: struct(state, out). Results are gathered in blocks,
+    since adding to one long array copies it each time."""
+    def block(state: Column, own: Column) -> Column:
+        def one(now: Column, item: Column) -> Column:
+            after, out = step(now["state"], item)
+            return F.struct(after.alias("state"), F.concat(now["out"], out).alias("out"))
+
+        return F.aggregate(own, F.struct(state.alias("state"), F.array().cast(kind).alias("out")), one)
+
+    def every(own: Column) -> Column:
+        return F.aggregate(
+            F.sequence(F.lit(0), F.floor(F.size(own) / BLOCK).cast("int")),
+            F.struct(start.alias("state"), F.array().cast(f"array<{kind}>").alias("out")),
+            lambda now, i: _let(block(now["state"], F.slice(own, i * BLOCK + 1, BLOCK)), lambda r: F.struct(
+                r["state"].alias("state"), F.concat(now["out"], F.array(r["out"])).alias("out"))),
+            lambda now: F.struct(now["state"].alias("state"), F.flatten(now["out"]).alias("out")))
+
+    return _let(items, every)
+
+
 def spans(text: Column, kind: Kind, least_score: float = 0.5) -> Column:
     """All spans of one kind, in order, with their scores."""
     # The pieces between matches and the matches themselves give every position.
     parts = F.arrays_zip(F.split(text, kind.pattern, -1).alias("gap"),
                          F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)).alias("value"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,value:string>>").alias("found"))
 
-    def step(state: Column, part: Column) -> Column:
+    def step(state: Column, part: Column) -> tuple[Column, Column]:
         begin = state["at"] + F.length(part["gap"])
-        found = F.when(part["value"].isNotNull() & kind.check(part["value"]), F.concat(
-            state["found"], F.array(F.struct(begin.alias("start"), part["value"].alias("value")))))
-        return F.struct((begin + F.coalesce(F.length(part["value"]), F.lit(0))).alias("at"),
-                        F.coalesce(found, state["found"]).alias("found"))
-
-    def scored(hit: Column) -> Column:
+        value = F.coalesce(part["value"], F.lit(""))
         score = F.lit(kind.score)
+        before = F.lit("")
         if kind.context:
-            from_char = F.greatest(hit["start"] - CONTEXT_CHARS, F.lit(0))
-            before = text.substr(from_char + 1, hit["start"] - from_char)
+            before = F.right(F.concat(state["before"], part["gap"]), F.lit(CONTEXT_CHARS))
             score = score + F.when(before.rlike(kind.context), 0.4).otherwise(0.0)
-        return F.struct(hit["start"].alias("start"), (hit["start"] + F.length(hit["value"])).alias("end"),
-                        score.alias("score"))
+            before = F.right(F.concat(before, value), F.lit(CONTEXT_CHARS))
+        found = F.when(part["value"].isNotNull() & kind.check(value), F.array(F.struct(
+            begin.alias("start"), (begin + F.length(value)).alias("end"), score.alias("score"))))
+        return (F.struct((begin + F.length(value)).alias("at"), before.alias("before")),
+                F.coalesce(found, F.array().cast(SPANS_TYPE)))
 
-    found = F.transform(F.aggregate(parts, start, step, lambda s: s["found"]), scored)
+    found = _fold(parts, F.struct(F.lit(0).alias("at"), F.lit("").alias("before")), SPANS_TYPE, step)["out"]
     return F.when(text.rlike(kind.hint), F.filter(found, lambda s: s["score"] >= least_score)).otherwise(
         F.array().cast(SPANS_TYPE))
 
@@ -151,24 +178,30 @@ def redact(docs: DataFrame, text_column: str = "text") -> DataFrame:
             s["start"].alias("start"), (-s["end"]).alias("until"), F.lit(kind.name).alias("kind")))
 
     every = F.concat(*map(named, own, kinds))
-    empty = F.array().cast("array<struct<start:int,end:int,kind:string>>")
-
-    def merge(done: Column, s: Column) -> Column:
-        last = F.element_at(done, -1)
-        one = F.array(F.struct(s["start"].alias("start"), (-s["until"]).alias("end"), s["kind"].alias("kind")))
-        joined = F.array(F.struct(last["start"].alias("start"), F.greatest(last["end"], -s["until"]).alias("end"),
-                                  last["kind"].alias("kind")))
-        return (F.when(F.size(done) == 0, one).when(s["start"] >= last["end"], F.concat(done, one))
-                .otherwise(F.concat(F.slice(done, 1, F.size(done) - 1), joined)))
-
-    merged = F.aggregate(F.array_sort(every), empty, merge)
-    covered = free_name(docs, "_cover")
-    cover = F.col(covered)
-    head = F.array_join(F.transform(cover, lambda s, i: F.concat(
-        text.substr(F.when(i == 0, 0).otherwise(F.get(cover, i - 1)["end"]) + 1,
-                    s["start"] - F.when(i == 0, 0).otherwise(F.get(cover, i - 1)["end"])),
-        F.lit("<"), F.upper(s["kind"]), F.lit(">"))), "")
-    tail = text.substr(F.element_at(cover, -1)["end"] + 1, F.length(text))
-    masked = F.when(F.size(cover) > 0, F.concat(head, tail)).otherwise(text)
-    return (docs.withColumns({c: spans(text, k) for c, k in zip(own, kinds)}).withColumn(covered, merged)
-            .withColumn(text_column, masked).select(*docs.columns))
+
+    def merge(last: Column, s: Column) -> tuple[Column, Column]:
+        """``last`` is the span that may still grow; it is done when another starts behind it."""
+        new = F.struct(s["start"].alias("start"), (-s["until"]).alias("end"), s["kind"].alias("kind"))
+        grown = F.struct(last["start"].alias("start"), F.greatest(last["end"], -s["until"]).alias("end"), last["kind"].alias("kind"))
+        apart = last.isNull() | (s["start"] >= last["end"])
+        return F.when(apart, new).otherwise(grown), F.when(last.isNotNull() & apart, F.array(last)).otherwise(F.array().cast(COVER_TYPE))
+
+    nothing = F.lit(None).cast(COVER_TYPE[len("array<"):-1])
+    cover = _let(_fold(F.array_sort(every), nothing, COVER_TYPE, merge), lambda r: F.concat(r["out"], F.array(r["state"])))
+
+    def mask(own: Column) -> Column:
+        blocks, cover = own["blocks"], own["cover"]
+
+        def piece(begin: Column, end: Column) -> Column:
+            first, last = (F.floor(at / TEXT_BLOCK).cast("int") for at in (begin, end))
+            return F.array_join(F.slice(blocks, first + 1, last - first + 1), "").substr(begin % TEXT_BLOCK + 1, end - begin)
+
+        head = F.transform(cover, lambda s, i: F.concat(
+            piece(F.when(i == 0, 0).otherwise(F.get(cover, i - 1)["end"]), s["start"]), F.lit("<"), F.upper(s["kind"]), F.lit(">")))
+        return F.concat(F.array_join(head, ""), piece(F.element_at(cover, -1)["end"], own["length"]))
+
+    # Cut into blocks, since finding a position in a long text reads it from its start.
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{TEXT_BLOCK}}}"), F.lit(0))
+    parts = F.struct(blocks.alias("blocks"), cover.alias("cover"), F.length(text).alias("length"))
+    masked = F.when(F.size(every) > 0, _let(parts, mask)).otherwise(text)
+    return docs.withColumns({c: spans(text, k) for c, k in zip(own, kinds)}).withColumn(text_column, masked).select(*docs.columns)

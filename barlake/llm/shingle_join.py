@@ -26,7 +26,7 @@ repeat an id count as one document for links. Other columns are ignored.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -156,12 +156,14 @@ class CountTree:
             children = (self._pack(rows[:half]), self._pack(rows[half:]))
         return rows, points.max(axis=0), int(self.sizes[rows].min()), children
 
-    def near(self, like: Likeness) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Pairs of sets whose bound reaches the smallest overlap of alike sets."""
+    def near(self, like: Likeness, one: Callable[[tuple, tuple], bool]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs of sets whose bound reaches the smallest overlap of alike sets.
+        Pairs of nodes are left out once all sets in them are ``one`` group; nodes
+        are compared with themselves first, so near copies soon are."""
         stack = [(self.root, self.root)]
         while stack:
             a, b = stack.pop()
-            if a is not b and np.minimum(a[1], b[1]).sum() < like.least_overlap(a[2] + b[2]):
+            if a is not b and np.minimum(a[1], b[1]).sum() < like.least_overlap(a[2] + b[2]) or one(a, b):
                 continue
             if not a[3] and not b[3]:
                 bound = np.minimum(self.points[a[0]][:, None, :], self.points[b[0]][None, :, :]).sum(axis=2)
@@ -170,30 +172,52 @@ class CountTree:
                 yield a[0][i], b[0][j]
             elif a is b:
                 left, right = a[3]
-                stack += [(left, left), (right, right), (left, right)]
+                stack += [(left, right), (right, right), (left, left)]
             elif a[3] and (not b[3] or len(a[0]) >= len(b[0])):
                 stack += [(child, b) for child in a[3]]
             else:
                 stack += [(a, child) for child in b[3]]
 
 
-def alike_pairs(sets: list[np.ndarray], like: Likeness) -> list[tuple[int, int]]:
-    """Verified pairs that connect all alike sets: a spanning forest."""
-    parent = list(range(len(sets)))
+class Linked:
+    """Which sets are connected so far."""
+
+    def __init__(self, count: int):
+        self.parent = list(range(count))
+        self.whole: set[int] = set()  # nodes known to be of one group; that never changes
 
-    def root(i: int) -> int:
-        while parent[i] != i:
-            parent[i] = parent[parent[i]]
-            i = parent[i]
+    def root(self, i: int) -> int:
+        while self.parent[i] != i:
+            self.parent[i] = self.parent[self.parent[i]]
+            i = self.parent[i]
         return i
 
-    found = []
-    pairs = [(np.array([0]), np.array([1]))] if len(sets) == 2 else CountTree(sets).near(like)
-    for left, right in pairs:
+    def _is_whole(self, node: tuple) -> bool:
+        if id(node) not in self.whole:
+            if node[3]:
+                left, right = node[3]
+                same = self.root(int(left[0][0])) == self.root(int(right[0][0])) and self._is_whole(left) and self._is_whole(right)
+            else:
+                same = len({self.root(i) for i in node[0].tolist()}) == 1
+            if not same:
+                return False
+            self.whole.add(id(node))
+        return True
+
+    def one(self, a: tuple, b: tuple) -> bool:
+        """Whether all sets of both nodes are connected."""
+        return self.root(int(a[0][0])) == self.root(int(b[0][0])) and self._is_whole(a) and (a is b or self._is_whole(b))
+
+
+def alike_pairs(sets: list[np.ndarray], like: Likeness) -> list[tuple[int, int]]:
+    """Verified pairs that connect all alike sets: a spanning forest."""
+    linked, found = Linked(len(sets)), []
+    tree = CountTree(sets) if len(sets) > 2 else None
+    for left, right in tree.near(like, linked.one) if tree else [(np.array([0]), np.array([1]))]:
         for i, j in zip(left.tolist(), right.tolist()):
-            a, b = root(i), root(j)
+            a, b = linked.root(i), linked.root(j)
             if a != b and like.alike(sets[i], sets[j]):
-                parent[b] = a
+                linked.parent[b] = a
                 found.append((i, j))
     return found
 

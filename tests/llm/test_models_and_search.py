@@ -118,9 +118,9 @@ def test_questions_with_other_numbers_are_leaks(spark, documents, text, leaks):
 
 
 def leaked(text, item, **options):
-    index = benchmark_leaks.LeakIndex([1], pa.array([item]))
+    index = benchmark_leaks.LeakIndex([1], pa.array([item]), **options)
     data, bounds = text_bytes(pa.array([text]))
-    return [i for _, i, *_ in index.leaks(benchmark_leaks.templates(data, bounds), 0.5, 0.6, **options)]
+    return [i for _, i, *_ in index.leaks(benchmark_leaks.templates(data, bounds), 0.6)]
 
 
 def test_each_copy_of_an_item_is_judged_by_itself():
@@ -211,3 +211,18 @@ def test_alike_licences_are_told_apart(documents):
              "AGPL-3.0": ("program", ":", "Affero General", ",", "3")}
     assert licences(documents, *(notice.format(*parts) for parts in known.values())) == [[name] for name in known]
     assert licences(documents, "          GNU GENERAL PUBLIC LICENSE\n             Version 2, June 1991\n\n") == [["GPL-2.0"]]
+
+
+def test_items_with_a_common_opening(monkeypatch):
+    """Runs that many items share change the work, not the result."""
+    opening = "Read the following passage and choose the best answer to the question below from these four options:"
+    items = [f"{opening} {' '.join(words(i, 12 + i % 30))}" for i in range(120)] + [opening] * 2
+    texts = [f"{' '.join(words(500 + i, 30))} {items[i]} {opening}" for i in range(0, 120, 7)] + [opening, f"{opening} {opening} no item"]
+    data, bounds = text_bytes(pa.array(texts))
+    found = []
+    for shared in (10**9, 50, 1):
+        monkeypatch.setattr(benchmark_leaks, "SHARED", shared)
+        index = benchmark_leaks.LeakIndex(list(range(len(items))), pa.array(items))
+        found.append(sorted(index.leaks(benchmark_leaks.templates(data, bounds), 0.6)))
+        assert shared > 50 or index.dropped.sum() > 500
+    assert found[0] == found[1] == found[2] and len(found[0]) > 18

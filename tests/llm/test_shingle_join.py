@@ -2,9 +2,10 @@
 
 from itertools import combinations
 
+import numpy as np
 import pytest
 
-from barlake.llm.shingle_join import Likeness, drop_alike, join_alike
+from barlake.llm.shingle_join import Likeness, alike_pairs, drop_alike, join_alike
 from tests.llm.conftest import words
 
 
@@ -50,6 +51,15 @@ def test_large_group_of_near_copies_is_one_component(documents):
     assert {r.component_id for r in got} == {0}
 
 
+def test_near_copies_are_not_all_compared(monkeypatch):
+    draw = np.random.default_rng(1)
+    base, compared = draw.integers(0, 2**63, 200, dtype=np.uint64), []
+    sets = [np.unique(np.concatenate([base[5:], draw.integers(0, 2**63, 5, dtype=np.uint64)])) for _ in range(3000)]
+    alike = Likeness.alike
+    monkeypatch.setattr(Likeness, "alike", lambda *sides: compared.append(1) or alike(*sides))
+    assert len(alike_pairs(sets, Likeness())) == 2999 and len(compared) < 10_000
+
+
 def test_null_and_repeated_ids(documents):
     got = join_alike(documents((None, "a b c"), (1, "a b c"), (1, "d e f"), (2, "d e f"))).collect()
     assert sorted((r.doc_id or 0, r.component_id) for r in got) == [(0, None), (1, 1), (1, 1), (2, 1)]
