@@ -10,6 +10,9 @@ Defined results: a NULL or empty text has no notices. A sentence ends at a line
 break, unless the next line goes on in lower case or with a word such as
 "License", or after a full stop; indentation and comment markers do not count. Of
 several alike templates the most alike one is reported, then the first by name.
+Where a wording names its licence, one of the name's own bigrams must be there, so
+that an unknown licence is not taken for a known one. "All rights reserved" is only
+reported for texts without another licence, since it stands in copyright lines.
 Rows that repeat a document are reported each. Other columns are ignored.
 """
 
@@ -17,9 +20,11 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+RESERVED = "Proprietary"
+
 # Licences with the same wordings but for their names, versions and dates.
 GNU = (("AGPL-3.0", "Affero General", "3", "19 November 2007"), ("GPL-2.0", "General", "2", "June 1991"),
        ("GPL-3.0", "General", "3", "29 June 2007"), ("LGPL-2.0", "Library General", "2", "June 1991"),
@@ -74,7 +79,7 @@ TEMPLATES = (
             "portions of the Software"),
     ("MPL-2.0", "Mozilla Public License Version 2.0"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("Proprietary", "All rights reserved"),
+    (RESERVED, "All rights reserved"),
     ("Unlicense", "This is free and unencumbered software released into the public domain"),
     *((license, wording.format(name=name, version=version, date=date))
       for license, name, version, date in GNU for wording in GNU_WORDINGS),
@@ -85,6 +90,34 @@ TEMPLATES = (
 )
 
 
+# How short notices name a licence, and the wordings that they use.
+NAMES = (
+    ("AGPL-3.0", "AGPL v3"), ("Apache-2.0", "Apache License 2.0"), ("Apache-2.0", "Apache 2.0 License"), ("BSD", "BSD License"),
+    ("BSD", "BSD 3-Clause License"), ("BSD", "BSD 2-Clause License"), ("BSL-1.0", "Boost Software License, Version 1.0"),
+    ("EPL-2.0", "Eclipse Public License 2.0"), ("GPL-2.0", "GPL v2"), ("GPL-2.0", "GPLv2"), ("GPL-3.0", "GPL v3"), ("GPL-3.0", "GPLv3"),
+    ("ISC", "ISC License"), ("LGPL-3.0", "LGPL v3"), ("MIT", "MIT License"), ("MPL-2.0", "Mozilla Public License 2.0"))
+NAME_WORDINGS = ("Licensed under the {name}", "Released under the {name}", "Distributed under the {name}",
+                 "This project is licensed under the {name} - see the LICENSE file for details")
+IDENTIFIERS = ("AGPL-3.0 AGPL-3.0-only AGPL-3.0-or-later Apache-2.0 BSL-1.0 CC-BY-4.0 CC-BY-SA-4.0 CC0-1.0 EPL-2.0 GPL-2.0 GPL-2.0-only "
+               "GPL-2.0-or-later GPL-3.0 GPL-3.0-only GPL-3.0-or-later ISC LGPL-2.1 LGPL-2.1-only LGPL-2.1-or-later LGPL-3.0 "
+               "LGPL-3.0-only LGPL-3.0-or-later MIT MPL-2.0 Unlicense").split()
+CREATIVE_COMMONS_3 = (("BY", "Attribution"), ("BY-NC", "Attribution-NonCommercial"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivs"),
+                      ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-ND", "Attribution-NoDerivs"),
+                      ("BY-SA", "Attribution-ShareAlike"))
+
+# (licence, text, the part of the text that names the licence)
+NAMED = (
+    *((license, wording.format(name=name), name) for license, name in NAMES for wording in NAME_WORDINGS),
+    *((re.sub("-only|-or-later", "", i), f"SPDX-License-Identifier: {i}", i) for i in IDENTIFIERS),
+    *(("BSD", f"SPDX-License-Identifier: BSD-{n}-Clause", "BSD") for n in (2, 3)),
+    *((f"CC-{short}-3.0", f"This work is licensed under a Creative Commons {name} 3.0 Unported License", "3.0")
+      for short, name in CREATIVE_COMMONS_3),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0", "Eclipse"),
+    ("BSL-1.0", "Boost Software License - Version 1.0 - August 17th, 2003", "Boost"),
+)
+GENERAL_WORDS = ["license", "public", "software", "version"]
+
+
 # A line break inside a sentence, with the indentation and comment marker of the next line. A star or dash at the very
 # start of a line is a list's.
 WRAP = (r"(?<![.!?: \t*])[ \t*]*\r?\n(?:[ \t]+\*+|[ \t]*(?://+|#+|--+|;+|%+|>+))?[ \t]*[(\"]?"
@@ -103,7 +136,7 @@ def telling_words(least_dice: float) -> list[str]:
     words that occur in more of them than that cannot all be missing. Long words
     are taken first, as they are rare in other text."""
     chosen = set()
-    for _, text in TEMPLATES:
+    for _, text, *_ in TEMPLATES + NAMED:
         words = re.findall(r"[^\W_]+", text.lower())
         pairs = set(zip(words, words[1:]))
         may_lack = len(pairs) * (1 - least_dice / (2 - least_dice))
@@ -124,13 +157,16 @@ def find_licenses(docs: DataFrame, least_dice: float = 0.8, id_column: str = "do
                   ) -> DataFrame:
     """One row per notice: doc_id, the number of its sentence, license and dice."""
     spark = docs.sparkSession
-    templates = spark.createDataFrame([(i, *t) for i, t in enumerate(TEMPLATES)], "template int, license string, text string")
-    known = templates.select("template", "license", bigrams(plain_words(F.col("text"))).alias("pairs"))
-    known = known.select("template", "license", F.size("pairs").alias("known"), F.explode("pairs").alias("pair"))
+    rows = [(i, *t, None)[:4] for i, t in enumerate(TEMPLATES + NAMED)]
+    templates = spark.createDataFrame(rows, "template int, license string, text string, name string")
+    telling_name = F.array_except(plain_words(F.col("name")), F.array(*map(F.lit, GENERAL_WORDS)))
+    known = templates.select("template", "license", telling_name.alias("name"), bigrams(plain_words(F.col("text"))).alias("pairs"))
+    known = known.select("template", "license", "name", F.size("pairs").alias("known"), F.explode("pairs").alias("pair"))
+    known = known.withColumn("names_it", F.coalesce(F.arrays_overlap(F.split("pair", " "), "name"), F.lit(True))).drop("name")
 
     joined = F.regexp_replace(docs[text_column], WRAP, " ")
-    sentences = docs.select(F.monotonically_increasing_id().alias("row"), docs[id_column].alias("doc_id"),
-                            F.posexplode(F.split(joined, r"[\r\n]+|(?<=[.!?]) +")).alias("sentence", "text"))
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), docs[id_column].alias("doc_id"), joined.alias("text"))
+    sentences = rows.select("row", "doc_id", F.posexplode(F.split("text", r"[\r\n]+|(?<=[.!?]) +")).alias("sentence", "text"))
     worded = sentences.select("row", "doc_id", "sentence", plain_words(F.col("text")).alias("words"))
     telling = F.array(*map(F.lit, telling_words(least_dice)))
     own = worded.where(F.arrays_overlap("words", telling)).select("row", "doc_id", "sentence", bigrams(F.col("words")).alias("pairs"))
@@ -141,8 +177,11 @@ def find_licenses(docs: DataFrame, least_dice: float = 0.8, id_column: str = "do
             & (F.col("known") * (2 - least_dice) >= F.col("size") * least_dice))
     dice = 2 * F.count(F.lit(1)) / (F.col("size") + F.col("known"))
     alike = (own.join(F.broadcast(known), "pair").where(fits)  # the templates are a fixed list
-             .groupBy("row", "doc_id", "sentence", "template", "license", "size", "known").agg(dice.alias("dice"))
-             .where(F.col("dice") >= least_dice))
+             .groupBy("row", "doc_id", "sentence", "template", "license", "size", "known").agg(
+                 dice.alias("dice"), F.max("names_it").alias("named"))
+             .where("named").where(F.col("dice") >= least_dice))
     best = F.min(F.struct((-F.col("dice")).alias("unlike"), "license")).alias("best")
-    return alike.groupBy("row", "doc_id", "sentence").agg(best).select(
+    found = alike.groupBy("row", "doc_id", "sentence").agg(best)
+    others = F.count_if(F.col("best.license") != RESERVED).over(Window.partitionBy("row"))
+    return found.withColumn("others", others).where((F.col("best.license") != RESERVED) | (F.col("others") == 0)).select(
         "doc_id", "sentence", F.col("best.license").alias("license"), (-F.col("best.unlike")).alias("dice"))

@@ -129,13 +129,16 @@ def nearest(vectors: DataFrame, is_query: Column, count: int = 10, trees: int =
                     held.append((ids, matrix))
                     continue
                 if forest is None and held:
-                    forest = PrefixForest(*(np.concatenate(x) for x in zip(*held)), trees)
+                    own, vectors = (np.concatenate(x) for x in zip(*held))
+                    own, first = np.unique(own, return_index=True)  # rows with one id are in one block
+                    forest = PrefixForest(own, vectors[first], trees)
                     held = []
                 if forest is not None:
                     yield pa.RecordBatch.from_pydict(forest.search(ids, matrix, count, share))
 
     found = (indexed.unionByName(asking).repartition(blocks, "block").sortWithinPartitions("block", "length", "role")
              .mapInArrow(search, RESULT_DDL))
+    found = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))  # a repeated query is one query
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
             .select("query_id", "rank", "vec_id", "score"))

@@ -199,7 +199,7 @@ def test_notices_wrapped_in_comments(documents):
              "modification, are permitted provided that the following conditions are met:"]
     texts = ["\n".join(mark + line for line in lines) for mark in (" * ", "# ", "// ", "    ", "-- ", "\t;; ")]
     assert licences(documents, *texts) == [["BSD"]] * 6
-    assert licences(documents, "* released under the MIT license\n* all rights reserved") == [["MIT", "Proprietary"]]
+    assert licences(documents, "* released under the MIT license\n* all rights reserved") == [["MIT"]]
 
 
 def test_alike_licences_are_told_apart(documents):
@@ -226,3 +226,24 @@ def test_items_with_a_common_opening(monkeypatch):
         found.append(sorted(index.leaks(benchmark_leaks.templates(data, bounds), 0.6)))
         assert shared > 50 or index.dropped.sum() > 500
     assert found[0] == found[1] == found[2] and len(found[0]) > 18
+
+
+@pytest.mark.parametrize("text, license", [
+    ("SPDX-License-Identifier: MIT", "MIT"), ("// SPDX-License-Identifier: GPL-2.0-only", "GPL-2.0"), ("SPDX-License-Identifier: Zlib", None),
+    ("This project is licensed under the MIT License - see the LICENSE file for details", "MIT"),
+    ("This project is licensed under the Foo License - see the LICENSE file for details", None),
+    ("Licensed under the Apache License 2.0", "Apache-2.0"), ("Released under the GPL v3.", "GPL-3.0"),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.", "CC-BY-SA-3.0"),
+    ("Distributed under the Boost Software License, Version 1.0.", "BSL-1.0"),
+    ("This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0", "EPL-2.0"),
+    ("Copyright (c) 2020, A. Nonymous. All rights reserved.\nReleased under the BSD License", "BSD"),
+    ("Copyright (c) 2020, A. Nonymous. All rights reserved.", "Proprietary")])
+def test_common_short_notices(documents, text, license):
+    assert licences(documents, text) == [[license] if license else []]
+
+
+def test_repeated_vectors_count_once(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(30)]
+    vectors = spark.createDataFrame(rows + rows[:12] + rows[:1], "vec_id bigint, embedding array<double>")
+    got = neighbours.nearest(vectors, vectors["vec_id"] == 0).orderBy("rank").collect()
+    assert [(r.rank, r.vec_id, r.score) for r in got] == [(i, i, float(i)) for i in range(1, 11)]
