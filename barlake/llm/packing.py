@@ -8,7 +8,9 @@ source's tokens that lies before its middle. So queues need not be replayed one
 window after another. Turns are put in order of due time by prefix sums over
 ranges, all partitions at once, and the line of tokens is cut at every window.
 
-The shares are those of the whole input, so all queues run dry together, only the
+Sources may be given target shares. Without them the shares are those of the whole
+input, and all queues run dry together. With them the mixture holds while all sources
+last; the rest goes on in the proportions of those that are left. Either way only the
 last window is not full, and every token is packed exactly once.
 
 Defined results: a NULL or empty text is a document of the end id alone. A NULL
@@ -98,7 +100,27 @@ def running_total(rows: DataFrame, amount: str, place: Column, order: list[str],
             .drop("_range", "_inner", "_base", *[f"_{k}" for k in keys]))
 
 
-def plan_pieces(sizes: DataFrame, window: int, turn: int) -> DataFrame:
+def _due(totals: DataFrame, shares: dict[str, float] | None) -> tuple[Column, Column]:
+    """When a turn around ``middle`` of its source's tokens is due, and the part of all
+    tokens that is due before that. ``totals`` has each source's tokens."""
+    if not shares:
+        due = F.col("middle") / F.col("_total")
+        return due, due
+    if min(shares.values()) <= 0:
+        raise ValueError("target shares must be above 0")
+    found = {r["_source"]: r["_total"] for r in totals.where(F.col("_source").isin(*shares)).collect()}
+    tokens = totals.agg(F.sum("_total")).first()[0] or 1
+    speed = F.col("_total") / tokens  # a source without a target keeps its part of the input
+    for source in found:
+        speed = F.when(F.col("_source") == source, float(shares[source])).otherwise(speed)
+    due = F.col("middle") / speed
+    served = (tokens - sum(found.values())) * F.least(F.lit(1.0), due / tokens)
+    for source, total in found.items():
+        served = served + F.least(F.lit(float(total)), due * float(shares[source]))
+    return due, F.least(served / tokens, F.lit(1 - 1e-12))
+
+
+def plan_pieces(sizes: DataFrame, window: int, turn: int, shares: dict[str, float] | None = None) -> DataFrame:
     """Where each piece of each document (row, source, n_tokens) goes: row, start,
     length, sequence_id and offset."""
     shuffled = F.pmod(F.xxhash64("row"), F.lit(1 << 20)) / (1 << 20)
@@ -106,11 +128,11 @@ def plan_pieces(sizes: DataFrame, window: int, turn: int) -> DataFrame:
     total = sizes.groupBy(F.col("source").alias("_source")).agg(F.sum("n_tokens").alias("_total"))
     start = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n_tokens") - 1, F.lit(turn).cast("bigint")))
     turns = (queue.join(total, F.col("source").eqNullSafe(F.col("_source")))
-             .select("row", "n_tokens", "before", "_total", start.alias("start"))
+             .select("row", "n_tokens", "before", "_source", "_total", start.alias("start"))
              .withColumn("length", F.least(F.lit(turn), F.col("n_tokens") - F.col("start")))
-             .select("row", "start", "length",
-                     ((F.col("before") + F.col("start") + F.col("length") / 2) / F.col("_total")).alias("due")))
-    line = running_total(staged(turns, "turns"), "length", F.col("due"), ["due", "row", "start"])
+             .withColumn("middle", F.col("before") + F.col("start") + F.col("length") / 2)
+             .select("row", "start", "length", *[c.alias(n) for c, n in zip(_due(total, shares), ("due", "place"))]))
+    line = running_total(staged(turns, "turns"), "length", F.col("place"), ["due", "row", "start"])
     sequence = F.explode(F.sequence(F.floor(F.col("before") / window), F.floor((F.col("before") + F.col("length") - 1) / window)))
     cut = line.withColumn("sequence_id", sequence)
     first = F.greatest("before", F.col("sequence_id") * window)
@@ -142,13 +164,14 @@ def _describe(root: str):
     return describe
 
 
-def pack(docs: DataFrame, window: int = 2048, turn: int = 512, end_id: int = 1, vocabulary: str | None = None
-         ) -> DataFrame:
+def pack(docs: DataFrame, window: int = 2048, turn: int = 512, end_id: int = 1, vocabulary: str | None = None,
+         shares: dict[str, float] | None = None) -> DataFrame:
     """One row per piece of a document: which of its ids, their CRC-32 as unsigned
     32-bit integers, and their place in the sequences. The ids themselves stay in
-    the token files, and only places are moved between tasks."""
+    the token files, and only places are moved between tasks. ``shares`` gives the
+    wanted part of each source in every sequence."""
     root = run_dir(docs.sparkSession, "packed-tokens")
     coded = staged(encode_documents(docs, root, end_id, vocabulary), "coded-documents")
-    pieces = plan_pieces(coded.select("row", "source", "n_tokens"), window, turn)
+    pieces = plan_pieces(coded.select("row", "source", "n_tokens"), window, turn, shares)
     return (coded.join(pieces, "row").repartition("part").sortWithinPartitions("part", "at", "start")
             .mapInArrow(_describe(root), PIECE_DDL))

@@ -101,3 +101,14 @@ def test_reader_goes_on_after_damage(spark):
     with open(path, "wb") as f:
         f.write(data)
     assert warc.read_warc(files).count() == whole - 1
+
+
+def test_requested_mixture_holds_while_both_sources_last(documents):
+    rows = [(i, " ".join(words(i, 60 + i % 90)), "ab"[i % 2]) for i in range(600)]
+    pieces = packing.pack(documents(*rows), window=2048, turn=128, shares={"a": 0.7, "b": 0.3}).toPandas()
+    by_source = pieces.pivot_table(index="sequence_id", columns="source", values="length", aggfunc="sum").fillna(0)
+    assert by_source.sum(axis=1).iloc[:-1].eq(2048).all()
+    assert pieces.groupby("doc_id")["length"].sum().eq(pieces.groupby("doc_id")["doc_tokens"].first()).all()
+    last = int(by_source["a"].cumsum().searchsorted(by_source["a"].sum() - 256))  # where "a" runs dry
+    assert last > 10 and (by_source["a"].iloc[:last] / 2048 - 0.7).abs().max() < 0.1
+    assert by_source["a"].iloc[last + 2:].sum() == 0
