@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from barlake import jobs
 from barlake.operators.health import health_exit_status
@@ -12,19 +12,26 @@ from barlake.operators.symbols import bucket_counts, matched_symbols
 from barlake.session import build_session
 
 
+def print_rows(rows: DataFrame) -> None:
+    """All rows as lines of text, fetched one part after another."""
+    print("\t".join(rows.columns))
+    for row in rows.toLocalIterator():
+        print("\t".join("" if value is None else str(value) for value in row))
+
+
 def health(spark: SparkSession, tables_dir: str) -> int:
     """Print the mirror's summary and its unhealthy series; 2 if there are any."""
     report = jobs.archive_health_check(spark, tables_dir)
     jobs.health_summary(spark, tables_dir).show(truncate=False)
-    report.where("not healthy").select("trade_type", "data_type", "symbol", "interval", "missing_days", "age_days").show(100)
+    print_rows(report.where("not healthy").select("trade_type", "data_type", "symbol", "interval", "missing_days", "age_days"))
     return health_exit_status(report)
 
 
 def symbols(spark: SparkSession, tables_dir: str) -> int:
     """Print how many symbols each market's filter keeps, and which."""
     labeled = jobs.symbol_filter(spark, tables_dir)
-    bucket_counts(labeled).show()
-    matched_symbols(labeled).show(1_000, truncate=False)
+    print_rows(bucket_counts(labeled))
+    print_rows(matched_symbols(labeled))
     return 0
 
 

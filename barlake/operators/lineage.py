@@ -7,9 +7,15 @@ ties between equal instants.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from itertools import chain
+
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barlake.sources.filesystem import write_file
 from barlake.functions import sqltext as sq
 from barlake.functions.values import is_integer_text
 from barlake.operators.normalize import distinct_lines, with_path_columns
@@ -95,12 +101,29 @@ def lineage_flat(log: DataFrame, keys: list[str] | None = None) -> DataFrame:
     return with_map.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in FIXED_EXPORT_COLUMNS], *meta)
 
 
+def _write_arrays(folder: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Write each task's events to a file of its own, as one JSON array."""
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        events = (event for batch in batches for event in batch.column(0).to_pylist())
+        first = next(events, None)
+        if first is not None:
+            file = f"{folder}/part-{TaskContext.get().partitionId():05d}.json"
+            write_file(file, chain([b"[\n", first.encode()], (b",\n" + event.encode() for event in events), [b"\n]\n"]))
+            yield pa.RecordBatch.from_pydict({"file": [file]})
+
+    return write
+
+
 def lineage_export(log: DataFrame, path: str, fmt: str = "jsonl") -> DataFrame:
-    """Write lineage as JSON Lines (full events) or CSV (flat columns with a
-    header). Returns what was written."""
+    """Write lineage as JSON Lines (full events), JSON (the same, with an array in
+    each file) or CSV (flat columns with a header). Returns what was written."""
     if fmt == "jsonl":
         out = log.select(*LINEAGE_COLUMNS)
         out.write.mode("overwrite").json(path)
+    elif fmt == "json":
+        out = log.select(*LINEAGE_COLUMNS)
+        out.select(F.to_json(F.struct(*LINEAGE_COLUMNS)).alias("event")).mapInArrow(_write_arrays(path), "file string") \
+            .write.format("noop").mode("overwrite").save()
     elif fmt == "csv":
         out = lineage_flat(log)
         out.write.mode("overwrite").option("header", True).csv(path)

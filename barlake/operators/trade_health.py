@@ -4,32 +4,51 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barlake.functions.values import usable
 from barlake.operators.normalize import SINK_AGG_TRADES_SQL, SINK_FUNDING_SQL, SINK_RAW_TRADES_SQL
 
 SERIES = ("data_type", "trade_type", "symbol")
-#: Checks of bar tables; tables without prices per bar have none of their columns.
-BAR_CHECKS = ("null_prices", "zero_volumes", "price_outliers")
+PRICES = ("open", "high", "low", "close")
 
 
-def series_anomalies(*tables: DataFrame) -> DataFrame:
-    """Rows, missing days and repeated times per series of tables without bars.
+def _checked(table: DataFrame) -> DataFrame:
+    """What the checks need of each row; a check skips columns that the table lacks."""
+    def bad(columns: tuple[str, ...]) -> Column:
+        return sum((F.when(F.col(c).isNull() | (F.col(c) == 0), 1).otherwise(0) for c in columns if c in table.columns), F.lit(0))
+
+    close = F.when(usable("close"), F.col("close")) if "close" in table.columns else F.lit(None).cast("double")
+    return table.select(*SERIES, "ts_event", "ts_date", bad(PRICES).alias("bad_prices"), bad(("volume",)).alias("bad_volumes"),
+                        close.alias("close"))
+
+
+def series_anomalies(*tables: DataFrame, outlier_std: float = 3.0) -> DataFrame:
+    """One data-quality row per series of any typed tables.
 
     Times are counted first, then days, then series, so a liquid symbol is
     reduced in many tasks."""
-    rows = reduce(DataFrame.unionByName, [t.select(*SERIES, "ts_event", "ts_date") for t in tables])
-    times = rows.groupBy(*SERIES, "ts_date", "ts_event").agg(F.count(F.lit(1)).alias("n"))
+    rows = reduce(DataFrame.unionByName, map(_checked, tables))
+    sums = {"null_prices": "bad_prices", "zero_volumes": "bad_volumes"}
+    times = rows.groupBy(*SERIES, "ts_date", "ts_event").agg(
+        F.count(F.lit(1)).alias("n"), *[F.sum(of).alias(name) for name, of in sums.items()])
     days = times.groupBy(*SERIES, "ts_date").agg(
-        F.sum("n").alias("n"), F.count_if(F.col("ts_event").isNotNull() & (F.col("n") > 1)).alias("repeated"))
+        F.sum("n").alias("n"), F.count_if(F.col("ts_event").isNotNull() & (F.col("n") > 1)).alias("repeated"),
+        *[F.sum(name).alias(name) for name in sums])
     span = F.datediff(F.max("ts_date"), F.min("ts_date")) + 1 - F.count("ts_date")
     out = days.groupBy(*SERIES).agg(F.sum("n").alias("row_count"), F.coalesce(span, F.lit(0)).cast("bigint").alias("missing_days"),
-                                    F.sum("repeated").alias("duplicate_timestamps"))
-    clean = (F.col("missing_days") == 0) & (F.col("duplicate_timestamps") == 0)
-    zero = [F.lit(0).cast("bigint").alias(c) for c in BAR_CHECKS]
-    return out.select(*SERIES, "row_count", "missing_days", zero[0], zero[1], "duplicate_timestamps", zero[2],
-                      clean.alias("is_clean"))
+                                    F.sum("repeated").alias("duplicate_timestamps"), *[F.sum(name).alias(name) for name in sums])
+    outliers = F.lit(0).cast("bigint")
+    if any("close" in table.columns for table in tables):
+        spread = rows.groupBy(*SERIES).agg(F.avg("close").alias("mean"), F.stddev_samp("close").alias("std")).where("std > 0")
+        far = rows.join(spread, list(SERIES)).where(F.abs(F.col("close") - F.col("mean")) > outlier_std * F.col("std"))
+        out = out.join(far.groupBy(*SERIES).agg(F.count(F.lit(1)).alias("far")), list(SERIES), "left")
+        outliers = F.coalesce("far", outliers)
+    out = out.withColumn("price_outliers", outliers)
+    found = ("missing_days", "null_prices", "zero_volumes", "duplicate_timestamps", "price_outliers")
+    clean = reduce(Column.__and__, [F.col(c) == 0 for c in found])
+    return out.select(*SERIES, "row_count", *found, clean.alias("is_clean"))
 
 
 # ---- reference SQL (DuckDB) -------------------------------------------------------

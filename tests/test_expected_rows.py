@@ -187,6 +187,11 @@ def test_trade_series_anomalies(spark):
     rows = bars(spark, (1, "archive", 1, 1.0), (1, "archive", 1, 2.0), (4, "archive", 1, 1.0), (None, "archive", 1, 1.0))
     row, = trade_health.series_anomalies(rows).collect()
     assert (row.row_count, row.missing_days, row.duplicate_timestamps, row.is_clean) == (4, 2, 1, False)
+    assert (row.null_prices, row.zero_volumes, row.price_outliers) == (12, 4, 0)  # only the close is there
+    wild = bars(spark, *[(d, "archive", 1, 1.0 + d % 2) for d in range(1, 25)], (25, "archive", 1, 900.0))
+    assert trade_health.series_anomalies(wild.drop("open", "high", "low", "volume")).first().asDict() == {
+        "data_type": "klines", "trade_type": "um", "symbol": "AUSDT", "row_count": 25, "missing_days": 0, "null_prices": 0,
+        "zero_volumes": 0, "duplicate_timestamps": 0, "price_outliers": 1, "is_clean": False}
 
 
 def test_union_prefers_archive_rows(spark):

@@ -61,6 +61,7 @@ def test_fill_gaps_writes_files_and_one_event_per_gap(spark, sf001):
 def test_lineage_export_writes_json_lines_and_csv(spark, sf001):
     import csv
     import glob
+    import json
 
     from barlake.operators import lineage
 
@@ -69,6 +70,9 @@ def test_lineage_export_writes_json_lines_and_csv(spark, sf001):
     lineage.lineage_export(log, base + "/jsonl", "jsonl")
     lineage.lineage_export(log, base + "/csv", "csv")
     assert spark.read.json(base + "/jsonl").count() == log.count()
+    lineage.lineage_export(log, base + "/json", "json")
+    events = [e for f in glob.glob(base + "/json/*.json") for e in json.load(open(f))]
+    assert sorted(e["seq"] for e in events) == sorted(r.seq for r in log.select("seq").collect())
     keys = lineage.metadata_keys(log)
     header = next(csv.reader(open(sorted(glob.glob(base + "/csv/part-*.csv"))[0])))
     assert header == ["source", "symbol", "date", "event_type", "timestamp", "message"] + keys
