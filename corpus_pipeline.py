@@ -3,6 +3,11 @@
 Every stage takes ``(spark, docs, tables_dir)`` and returns a DataFrame, which is
 written as Parquet and read again as the next stage's documents. The folder
 ``tables_dir`` holds the tables that stages learn from or compare with.
+
+Defined results: documents with a NULL or empty text are graded like others, pass
+the filters that compare texts, and are packed as an end id. Rows without an id are
+never near copies of others. Rows that repeat an id stay or go together where only
+ids are compared. An empty table gives no sequences.
 """
 
 from __future__ import annotations
