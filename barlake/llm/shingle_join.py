@@ -7,7 +7,9 @@ Exact: every pair of texts at or above the threshold is found and no other.
 2. Two similar sets share several of their smallest hashes. Only those are
    exchanged, counted, and the most frequent that a set can do without dropped,
    so a passage that very many documents quote brings none of them together.
-   Sets that still share a hash form a family.
+   Sets that still share a hash form a family. Texts that merely quote the same
+   passages can chain up to very large families. Those are looked at again with
+   all hashes of their sets, of which only the rarest have to be shared.
 3. Within a family, hashes fall into groups, and a set's counts per group are a
    point. An R-tree over the points bounds the overlap of two sets, or of two
    whole boxes of them, by the sum of the smaller coordinates. Pairs that
@@ -79,8 +81,9 @@ class Likeness:
         return 100 * shared >= self.percent * (len(a) + len(b) - shared)
 
 
-def shingle_sets(docs: DataFrame, like: Likeness) -> DataFrame:
-    """Per document the size and fingerprint of its set, and its smallest hashes."""
+def shingle_sets(docs: DataFrame, like: Likeness, whole: bool = False) -> DataFrame:
+    """Per document the size and fingerprint of its set, and its smallest hashes, or
+    with ``whole`` all of them. Alike sets share more than ``spare`` of these."""
 
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -88,12 +91,13 @@ def shingle_sets(docs: DataFrame, like: Likeness) -> DataFrame:
                 words, _, _, first = hash_words(data, bounds)
                 sets = [shingles(words[i:j], like.words) for i, j in zip(first, first[1:])]
                 size = np.array([len(s) for s in sets], dtype=np.int64)
+                least = like.least_size(size)
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch.column(0).slice(a, b - a), "n_shingles": size,
                     "sum": np.array([s.sum(dtype=np.uint64) for s in sets], dtype=np.uint64).view(np.int64),
                     "mixed": np.array([mix(s).sum(dtype=np.uint64) for s in sets], dtype=np.uint64).view(np.int64),
-                    "spare": like.spare(like.least_size(size)).astype(np.int32),
-                    "hashes": pa.array([s[:like.exchanged(len(s))].tobytes() for s in sets], pa.binary())})
+                    "spare": (least - 1 if whole else like.spare(least)).astype(np.int32),
+                    "hashes": pa.array([s[:None if whole else like.exchanged(len(s))].tobytes() for s in sets], pa.binary())})
 
     return docs.mapInArrow(make, SETS_DDL)
 
@@ -126,6 +130,17 @@ def families(classes: DataFrame) -> DataFrame:
     return components(kept.join(centres, "hash").select("doc_id", "centre"), "doc_id", "centre")
 
 
+def split_large(family: DataFrame, rows: DataFrame, like: Likeness, most_sets: int) -> DataFrame:
+    """The same with families of more than ``most_sets`` sets split by all their hashes."""
+    family = staged(family, "wide-families")
+    large = staged(family.groupBy("root").count().where(F.col("count") >= most_sets).select("root"), "large-families")
+    if large.isEmpty():
+        return family
+    nodes = family.join(large, "root").select(F.col("node").alias("doc_id")).union(large)
+    sets = shingle_sets(rows.hint("merge").join(nodes, "doc_id").select("doc_id", "text"), like, whole=True)
+    return family.join(large, "root", "left_anti").select("node", "root").unionByName(families(sets.where("n_shingles > 0")))
+
+
 class CountTree:
     """Packed R-tree over the group counts of sets.
 
@@ -240,9 +255,10 @@ def _links(texts: DataFrame, like: Likeness) -> DataFrame:
 
 
 def join_alike(docs: DataFrame, like: Likeness = Likeness(), cell_shingles: int = 4_000_000,
-               id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+               id_column: str = "doc_id", text_column: str = "text", family_sets: int = 1000) -> DataFrame:
     """Per document: doc_id, n_shingles, and component_id, the smallest document
-    that links lead to."""
+    that links lead to. Families of more than ``family_sets`` sets are split where
+    possible; results don't depend on it."""
     rows = docs.select(docs[id_column].cast("bigint").alias("doc_id"), docs[text_column].alias("text"))
     sets = staged(shingle_sets(rows, like), "shingle-sets")
     same = ["n_shingles", "sum", "mixed"]
@@ -251,6 +267,7 @@ def join_alike(docs: DataFrame, like: Likeness = Likeness(), cell_shingles: int
 
     family = families(known.groupBy(*same).agg(F.min(F.struct("doc_id", "spare", "hashes")).alias("first"))
                       .select("first.*"))
+    family = split_large(family, rows, like, family_sets)
     family = family.unionByName(family.select(F.col("root").alias("node"), "root").distinct())
     size = first.select("node", "n_shingles")
     family = staged(family.join(size, "node"), "families")

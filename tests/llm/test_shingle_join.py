@@ -5,6 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from barlake.llm import shingle_join
 from barlake.llm.shingle_join import Likeness, alike_pairs, drop_alike, join_alike
 from tests.llm.conftest import words
 
@@ -51,6 +52,24 @@ def test_large_group_of_near_copies_is_one_component(documents):
     assert {r.component_id for r in got} == {0}
 
 
+@pytest.mark.parametrize("like", [Likeness(3, 90, 100), Likeness(), Likeness(5, 80, 0)])
+def test_split_families_keep_all_links(documents, like):
+    rows = corpus()
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in join_alike(documents(*rows), like, family_sets=1).collect()}
+    assert got == brute_force(rows, like.words, like.percent)
+
+
+def test_texts_that_quote_the_same_passages_are_no_family(documents, monkeypatch):
+    passages = [words(1000 + k, 12) for k in range(30)]
+    rows = [(i, " ".join(passages[i % 30] + words(i, 20) + passages[i * 7 % 30 - 1])) for i in range(400)]
+    rows.append((400, rows[3][1] + " more"))
+    met, links = [], shingle_join._links
+    monkeypatch.setattr(shingle_join, "_links", lambda texts, like: met.append(texts.count()) or links(texts, like))
+    got = join_alike(documents(*rows), family_sets=50).collect()
+    assert {r.doc_id for r in got if r.component_id != r.doc_id} == {400}
+    assert met[0] < 20
+
+
 def test_near_copies_are_not_all_compared(monkeypatch):
     draw = np.random.default_rng(1)
     base, compared = draw.integers(0, 2**63, 200, dtype=np.uint64), []
