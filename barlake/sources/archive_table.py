@@ -5,7 +5,8 @@ zip is opened, in SQL as well:
 
     CREATE TEMPORARY VIEW archive USING bar_archive OPTIONS (path '/data/mirror')
 
-Each zip is one partition and is read in batches, in bounded memory. A damaged zip
+Small zips are read together, up to ``ZIPS_AT_ONCE`` or ``BYTES_AT_ONCE`` in a task, and
+in batches, so in bounded memory. A damaged zip
 that fits the filters fails the query with its name; others are never touched. Call
 ``register`` once per session.
 """
@@ -32,13 +33,15 @@ DDL = ("file_key string, line_no bigint, trade_type string, symbol string, inter
        + ", ".join(f"{c} double" for c in NUMBERS))
 BAR_ZIP = re.compile(r"(?:^|/)(data/(?:futures/)?(spot|um|cm)/daily/klines/([^/]+)/([^/]+)/[^/]*?(\d{4}-\d\d-\d\d)?\.zip)$")
 PATH_COLUMNS = ("trade_type", "symbol", "interval", "day")
+ZIPS_AT_ONCE = 500
+BYTES_AT_ONCE = 8 << 20
 
 
-class ZipOfBars(InputPartition):
-    """One zip and what its path tells."""
+class ZipsOfBars(InputPartition):
+    """Per zip its path, its file_key and what the path tells."""
 
-    def __init__(self, path: str, file_key: str, told: dict):
-        self.path, self.file_key, self.told = path, file_key, told
+    def __init__(self, zips: list[tuple[str, str, dict]]):
+        self.zips = zips
 
 
 def _number(text: str | None, pattern: str, kind: type):
@@ -60,35 +63,38 @@ class ArchiveReader(DataSourceReader):
             else:
                 yield f
 
-    def partitions(self) -> list[ZipOfBars]:
+    def partitions(self) -> list[ZipsOfBars]:
         store, inner = resolve(self.root)
         scheme = self.root[:len(self.root) - len(inner)] if self.root.endswith(inner) else ""
-        found = []
+        found, held = [], 0
         for info in store.get_file_info(fs.FileSelector(inner, recursive=True)):
             if info.type == fs.FileType.File and (m := BAR_ZIP.search(info.path)):
                 day = dt.date.fromisoformat(m[5]) if m[5] else None
                 told = dict(zip(PATH_COLUMNS, (*m.group(2, 3, 4), day)))
                 if all(told[name] in values for name, values in self.wanted):
-                    found.append(ZipOfBars(scheme + info.path, m[1], told))
+                    if not found or held + info.size > BYTES_AT_ONCE or len(found[-1].zips) == ZIPS_AT_ONCE:
+                        found.append(ZipsOfBars([]))
+                        held = 0
+                    found[-1].zips.append((scheme + info.path, m[1], told))
+                    held += info.size
         return found
 
-    def read(self, partition: ZipOfBars | None) -> Iterator[pa.RecordBatch]:
-        if partition is None:  # no zip fits
-            return
+    def read(self, partition: ZipsOfBars | None) -> Iterator[pa.RecordBatch]:
         rows: list[dict] = []
-        try:
-            with _open(partition.path) as source:
-                for n, values in enumerate(_lines(source, BAR_FIELDS), start=1):
-                    line = dict(zip(BAR_FIELDS, values))
-                    time = _number(line["open_time"], INTEGER_PATTERN, int)
-                    if time is not None:
-                        rows.append({"file_key": partition.file_key, "line_no": n, **partition.told, "open_time": time,
-                                     **{c: _number(line[c], DECIMAL_PATTERN, float) for c in NUMBERS}})
-                    if len(rows) == BATCH_ROWS:
-                        yield pa.RecordBatch.from_pylist(rows, COLUMNS)
-                        rows = []
-        except Exception as error:
-            raise ValueError(f"cannot read {partition.path}: {error}") from error
+        for path, file_key, told in partition.zips if partition else []:  # none if no zip fits
+            try:
+                with _open(path) as source:
+                    for n, values in enumerate(_lines(source, BAR_FIELDS), start=1):
+                        line = dict(zip(BAR_FIELDS, values))
+                        time = _number(line["open_time"], INTEGER_PATTERN, int)
+                        if time is not None:
+                            rows.append({"file_key": file_key, "line_no": n, **told, "open_time": time,
+                                         **{c: _number(line[c], DECIMAL_PATTERN, float) for c in NUMBERS}})
+                        if len(rows) == BATCH_ROWS:
+                            yield pa.RecordBatch.from_pylist(rows, COLUMNS)
+                            rows = []
+            except Exception as error:
+                raise ValueError(f"cannot read {path}: {error}") from error
         if rows:
             yield pa.RecordBatch.from_pylist(rows, COLUMNS)
 

@@ -47,3 +47,12 @@ def test_only_fitting_zips_are_opened(spark, archive):
         assert spark.sql(f"SELECT count(*) FROM archive WHERE {where}").first()[0] == rows
     with pytest.raises(Exception, match="B-1h-2025-03-02.zip"):
         spark.read.format("bar_archive").load(archive).where(F.col("symbol") == "B").collect()
+
+
+def test_small_zips_share_a_task(tmp_path):
+    folder = tmp_path / "data/spot/daily/klines/A/1h"
+    folder.mkdir(parents=True)
+    for n in range(1201):
+        (folder / f"A-1h-{n}.zip").write_bytes(b"")
+    parts = archive_table.ArchiveReader(str(tmp_path)).partitions()
+    assert len(parts) == 3 and len({path for part in parts for path, *_ in part.zips}) == 1201
