@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barlake.session import run_dir
 
@@ -20,6 +21,25 @@ def staged(df: DataFrame, name: str, partition_by: str | None = None) -> DataFra
     return spark.read.schema(df.schema).parquet(path)
 
 
+def likely_among(rows: DataFrame, ids: DataFrame, key: str, most_bits: int = 1 << 27) -> DataFrame:
+    """The rows whose ``key`` is among ``ids``, a table of one column, and a few
+    others. Only a bitmap of hashed ids is sent around, of ``most_bits`` at most, so
+    an exact join that follows exchanges few of the other rows' texts."""
+    bits = min(most_bits, 1 << max(15, (16 * ids.count()).bit_length()))
+
+    def place(column):
+        return F.pmod(F.xxhash64(column), F.lit(bits))
+
+    part, bit = free_name(rows, "part"), free_name(rows, "bits")
+    at = place(ids.columns[0])
+    bitmap = ids.groupBy(F.shiftright(at, 15).alias(part)).agg(F.bitmap_construct_agg(at.bitwiseAND(F.lit(32767))).alias(bit))
+    at = place(key)
+    inside = at.bitwiseAND(F.lit(32767)).cast("int")
+    byte = F.conv(F.hex(F.substring(bit, F.shiftright(inside, 3) + 1, F.lit(1))), 16, 10).cast("int")
+    hit = F.getbit(byte, inside.bitwiseAND(F.lit(7))) == 1
+    return rows.join(F.broadcast(bitmap), F.shiftright(at, 15) == F.col(part)).where(hit).select(*rows.columns)
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, made longer until no column of ``df`` has it."""
     taken = {c.lower() for c in df.columns}

@@ -36,7 +36,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barlake.llm.common import groups, staged
+from barlake.llm.common import groups, likely_among, staged
 from barlake.llm.components import components
 from barlake.llm.words import hash_words, mix, shingles, text_slices
 
@@ -136,8 +136,9 @@ def split_large(family: DataFrame, rows: DataFrame, like: Likeness, most_sets: i
     large = staged(family.groupBy("root").count().where(F.col("count") >= most_sets).select("root"), "large-families")
     if large.isEmpty():
         return family
-    nodes = family.join(large, "root").select(F.col("node").alias("doc_id")).union(large)
-    sets = shingle_sets(rows.hint("merge").join(nodes, "doc_id").select("doc_id", "text"), like, whole=True)
+    nodes = staged(family.join(large, "root").select(F.col("node").alias("doc_id")).union(large), "large-family-nodes")
+    texts = likely_among(rows, nodes, "doc_id").hint("merge").join(nodes, "doc_id")
+    sets = shingle_sets(texts.select("doc_id", "text"), like, whole=True)
     return family.join(large, "root", "left_anti").select("node", "root").unionByName(families(sets.where("n_shingles > 0")))
 
 
@@ -281,7 +282,8 @@ def join_alike(docs: DataFrame, like: Likeness = Likeness(), cell_shingles: int
         "root")
     cells = cells.select("doc_id", F.struct("root", "pair").alias("cell"))
     # Families grow with the documents, so they are joined, not broadcast.
-    texts = (rows.hint("merge").join(cells, "doc_id").select(F.xxhash64("cell.root", "cell.pair").alias("cell"), "doc_id", "text")
+    texts = likely_among(rows, family.select("node"), "doc_id").hint("merge")
+    texts = (texts.join(cells, "doc_id").select(F.xxhash64("cell.root", "cell.pair").alias("cell"), "doc_id", "text")
              .repartition("cell"))
     linked = components(_links(texts, like), "a", "b")
 
