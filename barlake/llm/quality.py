@@ -29,6 +29,7 @@ from barlake.llm.words import hash_words, text_slices
 WORD_BITS = 14
 SHAPES = 16**3
 WIDTH = SHAPES + (1 << WORD_BITS) + 1
+SLICE_BYTES = 1 << 19  # rated at once; each worker of an executor holds arrays of some thirty times that
 
 # Kinds of bytes: lower case and non-ASCII, upper case, digits, space, line break, other controls, then punctuation.
 _KIND = np.zeros(256, dtype=np.int32)
@@ -43,7 +44,9 @@ def _features(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray
     kinds = _KIND[data]
     shapes = np.zeros(len(data), dtype=np.int32)
     shapes[2:] = kinds[:-2] * 256 + kinds[1:-1] * 16 + kinds[2:]
+    del kinds
     yield shapes, bounds
+    del shapes
     words, _, _, first = hash_words(data, bounds)
     yield (words >> np.uint64(64 - WORD_BITS)).astype(np.int32) + SHAPES, first
     again = np.zeros(len(words), dtype=bool)
@@ -102,7 +105,7 @@ class GradeModel:
         """Each text's weighted sum."""
         weights = np.append(self.weights, 0.0)  # feature -1 weighs nothing
         out = np.zeros(len(texts))
-        for a, b, data, bounds in text_slices(texts):
+        for a, b, data, bounds in text_slices(texts, SLICE_BYTES):
             for feature, first in _features(data, bounds):
                 out[a:b] += _sums(weights[feature], first) / np.maximum(np.diff(first), 1)
         return out

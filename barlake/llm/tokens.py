@@ -158,7 +158,7 @@ def _spans(text: str) -> Iterator[list[str]]:
         width = SPAN
 
 
-IDLE_SECONDS = 30
+IDLE_SECONDS = 5
 _encoders: dict[str, PieceEncoder] = {}
 _idle: list[threading.Timer] = []
 
