@@ -118,3 +118,22 @@ def test_lineage_latest_prefers_instant_then_first_recorded(spark):
     assert {r.rows for r in flat.collect()} == {"", "3"}
     stats = {(r.dimension, r.value): r.events for r in lineage.lineage_stats(log).collect()}
     assert stats[("total", "")] == 4 and stats[("symbols", "")] == 1 and stats[("source", "arcex_spot")] == 3
+
+
+def test_new_export_names_folders_as_an_overwritten_one(spark, scratch):
+    """Bars of made-up symbols whose names need escaping, or are missing, in files of at most two rows."""
+    rows = [(n, s, i) for n, (s, i) in enumerate([("A/B=1", "1h")] * 5 + [(None, "1h"), ("", ""), ("龙舟", "1d"), ("a%b:c", "1d")])]
+    bars = spark.createDataFrame(rows, "ts_event bigint, symbol string, interval string").select(
+        "*", F.lit("spot").alias("trade_type"), F.expr("IF(ts_event = 7, NULL, DATE'2025-03-01')").alias("ts_date"))
+
+    def folders():
+        return {d.removeprefix(scratch): sum(f.endswith(".parquet") for f in fs)
+                for d, _, fs in os.walk(scratch + "/export") if any(f.endswith(".parquet") for f in fs)}
+
+    export.partitioned_export(bars, scratch + "/export", max_records_per_file=2)
+    new, back = folders(), export.read_export(spark, scratch + "/export").select(*bars.columns).collect()
+    assert not [f for _, _, fs in os.walk(scratch + "/export") for f in fs if f.endswith(".crc")]  # the tasks' own files
+    export.partitioned_export(bars, scratch + "/export", max_records_per_file=2)
+    assert folders() == new and max(new.values()) == 3
+    assert sorted(back, key=str) == sorted(export.read_export(spark, scratch + "/export").select(*bars.columns).collect(), key=str)
+    assert len(back) == len(rows) and {r.symbol for r in back} == {"A/B=1", None, "龙舟", "a%b:c"}
