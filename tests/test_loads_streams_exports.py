@@ -4,12 +4,14 @@ import hashlib
 import os
 import shutil
 import tempfile
+import zipfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from barlake.operators import lineage
-from barlake.plans import export, sink
+from barlake.plans import export, mirror, sink
+from barlake.sources.files import list_files
 from barlake.sources.tables import read_table
 from barlake.streaming import ingest
 
@@ -137,3 +139,30 @@ def test_new_export_names_folders_as_an_overwritten_one(spark, scratch):
     assert folders() == new and max(new.values()) == 3
     assert sorted(back, key=str) == sorted(export.read_export(spark, scratch + "/export").select(*bars.columns).collect(), key=str)
     assert len(back) == len(rows) and {r.symbol for r in back} == {"A/B=1", None, "龙舟", "a%b:c"}
+
+
+def test_a_file_given_twice_loads_its_lines_once(spark, scratch):
+    """A made-up trade file with two equal trades on different lines."""
+    path = f"{scratch}/data/spot/daily/trades/A/A-trades-2025-03-01.zip"
+    os.makedirs(os.path.dirname(path))
+    with zipfile.ZipFile(path, "w") as zf:
+        zf.writestr("a.csv", "1,2.5,1,2.5,1740787200000,true,true\r\n" * 2)
+    for paths in ([path], [path, path]):
+        files = spark.createDataFrame([(p,) for p in paths], "path string")
+        lake = sink.LakePaths(f"{scratch}/lake{len(paths)}")
+        assert sink.load_files(spark, files, lake, "trades").count() == 2
+
+
+def test_a_mirror_is_listed_once_for_all_kinds(spark, scratch, monkeypatch):
+    """One made-up file of trades and one of funding rates."""
+    for kind, text in (("daily/trades", "1,2.5,1,2.5,1740787200000,true,true\r\n"), ("monthly/fundingRate", "1740787200000,8,0.0001\r\n")):
+        folder = f"{scratch}/mirror/data/futures/um/{kind}/A"
+        os.makedirs(folder)
+        with zipfile.ZipFile(folder + "/A-2025-03.zip", "w") as zf:
+            zf.writestr("a.csv", text)
+    listed = []
+    monkeypatch.setattr(mirror, "list_files", lambda spark, root: listed.append(root) or list_files(spark, root))
+    lake = sink.LakePaths(scratch + "/lake")
+    mirror.load_mirror(spark, scratch + "/mirror", lake, data_types=("trades", "fundingRate"))
+    assert len(listed) == 1
+    assert [sink.read_stored(spark, lake.table(t.name), t).count() for t in (sink.TRADES, sink.FUNDING)] == [1, 1]
